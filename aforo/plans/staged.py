@@ -1,0 +1,23 @@
+"""The staged feeds of a data folder, in the forms that analyses start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aforo.plans import consumption, weather
+from aforo.plans.summary import Figures
+from aforo.sources.tables import read_consumption, read_weather
+
+
+def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consumption.facts(read_consumption(spark, data_dir))
+
+
+def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consumption.tallies(facts(spark, data_dir))
+
+
+def days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.days(read_weather(spark, data_dir))
+
+
+def figures(spark: SparkSession, data_dir: str) -> Figures:
+    return Figures.of_feeds(read_consumption(spark, data_dir), read_weather(spark, data_dir))
