@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aforo.operators.checkpoints import Measured, checkpointed, measured
 from aforo.operators.joins import lookup_join
-from aforo.runtime import checkpointed, rows_per_task
+from aforo.runtime import rows_per_task
 
 
 def as_nodes(rows: DataFrame) -> DataFrame:
@@ -27,34 +28,29 @@ def with_component_summary(nodes: DataFrame, edges: DataFrame, *summary: Column)
     ``edges`` links the nodes ``a`` and ``b`` in both directions. A node without edges is a
     component of its own.
     """
-    members = checkpointed(_follow(nodes, "node", connected_components(edges), "component"))
-    summaries = checkpointed(members.groupBy("component").agg(*summary))
+    members = _follow(nodes, "node", connected_components(edges), "component")
+    summaries = members.groupBy("component").agg(*summary)
     return lookup_join(members, summaries, ["component"]).drop("node", "component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Measured:
     """Map each ``node`` to a ``label`` shared by its component. Nodes left out are alone."""
-    edges = checkpointed(_simple(edges))
+    remaining = measured(_simple(edges))
     contractions = []
-    while edges.count() > rows_per_task(edges.sparkSession):
-        merged = checkpointed(_merge_into_neighbours(edges, seed=len(contractions)))
+    while remaining.rows > rows_per_task(edges.sparkSession):
+        merged = measured(_merge_into_neighbours(remaining.frame, seed=len(contractions)))
         contractions.append(merged)
-        for end in ("a", "b"):
-            edges = checkpointed(_follow(edges, end, merged, end))
-        edges = checkpointed(_simple(edges))
+        moved = _follow(_follow(remaining.frame, "a", merged, "a"), "b", merged, "b")
+        remaining = measured(_simple(moved))
 
-    labels = checkpointed(_union_find(edges))
+    labels = measured(_union_find(remaining.frame))
     for merged in reversed(contractions):
-        labels = checkpointed(_follow(merged, "label", labels, "label"))
+        labels = measured(_follow(merged.frame, "label", labels, "label"))
     return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -69,10 +65,9 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame, name: str) -> DataFrame:
+def _follow(rows: DataFrame, column: str, labels: Measured, name: str) -> DataFrame:
     """Set ``name`` to the label of the node in ``column``, or to that node if it has none."""
-    renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    found = lookup_join(rows, renamed, [column], "left")
+    found = lookup_join(rows, labels.renamed({"label": "_label", "node": column}), [column], "left")
     return found.withColumn(name, F.coalesce("_label", column)).drop("_label")
 
 

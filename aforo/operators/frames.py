@@ -21,6 +21,11 @@ def labels(spark: SparkSession, rows: Iterable[tuple], columns: Sequence[str]) -
 
     They live in the plan itself; ``createDataFrame`` would start Python workers to read them.
     """
-    rows = list(rows)
-    slots = ", ".join(["(" + ", ".join("?" * len(columns)) + ")"] * len(rows))
-    return spark.sql(f"VALUES {slots}", [value for row in rows for value in row]).toDF(*columns)
+    values = ", ".join(f"({', '.join(map(_literal, row))})" for row in rows)
+    return spark.sql(f"VALUES {values}").toDF(*columns)
+
+
+def _literal(value: str | int | None) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(int(value))

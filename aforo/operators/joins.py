@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aforo.operators.checkpoints import Measured, measured
 from aforo.operators.skew import PARTS, heavy_keys, with_parts
 from aforo.runtime import broadcast_bytes
 
 _SALT = "_salt"
 _BLOCK = "_block"
 
-# The share of a table that `repeat_for_each` hands to one task at a time.
-_BLOCK_BYTES = 2**20
-
-
-def measured_bytes(table: DataFrame) -> int:
-    """The size of a flat table, measured over all rows: 16 bytes a field plus its text."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+# How many rows of a table `repeat_for_each` hands to one input row at a time.
+_BLOCK_ROWS = 1_000
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame | Measured, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to ``table``.
+    """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
-    ``table`` is measured, so it should be stored or checkpointed. It is broadcast if it is
-    within the limit. Otherwise the join is shuffled and the heavy keys of ``rows`` are salted.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key types must be equal.
+    ``table`` is measured and, if it is within the limit, broadcast. Otherwise the join is
+    shuffled and the heavy keys of ``rows`` are salted. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``; the key types of both sides must be equal.
     """
-    if measured_bytes(table) <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    table = measured(table)
+    if table.bytes <= broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(table.frame), keys, how)
+    return _salted_join(rows, table.frame, keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -41,16 +36,19 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     copies = with_parts(table, keys, heavy).withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
     )
-    return salted.drop(PARTS).join(copies.drop(PARTS), [*keys, _SALT], how).drop(_SALT)
+    # The hint keeps Spark from broadcasting on an estimate that the measurement has refuted.
+    shuffled = copies.drop(PARTS).hint("merge")
+    return salted.drop(PARTS).join(shuffled, [*keys, _SALT], how).drop(_SALT)
 
 
 def repeat_for_each(rows: DataFrame, table: DataFrame) -> DataFrame:
     """One row per row of ``rows`` and of ``table``, for answers defined at just that grain.
 
-    The work is the size of the answer. ``table``, stored or checkpointed, is cut into blocks
-    that every row looks up by number, so neither side has to fit on one executor.
+    The work is the size of the answer. ``table`` is cut into blocks that every row looks up by
+    number, so neither side has to fit on one executor.
     """
-    blocks = measured_bytes(table) // _BLOCK_BYTES + 1
+    table = measured(table)
+    blocks = table.rows // _BLOCK_ROWS + 1
     wanted = rows.withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    blocked = table.withColumn(_BLOCK, F.pmod(F.hash(*table.columns), F.lit(blocks)))
-    return lookup_join(wanted, blocked, [_BLOCK]).drop(_BLOCK)
+    blocked = table.frame.withColumn(_BLOCK, F.pmod(F.hash("*"), F.lit(blocks)))
+    return lookup_join(wanted, table._replace(frame=blocked), [_BLOCK]).drop(_BLOCK)

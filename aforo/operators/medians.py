@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aforo.operators.checkpoints import checkpointed
 from aforo.operators.joins import lookup_join
 from aforo.operators.ordering import running_total
-from aforo.operators.skew import PARTS, heavy_keys, with_parts
-from aforo.runtime import checkpointed
+from aforo.operators.skew import split_heavy
 
 _GROUP = "_group"
 
@@ -25,7 +25,7 @@ def distribution(counts: DataFrame, groups: list[str], value: str) -> DataFrame:
             }
         )
     )
-    sizes = checkpointed(placed.groupBy(_GROUP).agg(F.max("last_position").alias("group_size")))
+    sizes = placed.groupBy(_GROUP).agg(F.max("last_position").alias("group_size"))
     return lookup_join(placed, sizes, [_GROUP]).drop(_GROUP)
 
 
@@ -44,13 +44,9 @@ def with_group_median(rows: DataFrame, groups: list[str], value: str) -> DataFra
     Ordinary groups take one shuffle and a sort. Heavy groups are reduced to value counts and
     ranked in slices, and their rows look the answer up without moving.
     """
-    heavy = heavy_keys(rows, groups)
-    if heavy.isEmpty():
-        return _by_sorting(rows, groups, value)
-    marked = with_parts(rows, groups, heavy)
-    ordinary = marked.where(F.col(PARTS) == 1).drop(PARTS)
-    crowded = marked.where(F.col(PARTS) > 1).drop(PARTS)
-    return _by_sorting(ordinary, groups, value).unionByName(_by_counting(crowded, groups, value))
+    ordinary, heavy = split_heavy(rows, groups)
+    result = _by_sorting(ordinary, groups, value)
+    return result if heavy is None else result.unionByName(_by_counting(heavy, groups, value))
 
 
 def _middle_values(value: str, first: Column, last: Column) -> list[Column]:
@@ -79,4 +75,4 @@ def _by_counting(rows: DataFrame, groups: list[str], value: str) -> DataFrame:
         .groupBy(*groups, "group_size")
         .agg(twice_median(value).alias("twice_median"))
     )
-    return lookup_join(rows, checkpointed(medians), groups)
+    return lookup_join(rows, medians, groups)

@@ -10,21 +10,23 @@ def absent_from(stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataF
 
 
 def upsert(stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key of either side, an offered row wholly replacing the stored one.
+    """One row per key of either side, with the ``action``: kept, inserted or updated.
 
-    Both sides hold each key once. ``action`` is ``kept``, ``inserted`` or ``updated``.
+    Both sides hold each key once. Offered values replace stored ones, even with null. Columns
+    that only ``stored`` has, such as its ids, stay as they are.
     """
-    values = F.struct(*[name for name in stored.columns if name not in keys])
+    values = [name for name in offered.columns if name not in keys]
+    untouched = [name for name in stored.columns if name not in values]
     action = (
         F.when(F.isnull("_offered"), "kept")
         .when(F.isnull("_stored"), "inserted")
         .otherwise("updated")
     )
     return (
-        stored.select(*keys, values.alias("_stored"))
-        .join(offered.select(*keys, values.alias("_offered")), keys, "full")
-        .select(*keys, action.alias("action"), F.coalesce("_offered", "_stored").alias("_values"))
-        .select(*keys, "action", "_values.*")
+        stored.select(*untouched, F.struct(*values).alias("_stored"))
+        .join(offered.select(*keys, F.struct(*values).alias("_offered")), keys, "full")
+        .withColumns({"action": action, "_values": F.coalesce("_offered", "_stored")})
+        .select(*untouched, "action", "_values.*")
     )
 
 
@@ -33,6 +35,6 @@ def with_fresh_ids(rows: DataFrame, name: str, above: int) -> DataFrame:
 
     The ids have gaps and can differ between evaluations: store them before using them.
     """
-    fresh = F.try_add(F.monotonically_increasing_id(), F.lit(above + 1))
+    fresh = F.try_add(F.monotonically_increasing_id() + 1, F.lit(above))
     exhausted = F.raise_error(f"{name} has run out of 64-bit values; rebuild the warehouse")
     return rows.select(F.coalesce(fresh, exhausted).alias(name), "*")

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.runtime import checkpointed, rows_per_task
+from aforo.operators.checkpoints import checkpointed, measured
+from aforo.runtime import rows_per_task
 
 Order = Sequence[Column | str]
 
@@ -27,8 +28,8 @@ def running_total(
     rows: DataFrame, groups: list[str], order: Order, weight: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the group, up to and including the row."""
-    rows = checkpointed(rows)
-    if rows.count() <= rows_per_task(rows.sparkSession):
+    rows, count, _ = measured(rows)
+    if count <= rows_per_task(rows.sparkSession):
         return rows.withColumn(name, F.sum(weight).over(_so_far(groups, order)))
 
     # Range bounds come from sampling, so the slices are fixed before they are read twice.

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.runtime import checkpointed, rows_per_task
+from aforo.operators.checkpoints import Measured, measured
+from aforo.runtime import rows_per_task
 
 PARTS = "_parts"
 
 # At 12 bytes a key this bounds the broadcast. A key that misses the list holds at most one
-# row in this many, which is an ordinary task's share.
+# row in this many, which is an ordinary task's share, and takes the ordinary route.
 MAX_HEAVY_KEYS = 100_000
 
 # How many sampled rows stand for one task's worth; enough to size a key within about 15 %.
@@ -17,7 +18,7 @@ SAMPLED_PER_TASK = 200
 _KEY_HASH = "_key_hash"
 
 
-def heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: list[str]) -> Measured:
     """The keys holding more rows than a task should take, and the parts each needs.
 
     Sizes are estimated from a sample, which spares a shuffle of every key. The estimate only
@@ -25,21 +26,30 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     budget = rows_per_task(rows.sparkSession)
     per_part = min(SAMPLED_PER_TASK, budget)
-    return checkpointed(
-        rows.select(F.xxhash64(*keys).alias(_KEY_HASH))
+    return measured(
+        rows.select(*keys)
         .sample(per_part / budget, seed=0)
-        .groupBy(_KEY_HASH)
-        .agg(F.ceil(F.count("*") / per_part).cast("int").alias(PARTS))
-        .where(F.col(PARTS) > 1)
+        .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+        .agg(F.expr(f"int(ceil(count(*) / {per_part}))").alias(PARTS))
+        .where(f"{PARTS} > 1")
         .orderBy(F.desc(PARTS), _KEY_HASH)
         .limit(MAX_HEAVY_KEYS)
     )
 
 
-def with_parts(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:
+def with_parts(rows: DataFrame, keys: list[str], heavy: Measured) -> DataFrame:
     """Add ``PARTS``: the number of tasks that share the row's key, 1 unless it is ``heavy``."""
     return (
         rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
-        .join(F.broadcast(heavy), _KEY_HASH, "left")
+        .join(F.broadcast(heavy.frame), _KEY_HASH, "left")
         .select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
     )
+
+
+def split_heavy(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the others if there are any."""
+    heavy = heavy_keys(rows, keys)
+    if not heavy.rows:
+        return rows, None
+    marked = with_parts(rows, keys, heavy)
+    return marked.where(f"{PARTS} = 1").drop(PARTS), marked.where(f"{PARTS} > 1").drop(PARTS)

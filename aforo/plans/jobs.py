@@ -1,10 +1,19 @@
-"""Analyses of the staged feeds in a data folder. Output goes to ``out`` or a new folder."""
+"""Analyses of the feeds or the warehouse in a data folder. Output goes to ``out`` or a new folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.operators.frames import stack
-from aforo.plans import consumption, listings, neighbourhoods, sites, spread, staged, summary, weather
+from aforo.plans import (
+    consumption,
+    inputs,
+    listings,
+    neighbourhoods,
+    sites,
+    spread,
+    summary,
+    weather,
+)
 from aforo.runtime import output_folder
 from aforo.schema import PERIOD
 from aforo.sources.sinks import write_table, write_tables
@@ -15,12 +24,12 @@ BOROUGH_LISTING_LENGTH = 20
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set water use beside temperature, hot days, cold days and rain, period by period."""
-    return summary.period_summary(staged.figures(spark, data_dir))
+    return summary.period_summary(inputs.figures(spark, data_dir, PERIOD))
 
 
 def period_summary_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare water and weather per period with exact totals, to reconcile with the sources."""
-    return summary.exact_period_summary(staged.figures(spark, data_dir))
+    return summary.exact_period_summary(inputs.figures(spark, data_dir, PERIOD))
 
 
 def consumption_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,48 +39,48 @@ def consumption_weather_correlation(spark: SparkSession, data_dir: str) -> DataF
 
 def borough_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per borough and tier how water use moves with temperature, rain and humidity."""
-    return summary.correlations_by(staged.figures(spark, data_dir), "alcaldia", "indice_des")
+    return summary.correlations_by(inputs.figures(spark, data_dir), "alcaldia", "indice_des")
 
 
 def threshold_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the recorded, hot and cold days of each period."""
-    periods = weather.periods(staged.days(spark, data_dir))
+    periods = weather.periods(inputs.days(spark, data_dir))
     return periods.select(*PERIOD, "dias", "dias_ola_calor", "dias_frio")
 
 
 def weather_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each period's mean, highest and lowest temperature and its rain."""
-    return weather.period_listing(weather.periods(staged.days(spark, data_dir)))
+    return weather.period_listing(weather.periods(inputs.days(spark, data_dir)))
 
 
 def heat_wave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of three or more hot days, which a count per period cannot show."""
-    return weather.heat_waves(staged.days(spark, data_dir))
+    return weather.heat_waves(inputs.days(spark, data_dir))
 
 
 def borough_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give water used, mean use and the number of records per period and borough."""
-    return consumption.period_totals(staged.tallies(spark, data_dir), "alcaldia")
+    return consumption.period_totals(inputs.tallies(spark, data_dir), "alcaldia")
 
 
 def tier_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give water used, mean use and the number of records per period and development tier."""
-    return consumption.period_totals(staged.tallies(spark, data_dir), "indice_des")
+    return consumption.period_totals(inputs.tallies(spark, data_dir), "indice_des")
 
 
 def top_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten boroughs that used most water, with their mean over single records."""
-    return listings.top_boroughs(staged.tallies(spark, data_dir))
+    return listings.top_boroughs(inputs.tallies(spark, data_dir))
 
 
 def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tiers by the water they used, with their mean over single records."""
-    return listings.tier_totals(staged.tallies(spark, data_dir))
+    return listings.tier_totals(inputs.tallies(spark, data_dir))
 
 
 def top_borough_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten largest totals of one borough in one period."""
-    return listings.top_borough_periods(staged.tallies(spark, data_dir)).select(
+    return listings.top_borough_periods(inputs.tallies(spark, data_dir)).select(
         "row_no", *PERIOD, "alcaldia", "total_agua", "consumo_promedio", "registros"
     )
 
@@ -81,7 +90,7 @@ def main_analysis_report(spark: SparkSession, data_dir: str, out: str | None = N
 
     Returns the breakdown.
     """
-    figures = staged.figures(spark, data_dir).pinned()
+    figures = inputs.figures(spark, data_dir).pinned()
     periods = summary.period_summary(figures)
     breakdown = listings.by_period(figures.tallies, "alcaldia", "indice_des")
     results = {
@@ -97,7 +106,7 @@ def extra_analysis_report(spark: SparkSession, data_dir: str, out: str | None =
 
     Returns the four consumption sections, one below the other.
     """
-    tallies, periods = staged.figures(spark, data_dir).pinned()
+    tallies, periods = inputs.figures(spark, data_dir).pinned()
     sections = {
         "top_boroughs": listings.top_boroughs(tallies),
         "tier_totals": listings.tier_totals(tallies),
@@ -118,50 +127,51 @@ def consumption_hierarchy_totals(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Write the totals of every level of time and place as a table for drill-down."""
-    totals = consumption.hierarchy_totals(staged.tallies(spark, data_dir))
+    totals = consumption.hierarchy_totals(inputs.tallies(spark, data_dir))
     return write_table(totals, f"{output_folder(spark, out)}/hierarchy_totals")
 
 
 def use_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each borough's water per period into domestic, non-domestic and mixed use."""
-    return consumption.use_mix(staged.facts(spark, data_dir))
+    return consumption.use_mix(inputs.facts(spark, data_dir))
 
 
 def neighbourhood_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each neighbourhood with the same period a year before, and total its year so far."""
-    return neighbourhoods.year_over_year(staged.facts(spark, data_dir))
+    return neighbourhoods.year_over_year(inputs.facts(spark, data_dir))
 
 
 def top_neighbourhoods_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five neighbourhoods that use most water in each borough and period."""
-    return neighbourhoods.top_per_borough(staged.facts(spark, data_dir))
+    return neighbourhoods.top_per_borough(inputs.facts(spark, data_dir))
 
 
 def approx_heavy_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the neighbourhoods that hold one percent or more of their borough's records."""
-    return neighbourhoods.heavy(staged.facts(spark, data_dir))
+    return neighbourhoods.heavy(inputs.facts(spark, data_dir))
 
 
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many sites and neighbourhoods report per period, per year and overall."""
-    return sites.reporting_estimates(staged.facts(spark, data_dir))
+    return sites.reporting_estimates(inputs.facts(spark, data_dir))
 
 
 def approx_consumption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme use per account for each borough and tier."""
-    return spread.percentiles(staged.facts(spark, data_dir), ["alcaldia", "indice_des"])
+    return spread.percentiles(inputs.facts(spark, data_dir), ["alcaldia", "indice_des"])
 
 
 def consumption_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unevenly use per account is spread each year, citywide and within tiers."""
-    return spread.inequality(staged.facts(spark, data_dir))
+    return spread.inequality(inputs.facts(spark, data_dir))
 
 
 def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag likely leaks or misreadings: records above three times their site's median."""
-    return sites.spikes(staged.facts(spark, data_dir))
+    return sites.spikes(inputs.facts(spark, data_dir))
 
 
-def consumption_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contiguous areas of above-average use per account, across borough borders."""
-    return sites.hotspot_regions(staged.facts(spark, data_dir))
+def site_tier_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the history of each site's development tier, with the dates each version held for."""
+    history = sites.tier_history(inputs.facts(spark, data_dir))
+    return write_table(history, f"{output_folder(spark, out)}/site_tier_history")

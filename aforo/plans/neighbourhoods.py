@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from aforo.functions.calendar import PERIODS_PER_YEAR, period_index
 from aforo.functions.decimals import ratio, reported
+from aforo.operators.checkpoints import checkpointed
 from aforo.operators.frames import complete
 from aforo.operators.ordering import top_k
-from aforo.runtime import checkpointed
 from aforo.schema import LOCATION, PERIOD
 
 
+def period_means(facts: DataFrame, name: str) -> DataFrame:
+    """Per neighbourhood and period that has values, the mean use per account as a double.
+
+    The sum is exact and the quotient keeps 18 places, so equal means give equal doubles.
+    """
+    mean = F.sum("consumo_prom").cast("decimal(38, 18)") / F.count("consumo_prom")
+    measured = complete(facts, ["consumo_prom"])
+    return measured.groupBy(*LOCATION, *PERIOD).agg(mean.cast("double").alias(name))
+
+
 def year_over_year(facts: DataFrame) -> DataFrame:
     """Each period's total beside the same period a year earlier and the year so far.
 

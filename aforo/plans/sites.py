@@ -1,26 +1,16 @@
 """Analyses of metered sites. A site is known only by its location and its coordinates."""
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.functions.decimals import in_units, ratio
-from aforo.operators.components import as_nodes, with_component_summary
+from aforo.functions.decimals import ratio
 from aforo.operators.frames import complete, stack
 from aforo.operators.medians import with_group_median
-from aforo.runtime import checkpointed
 from aforo.schema import LOCATION, PERIOD, POSITION, SITE
 
 # 2**14 registers give a standard error of 0.8 %, which puts 5 % at six standard errors.
 SKETCH_BITS = 14
 
-# Cells of 0.002 degrees, about 200 metres.
-CELLS_PER_DEGREE = 500
-
-# Half of a cell's eight neighbours; the other half reach it from their side.
-_FORWARD_STEPS = [(0, 1), (1, -1), (1, 0), (1, 1)]
-
 
 def spikes(facts: DataFrame, factor: int = 3, min_facts: int = 6) -> DataFrame:
     """The facts above ``factor`` times the exact median of their site: leaks or misreadings.
@@ -67,33 +57,27 @@ def reporting_estimates(facts: DataFrame) -> DataFrame:
     )
 
 
-def hotspot_regions(facts: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
-    """The grid cells whose use per account is above the city's mean, grouped into regions.
+def tier_history(facts: DataFrame) -> DataFrame:
+    """One row per run of dates on which a site had the same tier, up to the next run's start.
 
-    Cells that share an edge or a corner are in one region, named after its first cell.
+    A site's tier on a date is the one that most of its facts name. Facts are counted first, so
+    the windows see one row per date and tier, and all of them share one shuffle.
     """
-    cells = checkpointed(
-        complete(facts, [*POSITION, "consumo_prom"])
-        .groupBy(
-            F.floor(F.col("latitud") * cells_per_degree).cast("long").alias("cell_y"),
-            F.floor(F.col("longitud") * cells_per_degree).cast("long").alias("cell_x"),
+    likeliest_first = Window.partitionBy(*SITE).orderBy("fecha", F.desc("count"), "indice_des")
+    in_date_order = Window.partitionBy(*SITE).orderBy("fecha")
+    return (
+        complete(facts, POSITION)
+        .groupBy(*SITE, "fecha", "indice_des")
+        .count()
+        .withColumn("previous", F.lag("fecha").over(likeliest_first))
+        .where("fecha IS DISTINCT FROM previous")
+        .withColumn("previous", F.lag("indice_des").over(in_date_order))
+        .where("indice_des IS DISTINCT FROM previous")
+        .select(
+            *SITE,
+            F.row_number().over(in_date_order).alias("version_no"),
+            "indice_des",
+            F.col("fecha").alias("valid_from"),
+            F.lead("fecha").over(in_date_order).alias("valid_to"),
         )
-        .agg(F.count("*").alias("registros"), in_units(F.sum("consumo_prom")).alias("use"))
-    )
-    city_use, city_facts = cells.agg(F.sum("use"), F.sum("registros")).first()
-    # Means are compared cross-multiplied, so a cell exactly at the city's mean is never hot.
-    is_hot = F.col("use") * (city_facts or 0) > F.col("registros") * (city_use or Decimal(0))
-    hot = as_nodes(cells.where(is_hot).drop("use"))
-
-    steps = ", ".join(f"cell_y + {north}, cell_x + {east}" for north, east in _FORWARD_STEPS)
-    touching = hot.selectExpr("node AS a", f"stack(4, {steps}) AS (cell_y, cell_x)").join(
-        hot.selectExpr("node AS b", "cell_y", "cell_x"), ["cell_y", "cell_x"]
-    )
-    first_cell = F.min(F.struct("cell_y", "cell_x"))
-    return with_component_summary(
-        hot,
-        touching,
-        first_cell["cell_y"].alias("region_y"),
-        first_cell["cell_x"].alias("region_x"),
-        F.count("*").alias("region_cells"),
     )

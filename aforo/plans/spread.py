@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aforo.operators.checkpoints import checkpointed_with
 from aforo.operators.frames import complete
 from aforo.operators.joins import lookup_join
 from aforo.operators.medians import distribution, twice_median
-from aforo.runtime import checkpointed
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -23,14 +23,15 @@ def percentiles(facts: DataFrame, groups: list[str]) -> DataFrame:
     sketch = F.percentile_approx(
         F.col("consumo_prom").cast("double"), list(QUANTILES.values()), ACCURACY
     )
-    estimates = checkpointed(
+    estimates, [largest] = checkpointed_with(
         values.groupBy(*groups).agg(
             F.count("*").alias("registros"),
             *[sketch[index].alias(name) for index, name in enumerate(QUANTILES)],
-        )
+        ),
+        F.max(F.greatest(*map(F.abs, QUANTILES))),
     )
     kind = values.schema["consumo_prom"].dataType
-    if estimates.where(F.greatest(*map(F.abs, QUANTILES)) >= _EXACT_AS_DOUBLE).isEmpty():
+    if (largest or 0) < _EXACT_AS_DOUBLE:
         return estimates.withColumns({name: F.col(name).cast(kind) for name in QUANTILES})
 
     # The sketch holds doubles. Where that may have cost digits, a second pass finds the value.

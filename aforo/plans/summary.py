@@ -4,6 +4,7 @@ Consumption is reported once a period and weather once a day. Each is reduced to
 and joined afterwards; joining by date would keep one day's weather per period.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from aforo.functions.decimals import reported
 from aforo.functions.statistics import pearson
-from aforo.plans import consumption, weather
-from aforo.runtime import checkpointed, concurrently
+from aforo.operators.checkpoints import checkpointed
+from aforo.plans import consumption, star, weather
+from aforo.runtime import concurrently
 from aforo.schema import PERIOD
 
+# The finest breakdown that the reports and the dashboard show.
+REPORT_GRAIN = [*PERIOD, "alcaldia", "indice_des"]
+
 _DAY_COUNTS = ["dias_ola_calor", "dias_frio"]
 
 
@@ -31,9 +36,13 @@ class Figures(NamedTuple):
             weather.periods(weather.days(weather_feed)),
         )
 
+    @classmethod
+    def of_star(cls, tables: star.Star, grain: Sequence[str] = REPORT_GRAIN) -> "Figures":
+        return cls(star.tallies(tables, grain), weather.periods(star.days(tables)))
+
     def pinned(self) -> "Figures":
         """Scan the sources once, so that several reports are cheap and agree with each other."""
-        cells = consumption.merged(self.tallies, [*PERIOD, "alcaldia", "indice_des"])
+        cells = consumption.merged(self.tallies, REPORT_GRAIN)
         return Figures(
             *concurrently(
                 cells.sparkSession, lambda: checkpointed(cells), lambda: checkpointed(self.weather)

@@ -111,6 +111,20 @@ def heat_waves(days: DataFrame, hot: float = HOT, min_days: int = HEAT_WAVE_DAYS
     )
 
 
+def first_extreme_readings(feed: DataFrame, hot: float = HOT, cold: float = COLD) -> DataFrame:
+    """The earliest reading of each day and ``kind``: ``calor`` if hot, ``frio`` if cold."""
+    is_hot, is_cold = F.col("temperatura") >= hot, F.col("temperatura") <= cold
+    return (
+        readings(feed)
+        .where(is_hot | is_cold)
+        .groupBy("fecha", F.when(is_hot, "calor").otherwise("frio").alias("kind"))
+        .agg(
+            F.min("fecha_hora").alias("fecha_hora"),
+            F.min_by("temperatura", "fecha_hora").alias("temperatura"),
+        )
+    )
+
+
 def wet_slots(feed: DataFrame) -> DataFrame:
     """The rain of each six-hour slot of the day that had any.
 

@@ -7,13 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.aforo.broadcastBytes"
 ROWS_PER_TASK = "spark.aforo.rowsPerTask"
+STATE_PARTITIONS = "spark.aforo.statePartitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -26,6 +27,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share the running totals of a new stream."""
+    return int(spark.conf.get(STATE_PARTITIONS, "4"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -34,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="aforo-")
     if not context.getCheckpointDir():
@@ -47,17 +53,12 @@ def output_folder(spark: SparkSession, wanted: str | None = None) -> str:
     return wanted or f"{shared_folder(spark)}/aforo-{uuid.uuid4().hex}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 
     All actions have ended when this returns or raises, so no write outlives a failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -4,7 +4,7 @@ Column names are those of the feeds: ``alcaldia`` is a borough, ``colonia`` a ne
 ``indice_des`` a development tier and ``bimestre`` the two-month period of a year, 1 to 6.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     DataType,
@@ -100,7 +100,8 @@ STAR = {
 }
 
 
-class Dimension(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Dimension:
     """A dimension table, its surrogate id and the natural key that the id stands for."""
 
     table: str

@@ -65,7 +65,7 @@ def read_lines(
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .select("block", (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lookup_join(lines, write_table(shifts, f"{work_folder}/blocks"), ["block"]).select(
+    return lookup_join(lines, shifts, ["block"]).select(
         "file_name",
         (F.col("row_id") + F.col("shift")).alias("line_no"),
         "line_text",

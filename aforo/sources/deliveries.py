@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aforo.runtime import shared_folder
 from aforo.schema import CONSUMPTION_FEED, WEATHER_FEED
 from aforo.sources import csv, geojson
-from aforo.sources.files import Files
+from aforo.sources.files import Files, OwnFolder
 from aforo.sources.tables import read_table
 
 
@@ -47,6 +48,20 @@ def delivered_lines(
     return lines.withColumn("null_token", F.lit(null_token))
 
 
+def stage_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    rows_path: str,
+    rejected_path: str,
+    null_token: str = csv.NULL_TOKEN,
+) -> csv.Staged:
+    """Write the typed rows of a feed's sound files, and the names of its other files."""
+    with OwnFolder(spark, shared_folder(spark), "lines") as work:
+        lines = delivered_lines(spark, data_dir, feed, work, null_token)
+        return csv.stage(lines, feed.schema, rows_path, rejected_path)
+
+
 def delivered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all map files."""
     folder = f"{data_dir}/mapa_geojson"

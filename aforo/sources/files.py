@@ -22,6 +22,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
         if not self.exists(folder):

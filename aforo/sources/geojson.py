@@ -8,6 +8,9 @@ from aforo.sources.files import source_file_name
 # The feature property that holds a borough's name.
 NAME_PROPERTY = "NOMGEO"
 
+FEATURE = ["file_name", "feature_no", "nombre"]
+BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -50,11 +53,11 @@ def features(documents: DataFrame, name_property: str = NAME_PROPERTY) -> DataFr
     )
 
 
-def with_bounds(shapes: DataFrame) -> DataFrame:
-    """Add the extremes over all ring points: ``min_lon``, ``min_lat``, ``max_lon``, ``max_lat``."""
+def polygons(features: DataFrame) -> DataFrame:
+    """The Polygon features, with the `BOUNDS` of all their points."""
     longitudes = F.transform(F.flatten("rings"), lambda point: F.get(point, 0))
     latitudes = F.transform(F.flatten("rings"), lambda point: F.get(point, 1))
-    return shapes.withColumns(
+    return features.where("geometry_type = 'Polygon'").withColumns(
         {
             "min_lon": F.array_min(longitudes),
             "min_lat": F.array_min(latitudes),

@@ -13,6 +13,7 @@ from aforo.sources.deliveries import (
     Feed,
     delivered_features,
     delivered_lines,
+    stage_delivery,
 )
 from aforo.sources.files import OwnFolder
 from aforo.sources.sinks import write_table
@@ -21,7 +22,7 @@ from aforo.sources.sinks import write_table
 def csv_load_consumption(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stage the consumption files, refusing every file that has a malformed line.
 
-    The typed rows are written to ``staging`` and the refused files named in ``rejected_files``.
+    ``out`` then serves other jobs as a data folder; ``rejected_consumo.parquet`` names the files.
     """
     return _stage(spark, data_dir, CONSUMPTION, output_folder(spark, out), csv.NULL_TOKEN)
 
@@ -55,6 +56,5 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, data_dir: str, feed: Feed, out: str, null_token: str) -> DataFrame:
-    with OwnFolder(spark, out, "work") as work:
-        lines = delivered_lines(spark, data_dir, feed, work, null_token)
-        return csv.stage(lines, feed.schema, f"{out}/staging", f"{out}/rejected_files").rows
+    paths = f"{out}/staging_{feed.name}.parquet", f"{out}/rejected_{feed.name}.parquet"
+    return stage_delivery(spark, data_dir, feed, *paths, null_token).rows

@@ -28,8 +28,22 @@ def with_doubles(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
-def write_json(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write one JSON object per row, with decimals as numbers and null fields kept."""
+def write_json(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Write one JSON object per row, with decimals as numbers and null fields kept.
+
+    With ``split_by``, each value of that column gets a folder; the objects keep the field.
+    """
     plain = with_doubles(rows)
-    plain.write.partitionBy(*partition_by).json(path, ignoreNullFields=False)
+    folders = {f"by_{split_by}": F.col(split_by)} if split_by else {}
+    plain.withColumns(folders).write.partitionBy(*folders).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(plain.schema).json(path).select(rows.columns)
+
+
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write CSV with a header, for spreadsheets. Null is an empty field and empty text is ``""``."""
+    dialect = {"header": True, "escape": '"'}
+    rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
+    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, **dialect)
+
+
+WRITERS = {"parquet": write_table, "json": write_json, "csv": write_csv}

@@ -16,12 +16,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from copy import deepcopy
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aforo.runtime import concurrently
 from aforo.sources.files import Files, OwnFolder
-from aforo.sources.sinks import write_table
 
 _DISCARDED = "_DISCARDED"
 _PART = "part"
@@ -32,6 +34,8 @@ class StaleDraftError(RuntimeError):
 
 
 class Store:
+    """The releases kept under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -58,6 +62,12 @@ class Store:
     def release_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:08d}.json"
 
+    def publish_copy(self, tables: Mapping[str, DataFrame]) -> "Release":
+        """Publish copies of ``tables``, as they are, beside whatever else the store holds."""
+        with self.latest().amend() as draft:
+            concurrently(self.spark, *[partial(draft.write, *table) for table in tables.items()])
+        return self.latest()
+
     def discard_unpublished(self) -> list[str]:
         """Mark the drafts that stopped writers left, so that none can be published later.
 
@@ -95,7 +105,9 @@ class Release(Mapping[str, DataFrame]):
         self._tables = tables
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table, self.folders(table))
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        paths = [f"{self.store.root}/data/{folder}" for folder in self.folders(table)]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
@@ -109,10 +121,6 @@ class Release(Mapping[str, DataFrame]):
     def folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
-    def last_written(self, table: str) -> DataFrame:
-        """The rows of the most recent write or append to ``table``."""
-        return self._read(table, self.folders(table)[-1:])
-
     def amend(self) -> "Draft":
         """A draft of the next release that starts with this one's tables."""
         return Draft(self.store, self.number + 1, deepcopy(self._tables), deepcopy(self.marks))
@@ -121,33 +129,42 @@ class Release(Mapping[str, DataFrame]):
         """A draft of the next release that starts with nothing."""
         return Draft(self.store, self.number + 1, {}, {})
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        paths = [f"{self.store.root}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 class Draft(Release):
-    """A release in the making. Its writer can read it; others see it after `publish`."""
+    """A release in the making. Its writer can read it; others see it after `publish`.
+
+    A ``with`` block publishes the draft at its end, or abandons it on an error.
+    """
 
     def __init__(self, store: Store, number: int, tables: dict, marks: dict):
         super().__init__(store, number, tables, marks)
         self._home = OwnFolder(store.spark, f"{store.root}/data", f"{number:08d}")
         self._unchanged = self._record()
 
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, error_type, *details) -> None:
+        if error_type is None:
+            self.publish()
+        else:
+            self.abandon()
+
     def write(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
         folder, path = self._new_folder(table)
         rows.write.parquet(path)
         self._set(table, rows, [folder])
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``table`` and return them as stored. No rows, no change."""
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows`` to ``table`` and return their number. No rows, no change."""
         folder, path = self._new_folder(table)
-        stored = write_table(rows, path)
-        if table not in self or not stored.isEmpty():
+        written = Observation()
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+        count = written.get["rows"]
+        if count or table not in self:
             self._set(table, rows, [*self.folders(table), folder])
-        return stored
+        return count
 
     def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
         """Keep ``table`` in one folder per value of ``part``; replace those found in ``rows``."""
@@ -157,18 +174,21 @@ class Draft(Release):
         others = [kept for kept in self.folders(table) if kept.split("/")[-1] not in delivered]
         self._set(table, rows, others + [f"{folder}/{name}" for name in delivered])
 
-    def publish(self) -> Release:
+    def drop(self, table: str) -> None:
+        """Leave ``table`` out of this release, if it is there."""
+        self._tables.pop(table, None)
+
+    def publish(self) -> None:
         """Show all changes to readers at once. A draft that changed nothing leaves no trace."""
         if self._record() == self._unchanged:
             self.abandon()
-            return self.store.release(self.number - 1)
+            return
         if self.store.files.exists(f"{self._home.path}/{_DISCARDED}"):
             raise StaleDraftError(f"{self._home.path} was discarded by a restart")
         try:
             self.store.files.write_text(self.store.release_path(self.number), self._record())
         except FileExistsError as error:
             raise StaleDraftError(f"another writer published release {self.number}") from error
-        return Release(self.store, self.number, self._tables, self.marks)
 
     def abandon(self) -> None:
         """Remove what this draft wrote."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aforo import schema
 from aforo.schema import INT, LONG, TEXT, struct
+from aforo.sources.store import Store
 
 # A file copy of an earlier warehouse that enforced no constraints, by the table it stands for.
 OLD_WAREHOUSE = {
@@ -38,9 +39,20 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_clima")
 
 
-def read_old_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    """The named tables of the old warehouse, by default all five, under their usual names."""
+def read_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """The named tables, by default all five, of the warehouse in ``data_dir``.
+
+    That is its latest release or, where nothing was published, the old warehouse's files.
+    """
+    release = Store(spark, data_dir).latest()
     return {
-        table: read_table(spark, data_dir, OLD_WAREHOUSE[table])
-        for table in tables or OLD_WAREHOUSE
+        table: release[table] if release else read_table(spark, data_dir, OLD_WAREHOUSE[table])
+        for table in tables or schema.STAR
     }
+
+
+def stored_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """What each table of `read_warehouse` is called in ``data_dir``, for use in findings."""
+    if Store(spark, data_dir).latest():
+        return {table: table for table in schema.STAR}
+    return OLD_WAREHOUSE
