@@ -1,16 +1,17 @@
 """Small fitted tables as constants of a plan."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lookup(values: Mapping[int, float], key: Column, default: float = 0.0) -> Column:
-    """The value under an integer ``key``, read in constant time from a literal array.
+def lookup(values: Mapping[int, float], key: Column) -> Column:
+    """The value under an integer ``key``, or null, read in constant time from a literal array.
 
     The array spans the lowest to the highest key, so the keys must lie close together.
     """
     first, last = min(values, default=0), max(values, default=0)
-    items = ", ".join(f"{float(values.get(slot, default))!r}D" for slot in range(first, last + 1))
-    return F.coalesce(F.get(F.expr(f"array({items})"), key - first), F.lit(default))
+    items = json.dumps([values.get(slot) for slot in range(first, last + 1)])
+    return F.get(F.from_json(F.lit(items), "array<double>"), key - first if first else key)

@@ -32,7 +32,7 @@ def backtest(facts: DataFrame, predictors: DataFrame) -> DataFrame:
     """
     actuals, [latest] = checkpointed_with(period_means(facts, "actual"), F.max("anio"))
     actuals = actuals.withColumn("known", F.when(F.col("anio") < F.lit(latest), F.col("actual")))
-    factor = lookup(_period_factors(actuals, predictors), period_index(), default=1.0)
+    factor = lookup(_period_factors(actuals, predictors), period_index())
 
     # One row per period of a neighbourhood, so the calendar bounds the window and its list.
     history = (

@@ -2,13 +2,13 @@
 
 Each measure is cut into logarithmic bins, with one bin for null. Training is a single count per
 measure, bin and tier, so it takes one pass, and the model depends on neither row order nor
-partitioning. The range of a measure bounds the model at about 11,000 counts.
+partitioning. The range of a measure bounds the model at about 5,400 counts.
 """
 
 import math
-from collections import Counter
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,9 @@ from aforo.schema import MEASURES
 # The official development tiers, from highest to lowest.
 TIER_NAMES = ["ALTO", "MEDIO", "BAJO", "POPULAR"]
 
-# Bins are a quarter wide on the natural log scale. The null bin lies below every real one.
+# Bins are a quarter wide on the natural log scale, and enough for a measure's 18 digits.
 _BINS_PER_E = 4
-_NULL_BIN = -170
+_BINS = 168
 
 # Every bin is padded with this many records in the tiers' overall proportions, so that a rare
 # bin says little.
@@ -28,50 +28,47 @@ _PADDING = 4
 
 
 class TierModel(NamedTuple):
-    """The training records per measure, bin and tier."""
+    """The ``counts`` of training records by measure, bin and tier."""
 
-    counts: dict[tuple[str, int, str], int]
+    counts: np.ndarray
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "TierModel":
-        bins = F.posexplode(F.array(*map(_bin, MEASURES)))
-        rows = labelled.select(bins, "indice_des").groupBy("pos", "col", "indice_des").count()
-        return cls({(MEASURES[no], slot, tier): n for no, slot, tier, n in rows.collect()})
-
-    def tier_sizes(self) -> Counter:
-        """The training records of each tier."""
-        sizes = Counter()
-        for (measure, _, tier), count in sorted(self.counts.items()):
-            sizes[tier] += count if measure == MEASURES[0] else 0
-        return sizes
+        tier_no = F.array_position(F.lit(TIER_NAMES), F.col("indice_des")) - 1
+        bins = F.array(*map(_bin, MEASURES))
+        cells = labelled.select(bins.alias("bins"), tier_no.alias("tier_no")).selectExpr(
+            "posexplode(bins)", "tier_no"
+        )
+        counts = np.zeros((len(MEASURES), _BINS, len(TIER_NAMES)))
+        for measure_no, slot, tier_no, count in cells.groupBy(cells.columns).count().collect():
+            counts[measure_no, slot, tier_no] = count
+        return cls(counts)
+
+    def commonest(self) -> str | None:
+        """The tier with most training records."""
+        return TIER_NAMES[self.counts.sum(axis=(0, 1)).argmax()] if self.counts.any() else None
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add the likeliest tier as ``predicted``; null if there was nothing to train on."""
-        sizes = self.tier_sizes()
-        if not sizes:
-            return records.withColumn("predicted", F.lit(None).cast("string"))
-        scores = [
-            F.struct(self._log_odds(tier, size / sizes.total()).alias("odds"), F.lit(tier).alias("tier"))
-            for tier, size in sizes.items()
-        ]
-        binned = records.withColumns({f"{measure}_bin": _bin(measure) for measure in MEASURES})
-        likeliest = F.array_max(F.array(*scores))["tier"]
-        return binned.select(*records.columns, likeliest.alias("predicted"))
-
-    def _log_odds(self, tier: str, prior: float) -> Column:
-        in_bin = {measure: Counter() for measure in MEASURES}
-        for (measure, slot, _), count in self.counts.items():
-            in_bin[measure][slot] += count
-        odds = F.lit(math.log(prior))
-        for measure, totals in in_bin.items():
-            evidence = {
-                slot: math.log(
-                    (self.counts.get((measure, slot, tier), 0) / prior + _PADDING) / (total + _PADDING)
-                )
-                for slot, total in totals.items()
-            }
-            odds += lookup(evidence, F.col(f"{measure}_bin"))
-        return odds
+        trained = np.flatnonzero(self.counts.sum(axis=(0, 1)))
+        if len(trained) < 2:
+            return records.withColumn("predicted", F.lit(self.commonest()).cast("string"))
+        odds = {TIER_NAMES[tier_no]: self._log_odds(tier_no) for tier_no in trained}
+        choices = " ".join(f"WHEN {tier} THEN '{tier}'" for tier in odds)
+        # The generator keeps binning and scoring in two methods. As one, they would be too long
+        # for the JVM to compile.
+        return (
+            records.withColumn("bins", F.explode(F.array(F.array(*map(_bin, MEASURES)))))
+            .withColumns(odds)
+            .selectExpr(*records.columns, f"CASE greatest({', '.join(odds)}) {choices} END AS predicted")
+        )
+
+    def _log_odds(self, tier_no: int) -> Column:
+        own, everyone = self.counts[:, :, tier_no], self.counts.sum(axis=2)
+        prior = own.sum() / everyone.sum()
+        evidence = np.log((own / prior + _PADDING) / (everyone + _PADDING))
+        terms = [lookup(dict(enumerate(row)), F.get("bins", no)) for no, row in enumerate(evidence)]
+        return sum(terms, F.lit(math.log(prior)))
 
 
 def with_split(feed: DataFrame) -> DataFrame:
@@ -91,9 +88,8 @@ def with_split(feed: DataFrame) -> DataFrame:
 
 def scores(model: TierModel) -> list[Column]:
     """Aggregates over predictions: the held-out accuracy, and that of the most frequent tier."""
-    sizes = model.tier_sizes()
     truth = F.when(F.col("split") == "test", F.col("indice_des"))
-    commonest = F.lit(max(sizes, key=sizes.get, default=None))
+    commonest = F.lit(model.commonest())
     return [
         F.count(truth).alias("held_out"),
         F.avg((truth == F.col("predicted")).cast("int")).alias("accuracy"),
@@ -102,5 +98,5 @@ def scores(model: TierModel) -> list[Column]:
 
 
 def _bin(measure: str) -> Column:
-    size = f"sign(double({measure})) * log1p(abs(double({measure})))"
-    return F.expr(f"coalesce(int(ceil({size} * {_BINS_PER_E})), {_NULL_BIN})")
+    """From 1 upwards by size, and 0 for a value that is missing or plainly negative."""
+    return F.expr(f"int(greatest(ceil(log1p({measure}) * {_BINS_PER_E} + 1), 0))")

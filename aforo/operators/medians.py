@@ -12,10 +12,10 @@ _GROUP = "_group"
 
 
 def distribution(counts: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Place each distinct value in its sorted group.
+    """Place counted values in their sorted group.
 
-    ``counts`` has one row per group and value, with its number of ``copies``. The copies hold
-    the positions ``first_position`` to ``last_position`` among ``group_size`` values.
+    Each row of ``counts`` stands for a number of ``copies`` of a value. These hold the
+    positions ``first_position`` to ``last_position`` among ``group_size`` values.
     """
     placed = checkpointed(
         running_total(counts, groups, [value], F.col("copies"), "last_position").withColumns(

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 
 def absent_from(stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
-    """The offered rows whose key is not stored yet."""
-    return offered.join(stored.select(keys).distinct(), keys, "left_anti")
+    """The offered rows whose key is not stored yet. ``offered`` holds each key once.
+
+    Spark would push an anti join below the aggregate that made ``offered``, and shuffle the raw
+    records by their skewed key. An outer join stays where it is.
+    """
+    known = stored.selectExpr(*keys, "true AS _stored").distinct()
+    return offered.join(known, keys, "left").where("_stored IS NULL").select(offered.columns)
 
 
 def upsert(stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from aforo.functions.decimals import ratio
 from aforo.operators.frames import complete, stack
 from aforo.operators.medians import with_group_median
-from aforo.schema import LOCATION, PERIOD, POSITION, SITE
+from aforo.schema import LOCATION, MEASURE, PERIOD, POSITION, SITE, TEXT
 
 # 2**14 registers give a standard error of 0.8 %, which puts 5 % at six standard errors.
 SKETCH_BITS = 14
 
+_PACKED_SITE = ["site_hash", *SITE]
+
 
 def spikes(facts: DataFrame, factor: int = 3, min_facts: int = 6) -> DataFrame:
     """The facts above ``factor`` times the exact median of their site: leaks or misreadings.
 
     Sites with fewer than ``min_facts`` totals or without a positive median are not judged.
     """
-    metered = complete(facts, [*POSITION, "consumo_total"]).select(*SITE, "fecha", "consumo_total")
+    shown = [*SITE, "fecha", "consumo_total"]
+    metered = _packed(complete(facts, ["consumo_total"]).select(shown))
     total, twice_median = F.col("consumo_total"), F.col("twice_median")
     median = twice_median.cast("double") / 2
-    return (
-        with_group_median(metered, SITE, "consumo_total")
+    return _unpacked(
+        with_group_median(metered, _PACKED_SITE, "consumo_total")
         .where((F.col("group_size") >= min_facts) & (twice_median > 0))
         .where(total * 2 > twice_median * factor)
-        .select(*metered.columns, median.alias("site_median"), ratio(total, median).alias("ratio"))
+        .select(*shown, median.alias("site_median"), ratio(total, median).alias("ratio"))
     )
 
 
@@ -63,11 +66,12 @@ def tier_history(facts: DataFrame) -> DataFrame:
     A site's tier on a date is the one that most of its facts name. Facts are counted first, so
     the windows see one row per date and tier, and all of them share one shuffle.
     """
-    likeliest_first = Window.partitionBy(*SITE).orderBy("fecha", F.desc("count"), "indice_des")
-    in_date_order = Window.partitionBy(*SITE).orderBy("fecha")
-    return (
-        complete(facts, POSITION)
-        .groupBy(*SITE, "fecha", "indice_des")
+    site = Window.partitionBy(*_PACKED_SITE)
+    likeliest_first = site.orderBy("fecha", F.desc("count"), "indice_des")
+    in_date_order = site.orderBy("fecha")
+    return _unpacked(
+        _packed(facts)
+        .groupBy(*_PACKED_SITE, "fecha", "indice_des")
         .count()
         .withColumn("previous", F.lag("fecha").over(likeliest_first))
         .where("fecha IS DISTINCT FROM previous")
@@ -81,3 +85,17 @@ def tier_history(facts: DataFrame) -> DataFrame:
             F.lead("fecha").over(in_date_order).alias("valid_to"),
         )
     )
+
+
+def _packed(facts: DataFrame) -> DataFrame:
+    """The facts that have a site, in a form that is quick to shuffle and sort by site.
+
+    Wide decimals are slow to copy and compare, so the coordinates travel as text, behind a hash
+    that settles most comparisons.
+    """
+    as_text = {name: F.col(name).cast(TEXT) for name in POSITION}
+    return complete(facts, POSITION).withColumns(as_text).withColumn("site_hash", F.xxhash64(*SITE))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast(MEASURE) for name in POSITION})

@@ -52,19 +52,19 @@ def inequality(facts: DataFrame) -> DataFrame:
     groups = ["anio", "indice_des"]
     counts = (
         facts.where(F.col("consumo_prom") >= 0)
-        .withColumn("indice_des", F.explode(F.array("indice_des", F.lit(None))))
-        .groupBy(*groups, "consumo_prom")
+        .groupBy(*groups, F.col("consumo_prom").cast("double").alias("value"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("indice_des", F.explode(F.array("indice_des", F.lit(None))))
     )
     size = F.col("group_size")
-    water = F.col("consumo_prom").cast("double") * F.col("copies")
+    water = F.col("value") * F.col("copies")
     smaller_less_larger = (F.col("first_position") - 1) - (size - F.col("last_position"))
     return (
-        distribution(counts, groups, "consumo_prom")
+        distribution(counts, groups, "value")
         .groupBy(*groups)
         .agg(
             F.max(size).alias("registros"),
-            (twice_median("consumo_prom").cast("double") / 2).alias("mediana"),
+            (twice_median("value") / 2).alias("mediana"),
             F.try_divide(F.sum(water * smaller_less_larger), F.sum(water * size)).alias("gini"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.calendar import period_of
 from aforo.operators.frames import complete, labels, stack
+from aforo.operators.joins import lookup_join
 from aforo.schema import MEASURES, PERIOD, POSITION, SITE, USES
 
 LOADED = "loaded"
@@ -86,11 +87,14 @@ def contradictions(feed: DataFrame) -> DataFrame:
 def repeated_reports(facts: DataFrame) -> DataFrame:
     """The sites with several facts in one period, and the water that this adds to the totals.
 
-    ``versions`` counts their different sets of measures: 1 means plain copies.
+    ``versions`` counts their different sets of measures: 1 means plain copies. Repeats are rare,
+    so a shuffle of hashes first finds the facts whose measures are worth comparing.
     """
     report = [*SITE, *PERIOD]
+    hashed = complete(facts, POSITION).withColumn("report_hash", F.xxhash64(*report))
+    suspects = hashed.groupBy("report_hash").count().where("count > 1").drop("count")
     versions = (
-        complete(facts, POSITION)
+        lookup_join(hashed, suspects, ["report_hash"], "left_semi")
         .groupBy(*report, *MEASURES)
         .agg(F.count("*").alias("copies"), F.sum("consumo_total").alias("water"))
     )

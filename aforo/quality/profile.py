@@ -1,5 +1,6 @@
 """Column profiles with exact distinct counts."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,49 +9,49 @@ from pyspark.sql import functions as F
 from aforo.operators.frames import labels, stack
 from aforo.schema import DATE, INT, MEASURE, TEXT, WALL_CLOCK
 
-# Every value is held in one of three columns, by the type that it widens to without loss.
-_SLOTS = {"number": MEASURE, "moment": WALL_CLOCK, "text": TEXT}
-_SLOT_OF = {INT: "number", MEASURE: "number", DATE: "moment", WALL_CLOCK: "moment", TEXT: "text"}
+# The kinds of column: the type that all of a kind widen to without loss, and their extremes.
+_KINDS = {
+    MEASURE: ["min(value) AS min_number", "max(value) AS max_number"],
+    WALL_CLOCK: ["date(min(value)) AS min_date", "date(max(value)) AS max_date"],
+    TEXT: ["max(length(value)) AS max_length"],
+}
+_WIDENED = {INT: MEASURE, DATE: WALL_CLOCK}
+
+_COUNTS = {
+    "registros": "sum(count)",
+    "null_count": "sum(IF(value IS NULL, count, 0))",
+    "distinct_count": "count(value)",
+}
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its rows, nulls, distinct values, extremes and longest text.
 
-    Each column is scanned on its own and reduced to value counts before the one wide shuffle.
-    Everything else is computed from those counts.
+    Each column is scanned on its own and reduced to value counts before it is shuffled. All
+    figures are computed from those counts.
     """
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
-    values = stack(
-        tables[table].selectExpr(
-            f"{no} AS column_no",
-            *[
-                f"cast({field.name if slot == _SLOT_OF[field.dataType] else 'NULL'}"
-                f" AS {kind.simpleString()}) AS {slot}"
-                for slot, kind in _SLOTS.items()
-            ],
-        )
-        for no, (table, field) in enumerate(columns)
-    )
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
-    figures = (
-        values.groupBy("column_no", *_SLOTS)
+    scans = defaultdict(list)
+    for no, (table, field) in enumerate(columns):
+        kind = _WIDENED.get(field.dataType, field.dataType)
+        value = f"cast(`{field.name}` AS {kind.simpleString()}) AS value"
+        scans[kind].append(tables[table].selectExpr(f"{no} AS column_no", value))
+
+    counts = [f"{count} AS {name}" for name, count in _COUNTS.items()]
+    figures = stack(
+        stack(scans[kind])
+        .groupBy("column_no", "value")
         .count()
         .groupBy("column_no")
-        .agg(
-            F.sum("count").alias("registros"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-            F.min("moment").cast(DATE).alias("min_date"),
-            F.max("moment").cast(DATE).alias("max_date"),
-            F.max(F.length("text")).alias("max_length"),
-        )
+        .agg(*map(F.expr, counts + extremes))
+        for kind, extremes in _KINDS.items()
+        if kind in scans
     )
     names = labels(
-        values.sparkSession,
+        figures.sparkSession,
         [(no, table, field.name) for no, (table, field) in enumerate(columns)],
         ["column_no", "table_name", "column_name"],
     )
-    profiled = names.join(F.broadcast(figures), "column_no", "left").drop("column_no")
-    return profiled.fillna(0, ["registros", "null_count", "distinct_count"])
+    # One row per column, so the figures can be broadcast.
+    profiled = names.join(F.broadcast(figures), "column_no", "left")
+    return profiled.drop("column_no").fillna(0, list(_COUNTS))

@@ -9,17 +9,23 @@ Line 1 is a header, whatever it says. Fields follow RFC 4180, never span lines,
 and bind to the schema by position. Only an unquoted null token is null.
 """
 
+import logging
+from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from aforo.operators.checkpoints import measured
 from aforo.operators.joins import lookup_join
+from aforo.runtime import concurrently
 from aforo.schema import DATE, INT, MAX_LENGTH, MEASURE, TEXT, WALL_CLOCK
 from aforo.sources.files import source_file_name
 from aforo.sources.sinks import write_table
 
+log = logging.getLogger(__name__)
+
 NULL_TOKEN = "NA"
 
 # One field, quoted or bare. Possessive repeats keep long lines from exhausting the stack.
@@ -27,13 +33,27 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 # How each type must be written. The cast then refuses impossible dates and oversized numbers.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"[T ](?:[01]\d|2[0-3])(?::[0-5]\d){1,2}"
 _SPELLING = {
     DATE: _DAY,
-    WALL_CLOCK: _DAY + r"[T ]([01]\d|2[0-3])(:[0-5]\d){1,2}",
+    WALL_CLOCK: _DAY + _TIME,
     INT: r"[+-]?\d+",
     MEASURE: r"[+-]?\d+(\.\d+)?",
 }
 
+# Values that are sure to pass their cast. Nearly every line holds only these, and one match of
+# the whole line then spares taking it apart.
+_PLAIN_DAY = (
+    r"[12]\d(?:\d\d-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31)|(?:0[48]|[2468][048]|[13579][26])-02-29)"
+)
+_PLAIN = {
+    DATE: _PLAIN_DAY,
+    WALL_CLOCK: _PLAIN_DAY + _TIME,
+    INT: r"-?\d{1,9}+",
+    MEASURE: r"-?\d{1,17}+(?:\.\d++)?",
+}
+
 
 class Staged(NamedTuple):
     """The typed ``rows`` of the sound files, and one row for each file that was ``rejected``."""
@@ -79,37 +99,64 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Reasons are ``encoding``, ``quoting``, ``field_count``, ``too_long`` and ``bad_value``; only
     the last two have a ``field_no``.
     """
-    fields = list(enumerate(schema, start=1))
+    places = defaultdict(list)
+    for index, field in enumerate(schema):
+        places[_rule("field", field)].append(str(index))
+    rules = " ".join(f"WHEN index IN ({', '.join(at)}) THEN {rule}" for rule, at in places.items())
+    sound = f"transform(fields, (field, index) -> field = null_token OR CASE {rules} END)"
     line_fault = f"""
         CASE WHEN NOT is_valid_utf8(line_text) THEN 'encoding'
              WHEN fields IS NULL THEN 'quoting'
-             WHEN size(fields) != {len(fields)} THEN 'field_count' END"""
-    checks = " ".join(f"WHEN NOT {_is_sound(no, field)} THEN {no}" for no, field in fields)
-    is_text = F.col("field_no").isin([no for no, field in fields if field.dataType == TEXT])
-    reason = F.coalesce("line_fault", F.when(is_text, "too_long").otherwise("bad_value"))
+             WHEN size(fields) != {len(schema)} THEN 'field_count' END"""
+    texts = [no for no, field in enumerate(schema, start=1) if field.dataType == TEXT]
+    field_fault = F.when(F.col("field_no").isin(texts), "too_long").otherwise("bad_value")
     return (
-        _split(lines)
-        .withColumn("line_fault", F.expr(line_fault))
-        .withColumn("field_no", F.expr(f"CASE WHEN line_fault IS NOT NULL THEN NULL {checks} END"))
-        .where("line_fault IS NOT NULL OR field_no IS NOT NULL")
-        .select("file_name", "line_no", reason.alias("reason"), "field_no", "line_text")
+        _split(lines.where(~_is_plain(schema)))
+        .selectExpr("*", f"{line_fault} AS line_fault")
+        .selectExpr("*", f"IF(isnull(line_fault), int(array_position({sound}, false)), NULL) AS field_no")
+        .where("field_no IS DISTINCT FROM 0")
+        .withColumn("reason", F.coalesce("line_fault", field_fault))
+        .select("file_name", "line_no", "reason", "field_no", "line_text")
     )
 
 
 def stage(lines: DataFrame, schema: StructType, rows_path: str, rejected_path: str) -> Staged:
-    """Write the names of the faulty files, then the typed rows of all other files."""
-    faulty = (
+    """Write the names of the faulty files, and the typed rows of all other files."""
+    faulty = measured(
         malformed_lines(lines, schema)
         .groupBy("file_name")
-        .agg(F.count("*").alias("malformed_lines"), F.min("line_no").alias("first_line_no"))
+        .agg(F.expr("count(*) AS malformed_lines"), F.expr("min(line_no) AS first_line_no"))
     )
-    rejected = write_table(faulty, rejected_path)
-    sound = lookup_join(lines, rejected.select("file_name"), ["file_name"], "left_anti")
+    if faulty.rows:
+        log.warning("rejected %d files, which are named in %s", faulty.rows, rejected_path)
+        lines = lookup_join(lines, faulty, ["file_name"], "left_anti")
     values = [
-        f"IF({_raw(no)} = null_token, NULL, {_value(no, field)}) AS {field.name}"
-        for no, field in enumerate(schema, start=1)
+        f"{_value(f'nullif(get(fields, {index}), null_token)', field)} AS {field.name}"
+        for index, field in enumerate(schema)
     ]
-    return Staged(write_table(_split(sound).selectExpr("file_name", *values), rows_path), rejected)
+    return Staged(
+        *concurrently(
+            lines.sparkSession,
+            lambda: write_table(_split(lines).selectExpr("file_name", *values), rows_path),
+            lambda: write_table(faulty.frame, rejected_path),
+        )
+    )
+
+
+def _is_plain(schema: StructType) -> Column:
+    """Whether a line is sound at first sight. If not, it may still be."""
+
+    def pattern(field: StructField, null_token: str) -> str:
+        if field.dataType == TEXT:
+            longest = MAX_LENGTH[field.name]
+            return f'(?:"[^"]{{0,{longest}}}+"|[^",]{{0,{longest}}}+)'
+        return f'(?:{_PLAIN[field.dataType]}|{null_token}|"{_PLAIN[field.dataType]}")'
+
+    def matches(null_token: str) -> Column:
+        line = ",".join(pattern(field, null_token) for field in schema)
+        return (F.col("null_token") == null_token) & F.col("line_text").rlike(rf"\A{line}\z")
+
+    return (matches(NULL_TOKEN) | matches("")) & F.is_valid_utf8("line_text")
 
 
 def _split(lines: DataFrame) -> DataFrame:
@@ -124,22 +171,17 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1).withColumn("fields", F.explode(F.array(fields)))
 
 
-def _raw(field_no: int) -> str:
-    return f"get(fields, {field_no - 1})"
-
-
-def _value(field_no: int, field: StructField) -> str:
-    raw = _raw(field_no)
+def _value(raw: str, field: StructField) -> str:
+    """The typed value of the field written as ``raw``; null if it does not fit its type."""
     if field.dataType == TEXT:
         inner = f"substr({raw}, 2, length({raw}) - 2)"
         return f"""IF(startswith({raw}, '"'), replace({inner}, '""', '"'), {raw})"""
-    return f"""try_cast(btrim({raw}, '"') AS {field.dataType.simpleString()})"""
+    return f"""try_cast(replace({raw}, '"') AS {field.dataType.simpleString()})"""
 
 
-def _is_sound(field_no: int, field: StructField) -> str:
-    raw, value = _raw(field_no), _value(field_no, field)
+def _rule(raw: str, field: StructField) -> str:
+    """Whether the non-null field written as ``raw`` is acceptable."""
+    value = _value(raw, field)
     if field.dataType == TEXT:
-        rule = f"length({value}) <= {MAX_LENGTH[field.name]}"
-    else:
-        rule = rf"""{raw} RLIKE r'\A"?{_SPELLING[field.dataType]}"?\z' AND {value} IS NOT NULL"""
-    return f"({raw} = null_token OR {rule})"
+        return f"length({value}) <= {MAX_LENGTH[field.name]}"
+    return rf"""{raw} RLIKE r'\A"?{_SPELLING[field.dataType]}"?\z' AND {value} IS NOT NULL"""
