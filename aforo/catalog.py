@@ -12,12 +12,23 @@ from aforo.plans import jobs as plans
 from aforo.quality import jobs as quality
 from aforo.sources import jobs as sources
 from aforo.streaming import jobs as streaming
-from aforo.warehouse import drills
+from aforo.warehouse import drills, table_jobs
 from aforo.warehouse import jobs as warehouse
 
 Job = Callable[..., DataFrame]
 
-_MODULES = [sources, warehouse, drills, plans, dashboard, quality, places, models, streaming]
+_MODULES = [
+    sources,
+    warehouse,
+    table_jobs,
+    drills,
+    plans,
+    dashboard,
+    quality,
+    places,
+    models,
+    streaming,
+]
 
 JOBS: dict[str, Job] = {
     name: job

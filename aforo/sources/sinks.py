@@ -43,7 +43,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header, for spreadsheets. Null is an empty field and empty text is ``""``."""
     dialect = {"header": True, "escape": '"'}
     rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
-    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, **dialect)
+    # With the default null token, the reader would take quoted empty text for null as well.
+    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, nullValue="\0", **dialect)
 
 
 WRITERS = {"parquet": write_table, "json": write_json, "csv": write_csv}

@@ -63,8 +63,8 @@ class Store:
         return f"{self.root}/releases/{number:08d}.json"
 
     def publish_copy(self, tables: Mapping[str, DataFrame]) -> "Release":
-        """Publish copies of ``tables``, as they are, beside whatever else the store holds."""
-        with self.latest().amend() as draft:
+        """Make copies of ``tables``, as they are, the whole content of the store."""
+        with self.latest().supersede() as draft:
             concurrently(self.spark, *[partial(draft.write, *table) for table in tables.items()])
         return self.latest()
 
@@ -105,6 +105,8 @@ class Release(Mapping[str, DataFrame]):
         self._tables = tables
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in self:
+            raise KeyError(f"release {self.number} of {self.store.root} has no table {table}")
         schema = StructType.fromJson(self._tables[table]["schema"])
         paths = [f"{self.store.root}/data/{folder}" for folder in self.folders(table)]
         return self.spark.read.schema(schema).parquet(*paths)

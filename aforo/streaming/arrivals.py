@@ -42,6 +42,7 @@ def catch_up(store: Store, data_dir: str, tables: list[str], build: Callable[...
     flow = build(*[stream for stream, _ in feeds])
     for _ in zip_longest(*[handovers for _, handovers in feeds]):
         flow.start(store).awaitTermination()
+    flow.create_tables(store)
     return store.latest()
 
 

@@ -17,6 +17,10 @@ from aforo.sources.store import Draft, Store
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+class ProgressMismatchError(RuntimeError):
+    """The tables or the saved progress were replaced, so going on would lose or double rows."""
+
+
 class Flow(NamedTuple):
     """A stream, and how to ``apply`` a batch of it to stored tables.
 
@@ -28,10 +32,22 @@ class Flow(NamedTuple):
     apply: Callable[[Draft, DataFrame], object]
     mode: str = "append"
 
+    @property
+    def mark(self) -> str:
+        """The name under which a release notes this flow's last batch."""
+        return f"last_batch_of_{self.name}"
+
+    def create_tables(self, store: Store) -> None:
+        """Publish the flow's tables empty, unless a batch has made them already."""
+        release = store.latest()
+        if self.mark not in release.marks:
+            with release.amend() as draft:
+                self.apply(draft, store.spark.createDataFrame([], self.stream.schema).limit(0))
+
     def commit(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish one batch, unless it is a replay."""
-        release, mark = store.latest(), f"last_batch_of_{self.name}"
-        last = release.marks.get(mark, -1)
+        release = store.latest()
+        last = release.marks.get(self.mark, -1)
         if batch_id == last:
             # Spark saves the running totals only if the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -42,7 +58,7 @@ class Flow(NamedTuple):
             )
         with release.amend() as draft:
             self.apply(draft, batch)
-            draft.marks[mark] = batch_id
+            draft.marks[self.mark] = batch_id
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, as in ``"1 minute"``, or else until the input is used up.
@@ -67,7 +83,3 @@ class Flow(NamedTuple):
             return writer.start()
         finally:
             settings.set(_SHUFFLE_PARTITIONS, usual)
-
-
-class ProgressMismatchError(RuntimeError):
-    """The tables or the saved progress were replaced, so going on would lose or double rows."""

@@ -1,40 +1,20 @@
-"""Jobs that build, change and read the warehouse kept in ``out``, by default a new folder.
-
-Jobs that change a warehouse work on the one in ``out``. If there is none yet, they start it
-from a copy of the old warehouse in the data folder, which is never written to.
-"""
+"""Jobs that load the whole warehouse into ``out``, by default a new folder, or read one."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from aforo.operators.checkpoints import checkpointed
 from aforo.operators.frames import labels
-from aforo.plans import star, weather
+from aforo.plans import star
 from aforo.runtime import concurrently, output_folder
-from aforo.schema import (
-    CONSUMPTION_FACT,
-    DAILY_WEATHER,
-    DATES,
-    DIMENSIONS,
-    LOCATION,
-    LOCATIONS,
-    MEASURES,
-    STAR,
-    TIERS,
-    WEATHER_FACT,
-    Dimension,
-)
-from aforo.sources import csv
-from aforo.sources.deliveries import CONSUMPTION, WEATHER, stage_delivery
+from aforo.schema import DATES, LOCATIONS, MEASURES, STAR, TIERS
+from aforo.sources.csv import NULL_TOKEN
+from aforo.sources.deliveries import CONSUMPTION, WEATHER, Feed, stage_delivery
 from aforo.sources.files import OwnFolder
 from aforo.sources.sinks import write_json
 from aforo.sources.store import Store
 from aforo.sources.tables import read_consumption, read_warehouse, read_weather
-from aforo.warehouse import inserts, loading, maintenance, members, views
-
-NATURAL_KEYS = ["fecha", *LOCATION, "indice_des"]
+from aforo.warehouse import loading, views
 
 EXAMPLE_SQL = f"""
     SELECT anio, bimestre, alcaldia, borough.total_agua, city.temp_promedio,
@@ -47,38 +27,51 @@ def warehouse_load(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    weather_null_token: str = csv.NULL_TOKEN,
+    weather_null_token: str = NULL_TOKEN,
+    skip_if_loaded: bool = False,
 ) -> DataFrame:
     """Load the delivered CSV files into a checked star schema and publish it, all or nothing.
 
-    Files with a malformed line are left out and named in a ``rejected`` folder. Returns the
-    control totals of the published tables.
+    Files with a malformed line are left out and named in a ``rejected`` folder. The tables and
+    views become available to the session's SQL. Returns the tables' control totals.
     """
-    return views.control_totals(_load_deliveries(spark, data_dir, out, weather_null_token))
+    store = Store(spark, output_folder(spark, out))
+    if not (skip_if_loaded and loading.is_loaded(store)):
+        _load_deliveries(store, data_dir, weather_null_token)
+    tables = dict(store.latest())
+    views.register(tables)
+    return views.control_totals(tables)
 
 
 def csv_to_period_summary(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    weather_null_token: str = csv.NULL_TOKEN,
+    spark: SparkSession, data_dir: str, out: str | None = None, weather_null_token: str = NULL_TOKEN
 ) -> DataFrame:
     """Load the delivered CSV files, then answer from the view of consumption and weather."""
-    _load_deliveries(spark, data_dir, out, weather_null_token)
+    warehouse_load(spark, data_dir, out, weather_null_token)
     return spark.table(views.PERIOD_VIEW)
 
 
-def warehouse_rebuild(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replace the warehouse by one built from the staged feeds, unless a fact would be empty."""
-    store = _store(spark, out)
-    loading.rebuild(store, read_consumption(spark, data_dir), read_weather(spark, data_dir))
+def warehouse_rebuild(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = True
+) -> DataFrame:
+    """Replace the warehouse by one built from the staged feeds, and return its control totals."""
+    store = Store(spark, output_folder(spark, out))
+    feeds = read_consumption(spark, data_dir), read_weather(spark, data_dir)
+    loading.rebuild(store, *feeds, strict=strict)
     return views.control_totals(store.latest())
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the staged feeds only if the warehouse has no data yet, and say what happened."""
+    store = Store(spark, output_folder(spark, out))
     feeds = read_consumption(spark, data_dir), read_weather(spark, data_dir)
-    return labels(spark, [(loading.bootstrap(_store(spark, out), *feeds),)], ["outcome"])
+    return labels(spark, [(loading.bootstrap(store, *feeds),)], ["outcome"])
+
+
+def warehouse_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish a copy of another warehouse's five tables as they are, and return control totals."""
+    store = Store(spark, output_folder(spark, out))
+    return views.control_totals(store.publish_copy(read_warehouse(spark, data_dir)))
 
 
 def adhoc_view_queries(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_SQL) -> DataFrame:
@@ -98,166 +91,17 @@ def star_wide_export(spark: SparkSession, data_dir: str, out: str | None = None)
     return write_json(wide.select("id_fact", *attributes, *MEASURES), path)
 
 
-def dim_location(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each borough and neighbourhood once, with its mean position and a lasting id."""
-    offered = members.locations(read_consumption(spark, data_dir))
-    return _extended(_store(spark, out), LOCATIONS, offered)
-
-
-def dim_tier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each development tier of the feed once, with a lasting id."""
-    return _extended(_store(spark, out), TIERS, members.tiers(read_consumption(spark, data_dir)))
-
-
-def dim_time(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each date of either feed once, with its calendar parts and a lasting id."""
-    return _extended(_store(spark, out), DATES, _offered_dates(spark, data_dir))
-
-
-def fact_consumption(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the feed as the consumption fact, and return it with its keys looked up again."""
-    store = _store(spark, out)
-    with store.latest().amend() as draft:
-        draft.drop(CONSUMPTION_FACT)
-        inserts.append_consumption(draft, read_consumption(spark, data_dir))
-    ids = [name for name in STAR[CONSUMPTION_FACT].names if name not in MEASURES]
-    return star.described_facts(store.latest(), NATURAL_KEYS).select(*ids, *NATURAL_KEYS, *MEASURES)
-
-
-def fact_weather_daily(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the readings, reduced to one row per day, as the weather fact."""
-    store = _store(spark, out)
-    days = checkpointed(weather.days(read_weather(spark, data_dir)))
-    with store.latest().amend() as draft:
-        draft.drop(WEATHER_FACT)
-        inserts.extend(draft, DATES, members.dates(weather_days=days))
-        inserts.append_weather(draft, days)
-    return star.days(store.latest()).select("id_fact_clima", DATES.id, "fecha", *DAILY_WEATHER)
-
-
-def dim_location_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Add the feed's unseen locations to a stored dimension, leaving its rows and ids alone."""
-    offered = members.locations(read_consumption(spark, data_dir))
-    return _merged(_started(spark, data_dir, out, LOCATIONS.table), LOCATIONS, offered)
-
-
-def dim_time_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Add the unseen dates of both feeds to a stored time dimension; the first write wins."""
-    offered = _offered_dates(spark, data_dir)
-    return _merged(_started(spark, data_dir, out, DATES.table), DATES, offered)
-
-
-def fact_consumption_append(
-    spark: SparkSession, data_dir: str, out: str | None = None
-) -> DataFrame:
-    """Append a consumption delivery to a warehouse, extending its three dimensions first.
-
-    Returns all facts. ``old_id`` and ``old_location_id`` show the ids that were stored before.
-    """
-    tables = [dimension.table for dimension in DIMENSIONS]
-    store = _started(spark, data_dir, out, CONSUMPTION_FACT, *tables)
-    with store.latest().amend() as draft:
-        highest = inserts.note_highest_ids(draft)
-        inserts.append_consumption(draft, read_consumption(spark, data_dir))
-
-    release = store.latest()
-    keys = {part.id: release[part.table].select(part.id, *part.key) for part in DIMENSIONS}
-    keys[LOCATIONS.id] = keys[LOCATIONS.id].withColumn(
-        "old_location_id", _if_stored(LOCATIONS.id, highest)
-    )
-    return star.look_up(release[CONSUMPTION_FACT], keys, "left").select(
-        "id_fact",
-        _if_stored("id_fact", highest).alias("old_id"),
-        "old_location_id",
-        *NATURAL_KEYS,
-        "consumo_total",
-        "consumo_prom",
-    )
-
-
-def fact_weather_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge delivered readings into the stored daily weather, replacing provisional days."""
-    store = _started(spark, data_dir, out, WEATHER_FACT, DATES.table)
-    with store.latest().amend() as draft:
-        return maintenance.upsert_weather(draft, read_weather(spark, data_dir))
-
-
-def duplicate_location_repair(
-    spark: SparkSession, data_dir: str, out: str | None = None
-) -> DataFrame:
-    """Collapse locations that are stored several times and point their facts at the survivor."""
-    store = _started(spark, data_dir, out, CONSUMPTION_FACT, LOCATIONS.table)
-    before = store.latest()
-    with before.amend() as draft:
-        moves = maintenance.merge_duplicate_locations(draft)
-    return maintenance.merge_report(before, store.latest(), moves)
-
-
-def _store(spark: SparkSession, out: str | None) -> Store:
-    return Store(spark, output_folder(spark, out))
-
-
-def _started(spark: SparkSession, data_dir: str, out: str | None, *tables: str) -> Store:
-    store = _store(spark, out)
-    release = store.latest()
-    if lacking := [table for table in tables if table not in release]:
-        store.publish_copy(read_warehouse(spark, data_dir, *lacking))
-    return store
-
-
-def _load_deliveries(
-    spark: SparkSession, data_dir: str, out: str | None, weather_null_token: str
-) -> star.Star:
-    store = _store(spark, out)
+def _load_deliveries(store: Store, data_dir: str, weather_null_token: str) -> None:
+    spark = store.spark
     rejected = OwnFolder(spark, store.root, "rejected").path
-    null_tokens = {CONSUMPTION: csv.NULL_TOKEN, WEATHER: weather_null_token}
     with OwnFolder(spark, store.root, "staging") as staging:
-        stages = [
-            partial(
-                stage_delivery,
-                spark,
-                data_dir,
-                feed,
-                f"{staging}/{feed.name}",
-                f"{rejected}/{feed.name}",
-                null_token,
-            )
-            for feed, null_token in null_tokens.items()
-        ]
-        feeds = [staged.rows for staged in concurrently(spark, *stages)]
-        for feed, rows in zip(null_tokens, feeds):
+
+        def staged(feed: Feed, null_token: str) -> DataFrame:
+            paths = f"{staging}/{feed.name}", f"{rejected}/{feed.name}"
+            rows = stage_delivery(spark, data_dir, feed, *paths, null_token).rows
             if rows.isEmpty():
                 raise loading.LoadRefused(f"the {feed.name} feed has no data in a sound file")
-        loading.rebuild(store, *feeds)
-    release = store.latest()
-    views.register(release)
-    return release
-
-
-def _offered_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = weather.readings(read_weather(spark, data_dir))
-    return members.dates(read_consumption(spark, data_dir), readings)
-
-
-def _extended(store: Store, dimension: Dimension, offered: DataFrame) -> DataFrame:
-    with store.latest().amend() as draft:
-        inserts.extend(draft, dimension, offered)
-    return store.latest()[dimension.table]
-
-
-def _merged(store: Store, dimension: Dimension, offered: DataFrame) -> DataFrame:
-    """The dimension after a merge, with ``old_id`` set on the rows that it had before."""
-    offered = checkpointed(offered)
-    with store.latest().amend() as draft:
-        highest = inserts.note_highest_ids(draft)
-        inserts.extend(draft, dimension, offered)
-        # Offering the members again proves that all are stored and that a rerun is harmless.
-        if inserts.extend(draft, dimension, offered):
-            raise loading.LoadRefused(f"merging again would add rows to {dimension.table}")
-    _, *attributes = STAR[dimension.table].names
-    old_id = _if_stored(dimension.id, highest).alias("old_id")
-    return store.latest()[dimension.table].select(dimension.id, old_id, *attributes)
-
+            return rows
 
-def _if_stored(name: str, highest: dict[str, int]) -> Column:
-    return F.when(F.col(name) <= highest[name], F.col(name))
+        stages = partial(staged, CONSUMPTION, NULL_TOKEN), partial(staged, WEATHER, weather_null_token)
+        loading.rebuild(store, *concurrently(spark, *stages), strict=True)

@@ -32,8 +32,11 @@ def rebuild(
     consumption_feed: DataFrame,
     weather_feed: DataFrame,
     stop_requested: Callable[[], bool] | None = None,
+    strict: bool = False,
 ) -> bool:
-    """Build, check and publish a warehouse that holds just the two feeds.
+    """Build and publish a warehouse that holds just the two feeds, unless a fact is empty.
+
+    A ``strict`` load is also refused if the written tables break any rule of the schema.
 
     ``stop_requested`` is asked once the consumption fact, the long step, is written. If it says
     yes, the load ends there unpublished, as if its process had been killed, and returns false.
@@ -48,7 +51,7 @@ def rebuild(
         for table, count in counts.items():
             if not count:
                 raise EmptyFactError(table)
-        if broken := broken_rules(draft):
+        if strict and (broken := broken_rules(draft)):
             raise LoadRefused("the load breaks " + "; ".join(broken))
     except Exception:
         draft.abandon()

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from aforo.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from aforo.session import open_session
-from tests.support import settings
+from aforo.sources.store import Store
+from tests import awkward_city
+from tests.support import CRAMPED, data_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +31,16 @@ def sample_data() -> Path:
 
 @pytest.fixture(params=["roomy", "cramped"])
 def either_route(request, spark):
-    """Run a test twice: as usual, and with limits so low that everything counts as huge."""
-    cramped = {
-        BROADCAST_BYTES: "-1",
-        ROWS_PER_TASK: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, cramped if request.param == "cramped" else {}):
+    """Run a test twice: as usual, and along the routes that operators keep for huge inputs."""
+    with settings(spark, CRAMPED if request.param == "cramped" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_city.tables())
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))

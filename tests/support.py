@@ -12,12 +12,23 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from aforo.definitions import definition
+from aforo.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from aforo.sources.tables import INPUTS
 
+# Limits so low that a few rows count as too many to broadcast or to give to one task.
+CRAMPED = {
+    BROADCAST_BYTES: "-1",
+    ROWS_PER_TASK: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def record(day="2019-02-28", total=10, prom=1, **fields) -> dict:
     """A consumption record that is complete unless ``fields`` say otherwise."""
@@ -69,7 +80,14 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataF
     return spark.createDataFrame(arrow_table(name, rows), INPUTS[name])
 
 
-def values(result: DataFrame, *columns: str) -> list[tuple]:
+def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A frame of literal rows, handed over through Arrow so that no Python worker reads them."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def values(result: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows of ``result``, or of some of its columns, sorted with nulls first."""
     return _sorted(result.select(*columns or ["*"]).collect())
 
