@@ -51,4 +51,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         elif isinstance(default, bool):
             command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
         else:
-            command.add_argument(flag, default=default, type=str if default is None else type(default))
+            kind = str if default is None else type(default)
+            command.add_argument(flag, default=default, type=kind)

@@ -54,12 +54,11 @@ def export(figures: summary.Figures, folder: str) -> DataFrame:
     spark = figures.tallies.sparkSession
 
     def written(name: str, endpoint: Endpoint) -> DataFrame:
-        water = F.col(endpoint.water) if endpoint.water else F.lit(None)
         return write_json(endpoint.rows, f"{folder}/{name}", "filtro").select(
             F.lit(name).alias("endpoint"),
             "filtro",
             F.lit(True).alias("object"),
-            reported(water).alias("water"),
+            reported(endpoint.water or "NULL").alias("water"),
         )
 
     answers = endpoints(figures)

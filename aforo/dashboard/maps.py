@@ -30,11 +30,10 @@ def with_bands(boroughs: DataFrame) -> DataFrame:
     A borough with no total or a total of zero has no band. ``boroughs`` is read twice; the
     legends, one row per filter, are broadcast.
     """
-    total = F.col("total_agua")
     band = F.expr(" + ".join(f"int(ratio >= {start}D)" for start in BAND_STARTS))
     return (
         boroughs.join(F.broadcast(legends(boroughs)), "filtro")
-        .withColumn("ratio", F.when(total != 0, ratio(total, F.col("legend_high"))))
+        .withColumn("ratio", ratio("nullif(total_agua, 0)", "legend_high"))
         .select(*boroughs.columns, "ratio", band.alias("band"), "legend_low", "legend_high")
     )
 

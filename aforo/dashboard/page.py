@@ -90,9 +90,9 @@ def _each(*elements: Column) -> Column:
 
 def _standing(total: str, ranking: str, mean: str | None = None) -> Column:
     """A borough's figures on one line, such as ``1,204 | promedio 35.5 | #3``; null if unranked."""
-    parts = [figure(F.col(total)), F.concat(F.lit("#"), ranking)]
+    parts = [figure(total), F.concat(F.lit("#"), ranking)]
     if mean:
-        parts.insert(1, F.concat(F.lit("promedio "), figure(F.col(mean), 2)))
+        parts.insert(1, F.concat(F.lit("promedio "), figure(mean, 2)))
     return F.when(F.isnotnull(ranking), F.concat_ws(" | ", *parts))
 
 
@@ -120,8 +120,7 @@ def _periods(periods: DataFrame) -> DataFrame:
 
 
 def _bars(ranked: DataFrame, panel: str, name: str) -> DataFrame:
-    total = F.col("total_agua")
-    bar = _element(panel, F.col("ranking"), F.col(name), total, figure(total))
+    bar = _element(panel, F.col("ranking"), F.col(name), F.col("total_agua"), figure("total_agua"))
     return ranked.select("filtro", _each(bar))
 
 
@@ -153,7 +152,7 @@ def _shapes(boroughs: DataFrame, features: DataFrame) -> DataFrame:
 
 def _legend(boroughs: DataFrame) -> DataFrame:
     ends = [
-        _element("legend", position, end, F.col(f"legend_{end}"), figure(F.col(f"legend_{end}")))
+        _element("legend", position, end, F.col(f"legend_{end}"), figure(f"legend_{end}"))
         for position, end in enumerate(["low", "high"], start=1)
     ]
     return for_every_filter(maps.legends(boroughs)).fillna(0).select("filtro", _each(*ends))

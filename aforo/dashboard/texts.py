@@ -18,10 +18,10 @@ _CORRELATION_PLACES = 12
 def period_cells() -> dict[str, Column]:
     """The formatted measures of a period summary's row, by column."""
     return {
-        "total": figure(F.col("total_agua")),
-        "promedio": figure(F.col("consumo_promedio"), 2),
-        "temperatura": figure(F.col("temp_promedio"), 2, "C"),
-        "lluvia": figure(F.col("total_lluvia"), 2, "mm"),
+        "total": figure("total_agua"),
+        "promedio": figure("consumo_promedio", 2),
+        "temperatura": figure("temp_promedio", 2, "C"),
+        "lluvia": figure("total_lluvia", 2, "mm"),
     }
 
 
@@ -38,10 +38,10 @@ def period_table(period_summary: DataFrame) -> DataFrame:
 def kpi_cells() -> dict[str, tuple[str, Column]]:
     """By headline card, the figure that it shows and how it reads."""
     source = "correlacion_consumo_temperatura"
-    correlation = figure(F.round(source, _CORRELATION_PLACES), 2)
+    correlation = figure(f"round({source}, {_CORRELATION_PLACES})", 2)
     return {
-        "total": ("consumo_total", figure(F.col("consumo_total"))),
-        "promedio": ("consumo_promedio", figure(F.col("consumo_promedio"), 2)),
+        "total": ("consumo_total", figure("consumo_total")),
+        "promedio": ("consumo_promedio", figure("consumo_promedio", 2)),
         "bimestres": ("bimestres", F.col("bimestres")),
         "correlacion": (source, F.when(F.isnull(source), NOT_AVAILABLE).otherwise(correlation)),
     }

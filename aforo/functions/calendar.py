@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 PERIODS_PER_YEAR = 6
 
 
-def bimester(day: Column | str) -> Column:
+def bimester(day: str) -> Column:
     """1 for January and February, up to 6 for November and December."""
-    return ((F.month(day) + 1) / 2).cast("int")
+    return F.expr(f"int((month({day}) + 1) DIV 2)")
 
 
-def period_of(day: Column | str) -> dict[str, Column]:
+def period_of(day: str) -> dict[str, Column]:
     """The ``anio`` and ``bimestre`` of a date, for ``withColumns``."""
     return {"anio": F.year(day), "bimestre": bimester(day)}
 
 
-def calendar_parts(day: Column | str) -> dict[str, Column]:
+def calendar_parts(day: str) -> dict[str, Column]:
     """The attributes that the time dimension keeps for a date, for ``withColumns``."""
     return {
         "anio": F.year(day),
@@ -28,7 +28,7 @@ def calendar_parts(day: Column | str) -> dict[str, Column]:
 
 def period_index() -> Column:
     """The row's period as a number that rises by one from each period to the next."""
-    return F.col("anio") * PERIODS_PER_YEAR + F.col("bimestre")
+    return F.expr(f"anio * {PERIODS_PER_YEAR} + bimestre")
 
 
 def period_label() -> Column:

@@ -1,4 +1,7 @@
-"""Exact sums and means. Halves always round away from zero."""
+"""Exact sums and means. Halves always round away from zero.
+
+Operands are column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,12 +10,12 @@ from pyspark.sql.types import DecimalType
 from aforo.schema import EXACT_SUM, MEASURE, REPORTED
 
 
-def reported(value: Column) -> Column:
+def reported(value: str) -> Column:
     """A decimal rounded to the two places that reports show."""
-    return value.cast(REPORTED)
+    return F.expr(_cast(value, REPORTED))
 
 
-def quotient(total: Column, count: Column, result: DecimalType) -> Column:
+def quotient(total: str, count: str, result: DecimalType) -> Column:
     """``total / count`` rounded once, to the scale of ``result``; null for a count of zero.
 
     ``round(avg(x), n)`` rounds twice, which can push a mean just below a half over it.
@@ -20,20 +23,24 @@ def quotient(total: Column, count: Column, result: DecimalType) -> Column:
     wanted place is the tenth.
     """
     shift = 10 ** (EXACT_SUM.scale - result.scale)
-    shifted = F.try_divide(total.cast(EXACT_SUM), count.cast(DecimalType(19, 0)) * shift)
-    return (shifted * shift if shift > 1 else shifted).cast(result)
+    shifted = f"try_divide({_cast(total, EXACT_SUM)}, {_cast(count, DecimalType(19))} * {shift})"
+    return F.expr(_cast(f"{shifted} * {shift}" if shift > 1 else shifted, result))
 
 
-def mean(column: str, result: DecimalType = MEASURE) -> Column:
+def mean(value: str, result: DecimalType = MEASURE) -> Column:
     """Aggregate: the correctly rounded mean of the non-null values."""
-    return quotient(F.sum(column), F.count(column), result)
+    return quotient(f"sum({value})", f"count({value})", result)
 
 
-def ratio(part: Column, whole: Column) -> Column:
+def ratio(part: str, whole: str) -> Column:
     """``part / whole`` as a double; null when ``whole`` is zero."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return F.expr(f"try_divide(double({part}), double({whole}))")
 
 
-def in_units(value: Column) -> Column:
+def in_units(value: str) -> Column:
     """A measure as a whole number of its smallest units, so that products lose no digits."""
-    return (value * 10**MEASURE.scale).cast(DecimalType(38, 0))
+    return F.expr(_cast(f"({value}) * {10**MEASURE.scale}", DecimalType(38)))
+
+
+def _cast(value: str, kind: DecimalType) -> str:
+    return f"cast({value} AS {kind.simpleString()})"

@@ -4,17 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def varies(value: Column | str) -> Column:
-    """Aggregate: whether the non-null values differ.
+def varies(*values: str) -> Column:
+    """Aggregate: whether each of the columns or expressions takes more than one non-null value.
 
     A variance cannot tell, since merging partial results leaves noise on a constant series.
     """
-    return F.min(value) < F.max(value)
+    return F.expr(" AND ".join(f"min({value}) < max({value})" for value in values))
 
 
-def pearson(first: str, second: str) -> Column:
+def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation over complete pairs; null unless both sides vary."""
-    x, y = F.col(first), F.col(second)
-    defined = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
-    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return F.when(defined, F.try_divide(F.regr_sxy(y, x), spread))
+    defined = varies(f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})")
+    spread = f"sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))"
+    return F.when(defined, F.expr(f"try_divide(regr_sxy({y}, {x}), {spread})"))

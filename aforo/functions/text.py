@@ -2,19 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 
-def figure(value: Column, places: int = 0, unit: str = "") -> Column:
-    """``value`` with grouped thousands and at most ``places`` decimals, such as ``1,204.5 mm``.
+def figure(value: str, places: int = 0, unit: str = "") -> Column:
+    """A column or expression with grouped thousands and at most ``places`` decimals.
 
-    Halves round away from zero, null prints as 0, and a negative number keeps its minus
-    even where it rounds to zero.
+    An example is ``1,204.5 mm``. Halves round away from zero, null prints as 0, and a negative
+    number keeps its minus even where it rounds to zero.
     """
     pattern = "#,##0." + "#" * places if places else "#,##0"
-    size = F.coalesce(F.abs(value), F.lit(0)).cast(DecimalType(38, places))
-    return F.concat(
-        F.when(value < 0, "-").otherwise(""),
-        F.call_function("format_number", size, F.lit(pattern)),
-        F.lit(f" {unit}" if unit else ""),
-    )
+    size = f"cast(coalesce(abs({value}), 0) AS decimal(38, {places}))"
+    text = F.expr(f"IF({value} < 0, '-', '') || format_number({size}, '{pattern}')")
+    return F.concat(text, F.lit(f" {unit}")) if unit else text

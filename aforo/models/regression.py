@@ -60,7 +60,8 @@ def weather_fit(facts: DataFrame, predictors: DataFrame, group: str) -> DataFram
     return (
         _moments(facts, predictors, group)
         .selectExpr("*", f"{_determinant(products)} AS volume")
-        .selectExpr("*", *[f"IF({solvable}, {top} / volume, NULL) AS {b}" for b, top in slopes.items()])
+        .selectExpr("*", f"IF({solvable}, volume, NULL) AS divisor")
+        .selectExpr("*", *[f"{top} / divisor AS {slope}" for slope, top in slopes.items()])
         .selectExpr(
             group,
             "registros",
@@ -100,7 +101,7 @@ def _moments(facts: DataFrame, predictors: DataFrame, group: str) -> DataFrame:
             F.expr("count(*) AS periods"),
             F.expr("sum(squares) AS within_periods"),
             F.expr("min(lowest) < max(highest) AS use_varies"),
-            F.least(*map(varies, PREDICTORS)).alias("weather_varies"),
+            varies(*PREDICTORS).alias("weather_varies"),
             *[F.first(name).alias(name) for name in means],
             *[
                 F.expr(f"sum(n * ({a} - mean_{a}) * ({b} - mean_{b})) AS {_product(a, b)}")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.lookup import lookup
+from aforo.operators.frames import with_computed
 from aforo.schema import MEASURES
 
 # The official development tiers, from highest to lowest.
@@ -34,11 +35,10 @@ class TierModel(NamedTuple):
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "TierModel":
-        tier_no = F.array_position(F.lit(TIER_NAMES), F.col("indice_des")) - 1
-        bins = F.array(*map(_bin, MEASURES))
-        cells = labelled.select(bins.alias("bins"), tier_no.alias("tier_no")).selectExpr(
-            "posexplode(bins)", "tier_no"
+        numbered = labelled.withColumn(
+            "tier_no", F.array_position(F.lit(TIER_NAMES), F.col("indice_des")) - 1
         )
+        cells = numbered.select(F.posexplode(_bins()), "tier_no")
         counts = np.zeros((len(MEASURES), _BINS, len(TIER_NAMES)))
         for measure_no, slot, tier_no, count in cells.groupBy(cells.columns).count().collect():
             counts[measure_no, slot, tier_no] = count
@@ -55,13 +55,10 @@ class TierModel(NamedTuple):
             return records.withColumn("predicted", F.lit(self.commonest()).cast("string"))
         odds = {TIER_NAMES[tier_no]: self._log_odds(tier_no) for tier_no in trained}
         choices = " ".join(f"WHEN {tier} THEN '{tier}'" for tier in odds)
-        # The generator keeps binning and scoring in two methods. As one, they would be too long
-        # for the JVM to compile.
-        return (
-            records.withColumn("bins", F.explode(F.array(F.array(*map(_bin, MEASURES)))))
-            .withColumns(odds)
-            .selectExpr(*records.columns, f"CASE greatest({', '.join(odds)}) {choices} END AS predicted")
-        )
+        likeliest = f"CASE greatest({', '.join(odds)}) {choices} END"
+        # In one method, binning and scoring would be too long for the JVM to compile.
+        scored = with_computed(records, "bins", _bins()).withColumns(odds)
+        return scored.selectExpr(*records.columns, f"{likeliest} AS predicted")
 
     def _log_odds(self, tier_no: int) -> Column:
         own, everyone = self.counts[:, :, tier_no], self.counts.sum(axis=2)
@@ -97,6 +94,7 @@ def scores(model: TierModel) -> list[Column]:
     ]
 
 
-def _bin(measure: str) -> Column:
-    """From 1 upwards by size, and 0 for a value that is missing or plainly negative."""
-    return F.expr(f"int(greatest(ceil(log1p({measure}) * {_BINS_PER_E} + 1), 0))")
+def _bins() -> Column:
+    """Each measure's bin: from 1 upwards by size, and 0 if it is missing or plainly negative."""
+    bins = [f"int(greatest(ceil(log1p({name}) * {_BINS_PER_E} + 1), 0))" for name in MEASURES]
+    return F.expr(f"array({', '.join(bins)})")

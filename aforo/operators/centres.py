@@ -79,7 +79,8 @@ def _solved(steps: int) -> Column:
             uphill = first * np.cos(turn) + second * np.sin(turn)
             across = second * np.cos(turn) - first * np.sin(turn)
             centre, first, second = centre - uphill / 3, uphill * 2 / 3, across * 2 / math.sqrt(3)
-        return pa.StructArray.from_arrays([best.imag, best.real, least], ["y", "x", "mean_distance"])
+        medians = {"y": best.imag, "x": best.real, "mean_distance": least}
+        return pa.record_batch(medians).to_struct_array()
 
     return solve(F.collect_list(F.struct("y", "x", "weight")))
 

@@ -84,7 +84,8 @@ def _in_tiles(rows: DataFrame, radius: Decimal) -> DataFrame:
     columns = []
     for axis, coordinate in zip("yx", POSITION):
         offset = f"pmod({coordinate}, {radius:f})"
-        columns += [f"{coordinate} - {offset} AS tile_{axis}", f"bigint({offset} * {_UNITS}) AS {axis}"]
+        columns.append(f"{coordinate} - {offset} AS tile_{axis}")
+        columns.append(f"bigint({offset} * {_UNITS}) AS {axis}")
     return rows.selectExpr("*", *columns)
 
 
@@ -92,13 +93,12 @@ def _around(probes: DataFrame, radius: Decimal, side: int) -> DataFrame:
     """A visit to each of the nine tiles around a probe, with its offset from that tile."""
     corner = probes.schema["tile_y"].dataType.simpleString()
     for axis in "yx":
-        probes = probes.selectExpr("*", "explode(array(-1, 0, 1)) AS step").withColumns(
-            {
-                f"tile_{axis}": F.expr(f"cast(tile_{axis} + step * {radius:f} AS {corner})"),
-                f"cell_{axis}": F.expr("0L"),
-                axis: F.expr(f"{axis} - step * {side}L"),
-            }
-        ).drop("step")
+        moved = {
+            f"tile_{axis}": F.expr(f"cast(tile_{axis} + step * {radius:f} AS {corner})"),
+            f"cell_{axis}": F.expr("0L"),
+            axis: F.expr(f"{axis} - step * {side}L"),
+        }
+        probes = probes.withColumn("step", F.expr("explode(array(-1, 0, 1))")).withColumns(moved)
     return probes
 
 

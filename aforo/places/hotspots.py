@@ -29,7 +29,7 @@ def regions(facts: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataF
             F.floor(F.col("latitud") * cells_per_degree).cast("long").alias("cell_y"),
             F.floor(F.col("longitud") * cells_per_degree).cast("long").alias("cell_x"),
         )
-        .agg(F.count("*").alias("registros"), in_units(F.sum("consumo_prom")).alias("use")),
+        .agg(F.count("*").alias("registros"), in_units("sum(consumo_prom)").alias("use")),
         F.sum("use"),
         F.sum("registros"),
     )

@@ -48,6 +48,9 @@ def clusters(feed: DataFrame) -> DataFrame:
     )
     links = one_edit_links(keys.where(F.length("key") >= MIN_TYPO_LENGTH), *keyed)
     clustered = with_component_summary(
-        keys, links, F.expr("min(most_used).colonia AS canonical"), F.expr("sum(forms) AS spellings")
+        keys,
+        links,
+        F.expr("min(most_used).colonia AS canonical"),
+        F.expr("sum(forms) AS spellings"),
     )
     return lookup_join(spellings, clustered.drop("most_used", "forms"), keyed).drop("key")

@@ -1,7 +1,7 @@
 -- The containing shapes, found by testing every point against every edge.
 WITH points AS (
     SELECT alcaldia, longitud::DOUBLE AS x, latitud::DOUBLE AS y, count(*) AS records,
-           trim(regexp_replace(lower(strip_accents(coalesce(alcaldia, ''))), '[^a-z0-9]+', ' ', 'g'))
+           trim(regexp_replace(lower(strip_accents(alcaldia)), '[^a-z0-9]+', ' ', 'g'))
                AS stated
     FROM staging_consumo WHERE latitud IS NOT NULL AND longitud IS NOT NULL GROUP BY ALL
 ), edges AS (

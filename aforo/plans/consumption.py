@@ -41,7 +41,7 @@ def tallies(facts: DataFrame) -> DataFrame:
 def tally_sums() -> list[Column]:
     """The aggregates that merge tallies."""
     names = ["total_sum", "prom_sum", "prom_count", "registros"]
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def merged(tallies: DataFrame, keys: list[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def use_mix(facts: DataFrame) -> DataFrame:
     def figures_for(use: str) -> Column:
         return F.struct(
             F.lit(use).alias("uso"),
-            reported(F.sum(f"consumo_total_{use}")).alias("total_agua"),
+            reported(f"sum(consumo_total_{use})").alias("total_agua"),
             mean(f"consumo_prom_{use}", REPORTED).alias("consumo_promedio"),
             F.count(f"consumo_total_{use}").alias("registros"),
         ).alias(use)
@@ -111,15 +111,15 @@ def use_mix(facts: DataFrame) -> DataFrame:
         facts.groupBy(*PERIOD, "alcaldia")
         .agg(*map(figures_for, USES))
         .select(*PERIOD, "alcaldia", all_uses.alias("all_uses"), F.inline(F.array(*USES)))
-        .withColumn("share", ratio(F.col("total_agua"), F.col("all_uses")))
+        .withColumn("share", ratio("total_agua", "all_uses"))
         .drop("all_uses")
     )
 
 
 def _figures() -> list[Column | str]:
     return [
-        reported(F.col("total_sum")).alias("total_agua"),
-        quotient(F.col("prom_sum"), F.col("prom_count"), REPORTED).alias("consumo_promedio"),
+        reported("total_sum").alias("total_agua"),
+        quotient("prom_sum", "prom_count", REPORTED).alias("consumo_promedio"),
         "registros",
     ]
 

@@ -1,4 +1,7 @@
-"""Analyses of the feeds or the warehouse in a data folder. Output goes to ``out`` or a new folder."""
+"""Analyses of the feeds or the warehouse in a data folder.
+
+Jobs that write put their results in ``out``, by default a new folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

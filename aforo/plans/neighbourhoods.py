@@ -17,8 +17,8 @@ def period_means(facts: DataFrame, name: str) -> DataFrame:
     The sum is exact and the quotient keeps 18 places, so equal means give equal doubles.
     """
     mean = F.sum("consumo_prom").cast("decimal(38, 18)") / F.count("consumo_prom")
-    measured = complete(facts, ["consumo_prom"])
-    return measured.groupBy(*LOCATION, *PERIOD).agg(mean.cast("double").alias(name))
+    valued = complete(facts, ["consumo_prom"])
+    return valued.groupBy(*LOCATION, *PERIOD).agg(mean.cast("double").alias(name))
 
 
 def year_over_year(facts: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def year_over_year(facts: DataFrame) -> DataFrame:
         .rangeBetween(-PERIODS_PER_YEAR, -PERIODS_PER_YEAR)
     )
     year_so_far = Window.partitionBy(*LOCATION, "anio").orderBy("bimestre")
-    total, previous = F.col("total_agua"), F.col("previous_total")
+    change = ratio("total_agua - previous_total", "greatest(previous_total, 0)")
     return (
         _period_water(facts)
-        .withColumn("previous_total", F.max(total).over(a_year_back))
-        .withColumn("change_ratio", F.when(previous > 0, ratio(total - previous, previous)))
-        .withColumn("year_to_date", F.sum(total).over(year_so_far))
+        .withColumn("previous_total", F.max("total_agua").over(a_year_back))
+        .withColumn("change_ratio", change)
+        .withColumn("year_to_date", F.sum("total_agua").over(year_so_far))
     )
 
 
@@ -54,7 +54,7 @@ def top_per_borough(facts: DataFrame, length: int = 5) -> DataFrame:
             F.col("ranking").cast("int"),
             "colonia",
             "total_agua",
-            ratio(F.col("total_agua"), F.col("borough_total")).alias("share"),
+            ratio("total_agua", "borough_total").alias("share"),
         )
     )
 
@@ -76,5 +76,5 @@ def heavy(facts: DataFrame, percent: int = 1) -> DataFrame:
 
 
 def _period_water(facts: DataFrame) -> DataFrame:
-    water = reported(F.sum("consumo_total"))
+    water = reported("sum(consumo_total)")
     return facts.groupBy(*LOCATION, *PERIOD).agg(water.alias("total_agua"))

@@ -17,17 +17,16 @@ _PACKED_SITE = ["site_hash", *SITE]
 def spikes(facts: DataFrame, factor: int = 3, min_facts: int = 6) -> DataFrame:
     """The facts above ``factor`` times the exact median of their site: leaks or misreadings.
 
-    Sites with fewer than ``min_facts`` totals or without a positive median are not judged.
+    Sites with fewer than ``min_facts`` totals or without a positive median are skipped.
     """
     shown = [*SITE, "fecha", "consumo_total"]
     metered = _packed(complete(facts, ["consumo_total"]).select(shown))
-    total, twice_median = F.col("consumo_total"), F.col("twice_median")
-    median = twice_median.cast("double") / 2
     return _unpacked(
         with_group_median(metered, _PACKED_SITE, "consumo_total")
-        .where((F.col("group_size") >= min_facts) & (twice_median > 0))
-        .where(total * 2 > twice_median * factor)
-        .select(*shown, median.alias("site_median"), ratio(total, median).alias("ratio"))
+        .where(f"group_size >= {min_facts} AND twice_median > 0")
+        .where(f"consumo_total * 2 > twice_median * {factor}")
+        .selectExpr(*shown, "double(twice_median) / 2 AS site_median")
+        .withColumn("ratio", ratio("consumo_total", "site_median"))
     )
 
 

@@ -63,7 +63,7 @@ def period_summary(figures: Figures) -> DataFrame:
         "consumo_promedio",
         "temp_promedio",
         *_DAY_COUNTS,
-        reported(F.col("lluvia_total")).alias("total_lluvia"),
+        reported("lluvia_total").alias("total_lluvia"),
     )
 
 
@@ -90,7 +90,7 @@ def correlations_by(figures: Figures, *keys: str) -> DataFrame:
     """For each value of ``keys``, how its water moves with temperature, rain and humidity."""
     return (
         with_weather(consumption.period_totals(figures.tallies, *keys), figures.weather)
-        .withColumn("total_lluvia", reported(F.col("lluvia_total")))
+        .withColumn("total_lluvia", reported("lluvia_total"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("bimestres"),

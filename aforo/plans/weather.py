@@ -52,8 +52,8 @@ def periods(days: DataFrame, hot: float = HOT, cold: float = COLD) -> DataFrame:
         days = days.withColumns(period_of("fecha"))
     return days.groupBy(*PERIOD).agg(
         F.count("*").alias("dias"),
-        F.count_if(F.col("temp_maxima") >= hot).alias("dias_ola_calor"),
-        F.count_if(F.col("temp_minima") <= cold).alias("dias_frio"),
+        F.expr(f"count_if(temp_maxima >= {hot}) AS dias_ola_calor"),
+        F.expr(f"count_if(temp_minima <= {cold}) AS dias_frio"),
         mean("temp_promedio", REPORTED).alias("temp_promedio"),
         mean("humedad_promedio", REPORTED).alias("humedad_promedio"),
         F.max("temp_maxima").alias("temp_maxima"),
@@ -72,9 +72,9 @@ def period_listing(periods: DataFrame) -> DataFrame:
     return periods.select(
         *PERIOD,
         "temp_promedio",
-        reported(F.col("temp_maxima")).alias("temp_maxima_periodo"),
-        reported(F.col("temp_minima")).alias("temp_minima_periodo"),
-        reported(F.col("lluvia_total")).alias("lluvia_total"),
+        reported("temp_maxima").alias("temp_maxima_periodo"),
+        reported("temp_minima").alias("temp_minima_periodo"),
+        reported("lluvia_total").alias("lluvia_total"),
         period_number().alias("row_no"),
     )
 

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.functions.calendar import period_of
+from aforo.functions.calendar import period_index, period_label, period_of
 from aforo.operators.frames import complete, labels, stack
 from aforo.operators.joins import lookup_join
+from aforo.plans import weather
 from aforo.schema import MEASURES, PERIOD, POSITION, SITE, USES
 
 LOADED = "loaded"
@@ -17,6 +18,9 @@ LOADED = "loaded"
 # Cubic metres by which a total may differ from the sum of its uses.
 TOTAL_TOLERANCE = Decimal("0.01")
 
+# The lowest and highest values that a working station can report, in °C, percent and mm.
+PLAUSIBLE = {"temperatura": (-40, 60), "humedad_relativa": (0, 100), "lluvia": (0, 500)}
+
 
 class Admission(NamedTuple):
     """The columns that a row needs to be loaded, by the outcome of lacking each, and its amount."""
@@ -111,6 +115,56 @@ def repeated_reports(facts: DataFrame) -> DataFrame:
     )
 
 
+def missed_reports(facts: DataFrame) -> DataFrame:
+    """The runs of periods that a site skipped between two reports; totals are too low there.
+
+    Facts are reduced to one row per site and period first, so the calendar bounds the window.
+    """
+    in_time_order = Window.partitionBy(*SITE).orderBy("period")
+    return (
+        complete(facts, POSITION)
+        .select(*SITE, *PERIOD)
+        .distinct()
+        .withColumns({"period": period_index(), "back_in": period_label()})
+        .select(
+            *SITE,
+            F.lag("back_in").over(in_time_order).alias("last_seen"),
+            "back_in",
+            (F.col("period") - F.lag("period").over(in_time_order) - 1).alias("missed"),
+        )
+        .where("missed > 0")
+    )
+
+
+def reading_faults(feed: DataFrame) -> DataFrame:
+    """The days whose weather rests on faulty readings, all of which a load counts.
+
+    ``implausible`` counts readings with a value out of range, ``repeated`` those beyond the first
+    at their time, and ``conflicting`` the times that were reported with different values.
+    """
+    out_of_range = " OR ".join(
+        f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in PLAUSIBLE.items()
+    )
+    disagree = " OR ".join(f"min({name}) < max({name})" for name in PLAUSIBLE)
+    return (
+        weather.readings(feed)
+        .groupBy("fecha", "fecha_hora")
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr(f"count_if({out_of_range}) AS implausible"),
+            F.expr(f"{disagree} AS disputed"),
+        )
+        .groupBy("fecha")
+        .agg(
+            F.expr("sum(copies) AS lecturas"),
+            F.expr("sum(implausible) AS implausible"),
+            F.expr("sum(copies - 1) AS repeated"),
+            F.expr("count_if(disputed) AS conflicting"),
+        )
+        .where("implausible > 0 OR repeated > 0")
+    )
+
+
 def weather_gaps(days: DataFrame, facts: DataFrame) -> DataFrame:
     """The runs of days without a temperature between two days with one, and the facts in them.
 

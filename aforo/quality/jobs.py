@@ -7,7 +7,13 @@ from aforo.quality import constraints, feeds, validation
 from aforo.quality.profile import profile
 from aforo.runtime import output_folder
 from aforo.sources.sinks import write_tables
-from aforo.sources.tables import read_consumption, read_table, read_warehouse, stored_names
+from aforo.sources.tables import (
+    read_consumption,
+    read_table,
+    read_warehouse,
+    read_weather,
+    stored_names,
+)
 
 
 def warehouse_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +37,11 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.replace(stored_names(spark, data_dir), subset=["table_name"])
 
 
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the consumption facts that joins to the dimensions lose, with the ids at fault."""
+    return validation.orphans(read_warehouse(spark, data_dir))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the expected boroughs that would have no data on the map."""
     expected = read_table(spark, data_dir, "alcaldias_mapa")
@@ -62,6 +73,16 @@ def repeated_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.repeated_reports(inputs.facts(spark, data_dir))
 
 
+def site_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods that a site skipped between two reports, which lower the totals."""
+    return feeds.missed_reports(inputs.facts(spark, data_dir))
+
+
+def weather_reading_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days with implausible, repeated or conflicting readings; a load counts them all."""
+    return feeds.reading_faults(read_weather(spark, data_dir))
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches of days without temperatures and count the consumption dated in them."""
     return feeds.weather_gaps(inputs.days(spark, data_dir), inputs.facts(spark, data_dir))

@@ -29,7 +29,8 @@ FROM (
     FROM (SELECT 1 FROM old_dim_ubicacion GROUP BY id_ubicacion HAVING count(id_ubicacion) > 1)
     UNION ALL
     SELECT 'old_dim_ubicacion', ('unique', 'alcaldia,colonia', count(*))
-    FROM (SELECT 1 FROM old_dim_ubicacion GROUP BY alcaldia, colonia HAVING count(alcaldia || colonia) > 1)
+    FROM (SELECT 1 FROM old_dim_ubicacion GROUP BY alcaldia, colonia
+          HAVING count(alcaldia || colonia) > 1)
     UNION ALL
     SELECT 'old_dim_indice_des', unnest([
         ('not_null', 'indice_des', count(*) - count(indice_des)),

@@ -14,20 +14,30 @@ from aforo.schema import CONSUMPTION_FACT, DATES, DIMENSIONS, LOCATIONS, PERIOD
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``count`` of each ``tabla``, also of empty ones."""
     spark = next(iter(tables.values())).sparkSession
-    rows = [table.select(F.lit(name).alias("tabla"), F.lit(1).alias("one")) for name, table in tables.items()]
+    rows = [
+        table.select(F.lit(name).alias("tabla"), F.expr("true AS stored"))
+        for name, table in tables.items()
+    ]
     named = labels(spark, zip(tables), ["tabla"])
-    return stack([*rows, named]).groupBy("tabla").agg(F.count("one").alias("count"))
+    return stack([*rows, named]).groupBy("tabla").agg(F.count("stored").alias("count"))
 
 
 def orphans(tables: star.Star) -> DataFrame:
-    """The consumption facts with at least one id that is null or absent from its dimension."""
+    """The consumption facts with an id that is null or absent from its dimension.
+
+    ``unresolved`` names those ids, separated by commas.
+    """
     facts = tables[CONSUMPTION_FACT]
-    found = {
-        dimension.id: tables[dimension.table].selectExpr(dimension.id, f"true AS {dimension.table}")
-        for dimension in DIMENSIONS
+    members = {
+        part.id: tables[part.table].selectExpr(part.id, f"true AS {part.table}")
+        for part in DIMENSIONS
     }
-    lacking = " OR ".join(f"{dimension.table} IS NULL" for dimension in DIMENSIONS)
-    return star.look_up(facts, found, "left").where(lacking).select(facts.columns)
+    lacking = [F.when(F.isnull(part.table), part.id) for part in DIMENSIONS]
+    return (
+        star.look_up(facts, members, "left")
+        .where(" OR ".join(f"{part.table} IS NULL" for part in DIMENSIONS))
+        .select(*facts.columns, F.concat_ws(",", *lacking).alias("unresolved"))
+    )
 
 
 def duplicates(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -37,24 +47,25 @@ def duplicates(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def uncovered_boroughs(expected: DataFrame, reporting: DataFrame) -> DataFrame:
     """The ``expected`` boroughs that no row of ``reporting`` names, but for case and accents."""
-    folded = fold_accents("alcaldia").alias("folded")
-    seen = reporting.select("alcaldia").distinct().select(folded)
-    return expected.select("alcaldia", folded).join(seen, "folded", "left_anti").drop("folded")
+    seen = reporting.selectExpr("alcaldia AS seen").distinct()
+    # With a plain equality, Spark would fold the name of every raw row just to test it for null.
+    same = fold_accents("alcaldia").eqNullSafe(fold_accents("seen"))
+    return expected.join(seen, same, "left_anti")
 
 
 def report(tables: star.Star, names: Mapping[str, str], expected: DataFrame) -> DataFrame:
     """All findings, one per row. ``names`` says what to call each table."""
     dates = tables[DATES.table]
     counts = row_counts({names[table]: rows for table, rows in tables.items()})
+    repeated_dates = duplicates(dates, DATES.key)
+    repeated_locations = duplicates(tables[LOCATIONS.table], LOCATIONS.key)
     uncovered = uncovered_boroughs(expected, star.tallies(tables, [*PERIOD, "alcaldia"]))
     findings = {
         "row_count": counts.toDF("item", "n"),
         "distinct_dates": dates.agg(F.count_distinct("fecha").alias("n")),
         "orphans": orphans(tables).agg(F.count("*").alias("n")),
-        "duplicate_date": duplicates(dates.selectExpr("string(fecha)"), DATES.key).toDF("item", "n"),
-        "duplicate_location": duplicates(tables[LOCATIONS.table], LOCATIONS.key).toDF(
-            "item", "subitem", "n"
-        ),
+        "duplicate_date": repeated_dates.selectExpr("string(fecha) AS item", "count AS n"),
+        "duplicate_location": repeated_locations.toDF("item", "subitem", "n"),
         "uncovered_borough": uncovered.toDF("item"),
     }
     named = (rows.withColumn("check_name", F.lit(check)) for check, rows in findings.items())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aforo.operators.checkpoints import measured
+from aforo.operators.frames import with_computed
 from aforo.operators.joins import lookup_join
 from aforo.runtime import concurrently
 from aforo.schema import DATE, INT, MAX_LENGTH, MEASURE, TEXT, WALL_CLOCK
@@ -104,6 +105,7 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         places[_rule("field", field)].append(str(index))
     rules = " ".join(f"WHEN index IN ({', '.join(at)}) THEN {rule}" for rule, at in places.items())
     sound = f"transform(fields, (field, index) -> field = null_token OR CASE {rules} END)"
+    first_unsound = f"int(array_position({sound}, false))"
     line_fault = f"""
         CASE WHEN NOT is_valid_utf8(line_text) THEN 'encoding'
              WHEN fields IS NULL THEN 'quoting'
@@ -113,7 +115,7 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return (
         _split(lines.where(~_is_plain(schema)))
         .selectExpr("*", f"{line_fault} AS line_fault")
-        .selectExpr("*", f"IF(isnull(line_fault), int(array_position({sound}, false)), NULL) AS field_no")
+        .selectExpr("*", f"IF(line_fault IS NULL, {first_unsound}, NULL) AS field_no")
         .where("field_no IS DISTINCT FROM 0")
         .withColumn("reason", F.coalesce("line_fault", field_fault))
         .select("file_name", "line_no", "reason", "field_no", "line_text")
@@ -166,9 +168,7 @@ def _split(lines: DataFrame) -> DataFrame:
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         well_quoted, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     )
-    # A filter pushed through a projection would split the line anew for every field it tests.
-    # It cannot pass a generator.
-    return lines.where(F.col("line_no") != 1).withColumn("fields", F.explode(F.array(fields)))
+    return with_computed(lines.where("line_no != 1"), "fields", fields)
 
 
 def _value(raw: str, field: StructField) -> str:

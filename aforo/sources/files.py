@@ -25,6 +25,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
         if not self.exists(folder):

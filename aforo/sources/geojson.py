@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aforo.operators.frames import with_computed
 from aforo.sources.files import source_file_name
 
 # The feature property that holds a borough's name.
@@ -42,13 +43,14 @@ def features(documents: DataFrame, name_property: str = NAME_PROPERTY) -> DataFr
     return (
         documents.select("file_name", parsed.alias("parsed"))
         .select("file_name", F.posexplode(listed).alias("index", "text"))
-        .withColumn("feature", feature)
+        .transform(with_computed, "feature", feature)
+        .transform(with_computed, "rings", F.when(kind == "Polygon", rings))
         .select(
             "file_name",
             (F.col("index") + 1).alias("feature_no"),
             F.col("feature.properties")[name_property].alias("nombre"),
             kind.alias("geometry_type"),
-            F.when(kind == "Polygon", rings).alias("rings"),
+            "rings",
         )
     )
 

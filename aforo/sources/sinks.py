@@ -40,7 +40,7 @@ def write_json(rows: DataFrame, path: str, split_by: str | None = None) -> DataF
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header, for spreadsheets. Null is an empty field and empty text is ``""``."""
+    """Write CSV with a header. Null is an empty field, and empty text a pair of quotes."""
     dialect = {"header": True, "escape": '"'}
     rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
     # With the default null token, the reader would take quoted empty text for null as well.

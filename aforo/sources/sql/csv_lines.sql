@@ -1,7 +1,8 @@
 -- Every data line of both feeds with its field values and its fault, if it has one.
 WITH delivered AS (
     SELECT 'consumo' AS feed, *, 'NA' AS null_token,
-           string_split('date int int dec dec dec dec dec dec dec dec 50 255 255 dec dec', ' ') AS kinds
+           string_split('date int int dec dec dec dec dec dec dec dec 50 255 255 dec dec', ' ')
+               AS kinds
     FROM consumo_csv
     UNION ALL BY NAME
     SELECT 'clima' AS feed, *, ['time', 'dec', 'int', 'dec'] AS kinds FROM clima_csv

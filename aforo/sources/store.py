@@ -25,6 +25,10 @@ from pyspark.sql.types import StructType
 from aforo.runtime import concurrently
 from aforo.sources.files import Files, OwnFolder
 
+# A stream appends a folder per batch. At every so many folders, the small ones are merged.
+COMPACT_EVERY = 30
+SMALL_FOLDER_BYTES = 64 * 2**20
+
 _DISCARDED = "_DISCARDED"
 _PART = "part"
 
@@ -62,6 +66,9 @@ class Store:
     def release_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:08d}.json"
 
+    def data_path(self, folder: str = "") -> str:
+        return f"{self.root}/data/{folder}".rstrip("/")
+
     def publish_copy(self, tables: Mapping[str, DataFrame]) -> "Release":
         """Make copies of ``tables``, as they are, the whole content of the store."""
         with self.latest().supersede() as draft:
@@ -74,8 +81,8 @@ class Store:
         Their files stay, as this run did not make them; `unused_folders` lists them.
         """
         prefix = f"{self.latest().number + 1:08d}-"
-        names = self.files.names(f"{self.root}/data")
-        drafts = [f"{self.root}/data/{name}" for name in names if name.startswith(prefix)]
+        names = self.files.names(self.data_path())
+        drafts = [self.data_path(name) for name in names if name.startswith(prefix)]
         leftovers = [path for path in drafts if not self.files.exists(f"{path}/{_DISCARDED}")]
         for path in leftovers:
             self.files.write_text(f"{path}/{_DISCARDED}", "")
@@ -88,10 +95,10 @@ class Store:
 
         def settled(name: str) -> bool:
             superseded = int(name.split("-")[0]) <= latest.number
-            return superseded or self.files.exists(f"{self.root}/data/{name}/{_DISCARDED}")
+            return superseded or self.files.exists(f"{self.data_path(name)}/{_DISCARDED}")
 
-        names = self.files.names(f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in names if name not in used and settled(name)]
+        names = self.files.names(self.data_path())
+        return [self.data_path(name) for name in names if name not in used and settled(name)]
 
 
 class Release(Mapping[str, DataFrame]):
@@ -107,9 +114,7 @@ class Release(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"release {self.number} of {self.store.root} has no table {table}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        paths = [f"{self.store.root}/data/{folder}" for folder in self.folders(table)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(table, self.folders(table))
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
@@ -131,6 +136,10 @@ class Release(Mapping[str, DataFrame]):
         """A draft of the next release that starts with nothing."""
         return Draft(self.store, self.number + 1, {}, {})
 
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        return self.spark.read.schema(schema).parquet(*map(self.store.data_path, folders))
+
 
 class Draft(Release):
     """A release in the making. Its writer can read it; others see it after `publish`.
@@ -140,7 +149,7 @@ class Draft(Release):
 
     def __init__(self, store: Store, number: int, tables: dict, marks: dict):
         super().__init__(store, number, tables, marks)
-        self._home = OwnFolder(store.spark, f"{store.root}/data", f"{number:08d}")
+        self._home = OwnFolder(store.spark, store.data_path(), f"{number:08d}")
         self._unchanged = self._record()
 
     def __enter__(self) -> "Draft":
@@ -166,12 +175,15 @@ class Draft(Release):
         count = written.get["rows"]
         if count or table not in self:
             self._set(table, rows, [*self.folders(table), folder])
+            if len(self.folders(table)) % COMPACT_EVERY == 0:
+                self._compact(table)
         return count
 
     def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
         """Keep ``table`` in one folder per value of ``part``; replace those found in ``rows``."""
         folder, path = self._new_folder(table)
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        # Without rebalancing, every task would leave a small file in every part.
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         delivered = [name for name in self.store.files.names(path) if name.startswith(_PART)]
         others = [kept for kept in self.folders(table) if kept.split("/")[-1] not in delivered]
         self._set(table, rows, others + [f"{folder}/{name}" for name in delivered])
@@ -196,9 +208,18 @@ class Draft(Release):
         """Remove what this draft wrote."""
         self._home.remove()
 
+    def _compact(self, table: str) -> None:
+        small, large = [], []
+        for folder in self.folders(table):
+            size = self.store.files.size(self.store.data_path(folder))
+            (small if size < SMALL_FOLDER_BYTES else large).append(folder)
+        if len(small) > 1:
+            self.write(table, self._read(table, small).hint("rebalance"))
+            self._tables[table]["folders"] += large
+
     def _new_folder(self, table: str) -> tuple[str, str]:
         folder = f"{self._home.name}/{table}-{uuid.uuid4().hex[:8]}"
-        return folder, f"{self.store.root}/data/{folder}"
+        return folder, self.store.data_path(folder)
 
     def _set(self, table: str, rows: DataFrame, folders: list[str]) -> None:
         self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders}

@@ -1,14 +1,13 @@
 """Staged feeds as streams.
 
 A feed that is a folder is followed in place, and files added to it are picked up by the next
-run. Spark takes a file whole or not at all, so a feed that is one file is first cut into
-instalments. Each is then handed to a run of its own, which resumes from the last one's progress.
+run. A feed that is one file is history, to be read once. Spark takes a file whole or not at all,
+so it is cut into instalments, and each is handed to a run that resumes from the one before.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import batched, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,7 @@ MAX_FILES_PER_BATCH = 10_000
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files in ``folder``, present and future, with the schema of the input ``table``."""
+    """The present and future Parquet files in ``folder``, with the schema of input ``table``."""
     return (
         spark.readStream.schema(INPUTS[table])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -36,48 +35,57 @@ def follow(
     )
 
 
-def catch_up(store: Store, data_dir: str, tables: list[str], build: Callable[..., Flow]) -> Release:
-    """Run the flow that ``build`` makes of the feeds ``tables`` until nothing is left to read."""
-    feeds = concurrently(store.spark, *[partial(_open, store, data_dir, name) for name in tables])
-    flow = build(*[stream for stream, _ in feeds])
-    for _ in zip_longest(*[handovers for _, handovers in feeds]):
+def catch_up(
+    store: Store, data_dir: str, feeds: Mapping[str, Sequence[str]], build: Callable[..., Flow]
+) -> Release:
+    """Run the flow that ``build`` makes of ``feeds`` until nothing is left to read.
+
+    ``feeds`` names each input table with the columns that the flow uses.
+    """
+    opening = [partial(_Inbox, store, data_dir, *feed) for feed in feeds.items()]
+    inboxes = concurrently(store.spark, *opening)
+    flow = build(*[inbox.stream for inbox in inboxes])
+    while True:
+        still_waiting = sum(inbox.receive() for inbox in inboxes)
         flow.start(store).awaitTermination()
+        if not still_waiting:
+            break
     flow.create_tables(store)
     return store.latest()
 
 
-def _open(store: Store, data_dir: str, table: str) -> tuple[DataFrame, Iterable[None]]:
-    """A feed's stream, and steps that each put more of the feed within its reach."""
-    source = f"{data_dir}/{table}.parquet"
-    files = Files(store.spark, source)
-    if files.is_folder(source):
-        return follow(store.spark, source, table, _per_batch(files, source)), [None]
-
-    waiting, inbox = f"{store.root}/instalments/{table}", f"{store.root}/inbox/{table}"
-    if not store.files.exists(waiting):
-        _cut(read_table(store.spark, data_dir, table), store, waiting)
-    store.files.make_folder(inbox)
-    size = _per_batch(store.files, waiting)
-    return follow(store.spark, inbox, table, size), _hand_over(store.files, waiting, inbox, size)
-
-
-def _cut(rows: DataFrame, store: Store, target: str) -> None:
-    """Copy ``rows`` in their order into at least `BATCHES` files, which appear all at once."""
-    per_file = math.ceil(rows.count() / BATCHES)
-    with OwnFolder(store.spark, f"{store.root}/instalments", "cutting") as work:
-        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{work}/files")
-        store.files.move(f"{work}/files", target)
-
-
-def _hand_over(files: Files, waiting: str, inbox: str, size: int) -> Iterator[None]:
-    for instalment in list(batched(_data_files(files, waiting), size)) or [()]:
-        for name in instalment:
-            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        yield
-
-
-def _per_batch(files: Files, folder: str) -> int:
-    return min(max(len(_data_files(files, folder)) // BATCHES, 1), MAX_FILES_PER_BATCH)
+class _Inbox:
+    """The folder that a feed's ``stream`` reads, and any instalments still to be put there."""
+
+    def __init__(self, store: Store, data_dir: str, table: str, columns: Sequence[str]):
+        self._files = store.files
+        self._waiting = f"{store.root}/instalments/{table}"
+        self._folder = f"{data_dir}/{table}.parquet"
+        source = Files(store.spark, self._folder)
+        if source.is_folder(self._folder):
+            backlog = _data_files(source, self._folder)
+        else:
+            self._folder = f"{store.root}/inbox/{table}"
+            self._files.make_folder(self._folder)
+            if not self._files.exists(self._waiting):
+                self._cut(read_table(store.spark, data_dir, table).select(*columns), store)
+            backlog = _data_files(self._files, self._waiting)
+        self._per_batch = min(max(len(backlog) // BATCHES, 1), MAX_FILES_PER_BATCH)
+        self.stream = follow(store.spark, self._folder, table, self._per_batch)
+
+    def receive(self) -> int:
+        """Put the next instalment within the stream's reach; return the files still waiting."""
+        names = _data_files(self._files, self._waiting)
+        for name in names[: self._per_batch]:
+            self._files.move(f"{self._waiting}/{name}", f"{self._folder}/{name}")
+        return len(names[self._per_batch :])
+
+    def _cut(self, rows: DataFrame, store: Store) -> None:
+        """Copy ``rows`` in their order into about `BATCHES` files, which appear all at once."""
+        per_file = math.ceil(rows.count() / BATCHES)
+        with OwnFolder(store.spark, f"{store.root}/instalments", "cutting") as work:
+            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{work}/files")
+            self._files.move(f"{work}/files", self._waiting)
 
 
 def _data_files(files: Files, folder: str) -> list[str]:

@@ -5,7 +5,6 @@ small all the same, because it is keyed by calendar slots and boroughs, never by
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aforo.functions.calendar import period_of
 from aforo.operators.checkpoints import checkpointed

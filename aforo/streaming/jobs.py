@@ -8,20 +8,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aforo.runtime import output_folder
+from aforo.schema import CONSUMPTION_FEED, FACT_KEY, WEATHER_FEED
 from aforo.sources.store import Release, Store
 from aforo.streaming import flows
 from aforo.streaming.arrivals import catch_up
 from aforo.streaming.sink import Flow
 from aforo.warehouse.views import location_totals
 
-_CONSUMPTION, _WEATHER = "staging_consumo", "staging_clima"
+_RECORDS = {"staging_consumo": CONSUMPTION_FEED.names}
+_WATER = {"staging_consumo": [*FACT_KEY, "consumo_total", "consumo_prom"]}
+_WEATHER = {"staging_clima": WEATHER_FEED.names}
 
 
 def stream_consumption_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Load consumption into the star schema as it arrives, and total what each location holds."""
-    return location_totals(_run(spark, data_dir, out, flows.consumption_ingest, _CONSUMPTION))
+    return location_totals(_run(spark, data_dir, out, flows.consumption_ingest, _RECORDS))
 
 
 def stream_weather_daily(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -31,13 +34,12 @@ def stream_weather_daily(spark: SparkSession, data_dir: str, out: str | None = N
 
 def stream_period_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the summary of consumption and weather current from the two independent feeds."""
-    release = _run(spark, data_dir, out, flows.period_summary, _CONSUMPTION, _WEATHER)
-    return release["period_summary"]
+    return _run(spark, data_dir, out, flows.period_summary, _WATER | _WEATHER)["period_summary"]
 
 
 def stream_borough_ranking(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each period's borough ranking current while consumption records arrive."""
-    return _run(spark, data_dir, out, flows.borough_ranking, _CONSUMPTION)["borough_ranking"]
+    return _run(spark, data_dir, out, flows.borough_ranking, _WATER)["borough_ranking"]
 
 
 def stream_threshold_alerts(
@@ -53,6 +55,6 @@ def stream_rain_events(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def _run(
-    spark: SparkSession, data_dir: str, out: str | None, build: Callable[..., Flow], *feeds: str
+    spark: SparkSession, data_dir: str, out: str | None, build: Callable[..., Flow], feeds: dict
 ) -> Release:
-    return catch_up(Store(spark, output_folder(spark, out)), data_dir, list(feeds), build)
+    return catch_up(Store(spark, output_folder(spark, out)), data_dir, feeds, build)

@@ -4,6 +4,7 @@ The highest id given out in each table is kept among the release's marks, like a
 append does not have to scan the stored facts.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -15,10 +16,20 @@ from aforo.operators.joins import lookup_join
 from aforo.operators.merge import absent_from, with_fresh_ids
 from aforo.plans import consumption
 from aforo.runtime import concurrently
-from aforo.schema import CONSUMPTION_FACT, DATES, STAR, WEATHER_FACT, Dimension, own_id
+from aforo.schema import (
+    CONSUMPTION_FACT,
+    DATES,
+    FOREIGN_KEYS,
+    STAR,
+    WEATHER_FACT,
+    Dimension,
+    own_id,
+)
 from aforo.sources.store import Draft, Release
 from aforo.warehouse import members
 
+Ids = Mapping[Dimension, Measured]
+
 _HIGHEST_IDS = "highest_ids"
 
 
@@ -61,25 +72,32 @@ def ids_by_key(release: Release, dimension: Dimension) -> Measured:
     return measured(keyed.groupBy(dimension.key).agg(F.min(dimension.id).alias(dimension.id)))
 
 
-def append_consumption(draft: Draft, feed: DataFrame, weather_days: DataFrame | None = None) -> int:
-    """Extend the three dimensions by a delivery, append its facts and return their number.
-
-    The dates of ``weather_days`` enter the time dimension in the same step.
-    """
+def extend_all(draft: Draft, offered: Mapping[Dimension, DataFrame]) -> Ids:
+    """`extend` several dimensions at the same time, and return their ids by natural key."""
 
-    def extended(dimension: Dimension, rows: DataFrame) -> Measured:
-        extend(draft, dimension, rows)
+    def extended(dimension: Dimension) -> Measured:
+        extend(draft, dimension, offered[dimension])
         return ids_by_key(draft, dimension)
 
     note_highest_ids(draft)
-    offered = members.of_delivery(feed, weather_days)
-    ids = concurrently(draft.spark, *[partial(extended, *entry) for entry in offered.items()])
-    facts = consumption.facts(feed)
-    for dimension, table in zip(offered, ids):
-        facts = lookup_join(facts, table, dimension.key)
-    return insert(draft, CONSUMPTION_FACT, facts)
+    ids = concurrently(draft.spark, *[partial(extended, dimension) for dimension in offered])
+    return dict(zip(offered, ids))
+
+
+def insert_facts(draft: Draft, table: str, rows: DataFrame, ids: Ids) -> int:
+    """`insert` facts that are given by their natural keys."""
+    for dimension in FOREIGN_KEYS[table]:
+        rows = lookup_join(rows, ids[dimension], dimension.key)
+    return insert(draft, table, rows)
+
+
+def append_consumption(draft: Draft, feed: DataFrame) -> int:
+    """Extend the three dimensions by a delivery, append its facts and return their number."""
+    ids = extend_all(draft, members.of_delivery(feed))
+    return insert_facts(draft, CONSUMPTION_FACT, consumption.facts(feed), ids)
 
 
 def append_weather(draft: Draft, days: DataFrame) -> int:
-    """Append a weather fact per day and return their number. The dates must be stored already."""
-    return insert(draft, WEATHER_FACT, lookup_join(days, ids_by_key(draft, DATES), DATES.key))
+    """Extend the time dimension by ``days``, append a fact for each and return their number."""
+    ids = extend_all(draft, {DATES: members.dates(weather=days)})
+    return insert_facts(draft, WEATHER_FACT, days, ids)

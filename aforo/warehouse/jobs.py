@@ -1,7 +1,5 @@
 """Jobs that load the whole warehouse into ``out``, by default a new folder, or read one."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aforo.operators.frames import labels
@@ -103,5 +101,9 @@ def _load_deliveries(store: Store, data_dir: str, weather_null_token: str) -> No
                 raise loading.LoadRefused(f"the {feed.name} feed has no data in a sound file")
             return rows
 
-        stages = partial(staged, CONSUMPTION, NULL_TOKEN), partial(staged, WEATHER, weather_null_token)
-        loading.rebuild(store, *concurrently(spark, *stages), strict=True)
+        feeds = concurrently(
+            spark,
+            lambda: staged(CONSUMPTION, NULL_TOKEN),
+            lambda: staged(WEATHER, weather_null_token),
+        )
+        loading.rebuild(store, *feeds, strict=True)

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from aforo.operators.checkpoints import checkpointed
-from aforo.plans import weather
+from aforo.plans import consumption, weather
 from aforo.quality.constraints import broken_rules
+from aforo.runtime import concurrently
 from aforo.schema import CONSUMPTION_FACT, WEATHER_FACT
 from aforo.sources.store import Store
-from aforo.warehouse.inserts import append_consumption, append_weather
+from aforo.warehouse import members
+from aforo.warehouse.inserts import extend_all, insert_facts
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +40,21 @@ def rebuild(
 
     A ``strict`` load is also refused if the written tables break any rule of the schema.
 
-    ``stop_requested`` is asked once the consumption fact, the long step, is written. If it says
-    yes, the load ends there unpublished, as if its process had been killed, and returns false.
+    ``stop_requested`` is asked once the tables are written. If it says yes, the load ends there
+    unpublished, as if its process had been killed, and returns false.
     """
+    offered = members.of_delivery(consumption_feed, weather.readings(weather_feed))
+    facts = {
+        CONSUMPTION_FACT: consumption.facts(consumption_feed),
+        WEATHER_FACT: weather.days(weather_feed),
+    }
     draft = store.latest().supersede()
     try:
-        days = checkpointed(weather.days(weather_feed))
-        counts = {CONSUMPTION_FACT: append_consumption(draft, consumption_feed, days)}
+        ids = extend_all(draft, offered)
+        writes = [partial(insert_facts, draft, table, rows, ids) for table, rows in facts.items()]
+        counts = dict(zip(facts, concurrently(store.spark, *writes)))
         if stop_requested and stop_requested():
             return False
-        counts[WEATHER_FACT] = append_weather(draft, days)
         for table, count in counts.items():
             if not count:
                 raise EmptyFactError(table)

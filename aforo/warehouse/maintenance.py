@@ -22,8 +22,7 @@ from aforo.schema import (
     WEATHER_FACT,
 )
 from aforo.sources.store import Draft
-from aforo.warehouse import members
-from aforo.warehouse.inserts import append_weather, extend, ids_by_key
+from aforo.warehouse.inserts import append_weather, ids_by_key, note_highest_ids
 
 # Consumption facts under their natural keys, in one folder per period.
 PERIOD_TABLE = "consumo_por_bimestre"
@@ -39,16 +38,16 @@ def stored_days(tables: star.Star) -> DataFrame:
 def upsert_weather(draft: Draft, feed: DataFrame) -> DataFrame:
     """Replace the stored days that ``feed`` has readings for, and insert its other days.
 
-    Leaves one fact per date. Returns every date with its weather and the ``action`` taken.
+    Leaves one fact per date. Returns every date with the ``action`` taken.
     """
     delivered = weather.days(feed).select(*DATES.key, *DAILY_WEATHER)
     merged = checkpointed(upsert(stored_days(draft), delivered, DATES.key))
     known = merged.where("action != 'inserted'").select(STAR[WEATHER_FACT].names)
     new = merged.where("action = 'inserted'").select(delivered.columns)
-    extend(draft, DATES, members.dates(weather_days=new))
+    note_highest_ids(draft)
     draft.write(WEATHER_FACT, known)
     append_weather(draft, new)
-    return merged.select(*DATES.key, "action", *DAILY_WEATHER)
+    return merged.select(*DATES.key, "action")
 
 
 def reload_periods(draft: Draft, feed: DataFrame) -> None:
@@ -56,10 +55,9 @@ def reload_periods(draft: Draft, feed: DataFrame) -> None:
 
     Other periods are neither read nor rewritten. ``written_by`` is the number of the release.
     """
-    facts = consumption.facts(feed).select(
-        "fecha", *PERIOD, *LOCATION, "indice_des", *MEASURES, F.lit(draft.number).alias("written_by")
-    )
-    draft.replace_parts(PERIOD_TABLE, facts, F.concat_ws("-B", *PERIOD))
+    facts = consumption.facts(feed).select("fecha", *PERIOD, *LOCATION, "indice_des", *MEASURES)
+    stamped = facts.withColumn("written_by", F.lit(draft.number))
+    draft.replace_parts(PERIOD_TABLE, stamped, F.concat_ws("-B", *PERIOD))
 
 
 def merge_duplicate_locations(draft: Draft) -> DataFrame:

@@ -22,22 +22,23 @@ def tiers(consumption: DataFrame) -> DataFrame:
     return complete(consumption, TIERS.key).select(TIERS.key).distinct()
 
 
-def dates(consumption: DataFrame | None = None, weather_days: DataFrame | None = None) -> DataFrame:
+def dates(consumption: DataFrame | None = None, weather: DataFrame | None = None) -> DataFrame:
     """Each date of either source once, with its calendar parts. Gaps are not filled.
 
-    Both sources count, or consumption dated on a day without weather would be lost.
+    ``weather`` is readings or days. Both sources count, or consumption dated on a day without
+    weather would be lost.
     """
-    sources = [(consumption, "fecha_referencia AS fecha"), (weather_days, "fecha")]
+    sources = [(consumption, "fecha_referencia AS fecha"), (weather, "fecha")]
     seen = stack(rows.selectExpr(day) for rows, day in sources if rows is not None)
     return complete(seen, DATES.key).distinct().withColumns(calendar_parts("fecha"))
 
 
 def of_delivery(
-    consumption: DataFrame, weather_days: DataFrame | None = None
+    consumption: DataFrame, weather: DataFrame | None = None
 ) -> dict[Dimension, DataFrame]:
     """The members of all three dimensions. Each reads other columns, so none is read twice."""
     return {
-        DATES: dates(consumption, weather_days),
+        DATES: dates(consumption, weather),
         TIERS: tiers(consumption),
         LOCATIONS: locations(consumption),
     }

@@ -8,7 +8,8 @@ WITH by_day AS (
 ), by_period AS (
     SELECT year(fecha)::INT AS anio, ((month(fecha) + 1) // 2)::INT AS bimestre,
            round(trunc(sum(warmth) * 1000)::HUGEINT // count(warmth) * 0.001, 2) AS temp_promedio,
-           count(hot) AS dias_ola_calor, count(cold) AS dias_frio, round(sum(rain), 2) AS total_lluvia
+           count(hot) AS dias_ola_calor, count(cold) AS dias_frio,
+           round(sum(rain), 2) AS total_lluvia
     FROM by_day GROUP BY ALL
 )
 SELECT by_period.anio, by_period.bimestre, round(sum(consumo_total), 2) AS total_agua,

@@ -64,7 +64,6 @@ def fact_weather_daily(spark: SparkSession, data_dir: str, out: str | None = Non
     days = checkpointed(weather.days(read_weather(spark, data_dir)))
     with store.latest().amend() as draft:
         draft.drop(WEATHER_FACT)
-        inserts.extend(draft, DATES, members.dates(weather_days=days))
         inserts.append_weather(draft, days)
     return star.days(store.latest()).select("id_fact_clima", DATES.id, "fecha", *DAILY_WEATHER)
 

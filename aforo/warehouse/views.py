@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from aforo.operators.frames import labels, stack
 from aforo.plans import consumption, star, summary
-from aforo.schema import CONSUMPTION_FACT, DATES, LOCATION, LOCATIONS, PERIOD, STAR, TIERS, WEATHER_FACT
+from aforo.schema import (
+    CONSUMPTION_FACT,
+    DATES,
+    LOCATION,
+    LOCATIONS,
+    PERIOD,
+    STAR,
+    TIERS,
+    WEATHER_FACT,
+)
 
 # The names under which analysts' SQL finds the views.
 PERIOD_VIEW = "vw_consumo_clima_bimestral"
@@ -46,7 +55,9 @@ def control_totals(tables: star.Star) -> DataFrame:
     spark = tables[CONSUMPTION_FACT].sparkSession
     rows = [
         tables[name].selectExpr(
-            f"'{name}' AS tabla", "true AS stored", f"{_CONTROL_COLUMNS.get(name, 'NULL')} AS amount"
+            f"'{name}' AS tabla",
+            "true AS stored",
+            f"{_CONTROL_COLUMNS.get(name, 'NULL')} AS amount",
         )
         for name in STAR
     ]

@@ -16,7 +16,7 @@ BOROUGHS = [
     "Peñón",
     "penon",
     "Ñandú",
-    "Nube, \"alta\"",
+    'Nube, "alta"',
     "O'Higgins",
     "",
     "...",
@@ -81,7 +81,8 @@ def tables(seed: int = 0) -> dict[str, list]:
         def field(value) -> str:
             quoted = '"' + str(value).replace('"', '""') + '"'
             plain = str(value) != null_token and not {",", '"'} & set(str(value))
-            return null_token if value is None else chance.choice([quoted] + [str(value)] * 5 * plain)
+            written = str(value) if plain and chance.random() < 0.8 else quoted
+            return null_token if value is None else written
 
         texts = [",".join(map(field, row)) for row in rows]
         for place, fault in zip(range(7, len(texts), 60), ['{}"', "{},1", "x{}", "", " {}"]):
@@ -127,7 +128,7 @@ def tables(seed: int = 0) -> dict[str, list]:
             for request_id in range(200)
         ],
         "old_dim_tiempo": [
-            (key, maybe(old_days, 0.2), maybe([2018]), maybe([0, 1, 12, 13]), maybe([1, 32]), maybe([6, 7]))
+            (key, maybe(old_days, 0.2), *map(maybe, [[2018], [0, 1, 12, 13], [1, 32], [6, 7]]))
             for key in ids
         ],
         "old_dim_ubicacion": [

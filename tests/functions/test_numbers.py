@@ -30,7 +30,7 @@ def test_quotients_are_rounded_once_with_halves_away_from_zero(spark, kind):
         for sign in (-1, 1)
     ]
     rows = table(spark, cases, "total decimal(38, 10), n long")
-    for total, count, result in values(rows, "*", quotient(F.col("total"), F.col("n"), kind)):
+    for total, count, result in values(rows, "*", quotient("total", "n", kind)):
         assert Fraction(result) == half_away(Fraction(total) / count, kind.scale)
 
 
@@ -62,7 +62,7 @@ def test_figures_group_thousands_drop_zeros_and_keep_their_sign(spark):
         "123456789012345678.91": ("123,456,789,012,345,679", "123,456,789,012,345,678.91 mm"),
         None: ("0", "0 mm"),
     }
-    number = F.col("text").cast(REPORTED)
+    number = "cast(text AS decimal(38, 2))"
     rows = table(spark, zip(expected), "text string")
     found = values(rows, "text", figure(number), figure(number, 2, "mm"))
     assert {text: tuple(shown) for text, *shown in found} == expected

@@ -44,7 +44,8 @@ def test_one_edit_links_connect_what_comparing_all_pairs_would(spark):
         for (a, scope_a, text_a), (b, scope_b, text_b) in combinations(nodes, 2)
         if scope_a == scope_b and one_edit_apart(text_a, text_b)
     ]
-    links = one_edit_links(table(spark, nodes, "node long, scope string, text string"), "scope", "text")
+    texts = table(spark, nodes, "node long, scope string, text string")
+    links = one_edit_links(texts, "scope", "text")
     expected = smallest_reachable(len(nodes), pairs)
     assert 50 < len(set(expected)) < len(nodes) - 50
     assert smallest_reachable(len(nodes), values(links)) == expected

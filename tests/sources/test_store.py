@@ -1,3 +1,4 @@
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -68,3 +69,14 @@ def test_replacing_parts_leaves_the_files_of_other_parts_alone(spark, store):
         files.append({file for file in store.latest()["a"].inputFiles() if "part=1" in file})
     assert ids(store.latest()["a"]) == [0, 5, 10, 15, 21, 31]
     assert files[0] == files[1]
+
+
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("aforo.sources.store.COMPACT_EVERY", 4)
+    monkeypatch.setattr("aforo.sources.store.SMALL_FOLDER_BYTES", 10_000)
+    for start, end in pairwise([0, 5000, 5001, 5002, 5003]):
+        with store.latest().amend() as draft:
+            draft.append("a", spark.range(start, end, numPartitions=1))
+    assert len(store.latest().folders("a")) == 2
+    assert set(store.release(1).folders("a")) < set(store.latest().folders("a"))
+    assert ids(store.latest()["a"]) == list(range(5003))

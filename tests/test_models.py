@@ -13,6 +13,7 @@ from aforo.definitions import definition
 from aforo.models import jobs
 from aforo.models.segments import SHARES
 from aforo.models.tiers import TIER_NAMES
+from aforo.schema import LOCATION, PERIOD
 from tests.support import assert_same_rows, data_folder, query, reading, record, values
 
 
@@ -62,7 +63,8 @@ def test_weather_regression_answers_null_where_the_fit_is_undefined(spark, tmp_p
         for no, day in enumerate(span)
     ]
     data_dir = data_folder(tmp_path, staging_consumo=records, staging_clima=readings)
-    fits = {tier: fit for tier, _, *fit in values(jobs.consumption_weather_regression(spark, data_dir))}
+    rows = values(jobs.consumption_weather_regression(spark, data_dir))
+    fits = {tier: fit for tier, _, *fit in rows}
     assert fits.pop("flat") == pytest.approx([0.1, 0, 0, 0, None])
     assert fits == dict.fromkeys(["dry", "dependent", "short"], [None] * 5)
 
@@ -81,7 +83,7 @@ def test_heat_sensitivity_of_constant_use_and_of_constant_weather(spark, tmp_pat
 
 
 def assert_least_squares_effects(fitted: pd.DataFrame) -> None:
-    groups = [fitted.groupby(key).ngroup() for key in (["alcaldia", "colonia"], ["anio", "bimestre"])]
+    groups = [fitted.groupby(key).ngroup() for key in (LOCATION, PERIOD)]
     design = np.hstack([pd.get_dummies(group, dtype=float) for group in groups])
     expected = np.exp(design @ np.linalg.lstsq(design, np.log(fitted.observed))[0])
     assert fitted.expected.to_numpy() == pytest.approx(expected, rel=1e-9)
@@ -136,7 +138,7 @@ def test_there_are_as_many_segments_as_mixes_up_to_four(spark, tmp_path, mixes):
     assert sorted(share for _, share in set(found)) == pytest.approx(shares)
 
 
-def test_the_classifier_beats_the_commonest_tier_without_seeing_held_out_labels(spark, sample, tmp_path):
+def test_the_classifier_beats_the_commonest_tier_on_unseen_labels(spark, sample, tmp_path):
     predictions = jobs.tier_classifier(spark, sample, str(tmp_path))
     held_out = values(predictions.where("split = 'test'"), "indice_des", "predicted")
     report = json.loads((tmp_path / "evaluation.json").read_text())
@@ -147,7 +149,9 @@ def test_the_classifier_beats_the_commonest_tier_without_seeing_held_out_labels(
 
     swap = dict(zip(TIER_NAMES, reversed(TIER_NAMES)))
     relabelled = with_last_year_changed(
-        sample, tmp_path / "in", lambda row: {"indice_des": swap.get(tier := row["indice_des"], tier)}
+        sample,
+        tmp_path / "in",
+        lambda row: {"indice_des": swap.get(row["indice_des"], row["indice_des"])},
     )
     again = jobs.tier_classifier(spark, relabelled)
     assert values(again.drop("indice_des")) == values(predictions.drop("indice_des"))

@@ -34,6 +34,7 @@ READINGS = [
     reading("2019-06-30T12:00", 30),
     reading(None, 99, 9),
 ]
+REQUESTS = [(1, None, 1, "pinár"), (2, None, 2, "pinár"), (3, 2, 3, "Álamo"), (4, 9)]
 ON_THE_MAP = ["Robledal", "Pinar", "Álamo", "Villa A. Mar", "Laguna"]
 
 
@@ -46,7 +47,7 @@ def town(tmp_path_factory) -> str:
         staging_clima=READINGS,
         mapa_geojson=[map_document("town", *shapes)],
         alcaldias_mapa=zip(ON_THE_MAP),
-        dashboard_requests=[(1, None, 1, "pinár"), (2, None, 2, "pinár"), (3, 2, 3, "Álamo"), (4, 9)],
+        dashboard_requests=REQUESTS,
     )
 
 
@@ -144,13 +145,14 @@ def test_page_snapshots(spark, town):
     assert panel(chosen, "selection", "label", "text") == ["PINAR 300 | promedio 40 | #3"]
     assert panel(chosen, "top_boroughs", "selected") == ["False", "False", "True", "False"]
     assert panel(chosen, "tiers", "label", "text") == ["ALTO 600", "BAJO 300"]
-    assert panel(chosen, "map", "band", "selected", "dimmed")[:2] == ["4 False True", "3 True False"]
+    assert panel(chosen, "map", "band") == ["4", "3", "1", "None", "None"]
+    assert panel(chosen, "map", "selected", "dimmed")[:2] == ["False True", "True False"]
     assert panel(chosen, "legend", "text") == ["100", "500"]
     assert panel(chosen, "viewport", "value") == ["1.0", "0.0", "2.0", "1.0"]
     assert panel(chosen, "temperature_series", "value") == ["17.5", "19.0", "30.0"]
 
     assert panel(lapsed, "selection", "label", "text") == ["Todas Bimestre 2"]
-    assert panel(lapsed, "period_table", "label", "text") == ["2019 B2 550 | 30.01 | 19 C | 0 mm | 0"]
+    assert panel(lapsed, "period_table", "text") == ["550 | 30.01 | 19 C | 0 mm | 0"]
     assert panel(lapsed, "map", "dimmed") == ["False"] * 5
     assert panel(lapsed, "viewport", "value") == ["0.0", "0.0", "5.0", "1.0"]
 
@@ -162,7 +164,8 @@ def test_page_snapshots(spark, town):
 def test_dropped_rows_are_quarantined_with_their_outcome(spark, town, tmp_path):
     quality.load_reconciliation(spark, town, str(tmp_path))
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine/consumo")
-    assert values(set_aside, "alcaldia", "outcome") == [("LAGUNA", "no_date"), ("ROBLEDAL", "no_tier")]
+    outcomes = dict(values(set_aside, "alcaldia", "outcome"))
+    assert outcomes == {"LAGUNA": "no_date", "ROBLEDAL": "no_tier"}
 
 
 def test_empty_feeds_still_have_a_profile_for_every_column(spark, tmp_path):

@@ -62,8 +62,8 @@ def test_a_refused_rebuild_changes_no_file(spark, published, records, readings,
     assert set(Path(published.root).rglob("*")) == files
 
 
-def test_a_rebuild_leaves_no_old_row_and_keeps_facts_dated_without_weather(spark, store, awkward_data):
-    store.publish_copy(read_warehouse(spark, awkward_data))
+def test_a_rebuild_drops_old_rows_and_keeps_facts_dated_without_weather(spark, store, awkward_data):
+    jobs.warehouse_import(spark, awkward_data, store.root)
     loading.rebuild(store, *feeds(spark, [record("2019-02-28")] * 2, [reading(rain=3)]))
     assert values(views.control_totals(store.latest())) == [
         ("dim_indice_des", 1, None),
@@ -96,6 +96,12 @@ def test_a_csv_load_names_rejected_files_and_drops_its_staging(spark, awkward_da
     assert ("c0.csv",) in values(spark.read.parquet(f"{tmp_path}/rejected-*/consumo"), "file_name")
 
 
+def test_a_loaded_warehouse_is_not_loaded_again_at_start_up(spark, published, awkward_data):
+    assert values(jobs.warehouse_bootstrap(spark, awkward_data, published.root)) == [("skipped",)]
+    jobs.warehouse_load(spark, "no such folder", published.root, skip_if_loaded=True)
+    assert published.latest().number == 1
+
+
 def test_a_missing_or_empty_feed_is_refused(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError, match="consumo_csv"):
         jobs.warehouse_load(spark, str(tmp_path / "nowhere"), store.root)

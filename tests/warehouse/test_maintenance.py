@@ -5,7 +5,8 @@ from aforo.quality.constraints import broken_rules
 from aforo.quality.validation import orphans
 from aforo.schema import CONSUMPTION_FACT, MEASURES, WEATHER_FACT
 from aforo.sources.tables import read_table
-from aforo.warehouse import jobs, maintenance
+from aforo.warehouse import maintenance
+from aforo.warehouse import table_jobs as jobs
 from tests.support import data_folder, frame, reading, record, values
 
 
