@@ -41,13 +41,14 @@ def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_ranking(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """Rank all boroughs by the water they used, under each filter."""
-    return panels.ranking(_tallies(spark, data_dir, "alcaldia"), "alcaldia", filters)
+    return _boroughs(spark, data_dir, filters).orderBy("filtro", "ranking")
 
 
 def tier_rollup(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """List the development tiers by the water they used, under each filter."""
     ranked = panels.ranking(_tallies(spark, data_dir, "indice_des"), "indice_des", filters)
-    return ranked.drop("registros").withColumnRenamed("ranking", "row_no")
+    listed = ranked.orderBy("filtro", "ranking")
+    return listed.drop("registros").withColumnRenamed("ranking", "row_no")
 
 
 def top_boroughs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def intensity_bands(spark: SparkSession, data_dir: str, filters: Filters = EVERY
 
 def borough_extremes(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """Name the boroughs that used most and least water, under each filter."""
-    return panels.extremes(borough_ranking(spark, data_dir, filters), filters)
+    return panels.extremes(_boroughs(spark, data_dir, filters), filters)
 
 
 def boroughs_collated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def boroughs_collated(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each request's borough, however spelled, to its total and its overall rank."""
     choices = with_filter(_requests(spark, data_dir)).withColumnRenamed("alcaldia", "selection")
-    found = panels.with_selected_borough(choices, borough_ranking(spark, data_dir))
+    found = panels.with_selected_borough(choices, _boroughs(spark, data_dir))
     return found.select("request_id", "alcaldia", "total_agua", "ranking")
 
 
@@ -84,7 +85,7 @@ def consumption_map_layer(
 ) -> DataFrame:
     """Give each map shape the total, mean, rank and intensity band of its borough."""
     features = delivered_features(spark, data_dir).withColumn("filtro", F.lit(filtro))
-    return maps.layer(features, borough_ranking(spark, data_dir, [filtro])).drop("filtro")
+    return maps.layer(features, _boroughs(spark, data_dir, [filtro])).drop("filtro")
 
 
 def map_selection_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +117,10 @@ def _tallies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return inputs.tallies(spark, data_dir, [*PERIOD, name])
 
 
+def _boroughs(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
+    return panels.ranking(_tallies(spark, data_dir, "alcaldia"), "alcaldia", filters)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dashboard_requests")
 

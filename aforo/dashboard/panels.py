@@ -43,7 +43,8 @@ def basis(figures: summary.Figures) -> Basis:
 
 def kpis(period_summary: DataFrame, filters: Filters = EVERY) -> DataFrame:
     """The headline figures of each filter, also of one that keeps no period."""
-    figures = per_filter(period_summary, filters).groupBy("filtro").agg(
+    by_filter = per_filter(period_summary, filters).groupBy("filtro")
+    figures = by_filter.agg(
         F.sum("total_agua").alias("consumo_total"),
         mean("consumo_promedio", REPORTED).alias("consumo_promedio"),
         F.count("*").alias("bimestres"),

@@ -1,6 +1,6 @@
 """Exact nearest neighbours within a radius, however densely the targets lie.
 
-A probe starts with the nine tiles around it, each as wide as the radius. Comparing it with all
+A probe starts with the nine tiles around it, none narrower than the radius. Comparing it with all
 their targets would be quadratic in a crowded city, so the search descends a grid instead
 (branch and bound, after Roussopoulos, Kelley and Vincent, 1995). Each pass looks only at the
 bounding box of a cell's targets, rules out the cells that cannot hold the nearest, compares the
@@ -10,6 +10,7 @@ Positions within a tile are whole numbers of a measure's smallest unit, so ties
 itself are decided exactly.
 """
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -28,7 +29,11 @@ MAX_RADIUS = Decimal("0.1")
 
 _UNITS = 10**MEASURE.scale
 _BITS_PER_PASS = 2
-_CELL = ["tile_y", "tile_x", "cell_y", "cell_x"]
+
+# A cell holds the offsets in a tile that agree but for their last ``shift`` bits.
+_CELL = ["tile", "shift", "cell_y", "cell_x"]
+
+_TO_TARGET = "(y - target_y) * (y - target_y) + (x - target_x) * (x - target_x)"
 
 # The least squared distance from a probe to a box, and one within which a target surely lies,
 # because every side of the box touches one.
@@ -48,61 +53,61 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius: Decimal) -> Da
     """
     if not 0 < radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be above 0 and at most {MAX_RADIUS}, not {radius}")
-    side = int(radius * _UNITS)
-    shift = side.bit_length()
-    targets = _in_tiles(targets, radius).selectExpr(
-        "tile_y", "tile_x", "y AS target_y", "x AS target_x", "label"
+    places = -math.ceil(radius.log10())
+    reach = int(radius * _UNITS) ** 2
+    shift = (_UNITS // 10**places).bit_length()
+    visits = _in_tiles(probes.select(POSITION), places, steps=[-1, 0, 1]).selectExpr(
+        "*", f"{shift} AS shift", "0L AS cell_y", "0L AS cell_x"
     )
-    visits = _around(_in_tiles(probes.select(POSITION), radius), radius, side)
-    compared = []
+    targets = _in_tiles(targets, places, steps=[0]).selectExpr(
+        "tile", "y AS target_y", "x AS target_x", "label"
+    )
+
+    searches, candidates = [], []
     while True:
-        targets = targets.withColumns(
-            {"cell_y": F.shiftright("target_y", shift), "cell_x": F.shiftright("target_x", shift)}
-        )
+        targets = checkpointed(_visited(_in_cells(targets, shift), visits))
         visits, [crowded] = checkpointed_with(
-            _promising(visits, targets, side), F.count_if("crowded")
+            _promising(visits, targets, reach), F.count_if("crowded")
         )
-        compared.append(_compare(visits.where("NOT crowded"), targets))
+        searches.append(visits.where("NOT crowded"))
+        candidates.append(targets)
         if not crowded:
             break
-        step = min(_BITS_PER_PASS, shift)
-        shift -= step
-        targets = checkpointed(_visited(targets, visits.where("crowded")))
-        visits = _divided(visits.where("crowded"), step)
+        bits = min(_BITS_PER_PASS, shift)
+        visits, shift = _divided(visits.where("crowded"), bits), shift - bits
 
+    visits = stack(searches)
     return (
-        stack(compared)
-        .where(f"squared <= {side**2}")
+        lookup_join(visits, _visited(stack(candidates), visits), _CELL)
+        .selectExpr(*POSITION, f"{_TO_TARGET} AS squared", "label")
+        .where(f"squared <= {reach}")
         .groupBy(*POSITION)
         .agg(F.expr("min(struct(squared, label)) AS best"))
         .selectExpr(*POSITION, "best.label", f"sqrt(best.squared) / {_UNITS} AS distance")
     )
 
 
-def _in_tiles(rows: DataFrame, radius: Decimal) -> DataFrame:
-    """Add the corner of each position's tile, and its offset from there as ``y`` and ``x``."""
-    columns = []
+def _in_tiles(rows: DataFrame, places: int, steps: list[int]) -> DataFrame:
+    """Each row once per ``tile`` that lies ``steps`` away, with its offset there as ``y``, ``x``.
+
+    A tile is named after its south-western corner, which has ``places`` decimal places.
+    """
+    side = Decimal(1).scaleb(-places)
+    corners, offsets, stepped = [], [], rows
     for axis, coordinate in zip("yx", POSITION):
-        offset = f"pmod({coordinate}, {radius:f})"
-        columns.append(f"{coordinate} - {offset} AS tile_{axis}")
-        columns.append(f"bigint({offset} * {_UNITS}) AS {axis}")
-    return rows.selectExpr("*", *columns)
-
-
-def _around(probes: DataFrame, radius: Decimal, side: int) -> DataFrame:
-    """A visit to each of the nine tiles around a probe, with its offset from that tile."""
-    corner = probes.schema["tile_y"].dataType.simpleString()
-    for axis in "yx":
-        moved = {
-            f"tile_{axis}": F.expr(f"cast(tile_{axis} + step * {radius:f} AS {corner})"),
-            f"cell_{axis}": F.expr("0L"),
-            axis: F.expr(f"{axis} - step * {side}L"),
-        }
-        probes = probes.withColumn("step", F.expr("explode(array(-1, 0, 1))")).withColumns(moved)
-    return probes
-
-
-def _promising(visits: DataFrame, targets: DataFrame, side: int) -> DataFrame:
+        stepped = stepped.withColumn(f"step_{axis}", F.explode(F.lit(steps)))
+        corner = f"(floor({coordinate}, {places}) + step_{axis} * {side:f})"
+        corners.append(f"string({corner})")
+        offsets.append(f"bigint(({coordinate} - {corner}) * {_UNITS}) AS {axis}")
+    return stepped.selectExpr(*rows.columns, " || ' ' || ".join(corners) + " AS tile", *offsets)
+
+
+def _in_cells(targets: DataFrame, shift: int) -> DataFrame:
+    cell = {f"cell_{axis}": F.shiftright(f"target_{axis}", shift) for axis in "yx"}
+    return targets.withColumns({"shift": F.lit(shift), **cell})
+
+
+def _promising(visits: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
     """The visits whose cell may hold the probe's nearest target, and whether it is ``crowded``."""
     boxes = targets.groupBy(*_CELL).agg(
         F.expr(f"count(*) > {CROWDED} AS crowded"),
@@ -111,11 +116,11 @@ def _promising(visits: DataFrame, targets: DataFrame, side: int) -> DataFrame:
         F.expr("min(target_x) AS west"),
         F.expr("max(target_x) AS east"),
     )
-    reach = F.expr(f"min(least({_AT_MOST}, {side**2}))").over(Window.partitionBy(*POSITION))
+    bound = F.expr(f"min(least({_AT_MOST}, {reach}))").over(Window.partitionBy(*POSITION))
     return (
         lookup_join(visits, boxes, _CELL)
-        .withColumn("reach", reach)
-        .where(f"{_AT_LEAST} <= reach")
+        .withColumn("bound", bound)
+        .where(f"{_AT_LEAST} <= bound")
         .select(*POSITION, *_CELL, "y", "x", "crowded")
     )
 
@@ -124,15 +129,9 @@ def _visited(targets: DataFrame, visits: DataFrame) -> DataFrame:
     return lookup_join(targets, visits.select(_CELL).distinct(), _CELL, "left_semi")
 
 
-def _compare(visits: DataFrame, targets: DataFrame) -> DataFrame:
-    squared = "(y - target_y) * (y - target_y) + (x - target_x) * (x - target_x)"
-    pairs = lookup_join(visits, _visited(targets, visits), _CELL)
-    return pairs.selectExpr(*POSITION, f"{squared} AS squared", "label")
-
-
 def _divided(visits: DataFrame, bits: int) -> DataFrame:
     """A visit to each part of the visited cells, after halving their sides ``bits`` times."""
     for name in ("cell_y", "cell_x"):
         parts = f"sequence({name} * {2**bits}, ({name} + 1) * {2**bits} - 1)"
         visits = visits.withColumn(name, F.expr(f"explode({parts})"))
-    return visits.drop("crowded")
+    return visits.withColumn("shift", F.col("shift") - bits).drop("crowded")

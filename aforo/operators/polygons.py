@@ -13,14 +13,14 @@ from aforo.operators.checkpoints import checkpointed_with
 from aforo.operators.joins import lookup_join
 
 _CROSSES = """
-    _x >= _west AND (_y1 > _y) != (_y2 > _y)
-    AND _x < _x1 + (_y - _y1) * (_x2 - _x1) / (_y2 - _y1)"""
+    x >= _west AND (_y1 > y) != (_y2 > y)
+    AND x < _x1 + (y - _y1) * (_x2 - _x1) / (_y2 - _y1)"""
 
 
 def with_containing_shape(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """Add to each point the smallest ``shape`` that contains it, or null.
 
-    ``points`` are distinct rows with ``longitud`` and ``latitud``. ``shapes`` have an orderable
+    ``points`` are distinct rows with a double ``x`` and ``y``. ``shapes`` have an orderable
     ``shape``, their ``rings`` and their ``min_lon``. Holes count as outside.
     """
     edges, (width, height) = checkpointed_with(
@@ -41,9 +41,7 @@ def with_containing_shape(points: DataFrame, shapes: DataFrame) -> DataFrame:
     ).selectExpr(
         "*", f"explode(sequence({row('least(_y1, _y2)')}, {row('greatest(_y1, _y2)')})) AS _row"
     )
-    placed = points.selectExpr("*", "double(longitud) AS _x", "double(latitud) AS _y").selectExpr(
-        "*", f"{column('_x')} AS _column", f"{row('_y')} AS _row"
-    )
+    placed = points.selectExpr("*", f"{column('x')} AS _column", f"{row('y')} AS _row")
     return (
         lookup_join(placed, listed, ["_column", "_row"], "left")
         .groupBy(*points.columns, F.expr(f"IF({_CROSSES}, shape, NULL)").alias("_crossed"))

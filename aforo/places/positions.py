@@ -21,16 +21,15 @@ RECOVERY_RADIUS = Decimal("0.01")
 
 def boroughs_by_shape(feed: DataFrame, features: DataFrame) -> DataFrame:
     """The records per stated borough and containing map shape, and whether the two agree."""
-    points = complete(feed, POSITION).groupBy("alcaldia", *POSITION).count()
     shapes = polygons(features).withColumn("shape", F.struct(*FEATURE))
     stated = match_key("alcaldia")
     return (
-        with_containing_shape(points, shapes)
-        .select("alcaldia", "shape.*", "count")
+        with_containing_shape(_weighted_points(feed, ["alcaldia"]), shapes)
+        .select("alcaldia", "shape.*", "weight")
         .groupBy("alcaldia", *FEATURE)
         .agg(
             ((stated != "") & (stated == match_key("nombre"))).alias("agrees"),
-            F.sum("count").alias("registros"),
+            F.sum("weight").alias("registros"),
         )
     )
 
@@ -64,11 +63,16 @@ def recovered_locations(feed: DataFrame, radius: Decimal = RECOVERY_RADIUS) -> D
 
 def robust_centres(feed: DataFrame) -> DataFrame:
     """Each neighbourhood at the geometric median of its records."""
-    points = (
-        complete(feed, SITE)
-        .selectExpr(*LOCATION, "double(latitud) AS y", "double(longitud) AS x")
-        .groupBy(*LOCATION, "y", "x")
-        .agg(F.count("*").alias("weight"))
-    )
+    points = _weighted_points(complete(feed, LOCATION), LOCATION)
     names = {"weight": "registros", "y": "latitud", "x": "longitud"}
     return geometric_medians(points, LOCATION).withColumnsRenamed(names)
+
+
+def _weighted_points(feed: DataFrame, names: list[str]) -> DataFrame:
+    """The distinct positions under each value of ``names``, weighted by their records."""
+    return (
+        complete(feed, POSITION)
+        .selectExpr(*names, "double(latitud) AS y", "double(longitud) AS x")
+        .groupBy(*names, "y", "x")
+        .agg(F.count("*").alias("weight"))
+    )

@@ -27,17 +27,18 @@ BOROUGH_LISTING_LENGTH = 20
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set water use beside temperature, hot days, cold days and rain, period by period."""
-    return summary.period_summary(inputs.figures(spark, data_dir, PERIOD))
+    return summary.period_summary(inputs.figures(spark, data_dir, PERIOD)).orderBy(*PERIOD)
 
 
 def period_summary_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare water and weather per period with exact totals, to reconcile with the sources."""
-    return summary.exact_period_summary(inputs.figures(spark, data_dir, PERIOD))
+    return summary.exact_period_summary(inputs.figures(spark, data_dir, PERIOD)).orderBy(*PERIOD)
 
 
 def consumption_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the city's water total moves with temperature and rain across periods."""
-    return period_summary(spark, data_dir).agg(*summary.correlations())
+    periods = summary.period_summary(inputs.figures(spark, data_dir, PERIOD))
+    return periods.agg(*summary.correlations())
 
 
 def borough_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the expected boroughs that would have no data on the map."""
     expected = read_table(spark, data_dir, "alcaldias_mapa")
     reporting = inputs.tallies(spark, data_dir, ["alcaldia"])
-    return validation.uncovered_boroughs(expected, reporting).toDF("alcaldia_sin_datos")
+    uncovered = validation.uncovered_boroughs(expected, reporting)
+    return uncovered.orderBy("alcaldia").toDF("alcaldia_sin_datos")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

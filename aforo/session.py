@@ -1,6 +1,5 @@
 """A session with the settings that suit these jobs. The library works in any other as well."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -19,8 +18,5 @@ DEFAULTS = {
 
 
 def open_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. `DEFAULTS` yield to anything that is configured."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The running session or a new one, with `DEFAULTS` unless ``settings`` say otherwise."""
+    return SparkSession.builder.config(map=DEFAULTS | (settings or {})).getOrCreate()

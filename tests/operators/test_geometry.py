@@ -28,16 +28,16 @@ def test_containing_shape_with_holes_overlaps_spikes_and_points_on_edges(spark):
     turns = [(step * math.tau / 40, chance.uniform(1, 5)) for step in range(40)]
     spiky = [[reach * math.cos(angle), reach * math.sin(angle)] for angle, reach in turns]
     shapes = [[square(-2, -2, 4), square(-1, -1, 2)], [spiky + spiky[:1]], [square(2, -2, 4)]]
-    grid = [(Decimal(y) / 2, Decimal(x) / 2) for y in range(-12, 13) for x in range(-12, 14)]
-    grid.append((Decimal("-999999999999999999"), Decimal(0)))
+    grid = [(y / 2, x / 2) for y in range(-12, 13) for x in range(-12, 14)]
+    grid.append((-1e18, 0.0))
 
     listed = [(no, rings, min(x for x, _ in rings[0])) for no, rings in enumerate(shapes)]
     found = with_containing_shape(
-        table(spark, grid, POSITION),
+        table(spark, grid, "y double, x double"),
         table(spark, listed, "shape int, rings array<array<array<double>>>, min_lon double"),
     )
     expected = [
-        (y, x, next((no for no, rings, _ in listed if is_inside(float(x), float(y), rings)), None))
+        (y, x, next((no for no, rings, _ in listed if is_inside(x, y, rings)), None))
         for y, x in grid
     ]
     assert_same_rows(values(found), expected)

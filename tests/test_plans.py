@@ -34,7 +34,7 @@ def test_the_period_summary_reads_few_columns_and_filters_in_the_scan(spark, awk
         ("borough_by_period", 1, 1),
         ("use_type_mix", 1, 1),
         ("neighbourhood_year_over_year", 1, 2),
-        ("period_summary", 2, 3),
+        ("period_summary", 2, 4),
         ("dashboard_kpis", 2, 4),
         ("weather_gaps", 2, 3),
         ("foreign_key_violations", 8, 1),

@@ -56,7 +56,7 @@ def as_text(rows: list[tuple]) -> list[str]:
 
 
 def test_period_summary_has_only_periods_with_both_feeds(spark, town):
-    assert as_text(values(plans.period_summary(spark, town))) == [
+    assert as_text(plans.period_summary(spark, town).collect()) == [
         "2019 1 250.01 20.00 17.50 1 1 0.00",
         "2019 2 549.99 30.01 19.00 0 0 0.00",
         "2019 3 80.00 8.00 30.00 1 0 0.00",
@@ -79,6 +79,8 @@ def test_the_dashboard_averages_periods_and_the_report_averages_records(spark, t
 
 
 def test_a_borough_without_figures_ranks_first_and_is_the_lowest(spark, town):
+    ranked = dashboard.borough_ranking(spark, town, [0]).collect()
+    assert [row.alcaldia for row in ranked] == ["VILLA A MAR", "ROBLEDAL", "PINAR", "ÁLAMO"]
     extremes = dashboard.borough_extremes(spark, town, [0])
     assert values(extremes) == [(0, "ROBLEDAL", 500, 2, "VILLA A MAR", None, 1)]
 

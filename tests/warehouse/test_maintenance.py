@@ -7,6 +7,7 @@ from aforo.schema import CONSUMPTION_FACT, MEASURES, WEATHER_FACT
 from aforo.sources.tables import read_table
 from aforo.warehouse import maintenance
 from aforo.warehouse import table_jobs as jobs
+from aforo.warehouse.jobs import warehouse_rebuild
 from tests.support import data_folder, frame, reading, record, values
 
 
@@ -48,7 +49,7 @@ def test_new_members_never_adopt_orphans_and_fact_ids_stay_unique(spark, store,
 def test_upserted_weather_keeps_ids_and_the_warehouse_sound(spark, store, tmp_path):
     days = [reading("2019-01-01T08:00", 5), reading("2019-01-02T08:00", 6)]
     loaded = data_folder(tmp_path / "1", staging_consumo=[record()], staging_clima=days)
-    jobs.warehouse_rebuild(spark, loaded, store.root)
+    warehouse_rebuild(spark, loaded, store.root)
     ids = values(star.days(store.latest()), "fecha", "id_fact_clima")
 
     later = [reading("2019-01-02T09:00", None), reading("2019-01-03T09:00", 8)]
