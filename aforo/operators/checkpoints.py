@@ -4,13 +4,14 @@ Choices that depend on the data, such as whether to broadcast, use figures that
 while the checkpoint is written, so they cost no pass of their own.
 """
 
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from aforo.runtime import shared_folder
+from aforo.runtime import concurrently, shared_folder
 
 _FIELD_BYTES = 16
 
@@ -32,6 +33,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpointed_together(*frames: DataFrame) -> list[DataFrame]:
+    """Independent frames, `checkpointed` at the same time."""
+    return concurrently(frames[0].sparkSession, *[partial(checkpointed, one) for one in frames])
+
+
 def checkpointed_with(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
     """The `checkpointed` frame, and the value of each aggregate over all of its rows."""
     observation = Observation()

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.operators.checkpoints import checkpointed, checkpointed_with
+from aforo.operators.checkpoints import checkpointed_together, measured
 from aforo.operators.frames import stack
 from aforo.operators.joins import lookup_join
 from aforo.schema import MEASURE, POSITION
@@ -63,22 +63,24 @@ def nearest_within(probes: DataFrame, targets: DataFrame, radius: Decimal) -> Da
         "tile", "y AS target_y", "x AS target_x", "label"
     )
 
-    searches, candidates = [], []
+    sparse_visits, sparse_targets = [], []
     while True:
-        targets = checkpointed(_visited(_in_cells(targets, shift), visits))
-        visits, [crowded] = checkpointed_with(
-            _promising(visits, targets, reach), F.count_if("crowded")
-        )
-        searches.append(visits.where("NOT crowded"))
-        candidates.append(targets)
-        if not crowded:
+        targets = _in_cells(targets, shift)
+        boxes = measured(_boxes(targets, visits))
+        targets = lookup_join(targets, boxes, _CELL).select(*targets.columns, "crowded")
+        visits = _promising(lookup_join(visits, boxes, _CELL), reach)
+        if boxes.frame.where("crowded").isEmpty():
             break
+        targets, visits = checkpointed_together(targets, visits)
+        sparse_targets.append(targets.where("NOT crowded"))
+        sparse_visits.append(visits.where("NOT crowded"))
         bits = min(_BITS_PER_PASS, shift)
-        visits, shift = _divided(visits.where("crowded"), bits), shift - bits
+        shift -= bits
+        targets = targets.where("crowded").drop("crowded")
+        visits = _divided(visits.where("crowded").drop("crowded"), bits)
 
-    visits = stack(searches)
     return (
-        lookup_join(visits, _visited(stack(candidates), visits), _CELL)
+        lookup_join(stack([*sparse_visits, visits]), stack([*sparse_targets, targets]), _CELL)
         .selectExpr(*POSITION, f"{_TO_TARGET} AS squared", "label")
         .where(f"squared <= {reach}")
         .groupBy(*POSITION)
@@ -107,31 +109,36 @@ def _in_cells(targets: DataFrame, shift: int) -> DataFrame:
     return targets.withColumns({"shift": F.lit(shift), **cell})
 
 
-def _promising(visits: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
-    """The visits whose cell may hold the probe's nearest target, and whether it is ``crowded``."""
-    boxes = targets.groupBy(*_CELL).agg(
-        F.expr(f"count(*) > {CROWDED} AS crowded"),
-        F.expr("min(target_y) AS south"),
-        F.expr("max(target_y) AS north"),
-        F.expr("min(target_x) AS west"),
-        F.expr("max(target_x) AS east"),
+def _boxes(targets: DataFrame, visits: DataFrame) -> DataFrame:
+    """The bounding box of the targets in each visited cell, and whether it is ``crowded``."""
+    return (
+        stack([targets, visits.selectExpr(*_CELL, "true AS visited")])
+        .groupBy(*_CELL)
+        .agg(
+            F.expr("bool_or(visited) AS visited"),
+            F.expr(f"count(target_y) > {CROWDED} AS crowded"),
+            F.expr("min(target_y) AS south"),
+            F.expr("max(target_y) AS north"),
+            F.expr("min(target_x) AS west"),
+            F.expr("max(target_x) AS east"),
+        )
+        .where("visited AND south IS NOT NULL")
     )
+
+
+def _promising(visits: DataFrame, reach: int) -> DataFrame:
+    """The visits whose box may hold the probe's nearest target."""
     bound = F.expr(f"min(least({_AT_MOST}, {reach}))").over(Window.partitionBy(*POSITION))
     return (
-        lookup_join(visits, boxes, _CELL)
-        .withColumn("bound", bound)
+        visits.withColumn("bound", bound)
         .where(f"{_AT_LEAST} <= bound")
         .select(*POSITION, *_CELL, "y", "x", "crowded")
     )
 
 
-def _visited(targets: DataFrame, visits: DataFrame) -> DataFrame:
-    return lookup_join(targets, visits.select(_CELL).distinct(), _CELL, "left_semi")
-
-
 def _divided(visits: DataFrame, bits: int) -> DataFrame:
     """A visit to each part of the visited cells, after halving their sides ``bits`` times."""
     for name in ("cell_y", "cell_x"):
         parts = f"sequence({name} * {2**bits}, ({name} + 1) * {2**bits} - 1)"
         visits = visits.withColumn(name, F.expr(f"explode({parts})"))
-    return visits.withColumn("shift", F.col("shift") - bits).drop("crowded")
+    return visits.withColumn("shift", F.col("shift") - bits)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aforo.operators.checkpoints import checkpointed, measured
-from aforo.runtime import rows_per_task
+from aforo.runtime import rows_per_task, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -33,20 +33,25 @@ def running_total(
         return rows.withColumn(name, F.sum(weight).over(_so_far(groups, order)))
 
     # Range bounds come from sampling, so the slices are fixed before they are read twice.
-    # Inside a struct, null group keys join like any other value.
+    slices = shuffle_partitions(rows.sparkSession)
     sliced = checkpointed(
-        rows.repartitionByRange(*groups, *order).withColumn(
-            _SLICE, F.struct(*groups, F.spark_partition_id().alias("_number"))
-        )
+        rows.repartitionByRange(slices, *groups, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(slices, _SLICE)
+        .withColumn(name, F.sum(weight).over(_so_far([_SLICE, *groups], order)))
     )
-    through_slice = _so_far([f"{_SLICE}.{key}" for key in groups], [f"{_SLICE}._number"])
+    # Inside a struct, null group keys join like any other value.
+    part = F.struct(_SLICE, *groups)
+    earlier = F.sum("_weight").over(_so_far(groups, [_SLICE])) - F.col("_weight")
     offsets = (
-        sliced.groupBy(_SLICE)
+        sliced.groupBy(_SLICE, *groups)
         .agg(F.sum(weight).alias("_weight"))
-        .select(_SLICE, (F.sum("_weight").over(through_slice) - F.col("_weight")).alias(_OFFSET))
+        .select(part.alias("_part"), earlier.alias(_OFFSET))
+        .where(F.col(_OFFSET) != 0)
     )
-    total = F.col(_OFFSET) + F.sum(weight).over(_so_far([_SLICE], order))
-    return sliced.join(offsets, _SLICE).select(*rows.columns, total.alias(name))
+    # Only the first group of a slice can have begun earlier, so there is one offset per slice.
+    continued = sliced.withColumn("_part", part).join(F.broadcast(offsets), "_part", "left")
+    return continued.select(*rows.columns, (F.col(name) + F.zeroifnull(_OFFSET)).alias(name))
 
 
 def top_k(rows: DataFrame, groups: list[str], order: Order, k: int, name: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from aforo.functions.calendar import period_of
 from aforo.functions.decimals import mean, quotient, ratio, reported
-from aforo.operators.frames import complete
+from aforo.operators.frames import complete, stack
 from aforo.schema import FACT_KEY, LOCATION, PERIOD, REPORTED, USES
 
-TIME_LEVELS = {"all": [], "year": ["anio"], "period": PERIOD}
-PLACE_LEVELS = {"city": [], "borough": ["alcaldia"], "neighbourhood": LOCATION}
+TIME_LEVELS = ["all", "year", "period"]
+PLACE_LEVELS = ["city", "borough", "neighbourhood"]
 
 
 def facts(feed: DataFrame) -> DataFrame:
@@ -79,19 +79,26 @@ def largest_first(*ties: str) -> list[Column | str]:
 def hierarchy_totals(tallies: DataFrame) -> DataFrame:
     """Totals at each of the nine combinations of a time level and a place level.
 
-    Facts are merged to the finest level first, so only those tallies are copied nine times.
+    Facts are read once, into the finest level. That level is large, so it is reduced by time and
+    by place before grouping sets copy what is left to the remaining levels.
     """
     keys = [*PERIOD, *LOCATION]
-    sets = [[*time, *place] for time in TIME_LEVELS.values() for place in PLACE_LEVELS.values()]
-    return (
-        merged(tallies, keys)
-        .groupingSets(sets, *keys)
-        .agg(
-            _level(TIME_LEVELS, *PERIOD).alias("time_level"),
-            _level(PLACE_LEVELS, *LOCATION).alias("place_level"),
-            *tally_sums(),
-        )
-        .select("time_level", "place_level", *keys, *_figures())
+    finest = merged(tallies, keys)
+    coarser = {
+        ("anio", *LOCATION): [["anio", *LOCATION], LOCATION],
+        (*PERIOD, "alcaldia"): [
+            time + place for time in (PERIOD, ["anio"], []) for place in (["alcaldia"], [])
+        ],
+    }
+    levels = [
+        merged(finest, list(grain)).groupingSets(sets, *grain).agg(*tally_sums())
+        for grain, sets in coarser.items()
+    ]
+    return stack([finest, *levels]).select(
+        _level(TIME_LEVELS, *PERIOD).alias("time_level"),
+        _level(PLACE_LEVELS, *LOCATION).alias("place_level"),
+        *keys,
+        *_figures(),
     )
 
 
@@ -124,8 +131,7 @@ def _figures() -> list[Column | str]:
     ]
 
 
-def _level(levels: dict[str, list[str]], coarse: str, fine: str) -> Column:
+def _level(levels: list[str], coarse: str, fine: str) -> Column:
+    """The name of a row's level. A fact has no null key, so null means that a key was summed."""
     top, middle, bottom = levels
-    return (
-        F.when(F.grouping(coarse) == 1, top).when(F.grouping(fine) == 1, middle).otherwise(bottom)
-    )
+    return F.when(F.isnull(coarse), top).when(F.isnull(fine), middle).otherwise(bottom)

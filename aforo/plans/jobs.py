@@ -18,7 +18,7 @@ from aforo.plans import (
     weather,
 )
 from aforo.runtime import output_folder
-from aforo.schema import PERIOD
+from aforo.schema import LOCATION, PERIOD
 from aforo.sources.sinks import write_table, write_tables
 
 # The supplementary report shows only the start of the borough listing.
@@ -131,7 +131,7 @@ def consumption_hierarchy_totals(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Write the totals of every level of time and place as a table for drill-down."""
-    totals = consumption.hierarchy_totals(inputs.tallies(spark, data_dir))
+    totals = consumption.hierarchy_totals(inputs.tallies(spark, data_dir, [*PERIOD, *LOCATION]))
     return write_table(totals, f"{output_folder(spark, out)}/hierarchy_totals")
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from aforo.functions.decimals import reported
 from aforo.functions.statistics import pearson
-from aforo.operators.checkpoints import checkpointed
+from aforo.operators.checkpoints import checkpointed_together
 from aforo.plans import consumption, star, weather
-from aforo.runtime import concurrently
 from aforo.schema import PERIOD
 
 # The finest breakdown that the reports and the dashboard show.
@@ -43,11 +42,7 @@ class Figures(NamedTuple):
     def pinned(self) -> "Figures":
         """Scan the sources once, so that several reports are cheap and agree with each other."""
         cells = consumption.merged(self.tallies, REPORT_GRAIN)
-        return Figures(
-            *concurrently(
-                cells.sparkSession, lambda: checkpointed(cells), lambda: checkpointed(self.weather)
-            )
-        )
+        return Figures(*checkpointed_together(cells, self.weather))
 
 
 def with_weather(rows: DataFrame, per_period: DataFrame, how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.aforo.broadcastBytes"
 ROWS_PER_TASK = "spark.aforo.rowsPerTask"
 STATE_PARTITIONS = "spark.aforo.statePartitions"
@@ -27,6 +28,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share a large shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def state_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the running totals of a new stream."""
     return int(spark.conf.get(STATE_PARTITIONS, "4"))

@@ -77,16 +77,15 @@ def read_lines(
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
-    lines = write_table(numbered, f"{work_folder}/lines").withColumn(
-        "block", F.xxhash64("file_name", "block_start")
-    )
+    lines = write_table(numbered, f"{work_folder}/lines")
+    block = ["file_name", "block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = (
-        lines.groupBy("file_name", "block_start", "block")
+        lines.groupBy(block)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("block", (lines_so_far - F.col("last_id")).alias("shift"))
+        .select(*block, (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lookup_join(lines, shifts, ["block"]).select(
+    return lookup_join(lines, shifts, block).select(
         "file_name",
         (F.col("row_id") + F.col("shift")).alias("line_no"),
         "line_text",

@@ -11,11 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aforo.runtime import state_partitions
+from aforo.runtime import SHUFFLE_PARTITIONS, state_partitions
 from aforo.sources.store import Draft, Store
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class ProgressMismatchError(RuntimeError):
     """The tables or the saved progress were replaced, so going on would lose or double rows."""
@@ -77,9 +75,9 @@ class Flow(NamedTuple):
         # Running totals are few, and every partition of them writes files in every batch. A
         # stream takes its number of partitions from the session at the moment it starts.
         settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions(self.stream.sparkSession))
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, state_partitions(self.stream.sparkSession))
         try:
             return writer.start()
         finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+            settings.set(SHUFFLE_PARTITIONS, usual)

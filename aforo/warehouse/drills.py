@@ -12,7 +12,7 @@ from aforo.runtime import output_folder
 from aforo.schema import CONSUMPTION_FACT, DATES, LOCATIONS, PERIOD, TIERS, WEATHER_FACT
 from aforo.sources.store import Store
 from aforo.sources.tables import read_consumption, read_weather
-from aforo.warehouse import loading, maintenance, views
+from aforo.warehouse import loading, maintenance
 
 _COUNTED_AS = {
     DATES.table: "dates",
@@ -37,8 +37,6 @@ def warehouse_bootstrap_restart(spark: SparkSession, data_dir: str) -> DataFrame
             rows.selectExpr(f"{run_no} AS run_no", f"true AS {_COUNTED_AS[table]}")
             for table, rows in store.latest().items()
         ]
-    if release := store.latest():
-        views.register(release)
 
     runs = labels(spark, outcomes, ["run_no", "outcome"])
     nothing = runs.selectExpr("run_no", *[f"NULL AS {name}" for name in _COUNTED_AS.values()])

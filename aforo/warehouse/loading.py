@@ -11,7 +11,7 @@ from aforo.quality.constraints import broken_rules
 from aforo.runtime import concurrently
 from aforo.schema import CONSUMPTION_FACT, WEATHER_FACT
 from aforo.sources.store import Store
-from aforo.warehouse import members
+from aforo.warehouse import members, views
 from aforo.warehouse.inserts import extend_all, insert_facts
 
 log = logging.getLogger(__name__)
@@ -82,15 +82,19 @@ def bootstrap(
 ) -> str:
     """Load the warehouse unless it has data; safe to call at every start of a service.
 
-    Returns ``skipped``, ``loaded``, ``stopped``, or ``failed`` when a fact comes out empty.
+    Returns ``skipped`` or ``loaded``, after which the session's SQL sees the tables and views, or
+    else ``stopped``, or ``failed`` when a fact comes out empty.
     """
-    if is_loaded(store):
-        return "skipped"
-    for leftover in store.discard_unpublished():
-        log.info("discarded the unfinished load in %s", leftover)
-    try:
-        published = rebuild(store, consumption_feed, weather_feed, stop_requested)
-    except EmptyFactError as error:
-        log.error("nothing was published in %s: %s", store.root, error)
-        return "failed"
-    return "loaded" if published else "stopped"
+    outcome = "skipped"
+    if not is_loaded(store):
+        for leftover in store.discard_unpublished():
+            log.info("discarded the unfinished load in %s", leftover)
+        try:
+            if not rebuild(store, consumption_feed, weather_feed, stop_requested):
+                return "stopped"
+        except EmptyFactError as error:
+            log.error("nothing was published in %s: %s", store.root, error)
+            return "failed"
+        outcome = "loaded"
+    views.register(store.latest())
+    return outcome

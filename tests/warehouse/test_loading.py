@@ -41,7 +41,14 @@ def test_the_views_agree_with_the_feeds(spark, published, awkward_data, view, na
 
 
 @pytest.mark.parametrize(
-    "name", ["dashboard_kpis", "borough_ranking", "extra_analysis_report", "heat_wave_spells"]
+    "name",
+    [
+        "borough_ranking",
+        "consumption_hierarchy_totals",
+        "dashboard_kpis",
+        "extra_analysis_report",
+        "heat_wave_spells",
+    ],
 )
 def test_reports_read_a_warehouse_as_they_read_its_feeds(spark, published, awkward_data, name):
     assert_as_defined(JOBS[name](spark, published.root), name, awkward_data)
@@ -84,6 +91,7 @@ def test_start_up_recovers_from_a_stop_and_then_skips(spark, store):
     assert store.unused_folders() == [str(leftover)]
     assert loading.bootstrap(store, *feeds(spark, [record()] * 5, [reading()])) == "skipped"
     assert (store.latest().number, store.latest()[CONSUMPTION_FACT].count()) == (1, 1)
+    assert values(spark.table(views.BOROUGH_VIEW)) == [(2019, 1, "Norte", 10, 1, 1)]
 
 
 def test_a_csv_load_names_rejected_files_and_drops_its_staging(spark, awkward_data, tmp_path):
