@@ -25,7 +25,7 @@ from aforo.schema import (
     Dimension,
     own_id,
 )
-from aforo.sources.store import Draft, Release
+from aforo.sources.store import Draft
 from aforo.warehouse import members
 
 Ids = Mapping[Dimension, Measured]
@@ -59,25 +59,30 @@ def insert(draft: Draft, table: str, rows: DataFrame) -> int:
     return count
 
 
-def extend(draft: Draft, dimension: Dimension, offered: DataFrame) -> int:
+def extend(draft: Draft, dimension: Dimension, offered: DataFrame | Measured) -> int:
     """Insert the offered members that the dimension lacks. Stored rows are never touched."""
     if dimension.table in draft:
-        offered = absent_from(draft[dimension.table], offered, dimension.key)
+        offered = measured(offered)
+        offered = absent_from(_among(draft, dimension, offered), offered.frame, dimension.key)
     return insert(draft, dimension.table, offered)
 
 
-def ids_by_key(release: Release, dimension: Dimension) -> Measured:
+def ids_by_key(stored: DataFrame, dimension: Dimension) -> Measured:
     """The id of each natural key: its smallest, so that a key stored twice multiplies nothing."""
-    keyed = complete(release[dimension.table], dimension.key)
+    keyed = complete(stored, dimension.key)
     return measured(keyed.groupBy(dimension.key).agg(F.min(dimension.id).alias(dimension.id)))
 
 
 def extend_all(draft: Draft, offered: Mapping[Dimension, DataFrame]) -> Ids:
-    """`extend` several dimensions at the same time, and return their ids by natural key."""
+    """`extend` several dimensions at the same time, and return the ids of the offered members."""
 
     def extended(dimension: Dimension) -> Measured:
-        extend(draft, dimension, offered[dimension])
-        return ids_by_key(draft, dimension)
+        if dimension.table not in draft:
+            insert(draft, dimension.table, offered[dimension])
+            return measured(draft[dimension.table].select(*dimension.key, dimension.id))
+        wanted = measured(offered[dimension])
+        extend(draft, dimension, wanted)
+        return ids_by_key(_among(draft, dimension, wanted), dimension)
 
     note_highest_ids(draft)
     ids = concurrently(draft.spark, *[partial(extended, dimension) for dimension in offered])
@@ -101,3 +106,8 @@ def append_weather(draft: Draft, days: DataFrame) -> int:
     """Extend the time dimension by ``days``, append a fact for each and return their number."""
     ids = extend_all(draft, {DATES: members.dates(weather=days)})
     return insert_facts(draft, WEATHER_FACT, days, ids)
+
+
+def _among(draft: Draft, dimension: Dimension, offered: Measured) -> DataFrame:
+    """The stored members that were offered. A small delivery thus shuffles no large dimension."""
+    return lookup_join(draft[dimension.table], offered, dimension.key, "left_semi")

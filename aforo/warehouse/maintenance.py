@@ -66,7 +66,7 @@ def merge_duplicate_locations(draft: Draft) -> DataFrame:
     Returns the removed ids with their ``survivor``.
     """
     locations, facts = draft[LOCATIONS.table], draft[CONSUMPTION_FACT]
-    survivors = ids_by_key(draft, LOCATIONS).renamed({LOCATIONS.id: "survivor"})
+    survivors = ids_by_key(locations, LOCATIONS).renamed({LOCATIONS.id: "survivor"})
     moves = measured(
         lookup_join(locations, survivors, LOCATION)
         .where(f"{LOCATIONS.id} != survivor")

@@ -7,7 +7,7 @@ needs, taken from the old warehouse in the data folder. That folder is never wri
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.operators.checkpoints import checkpointed
+from aforo.operators.checkpoints import checkpointed, measured
 from aforo.plans import star, weather
 from aforo.runtime import output_folder
 from aforo.schema import (
@@ -150,7 +150,7 @@ def _extended(store: Store, dimension: Dimension, offered: DataFrame) -> DataFra
 
 def _merged(store: Store, dimension: Dimension, offered: DataFrame) -> DataFrame:
     """The dimension after a merge, with ``old_id`` set on the rows that it had before."""
-    offered = checkpointed(offered)
+    offered = measured(offered)
     with store.latest().amend() as draft:
         highest = inserts.note_highest_ids(draft)
         inserts.extend(draft, dimension, offered)
