@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from aforo.catalog import JOBS, Job
 from aforo.session import open_session
 from aforo.sources.sinks import WRITERS
+from aforo.warehouse.loading import LoadRefused
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -17,7 +18,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("aforo").setLevel(logging.INFO)
-    result = job(open_session(), data_dir, **options)
+    try:
+        result = job(open_session(), data_dir, **options)
+    except (LoadRefused, FileNotFoundError) as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if path:
         WRITERS[kind](result, path)
     else:

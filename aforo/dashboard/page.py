@@ -58,22 +58,32 @@ def snapshots(figures: Figures, features: DataFrame, requests: DataFrame) -> Dat
 def _per_filter(basis: panels.Basis, features: DataFrame) -> Measured:
     """The elements that all pages of a filter share, with the ``key`` of any borough they name."""
     largest = basis.boroughs.where(F.col("ranking") <= panels.TOP_DEFAULT)
-    elements = concurrently(
+    options, shapes = concurrently(
         features.sparkSession,
-        lambda: _kpis(basis.periods),
-        lambda: _periods(basis.periods),
-        lambda: _bars(largest, "top_boroughs", "alcaldia"),
-        lambda: _bars(basis.tiers, "tiers", "indice_des"),
         lambda: _options(basis.boroughs),
-        lambda: _extremes(basis.boroughs),
         lambda: _shapes(basis.boroughs, features),
-        lambda: _legend(basis.boroughs),
     )
+    elements = [
+        _kpis(basis.periods),
+        _periods(basis.periods),
+        _bars(largest, "top_boroughs", "alcaldia"),
+        _bars(basis.tiers, "tiers", "indice_des"),
+        _extremes(basis.boroughs),
+        _legend(basis.boroughs),
+        options,
+        shapes,
+    ]
     key = F.when(F.col("panel").isin(_BOROUGH_PANELS), match_key("label"))
     return measured(stack(elements).withColumn("key", key))
 
 
-def _element(panel: str, position, label, value=None, text=None) -> Column:
+def _element(
+    panel: str,
+    position: Column | int,
+    label: Column | str,
+    value: Column | None = None,
+    text: Column | None = None,
+) -> Column:
     """One element as a struct, from columns or constants."""
     return F.struct(
         F.lit(panel).alias("panel"),

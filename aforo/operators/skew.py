@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.checkpoints import Measured, measured
-from aforo.runtime import rows_per_task
+from aforo.runtime import rows_per_task, shuffle_partitions
 
 PARTS = "_parts"
 
@@ -15,6 +15,9 @@ MAX_HEAVY_KEYS = 100_000
 # How many sampled rows stand for one task's worth; enough to size a key within about 15 %.
 SAMPLED_PER_TASK = 200
 
+# Parts are hashed to partitions. With this many for each, more would not spread a key any better.
+_PARTS_PER_PARTITION = 16
+
 _KEY_HASH = "_key_hash"
 
 
@@ -26,11 +29,12 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> Measured:
     """
     budget = rows_per_task(rows.sparkSession)
     per_part = min(SAMPLED_PER_TASK, budget)
+    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return measured(
         rows.select(*keys)
         .sample(per_part / budget, seed=0)
         .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
-        .agg(F.expr(f"int(ceil(count(*) / {per_part}))").alias(PARTS))
+        .agg(F.expr(f"int(least(ceil(count(*) / {per_part}), {most_parts}))").alias(PARTS))
         .where(f"{PARTS} > 1")
         .orderBy(F.desc(PARTS), _KEY_HASH)
         .limit(MAX_HEAVY_KEYS)

@@ -40,4 +40,4 @@ def robust_location_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumption_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contiguous areas of above-average use per account, across borough borders."""
-    return hotspots.regions(inputs.facts(spark, data_dir))
+    return hotspots.regions(inputs.site_facts(spark, data_dir))

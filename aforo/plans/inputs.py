@@ -1,7 +1,6 @@
 """A data folder in the forms that analyses start from.
 
-The folder holds either the staged feeds or a published warehouse. `facts` needs the feeds,
-because a warehouse does not keep the coordinates of single sites.
+The folder holds either the staged feeds or a published warehouse.
 """
 
 from collections.abc import Sequence
@@ -10,20 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aforo.plans import consumption, star, weather
 from aforo.plans.summary import REPORT_GRAIN, Figures
+from aforo.schema import LOCATION, PERIOD
 from aforo.sources.store import Store
 from aforo.sources.tables import read_consumption, read_weather
 
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged consumption records that a load would keep."""
+def site_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged records that a load would keep. A warehouse lacks their coordinates."""
     return consumption.facts(read_consumption(spark, data_dir))
 
 
+def facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumption facts with their measures, date, period, location and tier."""
+    if release := Store(spark, data_dir).latest():
+        return star.described_facts(release, ["fecha", *PERIOD, *LOCATION, "indice_des"])
+    return site_facts(spark, data_dir)
+
+
 def tallies(spark: SparkSession, data_dir: str, grain: Sequence[str] = REPORT_GRAIN) -> DataFrame:
     """Consumption tallies that carry at least the columns of ``grain``."""
     if release := Store(spark, data_dir).latest():
         return star.tallies(release, grain)
-    return consumption.tallies(facts(spark, data_dir))
+    return consumption.tallies(site_facts(spark, data_dir))
 
 
 def days(spark: SparkSession, data_dir: str) -> DataFrame:

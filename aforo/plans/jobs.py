@@ -157,7 +157,7 @@ def approx_heavy_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many sites and neighbourhoods report per period, per year and overall."""
-    return sites.reporting_estimates(inputs.facts(spark, data_dir))
+    return sites.reporting_estimates(inputs.site_facts(spark, data_dir))
 
 
 def approx_consumption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +172,10 @@ def consumption_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag likely leaks or misreadings: records above three times their site's median."""
-    return sites.spikes(inputs.facts(spark, data_dir))
+    return sites.spikes(inputs.site_facts(spark, data_dir))
 
 
 def site_tier_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the history of each site's development tier, with the dates each version held for."""
-    history = sites.tier_history(inputs.facts(spark, data_dir))
+    history = sites.tier_history(inputs.site_facts(spark, data_dir))
     return write_table(history, f"{output_folder(spark, out)}/site_tier_history")

@@ -71,12 +71,12 @@ def consumption_consistency_audit(spark: SparkSession, data_dir: str) -> DataFra
 
 def repeated_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sites reported more than once in a period; a load keeps every copy."""
-    return feeds.repeated_reports(inputs.facts(spark, data_dir))
+    return feeds.repeated_reports(inputs.site_facts(spark, data_dir))
 
 
 def site_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods that a site skipped between two reports, which lower the totals."""
-    return feeds.missed_reports(inputs.facts(spark, data_dir))
+    return feeds.missed_reports(inputs.site_facts(spark, data_dir))
 
 
 def weather_reading_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.files = Files(spark, root)
+        self.root = str(root).rstrip("/")
+        self.files = Files(spark, self.root)
 
     def latest(self) -> "Release":
         """What readers see now. Release 0, without tables, stands for an empty store."""

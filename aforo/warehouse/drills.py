@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aforo.operators.frames import labels, stack
 from aforo.plans import consumption
 from aforo.runtime import output_folder
-from aforo.schema import CONSUMPTION_FACT, DATES, LOCATIONS, PERIOD, TIERS, WEATHER_FACT
+from aforo.schema import CONSUMPTION_FACT, DATES, LOCATIONS, TIERS, WEATHER_FACT
 from aforo.sources.store import Store
 from aforo.sources.tables import read_consumption, read_weather
 from aforo.warehouse import loading, maintenance
@@ -56,12 +56,7 @@ def consumption_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     for delivered in (day < _new_year(latest), day >= _new_year(latest - 1)):
         with store.latest().amend() as draft:
             maintenance.reload_periods(draft, feed.where(delivered))
-    stored = store.latest()[maintenance.PERIOD_TABLE]
-    return stored.groupBy(*PERIOD).agg(
-        F.count("*").alias("registros"),
-        F.sum("consumo_total").alias("consumo_total"),
-        F.max("written_by").alias("written_by"),
-    )
+    return maintenance.stored_periods(store.latest())
 
 
 def _new_year(year: int) -> Column:

@@ -63,7 +63,10 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, out: str | None = No
     """Load the staged feeds only if the warehouse has no data yet, and say what happened."""
     store = Store(spark, output_folder(spark, out))
     feeds = read_consumption(spark, data_dir), read_weather(spark, data_dir)
-    return labels(spark, [(loading.bootstrap(store, *feeds),)], ["outcome"])
+    outcome = loading.bootstrap(store, *feeds)
+    if outcome == "failed":
+        raise loading.LoadRefused(f"the feeds in {data_dir} would leave a fact empty")
+    return labels(spark, [(outcome,)], ["outcome"])
 
 
 def warehouse_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

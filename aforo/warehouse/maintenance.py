@@ -60,6 +60,16 @@ def reload_periods(draft: Draft, feed: DataFrame) -> None:
     draft.replace_parts(PERIOD_TABLE, stamped, F.concat_ws("-B", *PERIOD))
 
 
+def stored_periods(tables: star.Star) -> DataFrame:
+    """Per period of `PERIOD_TABLE`: its rows, their water and the release that wrote them."""
+    by_period = tables[PERIOD_TABLE].groupBy(*PERIOD)
+    return by_period.agg(
+        F.count("*").alias("registros"),
+        F.sum("consumo_total").alias("consumo_total"),
+        F.max("written_by").alias("written_by"),
+    )
+
+
 def merge_duplicate_locations(draft: Draft) -> DataFrame:
     """Keep each location under its smallest id and point the facts of its other ids there.
 

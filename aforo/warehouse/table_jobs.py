@@ -115,6 +115,16 @@ def fact_weather_upsert(spark: SparkSession, data_dir: str, out: str | None = No
     return star.days(store.latest()).join(actions, "fecha").select(*actions.columns, *DAILY_WEATHER)
 
 
+def consumption_period_reload(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Replace the delivered periods in a table kept by period, and total each stored period."""
+    store = _store(spark, out)
+    with store.latest().amend() as draft:
+        maintenance.reload_periods(draft, read_consumption(spark, data_dir))
+    return maintenance.stored_periods(store.latest())
+
+
 def duplicate_location_repair(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:

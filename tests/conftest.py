@@ -11,13 +11,13 @@ from tests.support import CRAMPED, data_folder, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows that no result depends on the session's time zone.
     return open_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving shows that no result depends on the time zone.
             "spark.sql.session.timeZone": "America/Mexico_City",
         }
     )

@@ -1,7 +1,11 @@
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from aforo import cli
-from tests.support import values
+from aforo.catalog import JOBS
+from tests.support import data_folder, values
 
 
 def test_options_take_the_types_of_their_defaults():
@@ -21,3 +25,13 @@ def test_a_result_is_saved(spark, awkward_data, tmp_path):
     path = str(tmp_path / "kpis")
     cli.main(["kpi_report", awkward_data, "--filters", "9", "--save", path, "--format", "csv"])
     assert values(spark.read.csv(path, header=True)) == [("9", "0", "0", "0", "N/D")]
+
+
+def test_a_refused_load_ends_the_process_with_its_reason(spark, tmp_path):
+    with pytest.raises(SystemExit, match="would leave a fact empty"):
+        cli.main(["warehouse_bootstrap", data_folder(tmp_path)])
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []

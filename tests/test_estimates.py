@@ -6,7 +6,7 @@ import pytest
 
 from aforo.definitions import definition
 from aforo.plans import jobs
-from tests.support import query, values
+from tests.support import data_folder, query, record, values
 
 FACTS = f"({definition('facts')})"
 
@@ -46,3 +46,9 @@ def test_distinct_sites_are_within_five_percent(spark, data_dir):
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     for estimate, truth in zip(found, exact):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
+
+
+def test_a_period_without_coordinates_has_no_sites(spark, tmp_path):
+    records = [record("2019-02-28", latitud=None), record("2019-04-30"), record("2019-06-30")]
+    found = jobs.approx_distinct_sites(spark, data_folder(tmp_path, staging_consumo=records))
+    assert values(found)[:3] == [(None, None, 3, 1, 1), (2019, None, 3, 1, 1), (2019, 1, 1, 0, 1)]

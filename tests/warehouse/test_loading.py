@@ -48,6 +48,7 @@ def test_the_views_agree_with_the_feeds(spark, published, awkward_data, view, na
         "dashboard_kpis",
         "extra_analysis_report",
         "heat_wave_spells",
+        "neighbourhood_heat_sensitivity",
     ],
 )
 def test_reports_read_a_warehouse_as_they_read_its_feeds(spark, published, awkward_data, name):

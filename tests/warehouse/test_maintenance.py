@@ -5,10 +5,9 @@ from aforo.quality.constraints import broken_rules
 from aforo.quality.validation import orphans
 from aforo.schema import CONSUMPTION_FACT, MEASURES, WEATHER_FACT
 from aforo.sources.tables import read_table
-from aforo.warehouse import maintenance
 from aforo.warehouse import table_jobs as jobs
 from aforo.warehouse.jobs import warehouse_rebuild
-from tests.support import data_folder, frame, reading, record, values
+from tests.support import data_folder, reading, record, values
 
 
 def test_members_keep_their_id_and_first_position(spark, store, tmp_path):
@@ -68,14 +67,13 @@ def test_upserted_weather_keeps_ids_and_the_warehouse_sound(spark, store, tmp_pa
     assert values(store.latest()[WEATHER_FACT]) == values(once[WEATHER_FACT])
 
 
-def test_reloading_a_period_replaces_it_whole_however_often(spark, store):
+def test_reloading_a_period_replaces_it_whole_however_often(spark, store, tmp_path):
     first = [record("2019-01-31", 1), record("2019-02-28", 2), record("2019-04-30", 3)]
     corrected = [record("2019-02-28", 7), record("2019-04-30", 9, colonia=None)]
-    for records in (first, corrected, corrected):
-        with store.latest().amend() as draft:
-            maintenance.reload_periods(draft, frame(spark, "staging_consumo", records))
-    stored = store.latest()[maintenance.PERIOD_TABLE]
-    assert values(stored, "bimestre", "consumo_total", "written_by") == [(1, 7, 3), (2, 3, 1)]
+    for run, records in enumerate([first, corrected, corrected]):
+        delivery = data_folder(tmp_path / str(run), staging_consumo=records)
+        stored = jobs.consumption_period_reload(spark, delivery, store.root)
+    assert values(stored) == [(2019, 1, 1, 7, 3), (2019, 2, 1, 3, 1)]
 
 
 def test_a_location_repair_changes_only_location_ids_and_only_once(spark, store, awkward_data):
