@@ -12,15 +12,21 @@ from aforo.operators.frames import stack
 from aforo.operators.merge import absent_from, upsert
 from aforo.operators.ordering import numbered
 from aforo.plans import consumption, summary, weather
-from aforo.schema import PERIOD
+from aforo.schema import CONSUMPTION_FACT, PERIOD
 from aforo.sources.store import Draft
 from aforo.streaming.sink import Flow
-from aforo.warehouse.inserts import append_consumption
+from aforo.warehouse import inserts, members
 
 
 def consumption_ingest(consumption_feed: DataFrame) -> Flow:
     """Add each batch's unseen members to the three dimensions, then append its facts."""
-    return Flow("consumption_ingest", consumption_feed, append_consumption)
+
+    def apply(draft: Draft, records: DataFrame) -> None:
+        offered = members.of_delivery(checkpointed(members.digest(records)))
+        ids = inserts.extend_all(draft, offered)
+        inserts.insert_facts(draft, CONSUMPTION_FACT, consumption.facts(records), ids)
+
+    return Flow("consumption_ingest", consumption_feed, apply)
 
 
 def weather_daily(weather_feed: DataFrame) -> Flow:

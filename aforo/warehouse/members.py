@@ -3,18 +3,17 @@
 Members come from every record that names them, also from records that never become facts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from aforo.functions.calendar import calendar_parts
 from aforo.functions.decimals import mean
 from aforo.operators.frames import complete, stack
-from aforo.schema import DATES, LOCATION, LOCATIONS, POSITION, TIERS, Dimension
+from aforo.schema import DATES, FACT_KEY, LOCATION, LOCATIONS, POSITION, TIERS, Dimension
 
 
 def locations(consumption: DataFrame) -> DataFrame:
     """Each borough and neighbourhood once, at the mean position of its records."""
-    position = [mean(axis).alias(axis) for axis in POSITION]
-    return complete(consumption, LOCATION).groupBy(*LOCATION).agg(*position)
+    return complete(consumption, LOCATION).groupBy(*LOCATION).agg(*_mean_position())
 
 
 def tiers(consumption: DataFrame) -> DataFrame:
@@ -42,3 +41,16 @@ def of_delivery(
         TIERS: tiers(consumption),
         LOCATIONS: locations(consumption),
     }
+
+
+def digest(consumption: DataFrame) -> DataFrame:
+    """A stand-in for a delivery that offers the same members, with one row for each.
+
+    It takes a single pass, which suits sources that cannot skip columns, such as a stream's batch.
+    """
+    keys = [LOCATION, TIERS.key, ["fecha_referencia"]]
+    return consumption.groupingSets(keys, *FACT_KEY).agg(*_mean_position())
+
+
+def _mean_position() -> list[Column]:
+    return [mean(axis).alias(axis) for axis in POSITION]
