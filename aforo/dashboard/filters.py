@@ -26,7 +26,7 @@ def per_filter(per_period: DataFrame, filters: Filters = EVERY) -> DataFrame:
     """Each row once for every one of ``filters`` that keeps its period."""
     if ALL_PERIODS not in filters:
         per_period = per_period.where(F.col("bimestre").isin(list(filters)))
-    keeping = F.expr(f"explode(array({ALL_PERIODS}, bimestre))")
+    keeping = F.expr(f"explode(array_distinct(array({ALL_PERIODS}, bimestre)))")
     return per_period.withColumn("filtro", keeping).where(F.col("filtro").isin(list(filters)))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aforo.functions.statistics import varies
 from aforo.operators.checkpoints import checkpointed_with
 from aforo.operators.frames import complete
 from aforo.operators.joins import lookup_join
@@ -59,12 +60,13 @@ def inequality(facts: DataFrame) -> DataFrame:
     size = F.col("group_size")
     water = F.col("value") * F.col("copies")
     smaller_less_larger = (F.col("first_position") - 1) - (size - F.col("last_position"))
+    differences = F.when(varies("value"), F.sum(water * smaller_less_larger)).otherwise(0)
     return (
         distribution(counts, groups, "value")
         .groupBy(*groups)
         .agg(
             F.max(size).alias("registros"),
             (twice_median("value") / 2).alias("mediana"),
-            F.try_divide(F.sum(water * smaller_less_larger), F.sum(water * size)).alias("gini"),
+            F.try_divide(differences, F.sum(water * size)).alias("gini"),
         )
     )

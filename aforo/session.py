@@ -10,8 +10,6 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load compiles more than the default hundred classes, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job adds jars at run time, and a class loader per session slows every compilation.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

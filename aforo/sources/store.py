@@ -12,6 +12,7 @@ that start from the same release, the slower one is refused.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
@@ -29,6 +30,7 @@ from aforo.sources.files import Files, OwnFolder
 COMPACT_EVERY = 30
 SMALL_FOLDER_BYTES = 64 * 2**20
 
+_DRAFT_NAME = re.compile(r"(\d{8,})-[0-9a-f]{32}")
 _DISCARDED = "_DISCARDED"
 _PART = "part"
 
@@ -80,25 +82,33 @@ class Store:
 
         Their files stay, as this run did not make them; `unused_folders` lists them.
         """
-        prefix = f"{self.latest().number + 1:08d}-"
-        names = self.files.names(self.data_path())
-        drafts = [self.data_path(name) for name in names if name.startswith(prefix)]
-        leftovers = [path for path in drafts if not self.files.exists(f"{path}/{_DISCARDED}")]
+        upcoming = self.latest().number + 1
+        leftovers = [
+            self.data_path(name)
+            for name, number in self._drafts().items()
+            if number == upcoming and not self.is_discarded(name)
+        ]
         for path in leftovers:
             self.files.write_text(f"{path}/{_DISCARDED}", "")
         return leftovers
 
+    def is_discarded(self, folder: str) -> bool:
+        return self.files.exists(f"{self.data_path(folder)}/{_DISCARDED}")
+
     def unused_folders(self) -> list[str]:
-        """Folders that neither the latest release nor a running writer needs."""
+        """The store's folders that neither the latest release nor a running writer needs."""
         latest = self.latest()
         used = {folder.split("/")[0] for table in latest for folder in latest.folders(table)}
+        return [
+            self.data_path(name)
+            for name, number in self._drafts().items()
+            if name not in used and (number <= latest.number or self.is_discarded(name))
+        ]
 
-        def settled(name: str) -> bool:
-            superseded = int(name.split("-")[0]) <= latest.number
-            return superseded or self.files.exists(f"{self.data_path(name)}/{_DISCARDED}")
-
-        names = self.files.names(self.data_path())
-        return [self.data_path(name) for name in names if name not in used and settled(name)]
+    def _drafts(self) -> dict[str, int]:
+        """The folder of every draft, published or not, with the release that it was meant for."""
+        matches = map(_DRAFT_NAME.fullmatch, self.files.names(self.data_path()))
+        return {match[0]: int(match[1]) for match in matches if match}
 
 
 class Release(Mapping[str, DataFrame]):
@@ -197,7 +207,7 @@ class Draft(Release):
         if self._record() == self._unchanged:
             self.abandon()
             return
-        if self.store.files.exists(f"{self._home.path}/{_DISCARDED}"):
+        if self.store.is_discarded(self._home.name):
             raise StaleDraftError(f"{self._home.path} was discarded by a restart")
         try:
             self.store.files.write_text(self.store.release_path(self.number), self._record())

@@ -1,4 +1,4 @@
-"""Adding dimension members and facts to a draft, under ids that never change or come back.
+"""Adding dimension members and facts to a draft, under ids that last until the next full load.
 
 The highest id given out in each table is kept among the release's marks, like a sequence, so an
 append does not have to scan the stored facts.

@@ -51,6 +51,7 @@ def test_the_slower_of_two_writers_is_refused(store):
 
 def test_a_discarded_draft_cannot_be_published_and_is_listed_as_unused(spark, store):
     store.publish_copy({"a": spark.range(1)})
+    Path(store.root, "data", "1-not the store's own").mkdir()
     stopped = store.latest().amend()
     stopped.write("a", spark.range(9))
     assert store.unused_folders() == []

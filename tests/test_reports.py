@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from aforo.dashboard import jobs as dashboard
+from aforo.dashboard.filters import per_filter
 from aforo.plans import jobs as plans
 from aforo.quality import jobs as quality
-from tests.support import data_folder, map_document, reading, record, square, values
+from tests.support import data_folder, map_document, reading, record, square, table, values
 
 RECORDS = [
     record("2019-02-28", 100, 10, alcaldia="ROBLEDAL"),
@@ -173,3 +174,15 @@ def test_dropped_rows_are_quarantined_with_their_outcome(spark, town, tmp_path):
 def test_empty_feeds_still_have_a_profile_for_every_column(spark, tmp_path):
     profile = quality.staging_profile(spark, data_folder(tmp_path))
     assert [row[2:] for row in values(profile)] == [(0, 0, 0, *[None] * 5)] * 20
+
+
+def test_equal_use_has_no_inequality_at_all(spark, tmp_path):
+    tiers = ["ALTO"] * 3 + ["BAJO"] * 7 + ["MEDIO"] * 11
+    records = [record(prom="7.1", indice_des=tier) for tier in tiers]
+    spread = plans.consumption_inequality(spark, data_folder(tmp_path, staging_consumo=records))
+    assert values(spread, "mediana", "gini") == [(7.1, 0)] * 4
+
+
+def test_a_wrongly_stored_bimester_counts_once_under_all_periods(spark):
+    totals = table(spark, [(0,), (None,), (2,)], "bimestre int")
+    assert values(per_filter(totals)) == [(None, 0), (0, 0), (2, 0), (2, 2)]
