@@ -31,6 +31,12 @@ def period_index() -> Column:
     return F.expr(f"anio * {PERIODS_PER_YEAR} + bimestre")
 
 
-def period_label() -> Column:
-    """The row's period as readers see it, such as ``2021 B4``."""
-    return F.concat_ws(" B", "anio", "bimestre")
+def period_label(year: Column | str = "anio", number: Column | str = "bimestre") -> Column:
+    """A period as readers see it, such as ``2021 B4``."""
+    return F.concat_ws(" B", year, number)
+
+
+def index_label(index: str) -> Column:
+    """The `period_label` of the period whose `period_index` is in the column ``index``."""
+    year = f"({index} - 1) DIV {PERIODS_PER_YEAR}"
+    return period_label(F.expr(year), F.expr(f"{index} - ({year}) * {PERIODS_PER_YEAR}"))

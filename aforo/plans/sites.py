@@ -11,7 +11,7 @@ from aforo.schema import LOCATION, MEASURE, PERIOD, POSITION, SITE, TEXT
 # 2**14 registers give a standard error of 0.8 %, which puts 5 % at six standard errors.
 SKETCH_BITS = 14
 
-_PACKED_SITE = ["site_hash", *SITE]
+PACKED_SITE = ["site_hash", *SITE]
 
 
 def spikes(facts: DataFrame, factor: int = 3, min_facts: int = 6) -> DataFrame:
@@ -20,9 +20,9 @@ def spikes(facts: DataFrame, factor: int = 3, min_facts: int = 6) -> DataFrame:
     Sites with fewer than ``min_facts`` totals or without a positive median are skipped.
     """
     shown = [*SITE, "fecha", "consumo_total"]
-    metered = _packed(complete(facts, ["consumo_total"]).select(shown))
-    return _unpacked(
-        with_group_median(metered, _PACKED_SITE, "consumo_total")
+    metered = packed(complete(facts, ["consumo_total"]).select(shown))
+    return unpacked(
+        with_group_median(metered, PACKED_SITE, "consumo_total")
         .where(f"group_size >= {min_facts} AND twice_median > 0")
         .where(f"consumo_total * 2 > twice_median * {factor}")
         .selectExpr(*shown, "double(twice_median) / 2 AS site_median")
@@ -65,12 +65,12 @@ def tier_history(facts: DataFrame) -> DataFrame:
     A site's tier on a date is the one that most of its facts name. Facts are counted first, so
     the windows see one row per date and tier, and all of them share one shuffle.
     """
-    site = Window.partitionBy(*_PACKED_SITE)
+    site = Window.partitionBy(*PACKED_SITE)
     likeliest_first = site.orderBy("fecha", F.desc("count"), "indice_des")
     in_date_order = site.orderBy("fecha")
-    return _unpacked(
-        _packed(facts)
-        .groupBy(*_PACKED_SITE, "fecha", "indice_des")
+    return unpacked(
+        packed(facts)
+        .groupBy(*PACKED_SITE, "fecha", "indice_des")
         .count()
         .withColumn("previous", F.lag("fecha").over(likeliest_first))
         .where("fecha IS DISTINCT FROM previous")
@@ -86,7 +86,7 @@ def tier_history(facts: DataFrame) -> DataFrame:
     )
 
 
-def _packed(facts: DataFrame) -> DataFrame:
+def packed(facts: DataFrame) -> DataFrame:
     """The facts that have a site, in a form that is quick to shuffle and sort by site.
 
     Wide decimals are slow to copy and compare, so the coordinates travel as text, behind a hash
@@ -96,5 +96,6 @@ def _packed(facts: DataFrame) -> DataFrame:
     return complete(facts, POSITION).withColumns(as_text).withColumn("site_hash", F.xxhash64(*SITE))
 
 
-def _unpacked(rows: DataFrame) -> DataFrame:
+def unpacked(rows: DataFrame) -> DataFrame:
+    """Rows made from `packed` facts, with their coordinates as decimals again."""
     return rows.withColumns({name: F.col(name).cast(MEASURE) for name in POSITION})

@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.functions.calendar import period_index, period_label, period_of
+from aforo.functions.calendar import index_label, period_index, period_of
 from aforo.operators.frames import complete, labels, stack
 from aforo.operators.joins import lookup_join
-from aforo.plans import weather
+from aforo.plans import sites, weather
 from aforo.schema import MEASURES, PERIOD, POSITION, SITE, USES
 
 LOADED = "loaded"
@@ -118,21 +118,21 @@ def repeated_reports(facts: DataFrame) -> DataFrame:
 def missed_reports(facts: DataFrame) -> DataFrame:
     """The runs of periods that a site skipped between two reports; totals are too low there.
 
-    Facts are reduced to one row per site and period first, so the calendar bounds the window.
+    A site is reduced on the map side to the set of its periods, which the calendar bounds.
     """
-    in_time_order = Window.partitionBy(*SITE).orderBy("period")
-    return (
-        complete(facts, POSITION)
-        .select(*SITE, *PERIOD)
-        .distinct()
-        .withColumns({"period": period_index(), "back_in": period_label()})
+    steps = "transform(seen, (back, no) -> named_struct('last', get(seen, no - 1), 'back', back))"
+    return sites.unpacked(
+        sites.packed(facts)
+        .groupBy(*sites.PACKED_SITE)
+        .agg(F.sort_array(F.collect_set(period_index())).alias("seen"))
+        .selectExpr(*SITE, f"inline({steps})")
+        .where("back - last > 1")
         .select(
             *SITE,
-            F.lag("back_in").over(in_time_order).alias("last_seen"),
-            "back_in",
-            (F.col("period") - F.lag("period").over(in_time_order) - 1).alias("missed"),
+            index_label("last").alias("last_seen"),
+            index_label("back").alias("back_in"),
+            F.expr("back - last - 1 AS missed"),
         )
-        .where("missed > 0")
     )
 
 
