@@ -75,7 +75,8 @@ def viewports(selections: DataFrame, features: DataFrame, name: str = "selection
     """Per selection and map file, the bounds of the last shape called ``name``, or else of all."""
     keys = ["file_name", "key"]
     shapes = polygons(features).withColumn("key", match_key("nombre"))
-    whole = F.struct(*[F.expr(f"{bound[:3]}({bound}) AS {bound}") for bound in BOUNDS])
+    outermost = zip([F.min, F.min, F.max, F.max], BOUNDS)
+    whole = F.struct(*[extreme(bound).alias(bound) for extreme, bound in outermost])
     maps = shapes.groupBy("file_name").agg(whole.alias("whole"))
     named = top_k(shapes.where("key != ''"), keys, [F.desc("feature_no")], 1, "position")
     views = repeat_for_each(selections.withColumn("key", match_key(name)), maps)

@@ -21,10 +21,7 @@ _UNEXPLAINED = 0.5
 
 def use_shares(facts: DataFrame) -> DataFrame:
     """Each use's share of the water of every neighbourhood that has a positive total."""
-    water = [
-        F.expr(f"double(coalesce(sum(IF({total} > 0, {total}, NULL)), 0)) AS {use}")
-        for use, total in ((use, f"consumo_total_{use}") for use in USES)
-    ]
+    water = [F.expr(f"double(sum(greatest(consumo_total_{use}, 0))) AS {use}") for use in USES]
     whole = " + ".join(USES)
     return (
         facts.groupBy(*LOCATION)

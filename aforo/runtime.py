@@ -64,6 +64,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All actions have ended when this returns or raises, so no write outlives a failure.
     """
+    # Settled here, or two actions could each choose a temporary folder of their own.
     shared_folder(spark)
     with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -63,10 +63,13 @@ class Flow(NamedTuple):
 
         Progress is saved inside the store, and a later start resumes from there.
         """
+        progress = f"{store.root}/progress/{self.name}"
+        if self.mark in store.latest().marks and not store.files.exists(progress):
+            raise ProgressMismatchError(f"{store.root} holds batches, but {progress} is gone")
         writer = (
             self.stream.writeStream.outputMode(self.mode)
             .foreachBatch(lambda batch, batch_id: self.commit(store, batch, batch_id))
-            .option("checkpointLocation", f"{store.root}/progress/{self.name}")
+            .option("checkpointLocation", progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         if self.mode == "append":

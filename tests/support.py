@@ -131,7 +131,10 @@ def settings(spark: SparkSession, changed: dict[str, str]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _typed(value, kind: pa.DataType):

@@ -92,5 +92,9 @@ def test_a_running_stream_alerts_at_once_and_never_changes_an_alert(spark, tmp_p
 
 def test_a_stream_refuses_tables_that_do_not_match_its_progress(spark, store):
     batch = frame(spark, "staging_clima", [reading()])
-    with pytest.raises(ProgressMismatchError):
-        flows.threshold_alerts(batch).commit(store, batch, batch_id=5)
+    flow = flows.threshold_alerts(batch)
+    flow.commit(store, batch, batch_id=0)
+    with pytest.raises(ProgressMismatchError, match="batch 5 is next"):
+        flow.commit(store, batch, batch_id=5)
+    with pytest.raises(ProgressMismatchError, match="is gone"):
+        flow.start(store)
