@@ -19,6 +19,10 @@ class Files:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full and with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
