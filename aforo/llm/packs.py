@@ -1,0 +1,60 @@
+"""Shuffling many small records as compressed column blocks, one block to a Spark row.
+
+A Spark row costs some tens of bytes and about a microsecond in each shuffle. For a record per
+token that would be several times the corpus; packed, it is a few bytes.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from aforo.llm.arrays import opens_run
+
+_OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+_ROWS_BEFORE_MERGING = 2_000_000
+
+
+def pack(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=_OPTIONS) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(block: pa.BinaryScalar) -> pa.Table:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(block.as_py(), options=options).read_all()
+
+
+def packed_by(keys: np.ndarray, table: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """A key and a block for each run of rows with equal ``keys``."""
+    firsts = np.flatnonzero(opens_run(keys))
+    blocks = [pack(table[first:end]) for first, end in pairwise([*firsts, len(keys)])]
+    return keys[firsts], pa.array(blocks, pa.binary())
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The contents of the column ``block``."""
+    return (unpack(block) for batch in batches for block in batch["block"])
+
+
+def summed(tables: Iterable[pa.Table], keys: list[str]) -> pa.Table:
+    """The sums of all other columns by ``keys``, in memory that follows the number of keys."""
+    pending, rows, limit = [], 0, _ROWS_BEFORE_MERGING
+    for table in tables:
+        pending.append(table)
+        rows += len(table)
+        if rows > limit:
+            pending = [_merged(pending, keys)]
+            rows = len(pending[0])
+            limit = max(limit, 2 * rows)
+    return _merged(pending, keys)
+
+
+def _merged(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    whole = pa.concat_tables(tables)
+    values = [name for name in whole.column_names if name not in keys]
+    sums = whole.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    return sums.rename_columns({f"{name}_sum": name for name in values})
