@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from aforo.catalog import JOBS, Job
 from aforo.session import open_session
 from aforo.sources.sinks import WRITERS
-from aforo.warehouse.loading import LoadRefused
+from aforo.streaming.arrivals import ChangedSourceError
+from aforo.warehouse.gates import LoadRefused
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("aforo").setLevel(logging.INFO)
     try:
         result = job(open_session(), data_dir, **options)
-    except (LoadRefused, FileNotFoundError) as error:
+    except (LoadRefused, ChangedSourceError, FileNotFoundError) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if path:
         WRITERS[kind](result, path)

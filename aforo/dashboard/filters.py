@@ -22,6 +22,11 @@ OFFERED = tuple(range(ALL_PERIODS, NO_PERIODS))
 EVERY = (*OFFERED, NO_PERIODS)
 
 
+def bimesters_of(filters: Filters) -> Filters | None:
+    """The bimesters that ``filters`` keep between them, or none to say all."""
+    return None if ALL_PERIODS in filters else filters
+
+
 def per_filter(per_period: DataFrame, filters: Filters = EVERY) -> DataFrame:
     """Each row once for every one of ``filters`` that keeps its period."""
     if ALL_PERIODS not in filters:

@@ -1,6 +1,7 @@
 """Dashboard data from the feeds or the warehouse in a data folder.
 
 ``filters`` lists the period filters to answer: 0 for all periods, or the number of a bimester.
+``side_dir`` is the folder with the map files and the requests, if that is not the data folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 
 from aforo.dashboard import maps, page, panels, texts
 from aforo.dashboard.export import export
-from aforo.dashboard.filters import ALL_PERIODS, EVERY, Filters, per_filter, with_filter
+from aforo.dashboard.filters import (
+    ALL_PERIODS,
+    EVERY,
+    Filters,
+    bimesters_of,
+    per_filter,
+    with_filter,
+)
 from aforo.operators.checkpoints import checkpointed
 from aforo.plans import inputs, summary
 from aforo.runtime import output_folder
@@ -19,7 +27,7 @@ from aforo.sources.tables import read_table
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """Give each filter's total, mean, number of periods and both weather correlations."""
-    return panels.kpis(_periods(spark, data_dir), filters)
+    return panels.kpis(_periods(spark, data_dir, filters), filters)
 
 
 def kpi_report(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
@@ -29,14 +37,14 @@ def kpi_report(spark: SparkSession, data_dir: str, filters: Filters = EVERY) ->
 
 def period_series(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """Give each filter's periods with their water and weather in time order, for the chart."""
-    periods = _periods(spark, data_dir)
+    periods = _periods(spark, data_dir, filters)
     series = per_filter(periods, filters).select("filtro", *periods.columns)
     return series.orderBy("filtro", *PERIOD)
 
 
-def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_report(spark: SparkSession, data_dir: str, filtro: int = ALL_PERIODS) -> DataFrame:
     """Format the period summary as the text table that readers see."""
-    return texts.period_table(_periods(spark, data_dir))
+    return texts.period_table(per_filter(_periods(spark, data_dir, [filtro]), [filtro]))
 
 
 def borough_ranking(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
@@ -46,19 +54,30 @@ def borough_ranking(spark: SparkSession, data_dir: str, filters: Filters = EVERY
 
 def tier_rollup(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """List the development tiers by the water they used, under each filter."""
-    ranked = panels.ranking(_tallies(spark, data_dir, "indice_des"), "indice_des", filters)
+    ranked = panels.ranking(_tallies(spark, data_dir, "indice_des", filters), "indice_des", filters)
     listed = ranked.orderBy("filtro", "ranking")
     return listed.drop("registros").withColumnRenamed("ranking", "row_no")
 
 
-def top_boroughs_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_boroughs(
+    spark: SparkSession, data_dir: str, limit: int = panels.TOP_DEFAULT, filtro: int = ALL_PERIODS
+) -> DataFrame:
+    """List the boroughs that used most water under one filter: between 1 and 20 of them."""
+    return panels.top_list(_tallies(spark, data_dir, "alcaldia", [filtro]), limit, filtro)
+
+
+def top_boroughs_rollup(
+    spark: SparkSession, data_dir: str, side_dir: str | None = None
+) -> DataFrame:
     """Answer every requested list of largest boroughs, its length held between 1 and 20."""
-    return panels.top_lists(_tallies(spark, data_dir, "alcaldia"), _requests(spark, data_dir))
+    requests = _requests(spark, side_dir or data_dir)
+    return panels.top_lists(_tallies(spark, data_dir, "alcaldia"), requests)
 
 
 def intensity_bands(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
     """Class the boroughs into five bands relative to the largest, with the legend's range."""
-    totals = panels.filter_totals(_tallies(spark, data_dir, "alcaldia"), "alcaldia", filters)
+    tallies = _tallies(spark, data_dir, "alcaldia", filters)
+    totals = panels.filter_totals(tallies, "alcaldia", filters)
     return maps.with_bands(checkpointed(totals.select("filtro", "alcaldia", "total_agua")))
 
 
@@ -73,18 +92,19 @@ def boroughs_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.in_spanish_order(boroughs).orderBy("row_no")
 
 
-def borough_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_lookup(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """Resolve each request's borough, however spelled, to its total and its overall rank."""
-    choices = with_filter(_requests(spark, data_dir)).withColumnRenamed("alcaldia", "selection")
+    requests = with_filter(_requests(spark, side_dir or data_dir))
+    choices = requests.withColumnRenamed("alcaldia", "selection")
     found = panels.with_selected_borough(choices, _boroughs(spark, data_dir))
     return found.select("request_id", "alcaldia", "total_agua", "ranking")
 
 
 def consumption_map_layer(
-    spark: SparkSession, data_dir: str, filtro: int = ALL_PERIODS
+    spark: SparkSession, data_dir: str, filtro: int = ALL_PERIODS, side_dir: str | None = None
 ) -> DataFrame:
     """Give each map shape the total, mean, rank and intensity band of its borough."""
-    features = delivered_features(spark, data_dir).withColumn("filtro", F.lit(filtro))
+    features = delivered_features(spark, side_dir or data_dir).withColumn("filtro", F.lit(filtro))
     return maps.layer(features, _boroughs(spark, data_dir, [filtro])).drop("filtro")
 
 
@@ -103,22 +123,25 @@ def dashboard_json_export(spark: SparkSession, data_dir: str, out: str | None =
     return export(inputs.figures(spark, data_dir), output_folder(spark, out))
 
 
-def dashboard_page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_page_snapshot(
+    spark: SparkSession, data_dir: str, side_dir: str | None = None
+) -> DataFrame:
     """Compute every element of every requested page from one state of the data."""
-    features = delivered_features(spark, data_dir)
-    return page.snapshots(inputs.figures(spark, data_dir), features, _requests(spark, data_dir))
+    features = delivered_features(spark, side_dir or data_dir)
+    requests = _requests(spark, side_dir or data_dir)
+    return page.snapshots(inputs.figures(spark, data_dir), features, requests)
 
 
-def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.period_summary(inputs.figures(spark, data_dir, PERIOD))
+def _periods(spark: SparkSession, data_dir: str, filters: Filters) -> DataFrame:
+    return summary.period_summary(inputs.figures(spark, data_dir, PERIOD, bimesters_of(filters)))
 
 
-def _tallies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return inputs.tallies(spark, data_dir, [*PERIOD, name])
+def _tallies(spark: SparkSession, data_dir: str, name: str, filters: Filters = EVERY) -> DataFrame:
+    return inputs.tallies(spark, data_dir, [*PERIOD, name], bimesters_of(filters))
 
 
 def _boroughs(spark: SparkSession, data_dir: str, filters: Filters = EVERY) -> DataFrame:
-    return panels.ranking(_tallies(spark, data_dir, "alcaldia"), "alcaldia", filters)
+    return panels.ranking(_tallies(spark, data_dir, "alcaldia", filters), "alcaldia", filters)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

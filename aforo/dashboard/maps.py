@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.decimals import ratio
 from aforo.functions.names import match_key
-from aforo.operators.joins import lookup_join, repeat_for_each
+from aforo.operators.joins import lookup_join, product
 from aforo.operators.ordering import top_k
 from aforo.sources.geojson import BOUNDS, FEATURE, polygons
 
@@ -65,7 +65,7 @@ def selection_flags(selections: DataFrame, features: DataFrame) -> DataFrame:
     """For each ``selection``, which features are highlighted and which are dimmed."""
     keyed = features.select(*FEATURE, match_key("nombre").alias("feature_key"))
     return (
-        repeat_for_each(selections.withColumn("key", match_key("selection")), keyed)
+        product(selections.withColumn("key", match_key("selection")), keyed)
         .withColumns(highlight("key", "feature_key"))
         .drop("key", "feature_key")
     )
@@ -79,7 +79,7 @@ def viewports(selections: DataFrame, features: DataFrame, name: str = "selection
     whole = F.struct(*[extreme(bound).alias(bound) for extreme, bound in outermost])
     maps = shapes.groupBy("file_name").agg(whole.alias("whole"))
     named = top_k(shapes.where("key != ''"), keys, [F.desc("feature_no")], 1, "position")
-    views = repeat_for_each(selections.withColumn("key", match_key(name)), maps)
+    views = product(selections.withColumn("key", match_key(name)), maps)
     return (
         lookup_join(views, named.select(*keys, F.struct(*BOUNDS).alias("own")), keys, "left")
         .withColumns({"matched": F.isnotnull("own"), "bounds": F.coalesce("own", "whole")})

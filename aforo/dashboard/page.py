@@ -16,7 +16,7 @@ from aforo.functions.names import match_key
 from aforo.functions.text import figure
 from aforo.operators.checkpoints import Measured, checkpointed, measured
 from aforo.operators.frames import stack
-from aforo.operators.joins import lookup_join
+from aforo.operators.joins import product
 from aforo.plans.summary import Figures
 from aforo.runtime import concurrently
 from aforo.schema import PERIOD
@@ -51,7 +51,7 @@ def snapshots(figures: Figures, features: DataFrame, requests: DataFrame) -> Dat
     flags = maps.highlight("selected_key", "key")
     flags["dimmed"] &= F.col("panel") == "map"
     chosen = pages.select(*PAGE, "filtro", match_key("alcaldia").alias("selected_key"))
-    marked = lookup_join(chosen, shared, ["filtro"]).withColumns(flags)
+    marked = product(chosen, shared, within="filtro").withColumns(flags)
     return stack([marked, *own]).select(*PAGE, *ELEMENT, *flags).fillna(False, list(flags))
 
 

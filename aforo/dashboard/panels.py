@@ -64,6 +64,14 @@ def ranking(tallies: DataFrame, name: str, filters: Filters = EVERY) -> DataFram
     return numbered(totals, ["filtro"], largest_first(name), "ranking")
 
 
+def top_list(tallies: DataFrame, length: int, filtro: int) -> DataFrame:
+    """The largest boroughs under one filter. ``length`` is held between its bounds."""
+    totals = filter_totals(tallies, "alcaldia", [filtro])
+    length = min(max(length, TOP_MIN), TOP_MAX)
+    largest = top_k(totals, [], largest_first("alcaldia"), length, "row_no").orderBy("row_no")
+    return largest.select("row_no", "alcaldia", "total_agua", "consumo_promedio")
+
+
 def top_lists(tallies: DataFrame, requests: DataFrame) -> DataFrame:
     """The largest boroughs for each distinct ``bimestre`` and ``top_n`` that was requested."""
     totals = filter_totals(tallies, "alcaldia")

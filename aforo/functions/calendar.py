@@ -31,6 +31,11 @@ def period_index() -> Column:
     return F.expr(f"anio * {PERIODS_PER_YEAR} + bimestre")
 
 
+def period_name(day: str) -> Column:
+    """The period of a date as the name of a folder, such as ``2021-B4``; null without a date."""
+    return F.concat(F.year(day), F.lit("-B"), bimester(day))
+
+
 def period_label(year: Column | str = "anio", number: Column | str = "bimestre") -> Column:
     """A period as readers see it, such as ``2021 B4``."""
     return F.concat_ws(" B", year, number)

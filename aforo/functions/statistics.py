@@ -12,6 +12,11 @@ def varies(*values: str) -> Column:
     return F.expr(" AND ".join(f"min({value}) < max({value})" for value in values))
 
 
+def spreads(value: str, noise: float) -> Column:
+    """Aggregate: whether a computed value varies by more than the ``noise`` of computing it."""
+    return F.expr(f"max({value}) - min({value}) > {noise} + 1e-14 * max(abs({value}))")
+
+
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation over complete pairs; null unless both sides vary."""
     defined = varies(f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})")

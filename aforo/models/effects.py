@@ -20,6 +20,9 @@ from aforo.operators.checkpoints import checkpointed
 from aforo.plans.neighbourhoods import period_means
 from aforo.schema import LOCATION, PERIOD
 
+# The equations take eight bytes for every two periods. More periods than this are mistyped years.
+MAX_PERIODS = 3000
+
 
 def expected_use(facts: DataFrame) -> DataFrame:
     """Per neighbourhood and period, the ``observed`` and ``expected`` mean of positive use."""
@@ -51,6 +54,11 @@ def period_effects(histories: DataFrame) -> dict[int, float]:
     periods = sorted(deviations)
     if not periods:
         return {}
+    if len(periods) > MAX_PERIODS:
+        raise ValueError(
+            f"the facts lie in {len(periods)} periods, and at most {MAX_PERIODS} can be fitted;"
+            " look for mistyped years"
+        )
 
     # A neighbourhood's share of an equation depends only on the periods that it was seen in.
     coefficients = F.transform(

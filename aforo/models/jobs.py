@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from aforo.models import effects, forecast, regression, segments, tiers
-from aforo.plans import inputs, weather
+from aforo.plans import inputs
 from aforo.runtime import output_folder
 from aforo.schema import LOCATION
 from aforo.sources.files import Files
@@ -19,12 +19,13 @@ log = logging.getLogger(__name__)
 def consumption_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each tier how use per account depends on temperature, humidity and rain together."""
     facts = inputs.facts(spark, data_dir)
-    return regression.weather_fit(facts, _predictors(spark, data_dir), "indice_des")
+    return regression.weather_fit(facts, inputs.predictors(spark, data_dir), "indice_des")
 
 
 def neighbourhood_heat_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each neighbourhood how much its use per account rises per degree."""
-    return regression.heat_sensitivity(inputs.facts(spark, data_dir), _predictors(spark, data_dir))
+    facts = inputs.facts(spark, data_dir)
+    return regression.heat_sensitivity(facts, inputs.predictors(spark, data_dir))
 
 
 def location_period_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +52,10 @@ def neighbourhood_demand_forecast(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Forecast each neighbourhood's use per account for the held-out latest year."""
-    forecasts = forecast.backtest(inputs.facts(spark, data_dir), _predictors(spark, data_dir))
+    forecasts = forecast.backtest(inputs.facts(spark, data_dir), inputs.predictors(spark, data_dir))
     return _evaluated(forecasts, forecast.scores(), output_folder(spark, out))
 
 
-def _predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.predictors(inputs.days(spark, data_dir))
-
-
 def _evaluated(predictions: DataFrame, scores: list[Column], out: str) -> DataFrame:
     """Write the predictions, and beside them the ``scores`` observed on the way."""
     evaluation = Observation()

@@ -9,7 +9,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aforo.functions.statistics import pearson, varies
+from aforo.functions.statistics import pearson, spreads, varies
 from aforo.operators.frames import complete
 from aforo.plans.neighbourhoods import period_means
 from aforo.plans.summary import with_weather
@@ -23,19 +23,23 @@ MIN_PERIODS = 6
 # Below this determinant of their correlation matrix, the predictors count as dependent.
 _SINGULAR = 1e-12
 
+# A warehouse keeps daily means to ten places, so equal period means can come out this far apart.
+_ROUNDING = 1e-10
+
 
 def heat_sensitivity(facts: DataFrame, predictors: DataFrame) -> DataFrame:
     """Per neighbourhood, the line of its mean use per account on the period's temperature."""
     points = with_weather(period_means(facts, "use"), complete(predictors, ["temperatura"]))
     slope = F.expr("try_divide(regr_sxy(use, temperatura), regr_sxx(use, temperatura))")
-    slope = F.when(varies("temperatura"), F.when(varies("use"), slope).otherwise(0.0))
+    weather_varies = spreads("temperatura", _ROUNDING)
+    slope = F.when(weather_varies, F.when(varies("use"), slope).otherwise(0.0))
     return (
         points.groupBy(*LOCATION)
         .agg(
             F.count("*").alias("bimestres"),
             slope.alias("slope"),
             (F.avg("use") - slope * F.avg("temperatura")).alias("intercept"),
-            F.pow(pearson("temperatura", "use"), 2).alias("r2"),
+            F.when(weather_varies, F.pow(pearson("temperatura", "use"), 2)).alias("r2"),
         )
         .where(F.col("bimestres") >= MIN_PERIODS)
     )
@@ -87,6 +91,7 @@ def _moments(facts: DataFrame, predictors: DataFrame, group: str) -> DataFrame:
         )
     )
     names = [*PREDICTORS, "use"]
+    means_vary = spreads("temperatura", _ROUNDING) & spreads("humedad", _ROUNDING)
     whole = Window.partitionBy(group)
     means = {
         f"mean_{name}": F.expr(f"sum(n * {name})").over(whole) / F.sum("n").over(whole)
@@ -101,7 +106,7 @@ def _moments(facts: DataFrame, predictors: DataFrame, group: str) -> DataFrame:
             F.expr("count(*) AS periods"),
             F.expr("sum(squares) AS within_periods"),
             F.expr("min(lowest) < max(highest) AS use_varies"),
-            varies(*PREDICTORS).alias("weather_varies"),
+            (means_vary & varies("lluvia")).alias("weather_varies"),
             *[F.first(name).alias(name) for name in means],
             *[
                 F.expr(f"sum(n * ({a} - mean_{a}) * ({b} - mean_{b})) AS {_product(a, b)}")

@@ -1,5 +1,7 @@
 """Segments of neighbourhoods with a similar mix of water uses, by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from aforo.operators.checkpoints import checkpointed_with
 from aforo.schema import LOCATION, USES
 
+log = logging.getLogger(__name__)
+
 SHARES = [f"share_{use}" for use in USES]
 
 # Iteration ends when no centre moves further than this, in shares.
@@ -48,5 +52,10 @@ def segmented(shares: DataFrame, segments: int = 4) -> DataFrame:
         attempts.append((empty, cost, seed, model))
         if not empty and cost <= _UNEXPLAINED * total_cost:
             break
+    else:
+        log.warning(
+            "none of %d starts filled every segment and explained half the spread; using the best",
+            _STARTS,
+        )
     *_, best = min(attempts)
     return best.transform(mixes).drop("features")

@@ -1,14 +1,15 @@
 """The geometric median of each group of weighted points in the plane.
 
-Groups that fit a task are solved there, many at a time, by the ellipsoid method. Unlike
-Weiszfeld's iteration it does not slow down when the median is one of the points.
+No group leaves its partitions, and all take the same steps whatever their size. Spark reduces a
+group to the centroids of a polar grid around its current estimate, which is fine close by and
+coarse far away, and the median of that summary is the next estimate. The same pass measures the
+true slope at the estimate, which tells when it is good enough.
 
-A larger group never leaves its partitions. Spark reduces it to the centroids of a polar grid
-around the current estimate, which is fine close by and coarse far away, and the median of that
-summary is the next estimate. The same pass measures the true slope at the estimate, which tells
-when it is good enough.
+A summary is solved by the ellipsoid method. Unlike Weiszfeld's iteration it does not slow down
+when the median is one of the points.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -17,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.checkpoints import checkpointed, checkpointed_with
-from aforo.operators.frames import stack
+from aforo.operators.frames import stack, with_computed
 from aforo.operators.joins import lookup_join
-from aforo.operators.skew import split_heavy
+
+log = logging.getLogger(__name__)
 
 # After n steps the mean distance exceeds its minimum by a factor of at most 1 + 2 * 0.878**n.
-_STEPS = 90
-_SUMMARY_STEPS = 240
+_STEPS = 180
+
+# A smaller relative gain is rounding, and must not choose among points that are equally good.
+_NOISE = 1e-12
 
 # Where the slope is at most s, the mean distance is within (1 + s) / (1 - s) of its minimum.
 # Points nearer than the second value count as coinciding, which adds at most twice that.
@@ -41,20 +45,34 @@ def geometric_medians(points: DataFrame, groups: list[str]) -> DataFrame:
     """Per group: its ``weight``, a median ``y`` and ``x``, and the ``mean_distance`` from there.
 
     ``points`` has a double ``y`` and ``x`` and a ``weight``. The mean distance exceeds the least
-    possible by under 0.1 % plus 0.00001.
+    possible by under 0.1 % plus 0.00001. Partitioning and size limits change only the order of
+    sums, and with it a median by less than 0.000001.
     """
-    ordinary, heavy = split_heavy(checkpointed(points), groups)
-    medians = ordinary.groupBy(*groups).agg(
-        F.sum("weight").alias("weight"), _solved(_STEPS).alias("median")
+    points = checkpointed(points)
+    estimates = points.groupBy(*groups).agg(
+        _centroid("y", "at_y"), _centroid("x", "at_x"), F.lit(math.inf).alias("before")
     )
-    medians = medians.select(*groups, "weight", "median.*")
-    return medians if heavy is None else medians.unionByName(_by_refining(heavy, groups))
+    finished = []
+    for _ in range(_MAX_PASSES):
+        assessed = _assessed(lookup_join(points, estimates, groups), groups)
+        assessed, [unsettled] = checkpointed_with(assessed, F.count("summary"))
+        finished.append(assessed.where("summary IS NULL"))
+        if not unsettled:
+            break
+        rest = assessed.where("summary IS NOT NULL")
+        estimates = with_computed(rest, "next", _solved("summary")).selectExpr(
+            *groups, "next.y AS at_y", "next.x AS at_x", "mean_distance AS before"
+        )
+    else:
+        log.warning("%d medians still moved after %d passes", unsettled, _MAX_PASSES)
+        finished.append(rest)
+    return stack(finished).selectExpr(*groups, "weight", "at_y AS y", "at_x AS x", "mean_distance")
 
 
-def _solved(steps: int) -> Column:
-    """Aggregate over a group that fits a task: its median and mean distance."""
+def _solved(summary: str) -> Column:
+    """The median of a list of weighted points."""
 
-    @F.arrow_udf("y double, x double, mean_distance double")
+    @F.arrow_udf("y double, x double")
     def solve(groups: pa.Array) -> pa.Array:
         sizes = groups.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
@@ -69,41 +87,28 @@ def _solved(steps: int) -> Column:
         best = centre = mean(points)
         least = mean(abs(np.repeat(centre, sizes) - points))
         first, second = least + 0j, least * 1j
-        for _ in range(steps):
+        for _ in range(_STEPS):
             offsets = np.repeat(centre, sizes) - points
             distances = abs(offsets)
             cost = mean(distances)
-            best, least = np.where(cost < least, centre, best), np.minimum(cost, least)
+            better = cost < least * (1 - _NOISE)
+            best, least = np.where(better, centre, best), np.where(better, cost, least)
             slope = mean(offsets / np.where(distances > 0, distances, 1)).conj()
             turn = np.arctan2((second * slope).real, (first * slope).real)
             uphill = first * np.cos(turn) + second * np.sin(turn)
             across = second * np.cos(turn) - first * np.sin(turn)
             centre, first, second = centre - uphill / 3, uphill * 2 / 3, across * 2 / math.sqrt(3)
-        medians = {"y": best.imag, "x": best.real, "mean_distance": least}
-        return pa.record_batch(medians).to_struct_array()
+        return pa.record_batch({"y": best.imag, "x": best.real}).to_struct_array()
 
-    return solve(F.collect_list(F.struct("y", "x", "weight")))
-
-
-def _by_refining(points: DataFrame, groups: list[str]) -> DataFrame:
-    estimates = points.groupBy(*groups).agg(_centroid("y", "at_y"), _centroid("x", "at_x"))
-    finished = []
-    for _ in range(_MAX_PASSES):
-        assessed = _assessed(lookup_join(points, estimates, groups), groups)
-        assessed, [unfinished] = checkpointed_with(assessed, F.expr("count_if(NOT is_flat)"))
-        finished.append(assessed.where("is_flat"))
-        if not unfinished:
-            columns = ["weight", "at_y AS y", "at_x AS x", "mean_distance"]
-            return stack(finished).selectExpr(*groups, *columns)
-        estimates = assessed.where("NOT is_flat").selectExpr(
-            *groups, "next.y AS at_y", "next.x AS at_x"
-        )
-    raise ArithmeticError(f"{unfinished} medians did not converge in {_MAX_PASSES} passes")
+    return solve(summary)
 
 
 def _assessed(points: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group: the mean distance at its estimate, whether that ``is_flat``, and the ``next``."""
-    estimate = [*groups, "at_y", "at_x"]
+    """Per group: the mean distance at its estimate and, unless that is settled, a ``summary``.
+
+    An estimate is settled if the slope is flat there or the last pass changed nothing.
+    """
+    estimate = [*groups, "at_y", "at_x", "before"]
     apart = f"distance > {_COINCIDENT}"
     cells = (
         points.selectExpr("*", "hypot(y - at_y, x - at_x) AS distance")
@@ -122,10 +127,13 @@ def _assessed(points: DataFrame, groups: list[str]) -> DataFrame:
         )
     )
     net_pull = "hypot(sum(pull_y), sum(pull_x)) - sum(IF(ring IS NULL, weight, 0))"
+    settled = (
+        f"{net_pull} <= {_FLAT_SLOPE} * sum(weight)"
+        f" OR abs(sum(cost) - before * sum(weight)) <= {_NOISE} * sum(cost)"
+    )
     return cells.groupBy(*estimate).agg(
-        F.expr(f"{net_pull} <= {_FLAT_SLOPE} * sum(weight) AS is_flat"),
+        F.expr(f"IF({settled}, NULL, sort_array(collect_list(struct(y, x, weight)))) AS summary"),
         F.expr("sum(cost) / sum(weight) AS mean_distance"),
-        _solved(_SUMMARY_STEPS).alias("next"),
         F.expr("sum(weight) AS weight"),
     )
 

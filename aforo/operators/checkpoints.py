@@ -17,7 +17,7 @@ _FIELD_BYTES = 16
 
 
 class Measured(NamedTuple):
-    """A checkpointed frame and its size."""
+    """A stored frame and its size."""
 
     frame: DataFrame
     rows: int
@@ -26,6 +26,10 @@ class Measured(NamedTuple):
     def renamed(self, names: dict[str, str]) -> "Measured":
         return self._replace(frame=self.frame.withColumnsRenamed(names))
 
+    def select(self, *columns: str) -> "Measured":
+        """Some of the columns. The size of all of them remains an upper bound."""
+        return self._replace(frame=self.frame.select(*columns))
+
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame``, computed now and cut off from its lineage."""
@@ -52,9 +56,19 @@ def measured(table: DataFrame | Measured) -> Measured:
     """Checkpoint ``table`` and size it over all rows, at 16 bytes a field plus its text."""
     if isinstance(table, Measured):
         return table
+    saved, size = checkpointed_with(table, *size_aggregates(table))
+    return Measured(saved, *size)
+
+
+def sized(stored: DataFrame) -> Measured:
+    """Size a frame that is read straight from files, and so needs no checkpoint."""
+    return Measured(stored, *stored.agg(*size_aggregates(stored)).first())
+
+
+def size_aggregates(table: DataFrame) -> list[Column]:
+    """The aggregates ``rows`` and ``bytes``."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    saved, (rows, size) = checkpointed_with(table, F.expr("count(*)"), F.expr(f"sum({row_bytes})"))
-    return Measured(saved, rows, size or 0)
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
 
 
 def _bytes(value: str, kind: DataType) -> str:

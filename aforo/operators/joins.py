@@ -1,17 +1,21 @@
 """Joins from many rows to a table that may be tiny or may itself be large."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.checkpoints import Measured, measured
 from aforo.operators.skew import PARTS, heavy_keys, with_parts
-from aforo.runtime import broadcast_bytes
+from aforo.runtime import broadcast_bytes, rows_per_task
 
 _SALT = "_salt"
-_BLOCK = "_block"
+_TILE = "_tile"
+
 
-# How many rows of a table `repeat_for_each` hands to one input row at a time.
-_BLOCK_ROWS = 1_000
+def fits_everywhere(table: Measured) -> bool:
+    """Whether ``table`` is small enough to be broadcast."""
+    return table.bytes <= broadcast_bytes(table.frame.sparkSession)
 
 
 def lookup_join(
@@ -24,7 +28,7 @@ def lookup_join(
     ``left_semi`` or ``left_anti``; the key types of both sides must be equal.
     """
     table = measured(table)
-    if table.bytes <= broadcast_bytes(rows.sparkSession):
+    if fits_everywhere(table):
         return rows.join(F.broadcast(table.frame), keys, how)
     return _salted_join(rows, table.frame, keys, how)
 
@@ -41,14 +45,36 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return salted.drop(PARTS).join(shuffled, [*keys, _SALT], how).drop(_SALT)
 
 
-def repeat_for_each(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """One row per row of ``rows`` and of ``table``, for answers defined at just that grain.
+def product(
+    rows: DataFrame | Measured, table: DataFrame | Measured, within: str | None = None
+) -> DataFrame:
+    """Every row of ``rows`` with every row of ``table``, for answers defined at just that grain.
 
-    The work is the size of the answer. ``table`` is cut into blocks that every row looks up by
-    number, so neither side has to fit on one executor.
+    With ``within``, only rows that agree in that column are paired. A product can be far larger
+    than its inputs, so tasks are sized by their output: each makes one tile, a share of ``rows``
+    times a share of ``table``. Neither side has to fit on one executor.
     """
-    table = measured(table)
-    blocks = table.rows // _BLOCK_ROWS + 1
-    wanted = rows.withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    blocked = table.frame.withColumn(_BLOCK, F.pmod(F.hash("*"), F.lit(blocks)))
-    return lookup_join(wanted, table._replace(frame=blocked), [_BLOCK]).drop(_BLOCK)
+    rows, table = measured(rows), measured(table)
+    budget = rows_per_task(rows.frame.sparkSession)
+    blocks = max(1, math.ceil(table.rows / max(math.isqrt(budget), budget // max(1, rows.rows))))
+    lanes = max(1, math.ceil(rows.rows * math.ceil(table.rows / blocks) / budget))
+
+    def dealt(count: int) -> Column:
+        return ((F.monotonically_increasing_id() + F.spark_partition_id()) % count).cast("int")
+
+    def tiled(frame: DataFrame, first: Column, step: int, count: int) -> DataFrame:
+        tiles = F.sequence(F.col(_TILE), F.col(_TILE) + step * (count - 1), F.lit(step))
+        return frame.withColumn(_TILE, first).withColumn(_TILE, F.explode(tiles))
+
+    left = tiled(rows.frame, dealt(lanes) * blocks, 1, blocks).repartitionById(lanes * blocks, _TILE)
+    if fits_everywhere(table):
+        left = left.withColumn(_TILE, F.col(_TILE) % blocks)
+        right = F.broadcast(table.frame.withColumn(_TILE, dealt(blocks)))
+    else:
+        right = tiled(table.frame, dealt(blocks), blocks, lanes)
+        right = right.repartitionById(lanes * blocks, _TILE).hint("merge")
+    if not within:
+        return left.join(right, _TILE).drop(_TILE)
+    # An equality would become a join key, by which Spark would shuffle the tiles anew.
+    paired = left.join(right.withColumnRenamed(within, "_other"), _TILE)
+    return paired.where(F.col(within).between(F.col("_other"), F.col("_other"))).drop(_TILE, "_other")

@@ -26,10 +26,18 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_facts(spark, data_dir)
 
 
-def tallies(spark: SparkSession, data_dir: str, grain: Sequence[str] = REPORT_GRAIN) -> DataFrame:
-    """Consumption tallies that carry at least the columns of ``grain``."""
+def tallies(
+    spark: SparkSession,
+    data_dir: str,
+    grain: Sequence[str] = REPORT_GRAIN,
+    bimesters: Sequence[int] | None = None,
+) -> DataFrame:
+    """Consumption tallies that carry at least the columns of ``grain``.
+
+    A caller that needs only some ``bimesters`` spares a warehouse reading the others.
+    """
     if release := Store(spark, data_dir).latest():
-        return star.tallies(release, grain)
+        return star.tallies(release, grain, bimesters)
     return consumption.tallies(site_facts(spark, data_dir))
 
 
@@ -40,8 +48,20 @@ def days(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.days(read_weather(spark, data_dir))
 
 
-def figures(spark: SparkSession, data_dir: str, grain: Sequence[str] = REPORT_GRAIN) -> Figures:
-    """Consumption and weather together; from a warehouse, both come from one release."""
+def predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's weather for models, as unrounded as the folder has it."""
+    if release := Store(spark, data_dir).latest():
+        return weather.predictors(star.days(release))
+    return weather.predictors(weather.unrounded_days(read_weather(spark, data_dir)))
+
+
+def figures(
+    spark: SparkSession,
+    data_dir: str,
+    grain: Sequence[str] = REPORT_GRAIN,
+    bimesters: Sequence[int] | None = None,
+) -> Figures:
+    """`tallies` and weather together; from a warehouse, both come from one release."""
     if release := Store(spark, data_dir).latest():
-        return Figures.of_star(release, grain)
+        return Figures.of_star(release, grain, bimesters)
     return Figures.of_feeds(read_consumption(spark, data_dir), read_weather(spark, data_dir))

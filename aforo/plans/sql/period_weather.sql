@@ -6,7 +6,6 @@ SELECT year(fecha)::INT AS anio, ((month(fecha) + 1) // 2)::INT AS bimestre, cou
            AS temperature,
        round(trunc(sum(humedad_promedio) * 1000)::HUGEINT // count(humedad_promedio) * 0.001, 2)
            AS humidity,
-       avg(temp_promedio) AS unrounded_temperature,
        max(temp_maxima) AS highest, min(temp_minima) AS lowest, sum(lluvia_total) AS rain
 FROM daily_weather
 GROUP BY ALL

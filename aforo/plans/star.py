@@ -4,28 +4,42 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aforo.operators.checkpoints import measured
-from aforo.operators.joins import lookup_join
+from aforo.functions.calendar import period_name
+from aforo.operators.checkpoints import Measured, sized
+from aforo.operators.joins import fits_everywhere, lookup_join
 from aforo.plans import consumption
 from aforo.runtime import concurrently
 from aforo.schema import CONSUMPTION_FACT, DATES, DIMENSIONS, STAR, WEATHER_FACT, Dimension
+from aforo.sources.store import Release
 
 Star = Mapping[str, DataFrame]
 
 
-def tallies(star: Star, attributes: Sequence[str]) -> DataFrame:
+def tallies(
+    star: Star, attributes: Sequence[str], bimesters: Sequence[int] | None = None
+) -> DataFrame:
     """One consumption tally per value of ``attributes``, over the facts whose ids resolve.
 
-    Only the dimensions that own an attribute are joined, the largest first, and tallies are
-    merged before every join. A location with a third of the facts is then one row per date.
+    Only the dimensions that own an attribute are joined. Those that can be broadcast are looked
+    up in the scan, so the facts are aggregated once. A larger one is joined to merged tallies,
+    where a location with a third of the facts is a few rows. ``bimesters`` allows the tallies of
+    all other bimesters to be left out.
     """
     owned = _by_dimension(attributes)
-    keys = [dimension.id for dimension in owned]
-    rows = consumption.merged(consumption.tallies(star[CONSUMPTION_FACT]), keys)
-    for dimension, names in reversed(owned.items()):
-        keys = [key for key in keys if key != dimension.id] + names
-        rows = consumption.merged(rows.join(star[dimension.table], dimension.id), keys)
+    rows, keys, large = consumption.tallies(_facts(star, bimesters)), [], {}
+    for dimension, members in sized_dimensions(star, owned).items():
+        if fits_everywhere(members):
+            rows = rows.join(F.broadcast(members.frame), dimension.id)
+            keys += owned[dimension]
+        else:
+            large[dimension] = members.frame
+            keys.append(dimension.id)
+    rows = consumption.merged(rows, keys)
+    for dimension, members in reversed(large.items()):
+        keys = [key for key in keys if key != dimension.id] + owned[dimension]
+        rows = consumption.merged(rows.join(members, dimension.id), keys)
     return rows
 
 
@@ -39,21 +53,45 @@ def described_facts(star: Star, attributes: Sequence[str], how: str = "inner") -
 
     A fact whose id does not resolve is dropped, or with ``how="left"`` gets nulls.
     """
-    tables = {
-        dimension.id: star[dimension.table].select(dimension.id, *names)
-        for dimension, names in _by_dimension(attributes).items()
-    }
-    return look_up(star[CONSUMPTION_FACT], tables, how)
+    facts = star[CONSUMPTION_FACT]
+    for dimension, members in sized_dimensions(star, _by_dimension(attributes)).items():
+        facts = lookup_join(facts, members, [dimension.id], how)
+    return facts
+
 
+def traced_facts(star: Star, attributes: Sequence[str] = ()) -> DataFrame:
+    """Every consumption fact with ``attributes``, and a column named after each dimension.
 
-def look_up(facts: DataFrame, tables: Mapping[str, DataFrame], how: str) -> DataFrame:
-    """Join ``facts`` to each of ``tables``, which are given by the id that they are joined on."""
-    sized = concurrently(facts.sparkSession, *[partial(measured, rows) for rows in tables.values()])
-    for key, table in zip(tables, sized):
-        facts = lookup_join(facts, table, [key], how)
+    That column is true if the dimension has the fact's id, and else null.
+    """
+    owned = dict.fromkeys(DIMENSIONS, ()) | _by_dimension(attributes)
+    facts = star[CONSUMPTION_FACT]
+    for dimension, members in sized_dimensions(star, owned).items():
+        marked = members._replace(frame=members.frame.withColumn(dimension.table, F.lit(True)))
+        facts = lookup_join(facts, marked, [dimension.id], "left")
     return facts
 
 
+def sized_dimensions(
+    star: Star, columns: Mapping[Dimension, Sequence[str]]
+) -> dict[Dimension, Measured]:
+    """The ids and some columns of dimensions. A release knows their sizes; others are counted."""
+    if isinstance(star, Release):
+        return {one: star.measured(one.table).select(one.id, *columns[one]) for one in columns}
+    frames = [star[one.table].select(one.id, *columns[one]) for one in columns]
+    counting = [partial(sized, frame) for frame in frames]
+    return dict(zip(columns, concurrently(frames[0].sparkSession, *counting)))
+
+
+def _facts(star: Star, bimesters: Sequence[int] | None) -> DataFrame:
+    if bimesters is None or not isinstance(star, Release):
+        return star[CONSUMPTION_FACT]
+    # Folders go by the date and reports by the stored bimester, which an import may have wrong.
+    dates = star[DATES.table].where(F.col("bimestre").isin(list(bimesters)))
+    periods = dates.select(period_name("fecha")).distinct().collect()
+    return star.parts(CONSUMPTION_FACT, [name for (name,) in periods])
+
+
 def _by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
     owned = {
         dimension: [name for name in attributes if name in STAR[dimension.table].names]

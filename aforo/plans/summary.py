@@ -36,8 +36,13 @@ class Figures(NamedTuple):
         )
 
     @classmethod
-    def of_star(cls, tables: star.Star, grain: Sequence[str] = REPORT_GRAIN) -> "Figures":
-        return cls(star.tallies(tables, grain), weather.periods(star.days(tables)))
+    def of_star(
+        cls,
+        tables: star.Star,
+        grain: Sequence[str] = REPORT_GRAIN,
+        bimesters: Sequence[int] | None = None,
+    ) -> "Figures":
+        return cls(star.tallies(tables, grain, bimesters), weather.periods(star.days(tables)))
 
     def pinned(self) -> "Figures":
         """Scan the sources once, so that several reports are cheap and agree with each other."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aforo.functions.calendar import period_of
-from aforo.functions.decimals import mean, reported
+from aforo.functions.decimals import mean, ratio, reported
 from aforo.operators.frames import complete
 from aforo.operators.spans import with_run
 from aforo.schema import PERIOD, REPORTED
@@ -43,6 +43,13 @@ def days(feed: DataFrame) -> DataFrame:
     return readings(feed).groupBy("fecha").agg(*day_figures())
 
 
+def unrounded_days(feed: DataFrame) -> DataFrame:
+    """What `predictors` needs of `days`, with the means in double precision."""
+    means = {"temp_promedio": "temperatura", "humedad_promedio": "humedad_relativa"}
+    figures = [ratio(f"sum({of})", f"count({of})").alias(name) for name, of in means.items()]
+    return readings(feed).groupBy("fecha").agg(*figures, F.sum("lluvia").alias("lluvia_total"))
+
+
 def periods(days: DataFrame, hot: float = HOT, cold: float = COLD) -> DataFrame:
     """The weather of each period, every day weighing the same in the means.
 

@@ -45,6 +45,9 @@ class Rule(NamedTuple):
     columns: list[str]
     broken_if: str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.kind} on {self.table}({','.join(self.columns)})"
+
 
 RULES = [
     *[
@@ -69,6 +72,11 @@ RULES = [
 _UNIQUE_FACT_ID = Rule(CONSUMPTION_FACT, "unique", [own_id(CONSUMPTION_FACT)])
 
 
+def row_rules(table: str) -> list[Rule]:
+    """The rules that a row of ``table`` can break by itself: not null, then range, then length."""
+    return [rule for rule in RULES if rule.table == table and rule.broken_if]
+
+
 def rule_violations(tables: Star, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per rule, the rows that break it; for a unique key, the values held more than once."""
     spark = tables[rules[0].table].sparkSession
@@ -140,7 +148,7 @@ def broken_rules(tables: Star) -> list[str]:
         return [(table, kind, name)] if has_repeated_ids(facts, name) else []
 
     checks = concurrently(facts.sparkSession, rules, foreign_keys, fact_ids)
-    return sorted(f"{kind} on {table}({name})" for found in checks for table, kind, name in found)
+    return sorted(str(Rule(table, kind, [name])) for found in checks for table, kind, name in found)
 
 
 def _faulty_rows(tables: Star, rules: Sequence[Rule]) -> list[DataFrame]:

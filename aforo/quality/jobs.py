@@ -1,4 +1,7 @@
-"""Audits of the feeds or the warehouse in a data folder. None of them changes its input."""
+"""Audits of the feeds or the warehouse in a data folder. None of them changes its input.
+
+``side_dir`` is the folder with the expected boroughs, if that is not the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +19,14 @@ from aforo.sources.tables import (
 )
 
 
-def warehouse_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_validation_report(
+    spark: SparkSession, data_dir: str, side_dir: str | None = None
+) -> DataFrame:
     """Report row counts, orphaned facts, duplicate dates and locations, and map coverage."""
     return validation.report(
         read_warehouse(spark, data_dir),
         stored_names(spark, data_dir),
-        read_table(spark, data_dir, "alcaldias_mapa"),
+        read_table(spark, side_dir or data_dir, "alcaldias_mapa"),
     )
 
 
@@ -42,9 +47,9 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.orphans(read_warehouse(spark, data_dir))
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_gaps(spark: SparkSession, data_dir: str, side_dir: str | None = None) -> DataFrame:
     """Find the expected boroughs that would have no data on the map."""
-    expected = read_table(spark, data_dir, "alcaldias_mapa")
+    expected = read_table(spark, side_dir or data_dir, "alcaldias_mapa")
     reporting = inputs.tallies(spark, data_dir, ["alcaldia"])
     uncovered = validation.uncovered_boroughs(expected, reporting)
     return uncovered.orderBy("alcaldia").toDF("alcaldia_sin_datos")

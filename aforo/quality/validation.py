@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.names import fold_accents
+from aforo.operators.checkpoints import checkpointed_with
 from aforo.operators.frames import labels, stack
 from aforo.plans import star
-from aforo.schema import CONSUMPTION_FACT, DATES, DIMENSIONS, LOCATIONS, PERIOD
+from aforo.schema import CONSUMPTION_FACT, DATES, DIMENSIONS, LOCATIONS, STAR
+
+_IS_ORPHAN = " OR ".join(f"{part.table} IS NULL" for part in DIMENSIONS)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,16 +30,23 @@ def orphans(tables: star.Star) -> DataFrame:
 
     ``unresolved`` names those ids, separated by commas.
     """
-    facts = tables[CONSUMPTION_FACT]
-    members = {
-        part.id: tables[part.table].selectExpr(part.id, f"true AS {part.table}")
-        for part in DIMENSIONS
-    }
     lacking = [F.when(F.isnull(part.table), part.id) for part in DIMENSIONS]
     return (
-        star.look_up(facts, members, "left")
-        .where(" OR ".join(f"{part.table} IS NULL" for part in DIMENSIONS))
-        .select(*facts.columns, F.concat_ws(",", *lacking).alias("unresolved"))
+        star.traced_facts(tables)
+        .where(_IS_ORPHAN)
+        .select(*STAR[CONSUMPTION_FACT].names, F.concat_ws(",", *lacking).alias("unresolved"))
+    )
+
+
+def fact_census(tables: star.Star) -> DataFrame:
+    """The ``facts`` and ``orphans`` of each borough, from one scan of the consumption fact.
+
+    Facts that no report shows under a borough, for want of a date or a location, count under null.
+    """
+    return (
+        star.traced_facts(tables, ["alcaldia"])
+        .groupBy(F.when(F.col(DATES.table), F.col("alcaldia")).alias("alcaldia"))
+        .agg(F.count("*").alias("facts"), F.count_if(F.expr(_IS_ORPHAN)).alias("orphans"))
     )
 
 
@@ -55,18 +65,21 @@ def uncovered_boroughs(expected: DataFrame, reporting: DataFrame) -> DataFrame:
 
 def report(tables: star.Star, names: Mapping[str, str], expected: DataFrame) -> DataFrame:
     """All findings, one per row. ``names`` says what to call each table."""
+    census, (facts, orphaned) = checkpointed_with(
+        fact_census(tables), F.sum("facts"), F.sum("orphans")
+    )
+    of_facts = [("row_count", names[CONSUMPTION_FACT], facts or 0), ("orphans", None, orphaned or 0)]
     dates = tables[DATES.table]
-    counts = row_counts({names[table]: rows for table, rows in tables.items()})
+    counts = row_counts({names[one]: tables[one] for one in STAR if one != CONSUMPTION_FACT})
     repeated_dates = duplicates(dates, DATES.key)
     repeated_locations = duplicates(tables[LOCATIONS.table], LOCATIONS.key)
-    uncovered = uncovered_boroughs(expected, star.tallies(tables, [*PERIOD, "alcaldia"]))
     findings = {
         "row_count": counts.toDF("item", "n"),
         "distinct_dates": dates.agg(F.count_distinct("fecha").alias("n")),
-        "orphans": orphans(tables).agg(F.count("*").alias("n")),
         "duplicate_date": repeated_dates.selectExpr("string(fecha) AS item", "count AS n"),
         "duplicate_location": repeated_locations.toDF("item", "subitem", "n"),
-        "uncovered_borough": uncovered.toDF("item"),
+        "uncovered_borough": uncovered_boroughs(expected, census).toDF("item"),
     }
-    named = (rows.withColumn("check_name", F.lit(check)) for check, rows in findings.items())
+    named = [rows.withColumn("check_name", F.lit(check)) for check, rows in findings.items()]
+    named.append(labels(expected.sparkSession, of_facts, ["check_name", "item", "n"]))
     return stack(named).select("check_name", "item", "subitem", "n")

@@ -59,6 +59,14 @@ def output_folder(spark: SparkSession, wanted: str | None = None) -> str:
     return wanted or f"{shared_folder(spark)}/aforo-{uuid.uuid4().hex}"
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, which can be changed without affecting ``spark``."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aforo.operators.checkpoints import measured
-from aforo.operators.frames import with_computed
+from aforo.operators.frames import labels, stack, with_computed
 from aforo.operators.joins import lookup_join
 from aforo.runtime import concurrently
 from aforo.schema import DATE, INT, MAX_LENGTH, MEASURE, TEXT, WALL_CLOCK
-from aforo.sources.files import source_file_name
+from aforo.sources.files import Files, is_hidden, source_file_name
 from aforo.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
 NULL_TOKEN = "NA"
 
+# The number of the one line that stands for a file which Spark will not open.
+_UNREAD = 0
+
 # One field, quoted or bare. Possessive repeats keep long lines from exhausting the stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
@@ -64,19 +67,60 @@ class Staged(NamedTuple):
 
 
 def read_lines(
-    spark: SparkSession, path: str, work_folder: str, null_token: str = NULL_TOKEN
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    work_folder: str,
+    null_token: str = NULL_TOKEN,
 ) -> DataFrame:
-    """The lines of a UTF-8 file, or of the files in a folder, kept under ``work_folder``.
+    """The lines of the UTF-8 files in ``folder``.
 
-    Spark reads a large file in blocks. Row ids run on within a block, so a line's number is its
-    id plus one shift per block, and only the table of blocks has to be sorted.
+    Numbering lines takes a copy, and only faults need numbers. In nearly every file the one line
+    that does not fit ``schema`` is its header. The other lines of such a file are read where they
+    lie and have no ``line_no``; just the remaining files are copied under ``work_folder``.
     """
-    numbered = spark.read.text(path).select(
+    text = _text(spark, folder).withColumn("null_token", F.lit(null_token))
+    first_lines = text.where("block_start = 0").withColumn("row_id", F.monotonically_increasing_id())
+    headers = first_lines.groupBy("file_name").agg(F.min_by("line_text", "row_id").alias("header"))
+    misfits = (
+        malformed_lines(text.withColumn("line_no", F.lit(2)), schema)
+        .groupBy("file_name")
+        .agg(F.expr("IF(count(*) = 1, first(line_text), NULL) AS only_misfit"))
+    )
+    files = measured(headers.join(misfits, "file_name", "left"))
+    is_usual = F.col("header").eqNullSafe(F.col("only_misfit"))
+
+    usual = lookup_join(text, files._replace(frame=files.frame.where(is_usual)), ["file_name"])
+    lines = [usual.where("line_text != header").withColumn("line_no", F.lit(None).cast("long"))]
+    # These are some of the names that the client has listed already, in order to read the folder.
+    if others := [row.file_name for row in files.frame.where(~is_usual).select("file_name").collect()]:
+        lines.append(_numbered(text.where(F.col("file_name").isin(others)), work_folder))
+    if hidden := [(name, _UNREAD, "") for name in _hidden_deliveries(spark, folder)]:
+        lines.append(labels(spark, hidden, ["file_name", "line_no", "line_text"]))
+    token = F.lit(null_token).alias("null_token")
+    return stack(lines).select("file_name", "line_no", "line_text", token)
+
+
+def _text(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder).select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
+
+
+def _hidden_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    names = Files(spark, folder).names(folder)
+    hidden = (name for name in names if is_hidden(name) and not name.endswith(".crc"))
+    return [name for name in hidden if ".csv" in name.lower()]
+
+
+def _numbered(text: DataFrame, work_folder: str) -> DataFrame:
+    """Spark reads a large file in blocks, and row ids run on within a block.
+
+    So a line's number is its id plus one shift per block, and only the blocks have to be sorted.
+    """
+    numbered = text.withColumn("row_id", F.monotonically_increasing_id())
     lines = write_table(numbered, f"{work_folder}/lines")
     block = ["file_name", "block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
@@ -85,19 +129,15 @@ def read_lines(
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .select(*block, (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lookup_join(lines, shifts, block).select(
-        "file_name",
-        (F.col("row_id") + F.col("shift")).alias("line_no"),
-        "line_text",
-        F.lit(null_token).alias("null_token"),
-    )
+    return lookup_join(lines, shifts, block).withColumn("line_no", F.col("row_id") + F.col("shift"))
 
 
 def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The data lines that would stop a load, with the ``reason`` and leftmost faulty field.
 
     Reasons are ``encoding``, ``quoting``, ``field_count``, ``too_long`` and ``bad_value``; only
-    the last two have a ``field_no``.
+    the last two have a ``field_no``. A file that Spark will not open, as its name begins with a
+    dot or an underscore, appears as its line 0 with the reason ``hidden_name``.
     """
     places = defaultdict(list)
     for index, field in enumerate(schema):
@@ -106,13 +146,14 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     sound = f"transform(fields, (field, index) -> field = null_token OR CASE {rules} END)"
     first_unsound = f"int(array_position({sound}, false))"
     line_fault = f"""
-        CASE WHEN NOT is_valid_utf8(line_text) THEN 'encoding'
+        CASE WHEN line_no = {_UNREAD} THEN 'hidden_name'
+             WHEN NOT is_valid_utf8(line_text) THEN 'encoding'
              WHEN fields IS NULL THEN 'quoting'
              WHEN size(fields) != {len(schema)} THEN 'field_count' END"""
     texts = [no for no, field in enumerate(schema, start=1) if field.dataType == TEXT]
     field_fault = F.when(F.col("field_no").isin(texts), "too_long").otherwise("bad_value")
     return (
-        _split(lines.where(~_is_plain(schema)))
+        _split(lines.where(F.isnotnull("line_no") & ~_is_plain(schema)))
         .selectExpr("*", f"{line_fault} AS line_fault")
         .selectExpr("*", f"IF(line_fault IS NULL, {first_unsound}, NULL) AS field_no")
         .where("field_no IS DISTINCT FROM 0")
@@ -167,7 +208,7 @@ def _split(lines: DataFrame) -> DataFrame:
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         well_quoted, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     )
-    return with_computed(lines.where("line_no != 1"), "fields", fields)
+    return with_computed(lines.where("line_no IS DISTINCT FROM 1"), "fields", fields)
 
 
 def _value(raw: str, field: StructField) -> str:

@@ -39,7 +39,8 @@ def delivered_lines(
     name = f"{feed.name}_csv"
     files = Files(spark, data_dir)
     if files.exists(f"{data_dir}/{name}"):
-        return csv.read_lines(spark, f"{data_dir}/{name}", f"{work_folder}/{name}", null_token)
+        folder, work_folder = f"{data_dir}/{name}", f"{work_folder}/{name}"
+        return csv.read_lines(spark, folder, feed.schema, work_folder, null_token)
     if not files.exists(f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} holds neither {name}/ nor {name}.parquet")
     lines = read_table(spark, data_dir, name)

@@ -11,6 +11,11 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Files:
     """Hadoop's file system API, so that local, HDFS and object store paths work alike."""
 
@@ -40,6 +45,19 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def versions(self, path: str) -> dict[str, list[int]]:
+        """The size and modification time of each file that Spark reads at or below ``path``."""
+        found = {}
+        for entry in self._system.listStatus(self._path(path)):
+            name = entry.getPath().toString()
+            if is_hidden(name.rpartition("/")[2]):
+                continue
+            if entry.isDirectory():
+                found |= self.versions(name)
+            else:
+                found[name] = [entry.getLen(), entry.getModificationTime()]
+        return found
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -78,6 +96,12 @@ class OwnFolder(Files):
     def remove(self) -> None:
         self._system.delete(self._path(self.path), True)
 
+    def empty(self, but: str) -> None:
+        """Remove everything in the folder except the entry named ``but``."""
+        for name in self.names(self.path):
+            if name != but:
+                self._system.delete(self._path(f"{self.path}/{name}"), True)
+
     def __enter__(self) -> str:
         return self.path
 

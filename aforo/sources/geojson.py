@@ -28,11 +28,12 @@ def features(documents: DataFrame, name_property: str = NAME_PROPERTY) -> DataFr
     The document, the feature and the coordinates are parsed in turn, so that a Point or a broken
     feature cannot spoil its neighbours. A body that is not valid JSON gives no rows.
     """
-    # The parser forgives a cut-off or overlong body; a marker behind it is reached only if the
-    # body is exactly one JSON value.
-    marked = F.concat(F.lit('{"document":'), "body", F.lit(',"whole":true}'))
-    parsed = _parse(marked, "document struct<features array<string>>, whole boolean")
-    listed = F.when(F.col("parsed.whole"), F.col("parsed.document.features"))
+    # The parser forgives a cut-off or overlong body. In a list, a marker that no body can hold
+    # is the second element only if the body is exactly one JSON value.
+    seal = F.md5("body")
+    marked = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = _parse(marked, "array<struct<features array<string>, seal string>>")
+    listed = F.when(F.get("parsed", 1)["seal"] == F.col("seal"), F.get("parsed", 0)["features"])
     feature = _parse(
         F.col("text"),
         f"properties struct<`{name_property}` string>,"
@@ -41,7 +42,7 @@ def features(documents: DataFrame, name_property: str = NAME_PROPERTY) -> DataFr
     kind = F.col("feature.geometry.type")
     rings = _parse(F.col("feature.geometry.coordinates"), "array<array<array<double>>>")
     return (
-        documents.select("file_name", parsed.alias("parsed"))
+        documents.select("file_name", parsed.alias("parsed"), seal.alias("seal"))
         .select("file_name", F.posexplode(listed).alias("index", "text"))
         .transform(with_computed, "feature", feature)
         .transform(with_computed, "rings", F.when(kind == "Polygon", rings))

@@ -15,7 +15,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from copy import deepcopy
 from functools import partial
 
@@ -23,22 +23,34 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aforo.operators.checkpoints import Measured, size_aggregates, sized
 from aforo.runtime import concurrently
 from aforo.sources.files import Files, OwnFolder
 
-# A stream appends a folder per batch. At every so many folders, the small ones are merged.
+# A stream appends in every batch. At every so many appends, the small folders are merged.
 COMPACT_EVERY = 30
 SMALL_FOLDER_BYTES = 64 * 2**20
 
 _DRAFT_NAME = re.compile(r"(\d{8,})-[0-9a-f]{32}")
 _DISCARDED = "_DISCARDED"
-_PART = "part"
+
+# Rows that have a column of this name are stored in one folder for each of its values.
+PART = "part"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+# The folders of the drafts that this process has begun and neither published nor abandoned.
+_unfinished: dict[str, OwnFolder] = {}
 
 
 class StaleDraftError(RuntimeError):
     """The draft was discarded, or another writer published first."""
 
 
+def by_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Add the column `PART`, and gather its rows so that tasks do not leave a file in each part."""
+    return rows.withColumn(PART, part).hint("rebalance", PART)
+
+
 class Store:
     """The releases kept under ``root``."""
 
@@ -80,17 +92,20 @@ class Store:
     def discard_unpublished(self) -> list[str]:
         """Mark the drafts that stopped writers left, so that none can be published later.
 
-        Their files stay, as this run did not make them; `unused_folders` lists them.
+        The tables of those that this process began are removed. Those of another process stay,
+        since the library deletes nothing that it did not make; `unused_folders` lists them.
         """
         upcoming = self.latest().number + 1
         leftovers = [
-            self.data_path(name)
+            name
             for name, number in self._drafts().items()
             if number == upcoming and not self.is_discarded(name)
         ]
-        for path in leftovers:
-            self.files.write_text(f"{path}/{_DISCARDED}", "")
-        return leftovers
+        for name in leftovers:
+            self.files.write_text(f"{self.data_path(name)}/{_DISCARDED}", "")
+            if own := _unfinished.pop(name, None):
+                own.empty(but=_DISCARDED)
+        return list(map(self.data_path, leftovers))
 
     def is_discarded(self, folder: str) -> bool:
         return self.files.exists(f"{self.data_path(folder)}/{_DISCARDED}")
@@ -138,6 +153,21 @@ class Release(Mapping[str, DataFrame]):
     def folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
+    def measured(self, table: str) -> Measured:
+        """``table`` with the size noted when it was written; if none was, it is counted now."""
+        rows, size = self[table], self._tables[table].get("size")
+        return Measured(rows, *size) if size else sized(rows)
+
+    def parts(self, table: str, wanted: Collection[str]) -> DataFrame:
+        """The rows in the ``wanted`` parts or in none. The files of other parts are not opened."""
+        names = {None, _NULL_PART, *wanted}
+        return self._read(table, [one for one in self.folders(table) if _part_of(one) in names])
+
+    def with_writers(self, table: str) -> DataFrame:
+        """``table`` with ``written_by``: the number of the release that wrote the row's file."""
+        number = F.regexp_extract("_metadata.file_path", f".*/data/{_DRAFT_NAME.pattern}/", 1)
+        return self[table].withColumn("written_by", number.cast("int"))
+
     def amend(self) -> "Draft":
         """A draft of the next release that starts with this one's tables."""
         return Draft(self.store, self.number + 1, deepcopy(self._tables), deepcopy(self.marks))
@@ -161,6 +191,7 @@ class Draft(Release):
         super().__init__(store, number, tables, marks)
         self._home = OwnFolder(store.spark, store.data_path(), f"{number:08d}")
         self._unchanged = self._record()
+        _unfinished[self._home.name] = self._home
 
     def __enter__(self) -> "Draft":
         return self
@@ -171,32 +202,36 @@ class Draft(Release):
         else:
             self.abandon()
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``table``."""
-        folder, path = self._new_folder(table)
-        rows.write.parquet(path)
-        self._set(table, rows, [folder])
-
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Add ``rows`` to ``table`` and return their number. No rows, no change."""
-        folder, path = self._new_folder(table)
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
-        count = written.get["rows"]
-        if count or table not in self:
-            self._set(table, rows, [*self.folders(table), folder])
-            if len(self.folders(table)) % COMPACT_EVERY == 0:
+    def write(self, table: str, rows: DataFrame) -> Measured:
+        """Make ``rows`` the whole content of ``table``, and return them as stored."""
+        self.drop(table)
+        return self.append(table, rows)
+
+    def append(self, table: str, rows: DataFrame, replacing: bool = False) -> Measured:
+        """Add ``rows`` to ``table`` and return them as stored. No rows, no change.
+
+        With ``replacing``, the parts that ``rows`` belong to lose the rows that they had.
+        """
+        columns = rows.drop(PART)
+        folders, size = self._save(table, rows)
+        if size[0] or table not in self:
+            replaced = set(map(_part_of, folders)) if replacing else set()
+            kept = [one for one in self.folders(table) if _part_of(one) not in replaced]
+            before = self._tables[table].get("size") if table in self else [0, 0]
+            self._tables[table] = {
+                "schema": columns.schema.jsonValue(),
+                "folders": kept + folders,
+                "size": list(map(sum, zip(before, size))) if before and not replacing else None,
+            }
+            appends = {one.partition(f"/{PART}=")[0] for one in self.folders(table)}
+            if len(appends) % COMPACT_EVERY == 0:
                 self._compact(table)
-        return count
+        return Measured(self._read(table, folders), *size)
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
-        """Keep ``table`` in one folder per value of ``part``; replace those found in ``rows``."""
-        folder, path = self._new_folder(table)
-        # Without rebalancing, every task would leave a small file in every part.
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-        delivered = [name for name in self.store.files.names(path) if name.startswith(_PART)]
-        others = [kept for kept in self.folders(table) if kept.split("/")[-1] not in delivered]
-        self._set(table, rows, others + [f"{folder}/{name}" for name in delivered])
+    def split(self, table: str, parted: Callable[[DataFrame], DataFrame]) -> None:
+        """Move the rows that were stored without parts into the parts that ``parted`` adds."""
+        if whole := [one for one in self.folders(table) if _part_of(one) is None]:
+            self._rewrite(table, whole, parted)
 
     def drop(self, table: str) -> None:
         """Leave ``table`` out of this release, if it is there."""
@@ -209,6 +244,7 @@ class Draft(Release):
             return
         if self.store.is_discarded(self._home.name):
             raise StaleDraftError(f"{self._home.path} was discarded by a restart")
+        _unfinished.pop(self._home.name, None)
         try:
             self.store.files.write_text(self.store.release_path(self.number), self._record())
         except FileExistsError as error:
@@ -216,23 +252,41 @@ class Draft(Release):
 
     def abandon(self) -> None:
         """Remove what this draft wrote."""
+        _unfinished.pop(self._home.name, None)
         self._home.remove()
 
     def _compact(self, table: str) -> None:
-        small, large = [], []
+        whole, parts = [], []
         for folder in self.folders(table):
-            size = self.store.files.size(self.store.data_path(folder))
-            (small if size < SMALL_FOLDER_BYTES else large).append(folder)
-        if len(small) > 1:
-            self.write(table, self._read(table, small).hint("rebalance"))
-            self._tables[table]["folders"] += large
-
-    def _new_folder(self, table: str) -> tuple[str, str]:
-        folder = f"{self._home.name}/{table}-{uuid.uuid4().hex[:8]}"
-        return folder, self.store.data_path(folder)
-
-    def _set(self, table: str, rows: DataFrame, folders: list[str]) -> None:
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders}
+            if self.store.files.size(self.store.data_path(folder)) < SMALL_FOLDER_BYTES:
+                (whole if _part_of(folder) is None else parts).append(folder)
+        if len(whole) > 1:
+            self._rewrite(table, whole, lambda rows: rows.hint("rebalance"))
+        if len(parts) > len(set(map(_part_of, parts))):
+            same_part = F.regexp_extract("_metadata.file_path", f"/{PART}=([^/]*)/[^/]*$", 1)
+            self._rewrite(table, parts, lambda rows: by_part(rows, same_part))
+
+    def _rewrite(
+        self, table: str, folders: list[str], arranged: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        new, _ = self._save(table, arranged(self._read(table, folders)))
+        self._tables[table]["folders"] = sorted({*self.folders(table), *new} - set(folders))
+
+    def _save(self, table: str, rows: DataFrame) -> tuple[list[str], list[int]]:
+        """Write ``rows``; return their folders, and their number and bytes."""
+        folder, size = f"{self._home.name}/{table}-{uuid.uuid4().hex[:8]}", Observation()
+        path, writer = self.store.data_path(folder), rows.observe(size, *size_aggregates(rows)).write
+        if PART not in rows.columns:
+            writer.parquet(path)
+            folders = [folder]
+        else:
+            writer.partitionBy(PART).parquet(path)
+            folders = [f"{folder}/{name}" for name in self.store.files.names(path) if _part_of(name)]
+        return folders, [size.get["rows"], size.get["bytes"]]
 
     def _record(self) -> str:
         return json.dumps({"tables": self._tables, "marks": self.marks}, sort_keys=True)
+
+
+def _part_of(folder: str) -> str | None:
+    return folder.partition(f"{PART}=")[2] or None

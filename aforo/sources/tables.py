@@ -1,5 +1,7 @@
 """The Parquet inputs of a data folder, each stored as ``<name>.parquet`` with a fixed schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aforo import schema
@@ -39,15 +41,13 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_clima")
 
 
-def read_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    """The named tables, by default all five, of the warehouse in ``data_dir``.
+def read_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Mapping[str, DataFrame]:
+    """At least the named tables, by default all five, of the warehouse in ``data_dir``.
 
     That is its latest release or, where nothing was published, the old warehouse's files.
     """
-    release = Store(spark, data_dir).latest()
-    return {
-        table: release[table] if release else read_table(spark, data_dir, OLD_WAREHOUSE[table])
-        for table in tables or schema.STAR
+    return Store(spark, data_dir).latest() or {
+        table: read_table(spark, data_dir, OLD_WAREHOUSE[table]) for table in tables or schema.STAR
     }
 
 

@@ -1,11 +1,17 @@
 """Staged feeds as streams.
 
-A feed that is a folder is followed in place, and files added to it are picked up by the next
-run. A feed that is one file is history, to be read once. Spark takes a file whole or not at all,
-so it is cut into instalments, and each is handed to a run that resumes from the one before.
+A feed is a set of Parquet files, be it one file or a folder. Each run compares them with the
+paths, sizes and modification times that earlier runs noted. It takes in the unseen files and
+refuses to go on if a known one has changed, since its new rows could not be told from its old.
+
+Spark takes a file whole or not at all. Unseen files are therefore cut into instalments, and each
+is handed to a run that resumes from the one before. Only a feed that has enough files for several
+batches when the stream first starts needs no cutting, and is read where it lies from then on.
 """
 
+import json
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -14,13 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from aforo.runtime import concurrently
 from aforo.sources.files import Files, OwnFolder
 from aforo.sources.store import Release, Store
-from aforo.sources.tables import INPUTS, read_table
+from aforo.sources.tables import INPUTS
 from aforo.streaming.sink import Flow
 
 # A backlog is taken in about this many batches, or in more if they would exceed the limit.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_SOURCES = "_sources.json"
+
+
+class ChangedSourceError(RuntimeError):
+    """A file that a stream has taken in is no longer what it was."""
+
 
 def follow(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
@@ -42,7 +54,8 @@ def catch_up(
 
     ``feeds`` names each input table with the columns that the flow uses.
     """
-    opening = [partial(_Inbox, store, data_dir, *feed) for feed in feeds.items()]
+    home = f"{store.root}/arrivals/{build.__name__}"
+    opening = [partial(_Inbox, store, home, data_dir, *feed) for feed in feeds.items()]
     inboxes = concurrently(store.spark, *opening)
     flow = build(*[inbox.stream for inbox in inboxes])
     while True:
@@ -55,38 +68,68 @@ def catch_up(
 
 
 class _Inbox:
-    """The folder that a feed's ``stream`` reads, and any instalments still to be put there."""
-
-    def __init__(self, store: Store, data_dir: str, table: str, columns: Sequence[str]):
-        self._files = store.files
-        self._waiting = f"{store.root}/instalments/{table}"
-        self._folder = f"{data_dir}/{table}.parquet"
-        source = Files(store.spark, self._folder)
-        if source.is_folder(self._folder):
-            backlog = _data_files(source, self._folder)
-        else:
-            self._folder = f"{store.root}/inbox/{table}"
-            self._files.make_folder(self._folder)
-            if not self._files.exists(self._waiting):
-                self._cut(read_table(store.spark, data_dir, table).select(*columns), store)
-            backlog = _data_files(self._files, self._waiting)
-        self._per_batch = min(max(len(backlog) // BATCHES, 1), MAX_FILES_PER_BATCH)
-        self.stream = follow(store.spark, self._folder, table, self._per_batch)
-
-    def receive(self) -> int:
-        """Put the next instalment within the stream's reach; return the files still waiting."""
-        names = _data_files(self._files, self._waiting)
-        for name in names[: self._per_batch]:
-            self._files.move(f"{self._waiting}/{name}", f"{self._folder}/{name}")
-        return len(names[self._per_batch :])
+    """A feed's ``stream``, and the instalments that are still to be put within its reach.
 
-    def _cut(self, rows: DataFrame, store: Store) -> None:
-        """Copy ``rows`` in their order into about `BATCHES` files, which appear all at once."""
-        per_file = math.ceil(rows.count() / BATCHES)
-        with OwnFolder(store.spark, f"{store.root}/instalments", "cutting") as work:
-            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{work}/files")
-            self._files.move(f"{work}/files", self._waiting)
+    Each intake is a numbered folder with its instalments and the list of their source files,
+    which appear together or not at all.
+    """
 
+    def __init__(self, store: Store, home: str, data_dir: str, table: str, columns: Sequence[str]):
+        self._spark, self._files = store.spark, store.files
+        self._table, self._columns = table, columns
+        self._intakes, self._folder = f"{home}/{table}/intakes", f"{home}/{table}/inbox"
+        self._files.make_folder(self._folder)
+        in_place, backlog = self._take_in(f"{data_dir}/{table}.parquet")
+
+        self._waiting = sorted(self._files.versions(self._intakes))
+        self._per_batch = _files_per_batch(len(self._waiting))
+        self.stream = follow(self._spark, self._folder, table, self._per_batch)
+        if in_place:
+            self.stream = self.stream.union(
+                follow(self._spark, in_place, table, _files_per_batch(backlog))
+            )
 
-def _data_files(files: Files, folder: str) -> list[str]:
-    return [name for name in files.names(folder) if not name.startswith(("_", "."))]
+    def receive(self) -> int:
+        """Put the next instalment within the stream's reach; return the files still waiting."""
+        for path in self._waiting[: self._per_batch]:
+            self._files.move(path, f"{self._folder}/{path.rpartition('/')[2]}")
+        del self._waiting[: self._per_batch]
+        return len(self._waiting)
+
+    def _take_in(self, feed: str) -> tuple[str | None, int]:
+        """Note and cut the unseen files; return any folder read in place, and their number."""
+        source = Files(self._spark, feed)
+        present = source.versions(feed)
+        numbers = [name for name in self._files.names(self._intakes) if name.isdigit()]
+        notes = [self._files.read_text(f"{self._intakes}/{one}/{_SOURCES}") for one in numbers]
+        earlier = list(map(json.loads, notes))
+        known = {path: version for intake in earlier for path, version in intake["files"].items()}
+        if changed := [path for path in present if known.get(path, present[path]) != present[path]]:
+            raise ChangedSourceError(
+                f"{changed[0]} has changed since it was read; deliver new rows in new files"
+            )
+
+        unseen = {path: version for path, version in present.items() if path not in known}
+        if earlier:
+            in_place = earlier[0]["in_place"]
+        else:
+            in_place = source.qualified(feed) if len(present) >= BATCHES else None
+        if unseen or not earlier:
+            with OwnFolder(self._spark, self._intakes, "_cutting") as work:
+                intake, note = f"{work}/intake", {"files": unseen, "in_place": in_place}
+                self._cut([path for path in unseen if path.rpartition("/")[0] != in_place], intake)
+                self._files.write_text(f"{intake}/{_SOURCES}", json.dumps(note))
+                self._files.move(intake, f"{self._intakes}/{len(earlier):08d}")
+        return in_place, len(unseen)
+
+    def _cut(self, paths: list[str], folder: str) -> None:
+        """Copy the rows of ``paths`` into `BATCHES` files, or into more if they are many."""
+        if paths:
+            literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+            rows = self._spark.read.schema(INPUTS[self._table]).parquet(*literal)
+            per_file = math.ceil(rows.count() / BATCHES)
+            rows.select(*self._columns).write.option("maxRecordsPerFile", per_file).parquet(folder)
+
+
+def _files_per_batch(backlog: int) -> int:
+    return min(max(backlog // BATCHES, 1), MAX_FILES_PER_BATCH)

@@ -15,7 +15,7 @@ from aforo.plans import consumption, summary, weather
 from aforo.schema import CONSUMPTION_FACT, PERIOD
 from aforo.sources.store import Draft
 from aforo.streaming.sink import Flow
-from aforo.warehouse import inserts, members
+from aforo.warehouse import inserts, maintenance, members
 
 
 def consumption_ingest(consumption_feed: DataFrame) -> Flow:
@@ -30,10 +30,15 @@ def consumption_ingest(consumption_feed: DataFrame) -> Flow:
 
 
 def weather_daily(weather_feed: DataFrame) -> Flow:
-    """Keep the table ``weather_daily``, replacing the days that a batch adds readings to."""
+    """Keep the weather fact, replacing the days that a batch adds readings to.
+
+    The table ``weather_daily`` has the same days under their dates, with their numbers of readings.
+    """
     table = "weather_daily"
 
     def apply(draft: Draft, days: DataFrame) -> None:
+        days = checkpointed(days)
+        maintenance.replace_days(draft, days)
         if table in draft:
             days = upsert(draft[table], days, ["fecha"]).drop("action")
         draft.write(table, days)

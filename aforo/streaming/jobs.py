@@ -1,6 +1,7 @@
 """Jobs that bring the tables in ``out`` up to date with the feeds of a data folder, then stop.
 
-Run again with the same ``out``, a job goes on where it left off, also after a crash.
+Run again with the same ``out``, a job goes on where it left off, also after a crash. It reads the
+files that it has not seen, in whatever data folder, and refuses one that has changed.
 """
 
 from collections.abc import Callable

@@ -5,13 +5,14 @@ therefore published in one release together with the batch's number, and a batch
 published already is not applied again.
 """
 
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aforo.runtime import SHUFFLE_PARTITIONS, state_partitions
+from aforo.runtime import SHUFFLE_PARTITIONS, own_session, state_partitions
 from aforo.sources.store import Draft, Store
 
 
@@ -66,21 +67,25 @@ class Flow(NamedTuple):
         progress = f"{store.root}/progress/{self.name}"
         if self.mark in store.latest().marks and not store.files.exists(progress):
             raise ProgressMismatchError(f"{store.root} holds batches, but {progress} is gone")
-        writer = (
-            self.stream.writeStream.outputMode(self.mode)
+        stream = self.stream if self.mode == "append" else _with_few_partitions(self.stream)
+        return (
+            stream.writeStream.outputMode(self.mode)
             .foreachBatch(lambda batch, batch_id: self.commit(store, batch, batch_id))
             .option("checkpointLocation", progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        if self.mode == "append":
-            return writer.start()
-
-        # Running totals are few, and every partition of them writes files in every batch. A
-        # stream takes its number of partitions from the session at the moment it starts.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, state_partitions(self.stream.sparkSession))
-        try:
-            return writer.start()
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+
+
+def _with_few_partitions(stream: DataFrame) -> DataFrame:
+    """Running totals are few, and every partition of them writes files in every batch.
+
+    A stream takes its number of partitions from its session, so it is moved to one of its own.
+    """
+    session, name = own_session(stream.sparkSession), f"stream_{uuid.uuid4().hex}"
+    session.conf.set(SHUFFLE_PARTITIONS, state_partitions(session))
+    stream.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -1,7 +1,11 @@
 """Adding dimension members and facts to a draft, under ids that last until the next full load.
 
 The highest id given out in each table is kept among the release's marks, like a sequence, so an
-append does not have to scan the stored facts.
+append does not have to scan the stored facts. Consumption facts are stored in a folder per period.
+
+An insert cannot break a unique or a foreign key: its ids are fresh, its members unseen, and its
+facts take the ids of stored members. In a constrained warehouse the other rules are checked on
+the rows as they are written.
 """
 
 from collections.abc import Mapping
@@ -10,11 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from aforo.functions.calendar import period_name
 from aforo.operators.checkpoints import Measured, measured
 from aforo.operators.frames import complete, stack
 from aforo.operators.joins import lookup_join
-from aforo.operators.merge import absent_from, with_fresh_ids
 from aforo.plans import consumption
+from aforo.quality.constraints import row_rules
 from aforo.runtime import concurrently
 from aforo.schema import (
     CONSUMPTION_FACT,
@@ -25,8 +30,9 @@ from aforo.schema import (
     Dimension,
     own_id,
 )
-from aforo.sources.store import Draft
+from aforo.sources.store import PART, Draft, by_part
 from aforo.warehouse import members
+from aforo.warehouse.gates import CONSTRAINED, BrokenRulesError, LoadRefused
 
 Ids = Mapping[Dimension, Measured]
 
@@ -39,32 +45,59 @@ def note_highest_ids(draft: Draft) -> dict[str, int]:
     Ids that facts refer to count too, so that a new member never adopts a stored orphan.
     """
     if _HIGHEST_IDS not in draft.marks:
-        highest = dict.fromkeys(map(own_id, STAR), 0)
-        if stored := [draft[table] for table in STAR if table in draft]:
-            rows = stack(stored)
-            maxima = [F.max(name).alias(name) for name in rows.columns if name in highest]
-            highest |= rows.agg(*maxima).fillna(0).first().asDict()
-        draft.marks[_HIGHEST_IDS] = highest
+        draft.marks[_HIGHEST_IDS] = dict.fromkeys(map(own_id, STAR), 0)
+        reserve_ids(draft, [draft[table] for table in STAR if table in draft])
     return dict(draft.marks[_HIGHEST_IDS])
 
 
-def insert(draft: Draft, table: str, rows: DataFrame) -> int:
-    """Append ``rows`` to a warehouse table under fresh ids and return their number."""
+def reserve_ids(draft: Draft, tables: list[DataFrame]) -> None:
+    """Give out no id from now on that any of ``tables`` holds or refers to."""
+    highest = note_highest_ids(draft)
+    if tables:
+        rows = stack(tables)
+        names = [name for name in rows.columns if name in highest]
+        maxima = [F.greatest(F.max(name), F.lit(highest[name])).alias(name) for name in names]
+        draft.marks[_HIGHEST_IDS].update(rows.agg(*maxima).first().asDict())
+
+
+def insert(draft: Draft, table: str, rows: DataFrame, replacing: bool = False) -> Measured:
+    """Append ``rows`` to a warehouse table under fresh ids, and return them as stored.
+
+    Consumption facts bring their ``fecha``. With ``replacing`` they take over their periods.
+    """
     name, *columns = STAR[table].names
-    given = Observation()
+    if table == CONSUMPTION_FACT:
+        rows, columns = by_part(rows, period_name("fecha")), [*columns, PART]
     numbered = with_fresh_ids(rows.select(columns), name, above=note_highest_ids(draft)[name])
-    count = draft.append(table, numbered.observe(given, F.max(name).alias(name)))
-    if count:
-        draft.marks[_HIGHEST_IDS].update(given.get)
-    return count
 
+    seen, rules = Observation(), row_rules(table) if draft.marks.get(CONSTRAINED) else []
+    breaches = [F.expr(f"count_if({rule.broken_if})").alias(str(rule)) for rule in rules]
+    stored = draft.append(table, numbered.observe(seen, F.max(name).alias(name), *breaches), replacing)
+    if stored.rows:
+        figures = seen.get
+        if broken := [str(rule) for rule in rules if figures[str(rule)]]:
+            raise BrokenRulesError(broken)
+        draft.marks[_HIGHEST_IDS][name] = figures[name]
+    return stored
 
-def extend(draft: Draft, dimension: Dimension, offered: DataFrame | Measured) -> int:
-    """Insert the offered members that the dimension lacks. Stored rows are never touched."""
-    if dimension.table in draft:
-        offered = measured(offered)
-        offered = absent_from(_among(draft, dimension, offered), offered.frame, dimension.key)
-    return insert(draft, dimension.table, offered)
+
+def extend(draft: Draft, dimension: Dimension, offered: DataFrame) -> Measured:
+    """Insert the offered members that the dimension lacks, and return the ids of all offered.
+
+    Stored rows are never touched. They are read once, and only the offered ones are shuffled.
+    """
+    columns = [*dimension.key, dimension.id]
+    if dimension.table not in draft:
+        _require_no_references(draft, dimension)
+        return insert(draft, dimension.table, offered).select(*columns)
+    wanted = measured(offered)
+    stored = lookup_join(draft[dimension.table], wanted, dimension.key, "left_semi")
+    known = ids_by_key(stored, dimension)
+    if known.rows == wanted.rows:
+        return known
+    unseen = lookup_join(wanted.frame, known, dimension.key, "left_anti")
+    new = insert(draft, dimension.table, unseen).select(*columns)
+    return Measured(known.frame.union(new.frame), wanted.rows, known.bytes + new.bytes)
 
 
 def ids_by_key(stored: DataFrame, dimension: Dimension) -> Measured:
@@ -75,31 +108,24 @@ def ids_by_key(stored: DataFrame, dimension: Dimension) -> Measured:
 
 def extend_all(draft: Draft, offered: Mapping[Dimension, DataFrame]) -> Ids:
     """`extend` several dimensions at the same time, and return the ids of the offered members."""
-
-    def extended(dimension: Dimension) -> Measured:
-        if dimension.table not in draft:
-            insert(draft, dimension.table, offered[dimension])
-            return measured(draft[dimension.table].select(*dimension.key, dimension.id))
-        wanted = measured(offered[dimension])
-        extend(draft, dimension, wanted)
-        return ids_by_key(_among(draft, dimension, wanted), dimension)
-
     note_highest_ids(draft)
-    ids = concurrently(draft.spark, *[partial(extended, dimension) for dimension in offered])
+    ids = concurrently(draft.spark, *[partial(extend, draft, *one) for one in offered.items()])
     return dict(zip(offered, ids))
 
 
-def insert_facts(draft: Draft, table: str, rows: DataFrame, ids: Ids) -> int:
-    """`insert` facts that are given by their natural keys."""
+def insert_facts(
+    draft: Draft, table: str, rows: DataFrame, ids: Ids, replacing: bool = False
+) -> int:
+    """`insert` facts that are given by their natural keys, and return their number."""
     for dimension in FOREIGN_KEYS[table]:
         rows = lookup_join(rows, ids[dimension], dimension.key)
-    return insert(draft, table, rows)
+    return insert(draft, table, rows, replacing).rows
 
 
-def append_consumption(draft: Draft, feed: DataFrame) -> int:
-    """Extend the three dimensions by a delivery, append its facts and return their number."""
+def append_consumption(draft: Draft, feed: DataFrame, replacing: bool = False) -> int:
+    """Extend the three dimensions by a delivery, `insert` its facts and return their number."""
     ids = extend_all(draft, members.of_delivery(feed))
-    return insert_facts(draft, CONSUMPTION_FACT, consumption.facts(feed), ids)
+    return insert_facts(draft, CONSUMPTION_FACT, consumption.facts(feed), ids, replacing)
 
 
 def append_weather(draft: Draft, days: DataFrame) -> int:
@@ -108,6 +134,7 @@ def append_weather(draft: Draft, days: DataFrame) -> int:
     return insert_facts(draft, WEATHER_FACT, days, ids)
 
 
-def _among(draft: Draft, dimension: Dimension, offered: Measured) -> DataFrame:
-    """The stored members that were offered. A small delivery thus shuffles no large dimension."""
-    return lookup_join(draft[dimension.table], offered, dimension.key, "left_semi")
+def _require_no_references(draft: Draft, dimension: Dimension) -> None:
+    for fact, dimensions in FOREIGN_KEYS.items():
+        if dimension in dimensions and fact in draft and not draft[fact].isEmpty():
+            raise LoadRefused(f"a new {dimension.table} would not have the ids that {fact} holds")

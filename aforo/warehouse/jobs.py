@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from aforo.operators.frames import labels
 from aforo.plans import star
 from aforo.runtime import concurrently, output_folder
-from aforo.schema import DATES, LOCATIONS, MEASURES, STAR, TIERS
+from aforo.schema import CONSUMPTION_FACT, DATES, LOCATIONS, MEASURES, STAR, TIERS
 from aforo.sources.csv import NULL_TOKEN
 from aforo.sources.deliveries import CONSUMPTION, WEATHER, Feed, stage_delivery
 from aforo.sources.files import OwnFolder
 from aforo.sources.sinks import write_json
 from aforo.sources.store import Store
 from aforo.sources.tables import read_consumption, read_warehouse, read_weather
-from aforo.warehouse import loading, views
+from aforo.warehouse import loading, maintenance, views
+from aforo.warehouse.gates import LoadRefused
 
 EXAMPLE_SQL = f"""
     SELECT anio, bimestre, alcaldia, borough.total_agua, city.temp_promedio,
@@ -36,9 +37,7 @@ def warehouse_load(
     store = Store(spark, output_folder(spark, out))
     if not (skip_if_loaded and loading.is_loaded(store)):
         _load_deliveries(store, data_dir, weather_null_token)
-    tables = dict(store.latest())
-    views.register(tables)
-    return views.control_totals(tables)
+    return views.control_totals(views.attach(spark, store.root))
 
 
 def csv_to_period_summary(
@@ -59,20 +58,24 @@ def warehouse_rebuild(
     return views.control_totals(store.latest())
 
 
-def warehouse_bootstrap(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def warehouse_bootstrap(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = True
+) -> DataFrame:
     """Load the staged feeds only if the warehouse has no data yet, and say what happened."""
     store = Store(spark, output_folder(spark, out))
     feeds = read_consumption(spark, data_dir), read_weather(spark, data_dir)
-    outcome = loading.bootstrap(store, *feeds)
+    outcome = loading.bootstrap(store, *feeds, strict=strict)
     if outcome == "failed":
-        raise loading.LoadRefused(f"the feeds in {data_dir} would leave a fact empty")
+        raise LoadRefused(f"the feeds in {data_dir} would leave a fact empty")
     return labels(spark, [(outcome,)], ["outcome"])
 
 
 def warehouse_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish a copy of another warehouse's five tables as they are, and return control totals."""
-    store = Store(spark, output_folder(spark, out))
-    return views.control_totals(store.publish_copy(read_warehouse(spark, data_dir)))
+    source = read_warehouse(spark, data_dir)
+    tables = {name: source[name] for name in STAR}
+    tables[CONSUMPTION_FACT] = maintenance.by_period(source, source[CONSUMPTION_FACT])
+    return views.control_totals(Store(spark, output_folder(spark, out)).publish_copy(tables))
 
 
 def adhoc_view_queries(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_SQL) -> DataFrame:
@@ -80,7 +83,7 @@ def adhoc_view_queries(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_SQ
 
     The default gives each borough's share of the city's water, period by period.
     """
-    views.register(read_warehouse(spark, data_dir))
+    views.attach(spark, data_dir)
     return spark.sql(sql)
 
 
@@ -101,7 +104,7 @@ def _load_deliveries(store: Store, data_dir: str, weather_null_token: str) -> No
             paths = f"{staging}/{feed.name}", f"{rejected}/{feed.name}"
             rows = stage_delivery(spark, data_dir, feed, *paths, null_token).rows
             if rows.isEmpty():
-                raise loading.LoadRefused(f"the {feed.name} feed has no data in a sound file")
+                raise LoadRefused(f"the {feed.name} feed has no data in a sound file")
             return rows
 
         feeds = concurrently(

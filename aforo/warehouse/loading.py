@@ -7,26 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from aforo.plans import consumption, weather
-from aforo.quality.constraints import broken_rules
 from aforo.runtime import concurrently
 from aforo.schema import CONSUMPTION_FACT, WEATHER_FACT
-from aforo.sources.store import Store
+from aforo.sources.store import Draft, Store
 from aforo.warehouse import members, views
+from aforo.warehouse.gates import EmptyFactError, constrain, require_rows
 from aforo.warehouse.inserts import extend_all, insert_facts
 
 log = logging.getLogger(__name__)
 
 
-class LoadRefused(RuntimeError):
-    """The new data would not make a sound warehouse; the published one stays."""
-
-
-class EmptyFactError(LoadRefused):
-    """The fact named in ``table`` came out without rows."""
-
-    def __init__(self, table: str):
-        super().__init__(f"{table} would be empty")
-        self.table = table
+def fill(draft: Draft, consumption_feed: DataFrame, weather_feed: DataFrame) -> dict[str, int]:
+    """Write the dimensions and facts of two feeds, and return the number of rows of each fact."""
+    ids = extend_all(draft, members.of_delivery(consumption_feed, weather.readings(weather_feed)))
+    facts = {
+        CONSUMPTION_FACT: consumption.facts(consumption_feed),
+        WEATHER_FACT: weather.days(weather_feed),
+    }
+    writes = [partial(insert_facts, draft, table, rows, ids) for table, rows in facts.items()]
+    return dict(zip(facts, concurrently(draft.spark, *writes)))
 
 
 def rebuild(
@@ -43,23 +42,14 @@ def rebuild(
     ``stop_requested`` is asked once the tables are written. If it says yes, the load ends there
     unpublished, as if its process had been killed, and returns false.
     """
-    offered = members.of_delivery(consumption_feed, weather.readings(weather_feed))
-    facts = {
-        CONSUMPTION_FACT: consumption.facts(consumption_feed),
-        WEATHER_FACT: weather.days(weather_feed),
-    }
     draft = store.latest().supersede()
     try:
-        ids = extend_all(draft, offered)
-        writes = [partial(insert_facts, draft, table, rows, ids) for table, rows in facts.items()]
-        counts = dict(zip(facts, concurrently(store.spark, *writes)))
+        counts = fill(draft, consumption_feed, weather_feed)
         if stop_requested and stop_requested():
             return False
-        for table, count in counts.items():
-            if not count:
-                raise EmptyFactError(table)
-        if strict and (broken := broken_rules(draft)):
-            raise LoadRefused("the load breaks " + "; ".join(broken))
+        require_rows(counts)
+        if strict:
+            constrain(draft)
     except Exception:
         draft.abandon()
         raise
@@ -79,18 +69,19 @@ def bootstrap(
     consumption_feed: DataFrame,
     weather_feed: DataFrame,
     stop_requested: Callable[[], bool] | None = None,
+    strict: bool = False,
 ) -> str:
     """Load the warehouse unless it has data; safe to call at every start of a service.
 
     Returns ``skipped`` or ``loaded``, after which the session's SQL sees the tables and views, or
-    else ``stopped``, or ``failed`` when a fact comes out empty.
+    else ``stopped``, or ``failed`` when a fact comes out empty. The options are `rebuild`'s.
     """
     outcome = "skipped"
     if not is_loaded(store):
         for leftover in store.discard_unpublished():
             log.info("discarded the unfinished load in %s", leftover)
         try:
-            if not rebuild(store, consumption_feed, weather_feed, stop_requested):
+            if not rebuild(store, consumption_feed, weather_feed, stop_requested, strict):
                 return "stopped"
         except EmptyFactError as error:
             log.error("nothing was published in %s: %s", store.root, error)

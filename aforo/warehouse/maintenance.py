@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aforo.functions.calendar import period_name, period_of
 from aforo.operators.checkpoints import checkpointed, measured
 from aforo.operators.frames import complete, stack
 from aforo.operators.joins import lookup_join
 from aforo.operators.merge import upsert
 from aforo.operators.ordering import top_k
-from aforo.plans import consumption, star, weather
+from aforo.plans import star, weather
 from aforo.runtime import concurrently
 from aforo.schema import (
     CONSUMPTION_FACT,
@@ -16,16 +17,19 @@ from aforo.schema import (
     DATES,
     LOCATION,
     LOCATIONS,
-    MEASURES,
     PERIOD,
     STAR,
     WEATHER_FACT,
 )
-from aforo.sources.store import Draft
-from aforo.warehouse.inserts import append_weather, ids_by_key, note_highest_ids
+from aforo.sources.store import PART, Draft, Release, by_part
+from aforo.warehouse.inserts import append_consumption, append_weather, ids_by_key, note_highest_ids
 
-# Consumption facts under their natural keys, in one folder per period.
-PERIOD_TABLE = "consumo_por_bimestre"
+
+def by_period(tables: star.Star, facts: DataFrame) -> DataFrame:
+    """Consumption facts, ready to be stored in the folders of their periods."""
+    [dates] = star.sized_dimensions(tables, {DATES: DATES.key}).values()
+    dated = lookup_join(facts, dates, [DATES.id], "left")
+    return by_part(dated, period_name("fecha")).select(*facts.columns, PART)
 
 
 def stored_days(tables: star.Star) -> DataFrame:
@@ -50,23 +54,44 @@ def upsert_weather(draft: Draft, feed: DataFrame) -> DataFrame:
     return merged.select(*DATES.key, "action")
 
 
-def reload_periods(draft: Draft, feed: DataFrame) -> None:
-    """Wholly replace the periods of `PERIOD_TABLE` that ``feed`` has facts for.
+def replace_days(draft: Draft, days: DataFrame) -> None:
+    """Put ``days`` in the place of all weather facts of their dates. Every other fact stays."""
+    if WEATHER_FACT in draft:
+        note_highest_ids(draft)
+        facts, delivered = draft[WEATHER_FACT], draft[DATES.table].join(days, "fecha", "left_semi")
+        draft.write(WEATHER_FACT, facts.join(delivered, DATES.id, "left_anti").select(facts.columns))
+    append_weather(draft, days)
 
-    Other periods are neither read nor rewritten. ``written_by`` is the number of the release.
-    """
-    facts = consumption.facts(feed).select("fecha", *PERIOD, *LOCATION, "indice_des", *MEASURES)
-    stamped = facts.withColumn("written_by", F.lit(draft.number))
-    draft.replace_parts(PERIOD_TABLE, stamped, F.concat_ws("-B", *PERIOD))
 
+def reload_periods(draft: Draft, feed: DataFrame) -> None:
+    """Wholly replace the consumption of the periods that ``feed`` has facts for.
 
-def stored_periods(tables: star.Star) -> DataFrame:
-    """Per period of `PERIOD_TABLE`: its rows, their water and the release that wrote them."""
-    by_period = tables[PERIOD_TABLE].groupBy(*PERIOD)
-    return by_period.agg(
-        F.count("*").alias("registros"),
-        F.sum("consumo_total").alias("consumo_total"),
-        F.max("written_by").alias("written_by"),
+    Other periods are neither read nor rewritten. Facts that were copied in without regard to
+    their periods are sorted into folders first, once.
+    """
+    draft.split(CONSUMPTION_FACT, lambda facts: by_period(draft, facts))
+    append_consumption(draft, feed, replacing=True)
+
+
+def refresh(draft: Draft, consumption_feed: DataFrame, weather_feed: DataFrame) -> None:
+    """Replace the periods and days that the feeds deliver. Doing so twice changes no figure."""
+    reload_periods(draft, consumption_feed)
+    replace_days(draft, checkpointed(weather.days(weather_feed)))
+
+
+def stored_periods(release: Release) -> DataFrame:
+    """Per period of the consumption fact: its rows, their water and the release that wrote them."""
+    dates = release.measured(DATES.table).select(DATES.id, "fecha")
+    dated = lookup_join(release.with_writers(CONSUMPTION_FACT), dates, [DATES.id])
+    return (
+        complete(dated, DATES.key)
+        .withColumns(period_of("fecha"))
+        .groupBy(*PERIOD)
+        .agg(
+            F.count("*").alias("registros"),
+            F.sum("consumo_total").alias("consumo_total"),
+            F.max("written_by").alias("written_by"),
+        )
     )
 
 
@@ -84,13 +109,17 @@ def merge_duplicate_locations(draft: Draft) -> DataFrame:
     )
     if moves.rows:
         kept = lookup_join(locations, moves, [LOCATIONS.id], "left_anti")
-        repointed = lookup_join(facts, moves, [LOCATIONS.id], "left").withColumn(
-            LOCATIONS.id, F.coalesce("survivor", LOCATIONS.id)
+        repointed = (
+            lookup_join(facts, moves, [LOCATIONS.id], "left")
+            .withColumn(LOCATIONS.id, F.coalesce("survivor", LOCATIONS.id))
+            .select(facts.columns)
         )
+        if DATES.table in draft:
+            repointed = by_period(draft, repointed)
         concurrently(
             draft.spark,
             lambda: draft.write(LOCATIONS.table, kept),
-            lambda: draft.write(CONSUMPTION_FACT, repointed.select(facts.columns)),
+            lambda: draft.write(CONSUMPTION_FACT, repointed),
         )
     return moves.frame
 

@@ -1,13 +1,15 @@
 """Jobs that build or change single tables of the warehouse in ``out``, by default a new folder.
 
-Where ``out`` holds nothing yet, a job that changes tables starts from a copy of the ones it
-needs, taken from the old warehouse in the data folder. That folder is never written to.
+A job that changes tables first copies those that ``out`` lacks from the old warehouse in the data
+folder, or refuses if their ids do not fit the stored ones. That folder is never written to.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.operators.checkpoints import checkpointed, measured
+from aforo.operators.checkpoints import checkpointed
 from aforo.plans import star, weather
 from aforo.runtime import output_folder
 from aforo.schema import (
@@ -23,10 +25,11 @@ from aforo.schema import (
     WEATHER_FACT,
     Dimension,
 )
-from aforo.sources.store import Store
+from aforo.sources.store import Draft, Release, Store
 from aforo.sources.tables import read_consumption, read_warehouse, read_weather
 from aforo.warehouse import inserts, maintenance, members
-from aforo.warehouse.loading import LoadRefused
+from aforo.warehouse.adoption import adopt
+from aforo.warehouse.gates import EmptyFactError, LoadRefused
 
 _NATURAL_KEYS = ["fecha", *LOCATION, "indice_des"]
 
@@ -49,23 +52,17 @@ def dim_time(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
 
 def fact_consumption(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Make the feed the whole consumption fact, and return it with its keys looked up again."""
-    store = _store(spark, out)
-    with store.latest().amend() as draft:
-        draft.drop(CONSUMPTION_FACT)
-        inserts.append_consumption(draft, read_consumption(spark, data_dir))
+    feed = read_consumption(spark, data_dir)
+    release = _replaced(_store(spark, out), CONSUMPTION_FACT, inserts.append_consumption, feed)
     ids = [name for name in STAR[CONSUMPTION_FACT].names if name not in MEASURES]
-    facts = star.described_facts(store.latest(), _NATURAL_KEYS)
-    return facts.select(*ids, *_NATURAL_KEYS, *MEASURES)
+    return star.described_facts(release, _NATURAL_KEYS).select(*ids, *_NATURAL_KEYS, *MEASURES)
 
 
 def fact_weather_daily(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Make the readings, reduced to one row per day, the whole weather fact."""
-    store = _store(spark, out)
     days = checkpointed(weather.days(read_weather(spark, data_dir)))
-    with store.latest().amend() as draft:
-        draft.drop(WEATHER_FACT)
-        inserts.append_weather(draft, days)
-    return star.days(store.latest()).select("id_fact_clima", DATES.id, "fecha", *DAILY_WEATHER)
+    release = _replaced(_store(spark, out), WEATHER_FACT, inserts.append_weather, days)
+    return star.days(release).select("id_fact_clima", DATES.id, "fecha", *DAILY_WEATHER)
 
 
 def dim_location_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -92,15 +89,11 @@ def fact_consumption_append(
         highest = inserts.note_highest_ids(draft)
         inserts.append_consumption(draft, read_consumption(spark, data_dir))
 
-    release = store.latest()
-    keys = {part.id: release[part.table].select(part.id, *part.key) for part in DIMENSIONS}
-    keys[LOCATIONS.id] = keys[LOCATIONS.id].withColumn(
-        "old_location_id", _if_stored(LOCATIONS.id, highest)
-    )
-    return star.look_up(release[CONSUMPTION_FACT], keys, "left").select(
+    location = _if_stored(LOCATIONS.id, highest)
+    return star.traced_facts(store.latest(), _NATURAL_KEYS).select(
         "id_fact",
         _if_stored("id_fact", highest).alias("old_id"),
-        "old_location_id",
+        F.when(F.col(LOCATIONS.table), location).alias("old_location_id"),
         *_NATURAL_KEYS,
         "consumo_total",
         "consumo_prom",
@@ -118,7 +111,7 @@ def fact_weather_upsert(spark: SparkSession, data_dir: str, out: str | None = No
 def consumption_period_reload(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Replace the delivered periods in a table kept by period, and total each stored period."""
+    """Replace the delivered periods of the consumption fact, and total each stored period."""
     store = _store(spark, out)
     with store.latest().amend() as draft:
         maintenance.reload_periods(draft, read_consumption(spark, data_dir))
@@ -142,11 +135,22 @@ def _store(spark: SparkSession, out: str | None) -> Store:
 
 def _started(spark: SparkSession, data_dir: str, out: str | None, *tables: str) -> Store:
     store = _store(spark, out)
-    if not store.latest():
-        store.publish_copy(read_warehouse(spark, data_dir, *tables))
+    adopt(store, data_dir, *tables)
     return store
 
 
+def _replaced(
+    store: Store, fact: str, append: Callable[[Draft, DataFrame], int], delivery: DataFrame
+) -> Release:
+    """The store after ``delivery`` has become all of ``fact``. Nothing never replaces something."""
+    before = store.latest()
+    with before.amend() as draft:
+        draft.drop(fact)
+        if not append(draft, delivery) and fact in before and not before[fact].isEmpty():
+            raise EmptyFactError(fact)
+    return store.latest()
+
+
 def _offered_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = weather.readings(read_weather(spark, data_dir))
     return members.dates(read_consumption(spark, data_dir), readings)
@@ -160,12 +164,14 @@ def _extended(store: Store, dimension: Dimension, offered: DataFrame) -> DataFra
 
 def _merged(store: Store, dimension: Dimension, offered: DataFrame) -> DataFrame:
     """The dimension after a merge, with ``old_id`` set on the rows that it had before."""
-    offered = measured(offered)
+    offered = checkpointed(offered)
     with store.latest().amend() as draft:
         highest = inserts.note_highest_ids(draft)
         inserts.extend(draft, dimension, offered)
         # Offering the members again proves that all are stored and that a rerun is harmless.
-        if inserts.extend(draft, dimension, offered):
+        merged = inserts.note_highest_ids(draft)
+        inserts.extend(draft, dimension, offered)
+        if inserts.note_highest_ids(draft) != merged:
             raise LoadRefused(f"merging again would add rows to {dimension.table}")
     _, *attributes = STAR[dimension.table].names
     old_id = _if_stored(dimension.id, highest).alias("old_id")

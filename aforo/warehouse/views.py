@@ -1,6 +1,6 @@
 """What readers get from a warehouse: its four views, SQL by name and control totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.operators.frames import labels, stack
@@ -15,6 +15,7 @@ from aforo.schema import (
     TIERS,
     WEATHER_FACT,
 )
+from aforo.sources.tables import read_warehouse
 
 # The names under which analysts' SQL finds the views.
 PERIOD_VIEW = "vw_consumo_clima_bimestral"
@@ -46,10 +47,17 @@ def register(tables: star.Star) -> None:
     The names keep showing this state of the warehouse until they are registered again.
     """
     stored = {name: tables[name] for name in STAR}
-    for name, rows in (stored | analysis_views(stored)).items():
+    for name, rows in (stored | analysis_views(tables)).items():
         rows.createOrReplaceTempView(name)
 
 
+def attach(spark: SparkSession, folder: str) -> star.Star:
+    """`register` the warehouse in ``folder``, as it is now, in any session; return its tables."""
+    tables = read_warehouse(spark, folder)
+    register(tables)
+    return tables
+
+
 def control_totals(tables: star.Star) -> DataFrame:
     """The rows of each table and, for the facts, the exact sum of their water or rain."""
     spark = tables[CONSUMPTION_FACT].sparkSession
