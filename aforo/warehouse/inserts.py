@@ -18,6 +18,7 @@ from aforo.functions.calendar import period_name
 from aforo.operators.checkpoints import Measured, measured
 from aforo.operators.frames import complete, stack
 from aforo.operators.joins import lookup_join
+from aforo.operators.merge import with_fresh_ids
 from aforo.plans import consumption
 from aforo.quality.constraints import row_rules
 from aforo.runtime import concurrently
