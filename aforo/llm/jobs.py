@@ -16,10 +16,9 @@ from aforo.llm.jaccard import jaccard_groups
 from aforo.llm.language import fit_languages, with_language
 from aforo.llm.licenses import with_licenses
 from aforo.llm.quality import fit_quality, with_quality
-from aforo.llm.sentence_pieces import with_decoded, with_piece_ids
+from aforo.llm.sentence_pieces import with_piece_ids
 from aforo.llm.sharding import document_size, with_shards, write_shards
 from aforo.llm.suffix_tree import fit_suffix_tree, score_documents
-from aforo.llm.tasks import text
 from aforo.llm.token_files import read_token_files, write_token_files
 from aforo.runtime import output_folder
 
@@ -98,11 +97,8 @@ def sentencepiece_round_trip(
 
 
 def checked_piece_ids(documents: DataFrame, model_file: str) -> DataFrame:
-    return with_decoded(with_piece_ids(documents, model_file), model_file).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == text()).alias("round_trip"),
+    return with_piece_ids(documents, model_file).select(
+        "doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip"
     )
 
 

@@ -11,10 +11,10 @@ those transitions gives exactly the pieces that merging the whole word would.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 # How far below the rarest piece a unigram model puts a character that it lacks.
 _UNKNOWN_PENALTY = 10.0
@@ -24,10 +24,9 @@ class Lattice:
     """The search over pieces with these ``scores``. Any single character can stand alone."""
 
     def __init__(self, scores: dict[str, float], merging: bool):
-        self._scores = scores
+        self._scores, self._merging = scores, merging
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._step = self._merged_step if merging else self._likeliest_step
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merges)
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_survives_merges, scores))
         # For every beginning of a piece, the pieces that it ends in, longest first.
         beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
         self._endings = {
@@ -37,7 +36,7 @@ class Lattice:
 
     def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. Sorted ``words`` share the most work."""
-        endings, step = self._endings, self._step
+        endings, step = self._endings, self._merged_step if self._merging else self._likeliest_step
         # For each prefix: its last piece, its score, and its longest tail that begins a piece.
         path, previous = [("", 0.0, "")], ""
         for word in words:
@@ -71,15 +70,16 @@ class Lattice:
                 return piece, 0.0
         return pieces[-1], 0.0
 
-    def _survives_merges(self, before: str, piece: str) -> bool:
-        """Whether merging ``before + piece``, best pair first, ends in ``piece``."""
-        scores, symbols = self._scores, list(before + piece)
-        while len(symbols[-1]) <= len(piece):
-            best, best_score = None, float("-inf")
-            for at, (left, right) in enumerate(pairwise(symbols)):
-                if (score := scores.get(left + right, best_score)) > best_score:
-                    best, best_score = at, score
-            if best is None:
-                break
-            symbols[best] += symbols.pop(best + 1)
-        return symbols[-1] == piece
+
+def _survives_merges(scores: dict[str, float], before: str, piece: str) -> bool:
+    """Whether merging ``before + piece``, best pair first, ends in ``piece``."""
+    symbols = list(before + piece)
+    while len(symbols[-1]) <= len(piece):
+        best, best_score = None, float("-inf")
+        for at, (left, right) in enumerate(pairwise(symbols)):
+            if (score := scores.get(left + right, best_score)) > best_score:
+                best, best_score = at, score
+        if best is None:
+            break
+        symbols[best] += symbols.pop(best + 1)
+    return symbols[-1] == piece

@@ -29,7 +29,9 @@ _UNIGRAM, _BPE = 1, 2
 
 
 def with_piece_ids(documents: DataFrame, model_file: str) -> DataFrame:
-    """Add ``piece_ids``: the ids that the library gives the text, without start and end ids.
+    """Add ``piece_ids``, and ``round_trip``: whether decoding them gives the text again.
+
+    The ids are those that the library gives, without start and end ids.
 
     A null or empty text has no ids. The model must be of the unigram or BPE type, have no
     user-defined symbols and keep its pieces within words; another is refused.
@@ -37,9 +39,11 @@ def with_piece_ids(documents: DataFrame, model_file: str) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(PieceModel(read_bytes(model_file)))
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        return structs(piece_ids=model.value.encode(texts))
+        ids = model.value.encode(texts)
+        decoded = model.value.decode(ids)
+        return structs(piece_ids=ids, round_trip=pc.equal(decoded, texts.cast(decoded.type)))
 
-    return with_fields(documents, text(), encode, "piece_ids array<int>")
+    return with_fields(documents, text(), encode, "piece_ids array<int>, round_trip boolean")
 
 
 def with_decoded(rows: DataFrame, model_file: str) -> DataFrame:
@@ -61,7 +65,7 @@ class PieceModel:
     """Travels as the model file's bytes; each worker builds its tables once."""
 
     def __init__(self, serialized: bytes):
-        self._serialized = serialized
+        self._serialized, self._cache = serialized, WordCache()
         settings = dict(_fields(dict(_fields(serialized)).get(_TRAINER_SPEC, b"")))
         self._kind = settings.get(_MODEL_TYPE, _UNIGRAM)
         if self._kind not in (_UNIGRAM, _BPE) or _USER_DEFINED_SYMBOLS in settings:
@@ -75,7 +79,8 @@ class PieceModel:
         data, bounds = text_bytes(pa.array(marked, pa.large_string()))
         first, second, third = MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        return self._cache.encode(data, bounds, marks[np.diff(marks, prepend=-4) > 3])
+        cuts = marks[np.diff(marks, prepend=-4) > 3]
+        return self._cache.encode(data, bounds, cuts, self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
@@ -103,10 +108,6 @@ class PieceModel:
         scores = {piece: self._library.get_score(number) for piece, number in self._ids.items()}
         return Lattice(scores, merging=self._kind == _BPE)
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _byte_ids(self) -> list[int]:
         """The id of each byte; none if the model does not fall back on bytes."""

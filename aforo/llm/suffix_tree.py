@@ -30,7 +30,7 @@ from aforo.operators.checkpoints import checkpointed
 from aforo.runtime import shuffle_partitions
 
 # Larger batches than usual, since more of their counts merge before the shuffle.
-_BATCH_BYTES = 2 * BATCH_BYTES
+_BATCH_BYTES = 3 * BATCH_BYTES
 
 # The divergence test lumps rarer followers together, or chance alone would pass it.
 _WELL_ATTESTED = 5

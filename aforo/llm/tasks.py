@@ -26,7 +26,7 @@ from aforo.sources.files import Files
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are some tens of times larger than the text that they describe.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -63,7 +63,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: _releasing(work(batches)), schema)
 
 
 def with_fields(
@@ -75,9 +75,9 @@ def with_fields(
     kind = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def computed(values: pa.Array) -> pa.Array:
-        parts = [compute(values[run]).cast(kind) for run in spans(_lengths(values), BATCH_BYTES)]
-        return pa.chunked_array(parts, kind).combine_chunks()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        runs = (values[run] for values in batches for run in spans(_lengths(values), BATCH_BYTES))
+        return _releasing(compute(run).cast(kind) for run in runs)
 
     result = unused_name(rows, "_result")
     added = with_computed(rows, result, computed(source))
@@ -102,6 +102,12 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def _releasing[T](results: Iterable[T]) -> Iterator[T]:
+    """A worker outlives its task, and Arrow would keep the task's freed memory for itself."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def _lengths(values: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()

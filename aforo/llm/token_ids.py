@@ -26,7 +26,7 @@ class TokenEncoder:
 
     def __init__(self, definition: str, plain_specials: bool = False):
         self._definition, self._plain_specials = definition, plain_specials
-        self._by_words = _is_plain_byte_level(json.loads(definition))
+        self._by_words, self._cache = _is_plain_byte_level(json.loads(definition)), WordCache()
         self.highest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -37,7 +37,8 @@ class TokenEncoder:
         is_cut = data == ord(" ")
         is_cut[bounds[bounds > 0] - 1] = False
         spaces = np.flatnonzero(is_cut)
-        return self._cache.encode(data, bounds, spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]])
+        cuts = spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+        return self._cache.encode(data, bounds, cuts, self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -47,10 +48,6 @@ class TokenEncoder:
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         lengths = np.zeros(self.highest_id + 1, np.int64)

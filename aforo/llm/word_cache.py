@@ -7,28 +7,32 @@ import pyarrow as pa
 
 from aforo.llm.arrays import byte_strings, lists, places_in
 
-# About 50 MB for each Python worker.
-_CAPACITY_BYTES = 48 * 2**20
+# Gives a list of 32-bit ids for each of some distinct words.
+WordEncoder = Callable[[pa.Array], pa.ListArray]
+
+# For each Python worker. It holds about 800,000 words.
+_CAPACITY_BYTES = 32 * 2**20
 
 
 class WordCache:
-    """Remembers what ``encode`` returned: a list of 32-bit ids for each of some distinct words."""
+    """Remembers the ids that one tokenizer gave to words."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
-        self._encode = encode
+    def __init__(self):
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    def encode(
+        self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, encoder: WordEncoder
+    ) -> pa.ListArray:
         """The ids of each text in ``data``. A word begins at each of ``bounds`` and ``cuts``."""
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[cuts] = is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         words = byte_strings(data, edges).dictionary_encode()
-        by_word = self._recall(words.dictionary).take(words.indices)
+        by_word = self._recall(words.dictionary, encoder).take(words.indices)
         return lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(edges, bounds)])
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
+    def _recall(self, words: pa.Array, encoder: WordEncoder) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _CAPACITY_BYTES:
             # Common words were met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
@@ -41,6 +45,6 @@ class WordCache:
         if len(unseen):
             places[unseen] = len(self._words) + np.arange(len(unseen))
             fresh = words.take(unseen)
-            self._ids = pa.concat_arrays([self._ids, self._encode(fresh.cast(pa.large_string()))])
+            self._ids = pa.concat_arrays([self._ids, encoder(fresh.cast(pa.large_string()))])
             self._words = pa.concat_arrays([self._words, fresh])
         return self._ids.take(places)

@@ -83,8 +83,8 @@ def test_a_model_whose_pieces_span_words_is_refused():
 
 def test_each_node_of_the_trie_is_worked_out_once():
     lattice, steps = Lattice({"ab": -1}, merging=True), []
-    step = lattice._step
-    lattice._step = lambda *state: steps.append(1) or step(*state)
+    step = lattice._merged_step
+    lattice._merged_step = lambda *state: steps.append(1) or step(*state)
     words = ["ab", "abc", "abcd", "abd", "b"]
     assert ["".join(pieces) for pieces in lattice.segment(words)] == words
     assert len(steps) == len({word[: end + 1] for word in words for end in range(len(word))})
