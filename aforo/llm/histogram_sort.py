@@ -19,7 +19,7 @@ from aforo.llm.arrays import offsets_of
 from aforo.operators.checkpoints import checkpointed_with
 
 _KEY_DIGITS = 32
-_KEY_TYPE = f"S{_KEY_DIGITS}"
+_KEY_TYPE, _MAJOR_TYPE = f"S{_KEY_DIGITS}", f"S{_KEY_DIGITS // 2}"
 
 # A round shares this many probes among the open boundaries, but gives each at least a few.
 _PROBES_PER_ROUND = 4096
@@ -58,13 +58,14 @@ def find_splitters(
     """Cut the range of a `sort_key` into ``shards``, each of equally many parts.
 
     A part holds about ``part_bytes`` at most. The bytes below the end of a shard differ from
-    their due by at most ``tolerance`` of a shard, or else by half the rows of a single key,
-    which are never parted.
+    their due by at most ``tolerance`` of a shard, or else by half the largest row. Rows with the
+    same major key are parted only if that bound demands it, and rows with the same key never.
     """
     if shards < 1 or part_bytes < 1:
         raise ValueError("shards and part_bytes must be positive")
     sized = rows.select(F.col(key).alias("key"), size.cast("long").alias("size"))
-    sized, (low, high, count, total) = checkpointed_with(sized, *_bin_summary())
+    sized, (largest, *whole) = checkpointed_with(sized, F.max("size"), *_bin_summary())
+    low, high, count, total = whole
     if not count:
         return Splitters(np.array([], _KEY_TYPE), np.zeros(shards, np.int64))
 
@@ -75,7 +76,7 @@ def find_splitters(
     targets, slack = numbers * due, np.minimum(slack, due * _PART_TOLERANCE)
 
     bins = _Histogram([low], [high], [count], [total])
-    while len(probes := bins.finer_probes(targets, slack)):
+    while len(probes := bins.finer_probes(targets, slack, largest)):
         counted = sized.groupBy(_probes_up_to(probes, "key").alias("bin")).agg(*_bin_summary())
         bins = _Histogram(*counted.toArrow().sort_by("bin").drop("bin").to_pydict().values())
     return bins.splitters(targets)
@@ -108,9 +109,13 @@ class _Histogram:
         chosen = self._nearest_edges(targets)
         return Splitters(self.edges[chosen], np.concatenate([[0], self.rows_below[chosen]]))
 
-    def finer_probes(self, targets: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    def finer_probes(self, targets: np.ndarray, slack: np.ndarray, largest_row: int) -> np.ndarray:
         """The probes of the next round; none if no boundary can or need be improved."""
         holding = self._bins_holding(targets)
+        firsts, lasts = self.edges.astype(_MAJOR_TYPE), self.highs.astype(_MAJOR_TYPE)
+        one_major, unparted = firsts[:-1] == lasts, np.append(True, lasts != firsts[1:])
+        whole_major = one_major & unparted[:-1] & unparted[1:]
+        slack = np.maximum(slack, whole_major[holding] * largest_row / 2)
         missed = np.abs(self.bytes_below[self._nearest_edges(targets)] - targets) > slack
         unsettled = holding[missed & (self.edges[holding] < self.highs[holding])]
         if not len(unsettled):
@@ -119,9 +124,9 @@ class _Histogram:
         probes = [*self.edges[holding], *self.edges[holding + 1]]
         for number, boundaries in zip(*np.unique(unsettled, return_counts=True)):
             low, high = int(self.edges[number], 16), int(self.highs[number], 16)
-            steps = each * int(boundaries)
+            steps, unit = each * int(boundaries), 1 if one_major[number] else 2**64
             spaced = (high - (high - low) * step // steps for step in range(steps))
-            probes += [b"%0*X" % (_KEY_DIGITS, probe) for probe in spaced]
+            probes += [b"%0*X" % (_KEY_DIGITS, probe - probe % unit) for probe in spaced]
         return np.unique(np.array(probes, _KEY_TYPE))
 
     def _bins_holding(self, targets: np.ndarray) -> np.ndarray:

@@ -23,10 +23,10 @@ def with_shards(
     """Add ``shard``, from 0, and ``slot``, the gapless position within it, by a histogram sort.
 
     The order is that of a hash of the text and ``seed``, then of ``doc_id`` with nulls first.
-    Each shard ends within ``tolerance`` of a shard's bytes from where it should, or as near as
-    whole documents allow. Equal texts are therefore neighbours, and are parted only where the
-    tolerance demands it; rows equal in both text and id are never parted. A null text has the
-    size of an empty one. With few documents some shards stay empty.
+    Each shard ends within ``tolerance`` of a shard's bytes from where it should, or within half
+    the longest document. Equal texts are neighbours and share a shard unless they are too many for
+    that bound; rows equal in both text and id are never parted. A null text has the size of an
+    empty one. With few documents some shards stay empty.
 
     A shard is spread over partitions of about ``part_bytes``, so no task handles a whole large
     one. Slots continue from the row counts that the histograms have already given.

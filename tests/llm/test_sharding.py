@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from aforo.llm import jobs
@@ -45,10 +46,11 @@ def test_places_depend_on_the_seed_and_not_on_partitions_or_parts(spark):
     assert values(with_shards(corpus, 4, tolerance=0, seed=1)) != places
 
 
-def test_equal_texts_stay_together_where_the_tolerance_allows(spark):
-    texts = [f"text {number % 300}" for number in range(1500)]
-    shards = defaultdict(set)
-    for text, shard in values(with_shards(numbered(spark, texts), 7, tolerance=0.05), "text", "shard"):
+@pytest.mark.parametrize("tolerance, longest", [(0.05, ""), (0, "x" * 50)])
+def test_equal_texts_stay_together_where_the_bound_allows(spark, tolerance, longest):
+    texts = [longest, *[f"text {number % 300}" for number in range(1500)]]
+    sharded, shards = with_shards(numbered(spark, texts), 7, tolerance=tolerance), defaultdict(set)
+    for text, shard in values(sharded, "text", "shard"):
         shards[text].add(shard)
     assert {len(own) for own in shards.values()} == {1}
 
