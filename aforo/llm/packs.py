@@ -1,43 +1,59 @@
-"""Shuffling many small records as compressed column blocks, one block to a Spark row.
+"""Shuffling many small records as compressed blocks, one block to a Spark row.
 
 A Spark row costs some tens of bytes and about a microsecond in each shuffle. For a record per
-token that would be several times the corpus; packed, it is a few bytes.
+token that would be several times the corpus; packed, it is a few bytes. A block has no header of
+its own, so even one that holds a single record costs little more than a row.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from aforo.llm.arrays import opens_run
+from aforo.llm.arrays import offsets_of, opens_run
+from aforo.llm.tasks import Batches, spans
 
-_OPTIONS = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-_ROWS_BEFORE_MERGING = 2_000_000
+BLOCKS = "key long, block binary"
 
+_UNPACKED_AT_ONCE = 2**20
+_ROWS_BEFORE_MERGING = 1_000_000
 
-def pack(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=_OPTIONS) as writer:
-        writer.write_table(table.combine_chunks())
-    return sink.getvalue().to_pybytes()
 
+def packed(keys: np.ndarray | int, records: pa.Table) -> pa.RecordBatch:
+    """`BLOCKS`: one for each run of ``records`` with equal ``keys``. All fields are numbers."""
+    keys, compress = np.broadcast_to(keys, len(records)), ZstdCompressor(level=1).compress
+    # The first bytes of a field's values lie together, then their second, which compresses well.
+    fields = (column.to_numpy() for column in records.columns)
+    planes = np.vstack([values.view(np.uint8).reshape(-1, values.itemsize).T for values in fields])
+    runs = _runs(keys)
+    return pa.record_batch(
+        {
+            "key": pa.array([keys[run.start] for run in runs], pa.int64()),
+            "block": pa.array([compress(planes[:, run].tobytes()) for run in runs], pa.binary()),
+        }
+    )
 
-def unpack(block: pa.BinaryScalar) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(block.as_py(), options=options).read_all()
 
+def unpacked(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.Table]:
+    """The records in `BLOCKS`. A table holds one block, or several if they are small."""
+    decompress = ZstdDecompressor().decompress
+    bounds = offsets_of([kind.byte_width for kind in schema.types])
+    for blocks in (batch["block"] for batch in batches):
+        for run in spans(pc.binary_length(blocks).to_numpy(), _UNPACKED_AT_ONCE):
+            contents = (np.frombuffer(decompress(one), np.uint8) for one in blocks[run].to_pylist())
+            planes = np.hstack([content.reshape(bounds[-1], -1) for content in contents])
+            fields = zip(np.vsplit(planes, bounds[1:-1]), schema.types)
+            columns = [own.T.flatten().view(kind.to_pandas_dtype()) for own, kind in fields]
+            yield pa.table(columns, schema)
 
-def packed_by(keys: np.ndarray, table: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """A key and a block for each run of rows with equal ``keys``."""
-    firsts = np.flatnonzero(opens_run(keys))
-    blocks = [pack(table[first:end]) for first, end in pairwise([*firsts, len(keys)])]
-    return keys[firsts], pa.array(blocks, pa.binary())
 
-
-def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The contents of the column ``block``."""
-    return (unpack(block) for batch in batches for block in batch["block"])
+def by_key(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    """Each run of `BLOCKS` with the same key, however it is spread over ``batches``."""
+    pieces = (batch[run] for batch in batches for run in _runs(batch["key"].to_numpy()))
+    return groupby(pieces, lambda piece: piece["key"][0].as_py())
 
 
 def summed(tables: Iterable[pa.Table], keys: list[str]) -> pa.Table:
@@ -53,6 +69,11 @@ def summed(tables: Iterable[pa.Table], keys: list[str]) -> pa.Table:
     return _merged(pending, keys)
 
 
+def _runs(keys: np.ndarray) -> list[slice]:
+    firsts = np.flatnonzero(opens_run(keys)).tolist()
+    return [slice(first, end) for first, end in pairwise([*firsts, len(keys)])]
+
+
 def _merged(tables: list[pa.Table], keys: list[str]) -> pa.Table:
     whole = pa.concat_tables(tables)
     values = [name for name in whole.column_names if name not in keys]

@@ -5,55 +5,59 @@ A context becomes a candidate if it precedes a set share of all tokens, which bo
 whatever the size of the corpus. It is retained if what follows it diverges from what follows its
 parent. A token is scored in the longest retained context before it.
 
-Only the tree goes to the client and to every task. The counts of what follows each context grow
-with the corpus and stay distributed, in shards by the hash of the following word. All counts that
-one token needs, down to the root, are thus in one shard, and the tokens are sent there.
+The counts of what follows each context grow with the corpus and stay distributed, in shards by
+the hash of the following word. All counts that one token needs, down to the root, are thus in one
+shard. Only the tree and a bounded number of counts, those of the most common words, go to every
+task. Tokens of those words are scored where they lie, and the others are sent to their shards.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import looked_up, offsets_of, opens_run, owners_of, places_in
+from aforo.llm.arrays import offsets_of, owners_of, places_in, ranges
 from aforo.llm.context_tree import ROOT, ContextTree, Tokens, common_contexts
-from aforo.llm.packs import pack, packed_by, summed, unpacked
-from aforo.llm.tasks import BATCH_BYTES, Batches, ids_and_texts, map_batches, text, text_batches
+from aforo.llm.follower_counts import COUNTS, SUMS, TOKENS, FollowerCounts, Smoothing
+from aforo.llm.packs import BLOCKS, by_key, packed, unpacked
+from aforo.llm.tasks import (
+    BATCH_BYTES,
+    NO_ID,
+    Batches,
+    ids_and_texts,
+    map_batches,
+    text,
+    text_batches,
+)
 from aforo.operators.checkpoints import checkpointed
 from aforo.runtime import shuffle_partitions
 
 # Larger batches than usual, since more of their counts merge before the shuffle.
-_BATCH_BYTES = 3 * BATCH_BYTES
+_BATCH_BYTES = 2 * BATCH_BYTES
 
-# The divergence test lumps rarer followers together, or chance alone would pass it.
-_WELL_ATTESTED = 5
+# Words are common or not by bands of frequency, of which there are this many to a doubling.
+_BANDS_PER_DOUBLING = 4
 
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-
-
-class Smoothing(NamedTuple):
-    """By state: the training tokens that followed it, and how many different ones."""
+# What a lane receives, in this order: its counts, tokens to score, and sums to pass on.
+_CARGO = [COUNTS, TOKENS, SUMS]
 
-    uses: np.ndarray
-    followers: np.ndarray
-    discount: float
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class SuffixTree(NamedTuple):
-    """A fitted model. ``counts`` has a row for each shard, with its counts packed in ``block``."""
+    """A fitted model. ``counts`` has a block for each shard; ``common`` repeats some of them."""
 
     tree: ContextTree
     retained: np.ndarray
     smoothing: Smoothing
     counts: DataFrame
     shard_tokens: np.ndarray
+    common: FollowerCounts
 
     @property
     def tokens(self) -> int:
@@ -66,7 +70,8 @@ def fit_suffix_tree(
     least_share: float = 1e-4,
     least_divergence: float = 0.05,
     discount: float = 0.9,
-    tokens_per_shard: int = 10_000_000,
+    tokens_per_shard: int = 4_000_000,
+    common_counts: int = 1_000_000,
 ) -> SuffixTree:
     """Learn from every token of ``documents``; a repeated row counts each time.
 
@@ -76,20 +81,25 @@ def fit_suffix_tree(
     are smoothed by taking ``discount`` off each count and handing that mass to the parent; the
     root adds one to the count of every known token and of one unknown token. Without documents
     the unknown token is all there is, and every text has probability 1.
+
+    ``tokens_per_shard`` and ``common_counts`` bound what a task and the client hold. They change
+    no score.
     """
     if not (0 < least_share <= 1 and 0 < discount <= 1):
         raise ValueError("least_share and discount must lie above 0 and not above 1")
     texts = documents.select(text())
     tree, tokens = _candidate_tree(texts, depth, least_share)
-    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(tokens / tokens_per_shard))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(tokens / tokens_per_shard))
     counts = checkpointed(_follower_counts(texts, tree, shards))
 
-    totals = _dense(_totals_by_state(counts, tree), "state", len(tree.parents))
+    totals = _totals_by_state(counts, tree)
     frequent = totals["uses"] >= least_share * tokens
     retained = tree.with_ancestors(frequent & (_divergences(tree, **totals) >= least_divergence))
-    smoothing = Smoothing(totals["uses"], totals["followers"], discount)
-    shard_tokens = _dense(counts.select("shard", "tokens"), "shard", shards)["tokens"]
-    return SuffixTree(tree, retained, smoothing, counts, shard_tokens)
+    smoothing = Smoothing(tree.parents, totals["uses"], totals["followers"], discount)
+    shard_tokens = _sums_by(counts.select("key", "tokens"), "key", shards)["tokens"]
+    common = _most_common(counts, common_counts)
+    return SuffixTree(tree, retained, smoothing, counts, shard_tokens, common)
 
 
 def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
@@ -99,48 +109,88 @@ def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
     ``n_known`` counts the tokens seen in training. A null text is just an end. Rows that share an
     id, be it null, are the parts of one document, and their figures add up.
     """
-    spark = documents.sparkSession
-    # A shard with a very common word is copied to several lanes, which share the documents.
-    mean = max(1.0, model.shard_tokens.mean())
-    lanes = offsets_of(np.maximum(1, np.round(model.shard_tokens / mean).astype(np.int64)))
-    routes = spark.sparkContext.broadcast((model.tree, model.tree.nearest(model.retained), lanes))
-    parents, smoothing = model.tree.parents, model.smoothing
+    router = _Router(model)
+    shared, smoothing = documents.sparkSession.sparkContext.broadcast(router), model.smoothing
 
     def copy_counts(batches: Batches) -> Batches:
-        for batch in batches:
-            for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
-                for lane in range(*routes.value[2][shard : shard + 2]):
-                    yield _lane_rows(np.array([lane]), None, pa.array([block]))
+        return map(shared.value.copies, batches)
 
     def send_tokens(batches: Batches) -> Batches:
-        origins = count(TaskContext.get().partitionId() << 32)
-        for origin, batch in zip(origins, text_batches(batches, _BATCH_BYTES)):
-            yield _tokens_by_lane(batch, origin, *routes.value)
-
-    def score_lane(batches: Batches) -> Batches:
-        shard = _Shard(_NO_COUNTS)
-        for batch in batches:
-            for origin, block in zip(batch["origin"].to_pylist(), unpacked([batch])):
-                if origin is None:
-                    shard = _Shard(block)
-                else:
-                    scores = pack(shard.scores(block, parents, smoothing))
-                    yield pa.record_batch({"origin": [origin], "block": [scores]})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from summed(unpacked(batches), ["doc_id"]).to_batches()
-
-    lane_rows = "lane int, origin long, block binary"
+        for batch in text_batches(batches, _BATCH_BYTES):
+            yield from shared.value.dispatch(batch)
+
+    def score_lanes(batches: Batches) -> Batches:
+        # A lane without counts keeps those of the one before, which has none of its words.
+        counts = FollowerCounts()
+        for key, blocks in by_key(batches):
+            cargo = _CARGO[key % len(_CARGO)]
+            if cargo is COUNTS:
+                counts = FollowerCounts(unpacked(blocks, COUNTS))
+                continue
+            for table in unpacked(blocks, cargo):
+                sums = counts.scores(table, smoothing) if cargo is TOKENS else table
+                yield from sums.to_batches()
+
     salted = ids_and_texts(documents).withColumn("salt", F.xxhash64("doc_id"))
-    met = (
-        map_batches(model.counts, copy_counts, lane_rows)
-        .union(map_batches(salted, send_tokens, lane_rows))
-        .repartitionById(int(lanes[-1]), "lane")
-        .sortWithinPartitions(F.asc_nulls_first("origin"))
+    sent = map_batches(salted, send_tokens, BLOCKS)
+    blocks = map_batches(model.counts, copy_counts, BLOCKS).union(sent)
+    sums = map_batches(_exchanged(blocks, router.lanes[-1], len(_CARGO)), score_lanes, _SCORES)
+    return sums.groupBy(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id")).agg(
+        *[F.sum(name).alias(name) for name in sums.columns[1:]]
     )
-    parts = map_batches(met, score_lane, "origin long, block binary")
-    scores = parts.groupBy("origin").applyInArrow(add_up, _SCORES)
-    return scores.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in scores.columns[1:]])
+
+
+class _Router:
+    """Deals counts and tokens to lanes. A busy shard has several, which share the documents."""
+
+    def __init__(self, model: SuffixTree):
+        self._tree, self._nearest = model.tree, model.tree.nearest(model.retained)
+        self._common, self._smoothing = model.common, model.smoothing
+        self._shards = len(model.shard_tokens)
+        shards_of_common = _shards_of(model.common.words, self._shards)
+        staying = np.bincount(shards_of_common, model.common.word_uses, self._shards)
+        sent = model.shard_tokens - staying
+        self._widths = np.maximum(1, np.round(sent / max(1.0, sent.mean())).astype(np.int64))
+        self.lanes = offsets_of(self._widths)
+
+    def copies(self, counts: pa.RecordBatch) -> pa.RecordBatch:
+        """The block of each shard once for each of its lanes."""
+        shards = counts["key"].to_numpy()
+        widths = self._widths[shards]
+        keys = _key(ranges(self.lanes[shards], widths), COUNTS)
+        blocks = counts["block"].take(owners_of(offsets_of(widths)))
+        return pa.record_batch({"key": keys, "block": blocks})
+
+    def dispatch(self, batch: pa.RecordBatch) -> Batches:
+        """The sums of a batch's common tokens, and its other tokens by lane."""
+        tokens, salts = Tokens.of(batch["text"]), batch["salt"].to_numpy()
+        rows = owners_of(tokens.offsets)
+        shards = _shards_of(tokens.vocabulary, self._shards)[tokens.places]
+        lanes = self.lanes[shards] + salts[rows] % self._widths[shards]
+        is_common = np.isin(tokens.vocabulary, self._common.words, True)[tokens.places]
+        lanes[is_common] = -1
+        # Sorted words compress well, and are looked up in the order in which they are stored.
+        order, staying = np.argsort(lanes << 32 | tokens.places), int(is_common.sum())
+        fields = (
+            batch["doc_id"].fill_null(NO_ID).take(rows[order]),
+            tokens.vocabulary[tokens.places[order]],
+            self._nearest[self._tree.states(tokens)][order],
+        )
+        table = pa.table(fields, TOKENS)
+        sums = self._common.scores(table[:staying], self._smoothing)
+        yield packed(_key(salts[0] % self.lanes[-1], SUMS), sums)
+        yield packed(_key(lanes[order[staying:]], TOKENS), table[staying:])
+
+
+def _key(lanes: np.ndarray | int, cargo: pa.Schema) -> np.ndarray | int:
+    return lanes * len(_CARGO) + _CARGO.index(cargo)
+
+
+def _exchanged(blocks: DataFrame, groups: int, keys_per_group: int = 1) -> DataFrame:
+    """Bring the blocks of each group of neighbouring keys together, in the order of their keys."""
+    tasks = min(int(groups), shuffle_partitions(blocks.sparkSession))
+    group = F.expr(f"int(key div {keys_per_group})")
+    return blocks.repartitionById(tasks, group).sortWithinPartitions("key")
 
 
 def _candidate_tree(texts: DataFrame, depth: int, share: float) -> tuple[ContextTree, int]:
@@ -179,47 +229,61 @@ def _follower_counts(texts: DataFrame, tree: ContextTree, shards: int) -> DataFr
             tokens = Tokens.of(batch["text"])
             pairs, uses = np.unique(tokens.places << 32 | tree.states(tokens), return_counts=True)
             words = tokens.vocabulary[pairs >> 32]
-            table = pa.table({"word": words, "state": pairs.astype(np.int32), "uses": uses})
-            numbers, blocks = packed_by(_shards_of(words, shards), table)
-            yield pa.record_batch({"shard": numbers, "block": blocks})
-
-    def merge_shard(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        # A token was counted in its longest context only; it follows each suffix of that too.
-        levels = [summed(unpacked(batches), ["word", "state"])]
-        tokens = levels[0]["uses"].to_numpy().sum()
-        while len(inner := levels[-1].filter(levels[-1]["state"].to_numpy() != ROOT)):
-            shorter = tree.parents[inner["state"].to_numpy()]
-            levels.append(pa.table({"word": inner["word"], "state": shorter, "uses": inner["uses"]}))
-        counts = summed(levels, ["word", "state"])
-        _, ranks = np.unique(counts["word"].to_numpy(), return_inverse=True)
-        block = pack(counts.take(np.argsort(ranks << 32 | counts["state"].to_numpy())))
-        yield pa.record_batch({"shard": [key[0].as_py()], "tokens": [tokens], "block": [block]})
-
-    partial_counts = map_batches(texts, count_batches, "shard long, block binary")
-    return partial_counts.groupBy("shard").applyInArrow(
-        merge_shard, "shard long, tokens long, block binary"
-    )
+            table = pa.table([words, pairs.astype(np.int32), uses], COUNTS)
+            yield packed(_shards_of(words, shards), table)
+
+    def merge_shards(batches: Batches) -> Batches:
+        for shard, blocks in by_key(batches):
+            counts = FollowerCounts.merged(unpacked(blocks, COUNTS), tree.parents)
+            yield packed(shard, counts.table).append_column("tokens", [counts.word_uses.sum()])
+
+    partial_counts = _exchanged(map_batches(texts, count_batches, BLOCKS), shards)
+    return map_batches(partial_counts, merge_shards, f"{BLOCKS}, tokens long")
 
 
-def _totals_by_state(counts: DataFrame, tree: ContextTree) -> DataFrame:
+def _each_shard(batches: Batches) -> Iterator[tuple[int, FollowerCounts]]:
+    return ((shard, FollowerCounts(unpacked(block, COUNTS))) for shard, block in by_key(batches))
+
+
+def _totals_by_state(counts: DataFrame, tree: ContextTree) -> dict[str, np.ndarray]:
     def add_up(batches: Batches) -> Batches:
-        for block in unpacked(batches):
-            yield from _Shard(block).totals(tree.parents).to_batches()
+        for _, shard in _each_shard(batches):
+            yield from shard.totals(tree.parents).to_batches()
 
     schema = "state int, uses long, followers long, attested long, expected long, log_ratio double"
-    parts = map_batches(counts.select("block"), add_up, schema)
-    return parts.groupBy("state").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+    return _sums_by(map_batches(counts, add_up, schema), "state", len(tree.parents))
+
+
+def _most_common(counts: DataFrame, limit: int) -> FollowerCounts:
+    """The counts of as many of the most frequent words as have at most ``limit`` together."""
+
+    def bands_of(shard: FollowerCounts) -> np.ndarray:
+        return (np.log2(shard.frequencies()) * _BANDS_PER_DOUBLING).astype(np.int64)
+
+    def count_bands(batches: Batches) -> Batches:
+        for _, shard in _each_shard(batches):
+            sizes = np.bincount(bands_of(shard))
+            yield pa.record_batch({"band": np.arange(len(sizes)), "size": sizes})
 
+    by_band = map_batches(counts, count_bands, "band long, size long")
+    sizes = _sums_by(by_band, "band", 64 * _BANDS_PER_DOUBLING)["size"]
+    fits = np.cumsum(sizes[::-1])[::-1] <= limit
 
-def _dense(rows: DataFrame, index: str, size: int) -> dict[str, np.ndarray]:
-    """The other columns of at most ``size`` rows as arrays by ``index``, with 0 where none is."""
-    table, arrays = rows.toArrow(), {}
-    for name in table.drop(index).column_names:
-        values = table[name].to_numpy()
-        arrays[name] = np.zeros(size, values.dtype)
-        arrays[name][table[index].to_numpy()] = values
+    def choose(batches: Batches) -> Batches:
+        for number, shard in _each_shard(batches):
+            yield packed(number, shard.table.filter(fits[bands_of(shard)]))
+
+    chosen = map_batches(counts, choose, BLOCKS).toArrow().sort_by("key")
+    return FollowerCounts(unpacked(chosen.to_batches(), COUNTS))
+
+
+def _sums_by(rows: DataFrame, index: str, size: int) -> dict[str, np.ndarray]:
+    """The sums of the other columns, as arrays by an ``index`` that is below ``size``."""
+    names = rows.drop(index).columns
+    table = rows.groupBy(index).agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    arrays = {name: np.zeros(size, table[name].type.to_pandas_dtype()) for name in names}
+    for name, array in arrays.items():
+        array[table[index].to_numpy()] = table[name].to_numpy()
     return arrays
 
 
@@ -237,83 +301,3 @@ def _divergences(
     rest = uses - attested
     of_rest = rest * np.log(at_least_one(rest) / at_least_one(parents - expected))
     return (log_ratio + of_rest) / own + np.log(parents / own)
-
-
-def _lane_rows(lanes: np.ndarray, origin: int | None, blocks: pa.Array) -> pa.RecordBatch:
-    """Blocks of tokens from the batch ``origin`` or, without one, of a shard's counts."""
-    origins = pa.array([origin] * len(lanes), pa.int64())
-    return pa.record_batch({"lane": lanes.astype(np.int32), "origin": origins, "block": blocks})
-
-
-def _tokens_by_lane(
-    batch: pa.RecordBatch, origin: int, tree: ContextTree, nearest: np.ndarray, lanes: np.ndarray
-) -> pa.RecordBatch:
-    tokens = Tokens.of(batch["text"])
-    rows = owners_of(tokens.offsets)
-    shards = _shards_of(tokens.vocabulary, len(lanes) - 1)[tokens.places]
-    lane = lanes[shards] + batch["salt"].to_numpy()[rows] % np.diff(lanes)[shards]
-    # Sorted words compress well, and are looked up in the order in which they are stored.
-    order = np.argsort(lane << 32 | tokens.places)
-    table = pa.table(
-        {
-            "doc_id": batch["doc_id"].take(rows[order]),
-            "word": tokens.vocabulary[tokens.places[order]],
-            "state": nearest[tree.states(tokens)][order],
-        }
-    )
-    numbers, blocks = packed_by(lane[order], table)
-    return _lane_rows(numbers, origin, blocks)
-
-
-_NO_COUNTS = pa.schema({"word": "uint64", "state": "int32", "uses": "int64"}).empty_table()
-
-
-class _Shard:
-    """The counts of a range of words, sorted by word and then by state."""
-
-    def __init__(self, counts: pa.Table):
-        words, self.states, self.uses = (column.to_numpy() for column in counts.columns)
-        opens = opens_run(words)
-        self.words, self.ranks = words[opens], np.cumsum(opens) - 1
-        self.keys = self.ranks << 32 | self.states
-
-    def totals(self, parents: np.ndarray) -> pa.Table:
-        """This shard's part of the sums that smoothing and the divergence test need."""
-        in_parent = self._uses_of(self.ranks, parents[self.states])
-        attested = self.uses >= _WELL_ATTESTED
-        terms = {
-            "state": self.states,
-            "uses": self.uses,
-            "followers": np.ones_like(self.uses),
-            "attested": attested * self.uses,
-            "expected": attested * in_parent,
-            "log_ratio": attested * self.uses * np.log(self.uses / in_parent),
-        }
-        return summed([pa.table(terms)], ["state"])
-
-    def scores(self, tokens: pa.Table, parents: np.ndarray, smoothing: Smoothing) -> pa.Table:
-        """The sums of these tokens' figures by document."""
-        uses, followers, discount = smoothing
-        words, states = tokens["word"].to_numpy(), tokens["state"].to_numpy()
-        ranks = np.searchsorted(self.words, words)
-        ranks[np.searchsorted(self.words, words, side="right") == ranks] = -1
-        base = (self._uses_of(ranks, ROOT) + 1) / (uses[ROOT] + followers[ROOT] + 1)
-
-        own, left = np.zeros(len(base)), np.ones(len(base))
-        while len(at := np.flatnonzero(states != ROOT)):
-            here = states[at]
-            kept = np.maximum(0, self._uses_of(ranks[at], here) - discount)
-            own[at] += left[at] * kept / uses[here]
-            left[at] *= discount * followers[here] / uses[here]
-            states = parents[states]
-        figures = {
-            "doc_id": tokens["doc_id"],
-            "n_tokens": np.ones_like(ranks),
-            "n_known": (ranks >= 0).astype(np.int64),
-            "base_score": np.log10(base),
-            "score": np.log10(own + left * base),
-        }
-        return summed([pa.table(figures)], ["doc_id"])
-
-    def _uses_of(self, ranks: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        return looked_up(self.keys, self.uses, ranks << 32 | states, 0)

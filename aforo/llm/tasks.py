@@ -28,6 +28,9 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are some tens of times larger than the text that they describe.
 BATCH_BYTES = 2 * 2**20
 
+# What stands for a null id where only numbers can be stored.
+NO_ID = -(2**63)
+
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 

@@ -4,7 +4,7 @@ Each part is a range of ``doc_id`` and has three little-endian files without hea
 
 - ``part-N.tokens``: the ids end to end, unsigned, of 16 bits if all fit and else of 32
 - ``part-N.offsets``: where each document begins in them and where the last ends, 64 bits each
-- ``part-N.doc_ids``: the documents' ids, signed, 64 bits each
+- ``part-N.doc_ids``: the documents' ids, signed, 64 bits each; the least value is null
 
 The Parquet table ``manifest`` is written last and lists the parts. Its ``base``, a prefix sum, is
 the number of tokens in all earlier parts, so the parts can be written at the same time and still
@@ -23,14 +23,19 @@ from aforo.llm.arrays import byte_strings, lists
 from aforo.llm.histogram_sort import find_splitters, sort_key
 from aforo.llm.sharding import document_size
 from aforo.llm.storage import mapped, read_bytes, written
-from aforo.llm.tasks import BATCH_BYTES, Batches, ids_and_texts, map_batches, spans, text_batches
+from aforo.llm.tasks import (
+    BATCH_BYTES,
+    NO_ID,
+    Batches,
+    ids_and_texts,
+    map_batches,
+    spans,
+    text_batches,
+)
 from aforo.llm.token_ids import TokenEncoder
 from aforo.operators.ordering import running_total
 from aforo.sources.files import Files
 
-# What stands for a null id in a file of document ids.
-NO_ID = -(2**63)
-
 _PARTS = "part long, token_bytes long, documents long, tokens long"
 
 
@@ -63,7 +68,8 @@ def write_token_files(
         if (first := next(batches, None)) is not None:
             part, rows = first["part"][0].as_py(), text_batches(chain([first], batches))
             counts = _write(_stem(folder, part), rows, shared.value, end_id, kind)
-            yield pa.RecordBatch.from_pylist([{"part": part, "token_bytes": kind.itemsize} | counts])
+            entry = {"part": part, "token_bytes": kind.itemsize} | counts
+            yield pa.RecordBatch.from_pylist([entry])
 
     keyed = ids_and_texts(documents).withColumn(
         "key", sort_key(F.col("doc_id"), F.xxhash64("text"))

@@ -59,13 +59,16 @@ def sayings(chance: random.Random, count: int) -> str:
     return " ".join(chance.choice([*phrases, prose(chance, 2)]) for _ in range(count))
 
 
-def test_scores_equal_those_of_a_plain_implementation(spark):
+@pytest.mark.parametrize("common_counts", [0, 200])
+def test_scores_equal_those_of_a_plain_implementation(spark, common_counts):
     chance = random.Random(0)
     training = [*ODD_TEXTS, sayings(chance, 5000), *[sayings(chance, 12) for _ in range(200)] * 2]
     texts = [*ODD_TEXTS, "never seen", *training[-5:], *[sayings(chance, 30) for _ in range(20)]]
     plain = PlainTree(training, least_share=0.002)
 
-    model = fit_suffix_tree(numbered(spark, training), least_share=0.002, tokens_per_shard=2500)
+    limits = {"tokens_per_shard": 2500, "common_counts": common_counts}
+    model = fit_suffix_tree(numbered(spark, training), least_share=0.002, **limits)
+    assert common_counts / 4 <= len(model.common.table) <= common_counts
     assert model.retained.sum() == len(plain.retained) + 1 < len(model.retained)
     assert model.tree.lengths[model.retained].max() == 3
     assert model.shard_tokens.max() > 2 * model.shard_tokens.mean()
