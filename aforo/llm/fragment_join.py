@@ -4,7 +4,11 @@ All shingles are put in one global order, from rare to common, and that order is
 fragments. A set falls into one segment for each fragment. The overlap of two sets is counted in
 each fragment separately, between their segments, and the partial overlaps are summed per pair.
 
-Which pairs are counted follows from the order too. Similar sets share a shingle within their
+Shingles that exactly the same sets hold are neighbours in the order, and travel as bundles whose
+weights are powers of two. All bundles of a fragment weigh the same. The hundreds of shingles that
+two near copies share are thus a few numbers, and a shingle of a single set is left out.
+
+Which pairs are counted follows from the order too. Similar sets share a bundle within their
 prefixes, and have enough shingles left from there on (Xiao, Wang, Lin and Yu, 2008). Common
 passages come last, so they are in the prefix only of sets that consist of little else.
 """
@@ -17,13 +21,13 @@ from pyspark.sql import functions as F
 from aforo.llm.components import with_group
 from aforo.operators.checkpoints import Measured, checkpointed, measured
 from aforo.operators.components import connected_components
-from aforo.operators.joins import lookup_join
+from aforo.operators.joins import fits_everywhere, lookup_join
 from aforo.runtime import rows_per_task
 
-# A rank is the logarithm of a shingle's frequency, followed by this many bits of its hash.
-_HASH_BITS = 58
+# No array holds 2**31 shingles, so no bundle's weight has a higher exponent than this.
+_TOP_POWER = 30
 
-# The sets under one prefix shingle are dealt into this many turns, which also salt its joins.
+# The sets under one prefix bundle are dealt into this many turns, which also salt its joins.
 _TURNS = 1024
 
 # Each round may compare this many times more pairs than the one before.
@@ -34,23 +38,19 @@ class FragmentJoin:
     """The join of ``sets``, whose columns are a unique ``node``, ``size`` and ``shingles``."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
-        self._threshold = threshold
-        self._segments = checkpointed(_segments(sets))
+        self._above, self._below = threshold.as_integer_ratio()
+        self._segments = checkpointed(self._segments_of(sets))
         self._prefixes = measured(self._shared_prefixes())
 
     def pairs(self) -> DataFrame:
-        """Every two nodes ``a`` and ``b`` that reach the threshold, with ``overlap`` and ``union``."""
-        entries = self._prefixes.frame
-        return self._similar(
-            self._candidates(
-                entries.withColumn("group", F.lit(0)), entries.withColumn("group", F.lit(1))
-            )
-        )
+        """All nodes ``a`` and ``b`` that reach the threshold, with ``overlap`` and ``union``."""
+        probes, others = (self._prefixes.frame.withColumn("group", F.lit(side)) for side in (0, 1))
+        return self._similar(self._candidates(probes, others))
 
     def components(self) -> Measured:
         """The connected components of `pairs`, without comparing sets known to be connected.
 
-        First each set is compared with the hub of each of its prefix shingles, which joins a
+        First each set is compared with the hub of each of its prefix bundles, which joins a
         group of near copies of any size with work in proportion to it. All candidates that still
         lie in different components follow, a growing number of turns at a time, so that each
         round's links spare the next most of its pairs. No candidate is left undecided.
@@ -75,19 +75,39 @@ class FragmentJoin:
             done, allowance = end, allowance * _GROWTH
         return labels
 
+    def _segments_of(self, sets: DataFrame) -> DataFrame:
+        """The sorted ``bundles`` of each ``node`` by ``fragment``, and their ``weight``.
+
+        ``rest`` counts the set's shingles from this fragment on. A set that shares too few of
+        its shingles with all others together has no segments.
+        """
+        postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+        last_first = Window.partitionBy("node").orderBy(F.desc("fragment"))
+        whole = last_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        shingles = F.sum(F.size("bundles") * F.col("weight"))
+        return (
+            lookup_join(postings, _bundles(postings), ["shingle"])
+            .groupBy("node", "size", "fragment")
+            .agg(F.sort_array(F.collect_list(F.xxhash64("shingle", "fragment"))).alias("bundles"))
+            .selectExpr("*", f"shiftleft(1L, pmod(-fragment, {_TOP_POWER + 1})) AS weight")
+            .withColumns({"rest": shingles.over(last_first), "shared": shingles.over(whole)})
+            .where(F.col("shared") * self._below >= F.col("size") * self._above)
+            .drop("shared")
+        )
+
     def _shared_prefixes(self) -> DataFrame:
-        """An entry for each set and prefix shingle that is in the prefix of another set too.
+        """An entry for each set and prefix ``bundle`` that is in the prefix of another set too.
 
-        ``rest`` counts the set's shingles from this one on. The smaller set of a pair needs only
-        a shorter prefix, whose entries are ``indexed``. The ``hub`` is the indexed entry with the
-        fewest rarer shingles: among near copies, the one closest to their original.
+        ``rest`` counts the set's shingles from this bundle on. The smaller set of a pair needs
+        only a shorter prefix, whose entries are ``indexed``. The ``hub`` is the indexed entry with
+        the fewest rarer shingles: among near copies, the one closest to their original.
         """
-        above, below = self._threshold.as_integer_ratio()
-        length = F.expr(f"size * {below - above} div {below} + 1 - before")
+        spare = f"rest * {self._below} - size * {self._above}"
+        prefix = F.expr(f"slice(bundles, 1, int(({spare}) div (weight * {self._below})) + 1)")
         entries = (
-            self._segments.where(length > 0)
-            .select("node", "size", "before", F.posexplode(F.slice("ranks", 1, length.cast("int"))))
-            .selectExpr("col AS rank", "node", "size", "size - before - pos AS rest")
+            self._segments.where(f"{spare} >= 0")
+            .select("node", "size", "rest", "weight", F.posexplode(prefix))
+            .selectExpr("col AS bundle", "node", "size", "rest - pos * weight AS rest")
             .withColumn("indexed", self._may_reach(F.col("size"), F.col("rest")))
         )
         closeness = F.expr("(size - rest) * 1e9 + pmod(hash(node), 1000000000)")
@@ -96,17 +116,17 @@ class FragmentJoin:
             for name in ("node", "size", "rest")
         ]
         hubs = (
-            entries.groupBy("rank")
+            entries.groupBy("bundle")
             .agg(F.count("*").alias("sets"), F.struct(*of_hub).alias("hub"))
             .where("sets > 1 AND hub.node IS NOT NULL")
         )
-        shared = entries.join(checkpointed(hubs.drop("sets")), "rank")
+        shared = entries.join(checkpointed(hubs.drop("sets")), "bundle")
         return shared.withColumn("turn", F.pmod(F.xxhash64("node"), F.lit(_TURNS)))
 
     def _may_reach(self, other_size: Column, other_rest: Column) -> Column:
-        """Whether two sets can be similar if an entry's shingle is the first that they share."""
-        above, below = self._threshold.as_integer_ratio()
-        return F.least("rest", other_rest) * (above + below) >= (F.col("size") + other_size) * above
+        """Whether two sets can be similar if an entry's bundle is the first that they share."""
+        most = F.least("rest", other_rest)
+        return most * (self._above + self._below) >= (F.col("size") + other_size) * self._above
 
     def _candidates(self, probes: DataFrame, others: DataFrame) -> DataFrame:
         """The pairs of a probe and a no larger indexed set of another ``group``.
@@ -114,65 +134,62 @@ class FragmentJoin:
         A probe first meets one summary of each other group, and its members only if the summary
         leaves it a chance.
         """
-        members = others.where("indexed").selectExpr(
-            "rank", "turn", *[f"`{name}` AS other_{name}" for name in ("group", "node", "size", "rest")]
-        )
-        summaries = members.groupBy("rank", "other_group").agg(
+        renamed = [F.col(name).alias(f"other_{name}") for name in ("group", "node", "size", "rest")]
+        members = others.where("indexed").select("bundle", "turn", *renamed)
+        summaries = members.groupBy("bundle", "other_group").agg(
             F.min("other_size").alias("other_size"),
             F.max("other_rest").alias("other_rest"),
             F.collect_set("turn").alias("turns"),
         )
-        fits = (F.col("other_size") <= F.col("size")) & self._may_reach(
-            F.col("other_size"), F.col("other_rest")
-        )
+        size, rest = F.col("other_size"), F.col("other_rest")
+        fits = (size <= F.col("size")) & self._may_reach(size, rest)
         openings = (
-            probes.join(checkpointed(summaries), "rank")
+            probes.join(checkpointed(summaries), "bundle")
             .where((F.col("group") != F.col("other_group")) & fits)
-            .select("rank", "other_group", F.explode("turns").alias("turn"), "node", "size", "rest")
+            .selectExpr("bundle", "other_group", "explode(turns) AS turn", "node", "size", "rest")
         )
-        met = openings.join(members, ["rank", "other_group", "turn"]).where(fits)
+        met = openings.join(members, ["bundle", "other_group", "turn"]).where(fits)
         return _unordered(met, "other_node")
 
-    def _similar(self, pairs: DataFrame) -> DataFrame:
+    def _similar(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and apply the threshold."""
-        first, second = (
-            self._segments.selectExpr(
-                f"node AS {side}", "fragment", f"size AS size_{side}", f"ranks AS ranks_{side}"
-            )
-            for side in "ab"
-        )
-        partial = F.size(F.array_intersect("ranks_a", "ranks_b"))
-        above, below = self._threshold.as_integer_ratio()
+        pairs = measured(candidates)
+
+        def segments_of(side: str) -> DataFrame:
+            own = {"node": side, "size": f"size_{side}", "bundles": f"bundles_{side}"}
+            segments = self._segments.drop("rest").withColumnsRenamed(own)
+            if not fits_everywhere(pairs):
+                return segments
+            return segments.join(F.broadcast(pairs.frame.select(side)), side, "left_semi")
+
+        partial = F.size(F.array_intersect("bundles_a", "bundles_b")) * F.col("weight")
         return (
-            pairs.join(first, "a")
-            .join(second, ["b", "fragment"])
+            pairs.frame.join(segments_of("a"), "a")
+            .join(segments_of("b").drop("weight"), ["b", "fragment"])
             .groupBy("a", "b", "size_a", "size_b")
             .agg(F.sum(partial).alias("overlap"))
             .selectExpr("a", "b", "overlap", "size_a + size_b - overlap AS union")
-            .where(F.col("overlap") * below >= F.col("union") * above)
+            .where(F.col("overlap") * self._below >= F.col("union") * self._above)
         )
 
 
-def _segments(sets: DataFrame) -> DataFrame:
-    """The sorted ``ranks`` of each ``node`` by ``fragment``, and how many come ``before`` them.
+def _bundles(postings: DataFrame) -> DataFrame:
+    """A ``fragment`` for each bundle, and one ``shingle`` by which its sets know that they hold it.
 
-    Fragment 0 holds the shingles of one or two sets, fragment 1 those of up to four, and so on.
+    Fragments go by the logarithm of the number of those sets, and then from heavy to light.
     """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    common = (
-        postings.groupBy("shingle")
-        .count()
-        .where("count > 2")
-        .selectExpr("shingle", "least(ceil(log2(count)) - 1, 31) AS fragment")
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("sets"),
+        F.min("node").alias("first"),
+        F.bit_xor(F.xxhash64("node")).alias("digest"),
     )
-    rank = F.shiftleft("fragment", _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
-    so_far = F.sum(F.size("ranks")).over(Window.partitionBy("node").orderBy("fragment"))
     return (
-        lookup_join(postings, common, ["shingle"], "left")
-        .fillna(0, ["fragment"])
-        .groupBy("node", "size", "fragment")
-        .agg(F.sort_array(F.collect_list(rank)).alias("ranks"))
-        .withColumn("before", so_far - F.size("ranks"))
+        holders.where("sets > 1")
+        .groupBy("sets", "first", "digest")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("alike"))
+        .withColumn("power", F.expr("explode(sequence(0, length(bin(alike)) - 1))"))
+        .where("bit_get(alike, power) = 1")
+        .selectExpr("shingle", f"length(bin(sets - 1)) * {_TOP_POWER + 1} - power AS fragment")
     )
 
 
@@ -183,8 +200,8 @@ def _unordered(entries: DataFrame, other: str) -> DataFrame:
 
 def _pairs_across_groups(entries: DataFrame) -> int:
     """An upper bound on the candidates between different groups, from counts alone."""
-    by_group = entries.groupBy("rank", "group").agg(
+    by_group = entries.groupBy("bundle", "group").agg(
         F.count("*").cast("double").alias("probes"), F.count_if("indexed").alias("members")
     )
     across = F.expr("sum(probes) * sum(members) - sum(probes * members)").alias("pairs")
-    return int(by_group.groupBy("rank").agg(across).agg(F.sum("pairs")).first()[0] or 0)
+    return int(by_group.groupBy("bundle").agg(across).agg(F.sum("pairs")).first()[0] or 0)

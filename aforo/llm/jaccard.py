@@ -3,7 +3,7 @@
 Words are runs between ASCII white space, with A-Z in lower case. A shingle is ``width`` words in
 a row, or all words of a shorter text. A null text or one without words has an empty set and links
 with nothing, not even its like. A similarity exactly at the threshold links. Shingles are
-compared by hash, which miscounts a pair of million-word texts about once in 300,000.
+compared by hash, which miscounts a pair of million-word texts about once in 18 million.
 
 Two exact steps make the input of `aforo.llm.fragment_join` small. A document is set aside if more
 of its shingles occur nowhere else than a link could spare. Equal sets enter the join once.
@@ -23,7 +23,14 @@ from aforo.llm.arrays import lists, owners_of, structs
 from aforo.llm.components import with_component_id
 from aforo.llm.fragment_join import FragmentJoin
 from aforo.llm.shingles import shingle_sets
-from aforo.llm.tasks import Batches, ids_and_texts, map_batches, text_batches, unused_name, with_fields
+from aforo.llm.tasks import (
+    Batches,
+    ids_and_texts,
+    map_batches,
+    text_batches,
+    unused_name,
+    with_fields,
+)
 from aforo.operators.checkpoints import checkpointed, measured
 from aforo.operators.components import as_nodes
 from aforo.operators.joins import lookup_join
@@ -31,6 +38,9 @@ from aforo.operators.joins import lookup_join
 # The screen looks at this many times the share of shingles that a link can spare.
 _SCREEN_MARGIN = 1.6
 
+# The screen shuffles only these bits of a hash. A collision lets a document pass, which is safe.
+_SCREEN_MASK = np.uint64(2**48 - 1)
+
 
 class Join(NamedTuple):
     """``members`` gives each ``doc_id`` the ``class_id`` of its equal sets, their smallest id.
@@ -97,7 +107,7 @@ def without_near_duplicates(
 
 
 class _Classes(NamedTuple):
-    """The rows that cannot link, the others with the ``node`` of their set, and those sets' join."""
+    """The rows that cannot link, the others with the ``node`` of their set, and the sets' join."""
 
     alone: DataFrame
     members: DataFrame
@@ -118,12 +128,14 @@ def _classes(documents: DataFrame, width: int, threshold: float) -> _Classes:
         .agg(F.max(F.when(F.col("count") == 1, F.col("size"))).alias("size"))
     )
     wanted = screened.where("size IS NULL").select(F.struct("doc_id").alias("key"))
-    suspects = lookup_join(texts.withColumn("key", F.struct("doc_id")), wanted, ["key"], "left_semi")
-    sets = checkpointed(_with_sets(suspects, width).drop("key", "text"))
+    keyed = texts.withColumn("key", F.struct("doc_id"))
+    suspects = lookup_join(keyed, wanted, ["key"], "left_semi")
+    sets = as_nodes(_with_sets(suspects, width).drop("key", "text"))
 
     filled = sets.where("size > 0")
-    distinct = as_nodes(filled.drop("doc_id").dropDuplicates(["fingerprint"]))
-    members = lookup_join(filled, distinct.select("fingerprint", "node"), ["fingerprint"])
+    leaders = measured(filled.groupBy("fingerprint").agg(F.min("node").alias("node")))
+    members = lookup_join(filled.drop("node"), leaders, ["fingerprint"])
+    distinct = lookup_join(filled, leaders.select("node"), ["node"], "left_semi")
     empty = sets.where("size = 0").select("doc_id", "size")
     return _Classes(
         screened.where("size IS NOT NULL").union(empty),
@@ -147,7 +159,7 @@ def _too_original(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
             rows = owners_of(np.searchsorted(low, offsets))
             yield pa.record_batch(
                 {
-                    "shingle": shingles[low].view(np.int64),
+                    "shingle": (shingles[low] & _SCREEN_MASK).view(np.int64),
                     "doc_id": batch["doc_id"].take(rows),
                     "size": np.diff(offsets)[rows],
                 }
@@ -157,7 +169,7 @@ def _too_original(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
     return (
         map_batches(texts, lowest_shingles, "shingle long, doc_id long, size long")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("sets"))
+        .agg(*[F.min(name).alias(name) for name in ("doc_id", "size")], F.count("*").alias("sets"))
         .where("sets = 1")
         .groupBy("doc_id", "size")
         .count()
