@@ -1,44 +1,58 @@
 """Token ids of texts from the ``tokenizers`` library, which is asked once for each word."""
 
 import json
-from functools import cached_property
+import string
+from collections.abc import Iterable
+from functools import cached_property, partial
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from aforo.llm.arrays import lists, offsets_of, text_bytes
 from aforo.llm.word_cache import WordCache
+from aforo.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, is_among
+
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 
 # The bytes with which a white space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_WORDS_PER_CALL = 512
+_MAY_BEGIN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# A word of Latin or Cyrillic letters, which a byte-level splitter leaves in one piece.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# A byte-level model spells a visible Latin-1 byte as itself, and the others from U+0100 on.
+_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_SPELLING = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
+
+_WORDS_PER_CALL = 128
 
 
 class TokenEncoder:
     """Gives exactly the library's ids, with no special tokens added and nothing cut off.
 
-    A plain byte-level BPE begins a new token at every space that a visible character follows, so
-    its texts are cut there and go through a `WordCache`. Any other tokenizer gets whole texts.
+    A plain byte-level BPE never joins a word with what follows it, so its texts are cut into
+    words, which go through a `WordCache`. Any other tokenizer gets whole texts.
     With ``plain_specials`` the spelling of a special token in a text is ordinary text.
     """
 
     def __init__(self, definition: str, plain_specials: bool = False):
         self._definition, self._plain_specials = definition, plain_specials
-        self._by_words, self._cache = _is_plain_byte_level(json.loads(definition)), WordCache()
+        parts = json.loads(definition)
+        self._by_words, self._cache = _is_plain_byte_level(parts), WordCache()
+        added = [token["content"].encode() for token in parts.get("added_tokens", [])]
+        self._marks = NOT_ALPHANUMERIC.translate(None, b"".join(added))
+        self._unsure = _MAY_BEGIN_SPACE + b"".join(spelling[:1] for spelling in added)
         self.highest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_words:
-            ids = [self._ids_of(text) for text in texts.to_pylist()]
+            ids = [_ids_of(self._tokenizer, text) for text in texts.to_pylist()]
             return pa.array(ids, pa.list_(pa.int32()))
         data, bounds = text_bytes(texts)
-        is_cut = data == ord(" ")
-        is_cut[bounds[bounds > 0] - 1] = False
-        spaces = np.flatnonzero(is_cut)
-        cuts = spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
-        return self._cache.encode(data, bounds, cuts, self._encode_words)
+        return self._cache.encode(data, bounds, self._cuts(data, bounds), self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -48,6 +62,11 @@ class TokenEncoder:
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
+    @cached_property
+    def _merges_only(self) -> Tokenizer:
+        """The model without the splitter in front of it, which takes as long as the merges."""
+        return Tokenizer(self._tokenizer.model)
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         lengths = np.zeros(self.highest_id + 1, np.int64)
@@ -55,19 +74,52 @@ class TokenEncoder:
             lengths[number] = len(token)
         return lengths
 
-    def _ids_of(self, source: str | tuple[str, ...]) -> list[int]:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [source], is_pretokenized=not isinstance(source, str), add_special_tokens=False
-        )
-        return encoding.ids
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places at which a token is sure to begin, whatever stands further left or right.
+
+        One does at the last blank before a visible character, and after that blank too unless it
+        is a space. One also does at a mark after a letter or digit. Added tokens are taken out of
+        a text before it is split, so no cut is made in one or in front of one.
+        """
+        marks = np.flatnonzero(is_among(data, self._marks))
+        blanks = marks[is_among(data[marks], WHITE_SPACE)]
+        inner = blanks[~np.isin(blanks + 1, bounds, kind="table")]
+        last_blanks = inner[~is_among(data[inner + 1], self._unsure)]
+        line_starts = last_blanks[data[last_blanks] != ord(" ")] + 1
+        word_ends = marks[is_among(data[marks - 1], _ALPHANUMERIC)]
+        return np.concatenate([last_blanks, line_starts, word_ends])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = np.fromiter(chain.from_iterable(map(self._ids_of, calls)), np.int32)
+        is_plain = pc.match_substring_regex(words, _ONE_PIECE)
+        mixed, plain = words.filter(pc.invert(is_plain)), words.filter(is_plain)
+        ids = [
+            self._ids_by_word(self._tokenizer, mixed.to_numpy(zero_copy_only=False), mixed),
+            self._ids_by_word(self._merges_only, _spelt_in_bytes(plain), plain),
+        ]
+        order = pc.sort_indices(is_plain).cast(pa.int64())
+        return pa.concat_arrays(ids).take(pc.inverse_permutation(order))
+
+    def _ids_by_word(
+        self, tokenizer: Tokenizer, spellings: Iterable[str], words: pa.Array
+    ) -> pa.ListArray:
+        calls = map(partial(_ids_of, tokenizer), batched(spellings, _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
         # The tokens spell the words byte for byte, so their lengths tell where each word ends.
         return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(words)[1]))
 
 
+def _ids_of(tokenizer: Tokenizer, source: str | tuple[str, ...]) -> list[int]:
+    [encoding] = tokenizer.encode_batch_fast(
+        [source], is_pretokenized=not isinstance(source, str), add_special_tokens=False
+    )
+    return encoding.ids
+
+
+def _spelt_in_bytes(words: pa.Array) -> list[str]:
+    data, bounds = text_bytes(words)
+    return str(np.insert(_SPELLING[data], bounds[1:], ord(" ")), "utf-16-le").split(" ")[:-1]
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
@@ -79,10 +131,13 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and "merges" in model
         and not (marks_words or model.get("dropout"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(map(_stays_within_a_word, definition.get("added_tokens", [])))
+        and all(map(_stands_apart, definition.get("added_tokens", [])))
     )
 
 
-def _stays_within_a_word(token: dict) -> bool:
+def _stands_apart(token: dict) -> bool:
+    """Whether an added token holds no blank, cannot pass for a word and minds no neighbours."""
     spelling = token["content"]
-    return spelling.isascii() and " " not in spelling and not (token["lstrip"] or token["rstrip"])
+    if token["lstrip"] or token["rstrip"] or token["single_word"]:
+        return False
+    return spelling.isascii() and spelling.split() == [spelling] and not spelling.isalpha()

@@ -34,11 +34,16 @@ class Words(NamedTuple):
         return hashes, encoded.indices.to_numpy()
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of the ``wanted``."""
+    table = bytes(code in wanted for code in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The runs of bytes between ``separators``. Starts and ends count bytes of the whole batch."""
     data, bounds = text_bytes(pc.ascii_lower(texts))
-    table = bytes(code not in separators for code in range(256))
-    inside = np.frombuffer(data.tobytes().translate(table), bool)
+    inside = ~is_among(data, separators)
 
     continued = np.zeros(len(data) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=continued[1:-1])
@@ -49,7 +54,12 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return Words(spellings, np.searchsorted(starts, bounds), starts, ends)
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, spread evenly over their range. Different ones stay different."""
+    product = values * _GOLDEN
+    return product ^ (product >> 32)
+
+
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences after one more word. The empty sequence has the hash 0."""
-    scrambled = sequences * _GOLDEN
-    return (scrambled ^ (scrambled >> 32)) + words
+    return scrambled(sequences) + words

@@ -1,6 +1,6 @@
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +48,12 @@ def test_word_by_word_encoding_gives_the_ids_of_the_library(both, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(library, texts)
 
 
+def test_every_short_row_of_awkward_pieces_gives_the_ids_of_the_library(both):
+    (encoder, library), pieces = both, [*" \n\xa0aéя1.", "'s", "<|endoftext|>"]
+    texts = list(map("".join, product(pieces, repeat=4)))
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
 def test_forgetting_words_changes_no_id(both, monkeypatch):
     monkeypatch.setattr(word_cache, "_CAPACITY_BYTES", 2000)
     (encoder, library), chance = both, random.Random(0)
