@@ -9,6 +9,8 @@ The counts of what follows each context grow with the corpus and stay distribute
 the hash of the following word. All counts that one token needs, down to the root, are thus in one
 shard. Only the tree and a bounded number of counts, those of the most common words, go to every
 task. Tokens of those words are scored where they lie, and the others are sent to their shards.
+A shard answers with one partial sum for each document that asked, so never with more sums than it
+got tokens. Counts, tokens and sums all travel as the compressed blocks of `aforo.llm.packs`.
 """
 
 import math
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from aforo.llm.arrays import offsets_of, owners_of, places_in, ranges
 from aforo.llm.context_tree import ROOT, ContextTree, Tokens, common_contexts
 from aforo.llm.follower_counts import COUNTS, SUMS, TOKENS, FollowerCounts, Smoothing
-from aforo.llm.packs import BLOCKS, by_key, packed, unpacked
+from aforo.llm.packs import BLOCKS, by_key, packed, summed, unpacked
 from aforo.llm.tasks import (
     BATCH_BYTES,
     NO_ID,
@@ -34,6 +36,7 @@ from aforo.llm.tasks import (
     text,
     text_batches,
 )
+from aforo.llm.words import scrambled
 from aforo.operators.checkpoints import checkpointed
 from aforo.runtime import shuffle_partitions
 
@@ -109,7 +112,7 @@ def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
     ``n_known`` counts the tokens seen in training. A null text is just an end. Rows that share an
     id, be it null, are the parts of one document, and their figures add up.
     """
-    router = _Router(model)
+    router, homes = _Router(model), shuffle_partitions(documents.sparkSession)
     shared, smoothing = documents.sparkSession.sparkContext.broadcast(router), model.smoothing
 
     def copy_counts(batches: Batches) -> Batches:
@@ -129,15 +132,18 @@ def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
                 continue
             for table in unpacked(blocks, cargo):
                 sums = counts.scores(table, smoothing) if cargo is TOKENS else table
-                yield from sums.to_batches()
+                yield _packed_by_document(sums, homes)
+
+    def add_up(batches: Batches) -> Batches:
+        for _, blocks in by_key(batches):
+            yield from summed(unpacked(blocks, SUMS), ["doc_id"]).to_batches()
 
     salted = ids_and_texts(documents).withColumn("salt", F.xxhash64("doc_id"))
     sent = map_batches(salted, send_tokens, BLOCKS)
     blocks = map_batches(model.counts, copy_counts, BLOCKS).union(sent)
-    sums = map_batches(_exchanged(blocks, router.lanes[-1], len(_CARGO)), score_lanes, _SCORES)
-    return sums.groupBy(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id")).agg(
-        *[F.sum(name).alias(name) for name in sums.columns[1:]]
-    )
+    answers = map_batches(_exchanged(blocks, router.lanes[-1], len(_CARGO)), score_lanes, BLOCKS)
+    scores = map_batches(_exchanged(answers, homes), add_up, _SCORES)
+    return scores.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 class _Router:
@@ -186,6 +192,14 @@ def _key(lanes: np.ndarray | int, cargo: pa.Schema) -> np.ndarray | int:
     return lanes * len(_CARGO) + _CARGO.index(cargo)
 
 
+def _packed_by_document(sums: pa.Table, homes: int) -> pa.RecordBatch:
+    """Blocks under ``homes`` keys, such that all sums of a document get the same one."""
+    ids = sums["doc_id"].to_numpy()
+    keys = _shards_of(scrambled(ids.view(np.uint64)), homes)
+    order = np.lexsort([ids, keys])
+    return packed(keys[order], sums.take(order))
+
+
 def _exchanged(blocks: DataFrame, groups: int, keys_per_group: int = 1) -> DataFrame:
     """Bring the blocks of each group of neighbouring keys together, in the order of their keys."""
     tasks = min(int(groups), shuffle_partitions(blocks.sparkSession))
