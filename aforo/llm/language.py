@@ -11,7 +11,7 @@ from aforo.llm.arrays import factorized, owners_of, row_sums, structs
 from aforo.llm.byte_network import sigmoid
 from aforo.llm.kneser_ney import KneserNey, character_grams
 from aforo.llm.tasks import Batches, map_batches, text, text_batches, with_fields
-from aforo.operators.checkpoints import checkpointed, checkpointed_with
+from aforo.operators.checkpoints import checkpointed, measured
 from aforo.operators.ordering import top_k
 
 UNDETERMINED = "und"
@@ -21,6 +21,9 @@ _FIELDS = "lang_pred string, lang_bits double, lang_score double, lang_rejected
 # Every fifth sampled text of a language calibrates instead of being counted.
 _CALIBRATING = 5
 
+# Draws admitted beyond twice the sample, so that chance does not leave even a tiny sample short.
+_SPARE_DRAWS = 50
+
 
 class LanguageModels(NamedTuple):
     """A model for each language, and the logistic curve that turns cross-entropy into trust.
@@ -113,15 +116,25 @@ def with_language(
 
 
 def _sample(documents: DataFrame, rows: int, max_languages: int) -> DataFrame:
-    """``lang``, ``rank`` and ``text``. The rows are chosen without reading any text."""
+    """``lang``, ``rank`` and ``text``. The rows are chosen without reading any text.
+
+    A count of each language tells how low a draw must be to stand a chance, so however common a
+    language is, only about twice its sample is shuffled and ranked.
+    """
     labelled = documents.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), text()
     )
-    lowest = top_k(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], rows, "rank")
-    chosen, [languages] = checkpointed_with(lowest, F.count_if(F.col("rank") == 1))
-    if languages > max_languages:
-        raise ValueError(f"lang has {languages} values; max_languages is {max_languages}")
-    texts = labelled.join(F.broadcast(chosen.drop("rank")), ["lang", "draw"]).distinct()
+    share = (2 * rows + _SPARE_DRAWS) / F.approx_count_distinct("draw")
+    shares = measured(labelled.groupBy("lang").agg(share.alias("share")))
+    if shares.rows > max_languages:
+        raise ValueError(f"lang has {shares.rows} values; max_languages is {max_languages}")
+    hopeful = (
+        labelled.join(F.broadcast(shares.frame), "lang")
+        .where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+        .select("lang", "draw")
+    )
+    chosen = top_k(hopeful.distinct(), ["lang"], ["draw"], rows, "rank").drop("rank")
+    texts = labelled.join(F.broadcast(chosen), ["lang", "draw"]).distinct()
     return checkpointed(top_k(texts, ["lang"], ["draw", "text"], rows, "rank").drop("draw"))
 
 
