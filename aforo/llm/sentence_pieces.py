@@ -7,6 +7,7 @@ into marked words, and the distinct ones that a worker has not met yet are sorte
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from aforo.llm.piece_lattice import Lattice
 from aforo.llm.storage import read_bytes
 from aforo.llm.tasks import text, with_fields
 from aforo.llm.word_cache import WordCache
+from aforo.llm.words import NOT_ALPHANUMERIC, is_among
 
 MARK = "▁"
 
@@ -77,10 +79,7 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = [self._library.normalize(one) for one in texts.to_pylist()]
         data, bounds = text_bytes(pa.array(marked, pa.large_string()))
-        first, second, third = MARK.encode()
-        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        cuts = marks[np.diff(marks, prepend=-4) > 3]
-        return self._cache.encode(data, bounds, cuts, self._encode_words)
+        return self._cache.encode(data, bounds, self._cuts(data), self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
@@ -124,6 +123,24 @@ class PieceModel:
             surfaces[number] = bytes([byte])
         return pa.array(surfaces, pa.large_binary())
 
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """Whether one id can cover two bytes in a row. Without byte ids, the unknown id can."""
+        table = np.full((256, 256), not self._byte_ids)
+        for piece in map(str.encode, self._ids):
+            for pair in pairwise(piece):
+                table[pair] = True
+        return table
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where words begin: at each run of marks, and around punctuation that no piece joins."""
+        first, second, third = MARK.encode()
+        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        is_sign = is_among(data, NOT_ALPHANUMERIC)
+        lefts = np.flatnonzero(is_sign[:-1] | is_sign[1:])
+        apart = lefts[~self._joinable[data[lefts], data[lefts + 1]]] + 1
+        return np.concatenate([marks[np.diff(marks, prepend=-4) > 3], apart])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).cast(pa.int64())
         segmented = self._lattice.segment(words.take(order).to_numpy(zero_copy_only=False))
