@@ -52,14 +52,15 @@ class _Walk:
 
 def common_contexts(tokens: Tokens, depth: int, share: float) -> Iterator[pa.RecordBatch]:
     """The contexts that precede at least ``share`` of these tokens, the empty one among them."""
-    yield pa.record_batch({"context": [0], "parent": [0], "length": [0], "uses": [len(tokens.places)]})
+    everything = len(tokens.places)
+    yield pa.record_batch({"context": [0], "parent": [0], "length": [0], "uses": [everything]})
     walk = _Walk(tokens)
     for length in range(1, depth + 1):
         walk.lengthen()
         contexts, places = factorized(walk.contexts)
         parents, uses = np.empty_like(contexts), np.bincount(places)
         parents[places] = walk.parents
-        common = uses >= share * len(tokens.places)
+        common = uses >= share * everything
         yield pa.record_batch(
             {
                 "context": contexts[common].view(np.int64),

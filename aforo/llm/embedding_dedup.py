@@ -44,7 +44,7 @@ def embedding_groups(
     tile_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """A row for each row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``.
+    """For each row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``.
 
     Two rows link if they are found and their cosine is at least ``threshold``. ``n_links`` counts
     the rows linked directly, and ``component_id`` is the smallest id that links reach. Repeated
@@ -82,7 +82,8 @@ def embedding_groups(
         "fingerprint", "node", "zeroifnull(links) + copies - 1 AS n_links"
     )
     members = checkpointed(lookup_join(usable.drop("vector"), nodes, ["fingerprint"]))
-    linked = with_component_id(members, labels, "vec_id").select("vec_id", "n_links", "component_id")
+    linked = with_component_id(members, labels, "vec_id")
+    linked = linked.select("vec_id", "n_links", "component_id")
     return linked.union(rows.where(f"({_USABLE}) IS NOT TRUE").selectExpr("vec_id", "0", "vec_id"))
 
 
@@ -177,12 +178,13 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     for side, is_own in (("resident", F.col("resident")), ("visitor", ~F.col("resident"))):
         parts = F.greatest(f"{side}_parts", F.lit(1))
         mine, every = F.array(F.pmod(F.xxhash64("node"), parts)), F.sequence(F.lit(0), parts - 1)
-        entries = entries.withColumn(f"{side}_part", F.explode(F.when(is_own, mine).otherwise(every)))
+        entered = F.when(is_own, mine).otherwise(every)
+        entries = entries.withColumn(f"{side}_part", F.explode(entered))
     return entries.drop("resident_parts", "visitor_parts")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with a link in this tile: the rows that it links with, and its tree's root."""
+    """For each vector with a link in this tile: the rows that it links with, and its root."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     units = _unit_rows(tile["vector"].combine_chunks(), tile["length"][0].as_py())
     is_resident = tile["resident"].to_numpy()

@@ -108,7 +108,13 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_suffix_tree(documents.where(~held_out))
     trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
     return score_documents(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained_on, "base_score", "score"
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        trained_on,
+        "base_score",
+        "score",
     )
 
 
@@ -134,7 +140,8 @@ def balanced_shards(
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """The words that each document shares with benchmark items, which items, and where."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return with_contamination(documents, benchmark, window).select(
         "doc_id",
         "n_words",

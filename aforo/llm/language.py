@@ -85,8 +85,8 @@ def fit_languages(
     totals = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     kept = totals.orderBy(F.desc("uses"), "lang", "gram").limit(max_grams).toArrow()
 
-    by_name = kept.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("uses", "list")])
-    by_name = by_name.sort_by("lang")
+    as_lists = [("gram", "list"), ("uses", "list")]
+    by_name = kept.group_by("lang", use_threads=False).aggregate(as_lists).sort_by("lang")
     models = [
         KneserNey(grams.values.to_numpy().view(np.uint64), uses.values.to_numpy())
         for grams, uses in zip(by_name["gram_list"], by_name["uses_list"])

@@ -70,10 +70,11 @@ def with_licenses(
         words = split_words(texts, NOT_ALPHANUMERIC)
         batch = _Batch(places_in(words.spellings, vocabulary), words.offsets)
         blocks = {stride: _Blocks(batch, stride) for stride in {one.stride for one in loose}}
+        contained = [blocks[one.stride].containing(one, share) for one in loose]
         return structs(
             n_words=batch.lengths,
             phrases=_by_row([batch.occurrences(one) for one in exact], len(texts)),
-            blocks=_by_row([blocks[one.stride].containing(one, share) for one in loose], len(texts)),
+            blocks=_by_row(contained, len(texts)),
         )
 
     return with_fields(documents, text(), scan, _FIELDS)

@@ -37,7 +37,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def prose(chance: random.Random, words: int, language: str = "ka") -> str:
-    spelt = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[language]
+    spelt = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
     return " ".join(word + "." * (chance.random() < 0.1) for word in spelt)
 
 

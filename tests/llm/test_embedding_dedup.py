@@ -57,8 +57,10 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark, either_ro
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300])]
-    rows += [(21, [1e-300, 1e-300]), (22, [-1.0, -1.0]), (23, [1.0, 1.0, 0.0]), (24, [2.0, 2.0, 0.1])]
-    groups = embedding_groups(with_clashes(table(spark, rows, COLUMNS), "vector", "node", "n_links"))
+    rows += [(21, [1e-300, 1e-300]), (22, [-1.0, -1.0])]
+    rows += [(23, [1.0, 1.0, 0.0]), (24, [2.0, 2.0, 0.1])]
+    vectors = with_clashes(table(spark, rows, COLUMNS), "vector", "node", "n_links")
+    groups = embedding_groups(vectors)
     assert values(groups) == [
         (None, 3, 20),
         *[(vec_id, 0, vec_id) for vec_id in range(12)],

@@ -38,7 +38,8 @@ def textbook_probability(counts: Counter, gram: str) -> float:
 @pytest.fixture(scope="module")
 def languages(spark):
     chance = random.Random(0)
-    rows = [(no, prose(chance, 5 + no % 90, name), name) for no, name in enumerate(["ka", "gr"] * 150)]
+    names = ["ka", "gr"] * 150
+    rows = [(no, prose(chance, 5 + no % 90, name), name) for no, name in enumerate(names)]
     rows += [(None, text, "ka") for text in ODD_TEXTS] + [(999, prose(chance, 99, "ру"), None)]
     rows += [(1000, "123", "digits"), *rows[:20]]
     return fit_languages(with_clashes(table(spark, rows, COLUMNS), "rank", "draw"))
@@ -46,17 +47,23 @@ def languages(spark):
 
 def test_the_sorted_arrays_give_the_textbook_probabilities_and_these_sum_to_one():
     chance = random.Random(1)
-    training, texts = [prose(chance, 150), "Ab"], [prose(chance, 9), prose(chance, 5, "gr"), *ODD_TEXTS]
+    training = [prose(chance, 150), "Ab"]
+    texts = [prose(chance, 9), prose(chance, 5, "gr"), *ODD_TEXTS]
     model = KneserNey(*np.unique(character_grams(pa.array(training))[0], return_counts=True))
     counts = Counter(gram for text in training for gram in spelt_grams(text))
 
     grams, offsets = character_grams(pa.array(texts))
     assert np.diff(offsets).tolist() == [len(spelt_grams(text)) for text in texts]
     assert model.bits(grams) == pytest.approx(
-        [-math.log2(textbook_probability(counts, gram)) for one in texts for gram in spelt_grams(one)]
+        [
+            -math.log2(textbook_probability(counts, gram))
+            for one in texts
+            for gram in spelt_grams(one)
+        ]
     )
     for context in grams[::20] >> 16 << 16:
-        assert np.exp2(-model.bits(context + np.arange(2**16, dtype=np.uint64))).sum() == pytest.approx(1)
+        continued = context + np.arange(2**16, dtype=np.uint64)
+        assert np.exp2(-model.bits(continued)).sum() == pytest.approx(1)
 
 
 def test_known_languages_are_named_and_unknown_ones_rejected(spark, languages):
@@ -64,9 +71,11 @@ def test_known_languages_are_named_and_unknown_ones_rejected(spark, languages):
     names = ["ka", "gr", "ру"] * 30
     texts = [prose(chance, chance.randint(5, 60), name) for name in names]
     texts.append("quick brown foxes jump over lazy dogs while we watch them")
-    found = values(with_language(numbered(spark, texts), languages), "doc_id", "lang_pred", "lang_rejected")
+    identified = with_language(numbered(spark, texts), languages)
+    found = values(identified, "doc_id", "lang_pred", "lang_rejected")
     assert languages.names == ["gr", "ka"]
-    assert [None if rejected else name for _, name, rejected in found] == ["ka", "gr", None] * 30 + [None]
+    accepted = [None if rejected else name for _, name, rejected in found]
+    assert accepted == ["ka", "gr", None] * 30 + [None]
 
 
 def test_the_whole_of_a_very_long_text_decides(languages):
@@ -77,7 +86,8 @@ def test_the_whole_of_a_very_long_text_decides(languages):
 
 def test_only_texts_without_letters_are_undetermined(spark, languages):
     found = with_language(with_clashes(numbered(spark, ODD_TEXTS), "lang_pred"), languages)
-    for text, *verdict in values(found, "text", "lang_pred", "lang_bits", "lang_score", "lang_rejected"):
+    added = ["lang_pred", "lang_bits", "lang_score", "lang_rejected"]
+    for text, *verdict in values(found, "text", *added):
         if any(map(str.isalpha, text or "")):
             assert verdict[0] in languages.names and 0 <= verdict[2] <= 1
         else:
@@ -100,7 +110,8 @@ def test_too_many_languages_are_refused(spark):
 
 def test_the_job_is_accurate_on_held_out_documents_and_rejects_few(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
-    found = jobs.language_id(spark, data_dir).join(jobs.read_table(spark, data_dir, "documents"), "doc_id")
+    corpus = jobs.read_table(spark, data_dir, "documents")
+    found = jobs.language_id(spark, data_dir).join(corpus, "doc_id")
     shares = F.expr("avg(int(lang = lang_pred))"), F.expr("avg(int(rejected))")
     right, rejected = found.where("held_out").agg(*shares).first()
     assert right >= 0.98 and rejected <= 0.02

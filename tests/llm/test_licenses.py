@@ -26,7 +26,8 @@ def blocks_by_brute_force(text: str | None, templates: dict, percent: int) -> li
         for start in range(0, max(1, len(words) - stride), stride):
             block = words[start : start + 2 * stride]
             if 100 * len(wanted & set(block)) >= percent * len(wanted):
-                found.append((label, start, start + len(block), len(wanted & set(block)) / len(wanted)))
+                score = len(wanted & set(block)) / len(wanted)
+                found.append((label, start, start + len(block), score))
     return sorted(found, key=lambda finding: (*finding[1:3], finding[0]))
 
 

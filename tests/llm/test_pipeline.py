@@ -36,10 +36,11 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     clean = [(no, prose(chance, 150, name), name) for no, name in enumerate(["ka", "gr"] * 60)]
     spoilt = [(200 + no, junk(chance, 150), "ka") for no in range(60)]
     question = prose(chance, 12)
+    foreign, near_copy = prose(chance, 150, "ру"), edited(chance, clean[1][1], 2)
     planted = {
         "quality": spoilt,
-        "language": [(300, prose(chance, 150, "ру"), None), (301, "12 34", "ka"), (302, None, "ka")],
-        "near_duplicates": [(400, *clean[0][1:]), (401, edited(chance, clean[1][1], 2), "gr"), clean[2]],
+        "language": [(300, foreign, None), (301, "12 34", "ka"), (302, None, "ka")],
+        "near_duplicates": [(400, *clean[0][1:]), (401, near_copy, "gr"), clean[2]],
         "decontamination": [(500, f"{prose(chance, 70)} {question} {prose(chance, 70)}", "ka")],
     }
     data_dir = corpus_folder(
@@ -50,7 +51,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     )
     for name, stage in corpus_pipeline.STAGES[:-1]:
         own = corpus_folder(tmp_path / name, documents=clean + planted[name])
-        docs = with_clashes(jobs.read_table(spark, own, "documents"), "quality_score", "document", "n_hit")
+        docs = jobs.read_table(spark, own, "documents")
+        docs = with_clashes(docs, "quality_score", "document", "n_hit")
         kept = stage(spark, docs, data_dir)
         assert kept.columns == docs.columns
         assert values(kept) == [(*row, *["mine"] * 4) for row in clean]
@@ -74,5 +76,6 @@ from aforo.session import open_session
 spark = open_session({{"spark.master": "local[1]"}})
 print(license_scan(spark, {corpus_folder(tmp_path, documents=[(1, "CC BY")])!r}).first().labels)
 """
-    run = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, capture_output=True, timeout=300)
+    command = [sys.executable, "-c", program]
+    run = subprocess.run(command, cwd=tmp_path, capture_output=True, timeout=300)
     assert run.stdout.split()[-1:] == [b"cc-by"], run.stderr.decode()[-2000:]

@@ -40,7 +40,8 @@ def test_every_window_of_a_text_lies_in_a_chunk(length):
 
 def test_the_gradient_is_the_slope_of_the_loss():
     texts, labels = examples(1, 6)
-    texts, labels = pa.array([text[: 2 * STRIDE].ljust(2 * STRIDE) for text in texts]), np.array(labels)
+    texts = pa.array([text[: 2 * STRIDE].ljust(2 * STRIDE) for text in texts])
+    labels = np.array(labels)
     symbols, _, offsets = chunks_of(texts)
     start = ByteNetwork(*(layer.astype(float) for layer in train(symbols, offsets, labels, 5, 0)))
 
@@ -49,14 +50,16 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
     for name, slope in start.gradient(symbols, labels)._asdict().items():
         step = 1e-7 * np.random.default_rng(0).normal(size=slope.shape)
-        ahead, behind = (start._replace(**{name: getattr(start, name) + by}) for by in (step, -step))
+        layer = getattr(start, name)
+        ahead, behind = (start._replace(**{name: layer + by}) for by in (step, -step))
         assert loss(ahead) - loss(behind) == pytest.approx(2 * (slope * step).sum(), 1e-3, 1e-15)
 
 
 def test_unseen_junk_is_told_from_unseen_prose(spark, network):
     texts, labels = examples(2, 300)
     scored = with_quality(numbered(spark, texts), network)
-    right = [(score >= 0.3) == labels[no] for no, score in values(scored, "doc_id", "quality_score")]
+    scores = values(scored, "doc_id", "quality_score")
+    right = [(score >= 0.3) == labels[no] for no, score in scores]
     assert sum(right) >= 0.97 * len(right)
 
 
@@ -68,7 +71,8 @@ def test_the_end_of_a_very_long_text_counts(network):
 
 
 def test_odd_rows_get_one_score_each_in_one_pass(spark, network):
-    corpus = with_clashes(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "quality_score")
+    nameless = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
+    corpus = with_clashes(nameless, "quality_score")
     scored = with_quality(corpus, network).where("quality_score BETWEEN 0 AND 1")
     scores = values(scored, "text", F.round("quality_score", 5))
     assert len(scores) == 2 * len(set(scores)) == 2 * len(ODD_TEXTS)
@@ -95,5 +99,6 @@ def test_the_fit_does_not_depend_on_partitions(spark):
 def test_the_job_is_accurate_on_held_out_labels(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     scored = jobs.quality_classifier(spark, data_dir).where("held_out")
-    pairs = values(scored.join(jobs.read_table(spark, data_dir, "labels"), "doc_id"), "predicted", "quality")
+    labelled = scored.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+    pairs = values(labelled, "predicted", "quality")
     assert len(pairs) > 50 and sum(a == b for a, b in pairs) >= 0.95 * len(pairs)

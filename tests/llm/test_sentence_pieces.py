@@ -36,9 +36,10 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    pieces = [field(1, text.encode()) + b"\x15" + struct.pack("<f", x) for text, x in scores.items()]
+    pieces = [field(1, one.encode()) + b"\x15" + struct.pack("<f", scores[one]) for one in scores]
     unknown = field(1, b"<unk>") + b"\x18\x02"
-    return b"".join(field(1, piece) for piece in [unknown, *pieces]) + field(3, field(1, b"identity"))
+    normalizer = field(3, field(1, b"identity"))
+    return b"".join(field(1, piece) for piece in [unknown, *pieces]) + normalizer
 
 
 def cuts_of(word: str, pieces: dict) -> Iterator[list[str]]:
@@ -54,7 +55,8 @@ def test_ids_and_decoded_texts_are_those_of_the_library(both, texts):
     model, library = both
     ids = model.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode(text) for text in texts]
-    assert model.decode(ids).to_pylist() == [library.decode(one).encode() for one in ids.to_pylist()]
+    decoded = [library.decode(one).encode() for one in ids.to_pylist()]
+    assert model.decode(ids).to_pylist() == decoded
 
 
 @thorough
@@ -70,7 +72,8 @@ def test_a_unigram_search_finds_the_best_of_all_cuts(longer, words):
 
 
 def test_a_unigram_model_is_applied_as_the_library_does():
-    serialized = unigram_model({"▁": -2.1, "a": -3.3, "b": -3.7, "▁a": -2.9, "ab": -1.3, "bab": -4.1})
+    scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "▁a": -2.9, "ab": -1.3, "bab": -4.1}
+    serialized = unigram_model(scores)
     texts = ["ab  abab", "babab a", "axyb ?", ""]
     library = SentencePieceProcessor(model_proto=serialized)
     assert PieceModel(serialized).encode(pa.array(texts)).to_pylist() == library.encode(texts)
@@ -96,7 +99,8 @@ def test_odd_and_long_texts_come_back_exactly(spark, both, model_file):
     corpus = with_clashes(numbered(spark, texts), "piece_ids", "_result")
     rows = with_decoded(with_piece_ids(corpus, model_file), model_file)
     assert values(rows, "doc_id", "piece_ids", "decoded", "_result") == [
-        (doc_id, both[1].encode(text or ""), text or "", "mine") for doc_id, text in enumerate(texts)
+        (doc_id, both[1].encode(text or ""), text or "", "mine")
+        for doc_id, text in enumerate(texts)
     ]
 
 
@@ -107,7 +111,9 @@ def test_faulty_ids_decode_to_null_and_broken_bytes_to_a_mark(spark, model_file)
 
 
 def test_the_job_gives_the_ids_of_the_library(spark, sample_data, both):
-    rows = pq.read_table(sample_data / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pydict()
+    corpus = pq.read_table(sample_data / "sf0.001" / "documents.parquet")
+    rows = corpus.sort_by("doc_id").to_pydict()
     assert values(jobs.sentencepiece_round_trip(spark, str(sample_data / "sf0.001"))) == [
-        (doc_id, ids, len(ids), True) for doc_id, ids in zip(rows["doc_id"], both[1].encode(rows["text"]))
+        (doc_id, ids, len(ids), True)
+        for doc_id, ids in zip(rows["doc_id"], both[1].encode(rows["text"]))
     ]

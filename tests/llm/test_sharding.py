@@ -20,12 +20,14 @@ def size(text: str | None) -> int:
 def crowded_texts() -> list[str | None]:
     """A third of them are copies of one."""
     chance = random.Random(0)
-    return [*ODD_TEXTS, *[prose(chance, chance.randint(1, 20)) for _ in range(2000)], *["x" * 70] * 1000]
+    different = [prose(chance, chance.randint(1, 20)) for _ in range(2000)]
+    return [*ODD_TEXTS, *different, *["x" * 70] * 1000]
 
 
 def assert_gapless(places: list[tuple[int, int]]) -> None:
     counts = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    gapless = [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert sorted(places) == gapless
 
 
 def test_every_boundary_is_as_near_as_whole_documents_allow(spark):
@@ -71,7 +73,8 @@ def test_rows_move_once_and_no_task_gets_a_whole_large_shard(spark, tmp_path):
 def test_few_repeated_and_nameless_rows_with_clashing_columns(spark):
     rows = [(None, None), (None, "a" * 100_000), (1, "b"), (1, "b")]
     sharded = with_shards(with_clashes(documents(spark, rows), "shard", "_key", "_part"), 5)
-    assert values(sharded, "doc_id", "text", "_key", "_part") == [(*r, "mine", "mine") for r in rows]
+    expected = [(*row, "mine", "mine") for row in rows]
+    assert values(sharded, "doc_id", "text", "_key", "_part") == expected
     assert_gapless(values(sharded, "shard", "slot"))
 
 

@@ -38,7 +38,8 @@ class PlainTree:
         own, parent = self.followers[context], self.followers[context[:-1]]
         cells = [(uses, parent[token]) for token, uses in own.items() if uses >= 5]
         totals = self.uses[context], self.uses[context[:-1]]
-        cells.append([total - sum(cell[side] for cell in cells) for side, total in enumerate(totals)])
+        rest = [total - sum(cell[side] for cell in cells) for side, total in enumerate(totals)]
+        cells.append(rest)
         return sum(a / totals[0] * math.log(a / totals[0] / (b / totals[1])) for a, b in cells if a)
 
     def figures(self, text):
@@ -48,7 +49,8 @@ class PlainTree:
             for suffix in (context[: end + 1] for end in range(len(context))):
                 if suffix in self.retained:
                     seen = self.followers[suffix]
-                    chance = (max(0, seen[token] - 0.9) + 0.9 * len(seen) * chance) / self.uses[suffix]
+                    own = max(0, seen[token] - 0.9)
+                    chance = (own + 0.9 * len(seen) * chance) / self.uses[suffix]
             rows.append((1, token in root, math.log10(base), math.log10(chance)))
         return tuple(map(sum, zip(*rows)))
 
@@ -78,7 +80,8 @@ def test_scores_equal_those_of_a_plain_implementation(spark, common_counts):
 
 def test_rows_with_one_id_add_up(spark):
     model = fit_suffix_tree(numbered(spark, ["a b"]))
-    scores = score_documents(documents(spark, [(1, "a"), (1, "a"), (None, "c"), (None, None)]), model)
+    corpus = documents(spark, [(1, "a"), (1, "a"), (None, "c"), (None, None)])
+    scores = score_documents(corpus, model)
     assert_same_rows(
         values(scores, "doc_id", "n_tokens", "n_known", "base_score"),
         [(1, 4, 4, math.log10(16 / 7**4)), (None, 3, 2, math.log10(4 / 7**3))],
@@ -94,9 +97,11 @@ def test_the_job_learns_nothing_from_held_out_documents(spark, sample_data):
     rows = pq.read_table(sample_data / "sf0.001" / "documents.parquet").to_pylist()
     held_out = {row["doc_id"] for row in rows if zlib.crc32(b"%d" % row["doc_id"]) % 7 == 2}
     plain = PlainTree(row["text"] for row in rows if row["doc_id"] not in held_out)
-    scores = {row.doc_id: row for row in jobs.suffix_tree_scores(spark, str(sample_data / "sf0.001")).collect()}
+    scored = jobs.suffix_tree_scores(spark, str(sample_data / "sf0.001"))
+    scores = {row.doc_id: row for row in scored.collect()}
     for row in rows:
         tokens, known, base, score = plain.figures(row["text"])
-        expected = row["doc_id"], row["doc_id"] in held_out, tokens, known, plain.uses[()], base, score
+        identity = row["doc_id"], row["doc_id"] in held_out
+        expected = *identity, tokens, known, plain.uses[()], base, score
         assert tuple(scores.pop(row["doc_id"])) == pytest.approx(expected, rel=1e-9)
     assert not scores

@@ -67,7 +67,8 @@ def test_the_files_hold_all_ids_in_order_and_read_back(spark, tmp_path, byte_bpe
     texts = [*ODD_TEXTS, prose(chance, 40_000), *[prose(chance, 300) for _ in range(40)]]
     doc_ids = [None, -(2**62), -1, *range(len(texts) - 4), 2**63 - 1]
     rows = sorted([*zip(doc_ids, texts), (20, texts[23])], key=lambda row: doc_ids.index(row[0]))
-    ids = [[*one, end_id] for one in library_ids(Tokenizer.from_file(byte_bpe), [t for _, t in rows])]
+    encoded = library_ids(Tokenizer.from_file(byte_bpe), [text for _, text in rows])
+    ids = [[*one, end_id] for one in encoded]
 
     corpus = with_clashes(documents(spark, rows), "key", "part")
     write_token_files(corpus, str(tmp_path), byte_bpe, end_id, part_bytes=30_000)
@@ -94,8 +95,10 @@ def test_a_used_folder_and_a_cut_file_are_refused(spark, tmp_path, byte_bpe):
 
 
 def test_the_job_reports_what_the_library_encodes(spark, sample_data, byte_bpe):
-    rows = pq.read_table(sample_data / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pydict()
-    ids = [np.array([*one, 2], "<u4") for one in library_ids(Tokenizer.from_file(byte_bpe), rows["text"])]
+    corpus = pq.read_table(sample_data / "sf0.001" / "documents.parquet")
+    rows = corpus.sort_by("doc_id").to_pydict()
+    encoded = library_ids(Tokenizer.from_file(byte_bpe), rows["text"])
+    ids = [np.array([*one, 2], "<u4") for one in encoded]
     starts = accumulate(map(len, ids), initial=0)
     expected = list(zip(rows["doc_id"], starts, map(len, ids), map(zlib.crc32, ids)))
     assert values(jobs.token_id_files(spark, str(sample_data / "sf0.001"))) == expected
