@@ -31,6 +31,12 @@ def period_index() -> Column:
     return F.expr(f"anio * {PERIODS_PER_YEAR} + bimestre")
 
 
+def period_at(index: str) -> dict[str, Column]:
+    """The ``anio`` and ``bimestre`` whose `period_index` is in the column ``index``."""
+    year = F.expr(f"int(({index} - 1) DIV {PERIODS_PER_YEAR})")
+    return {"anio": year, "bimestre": F.col(index) - year * PERIODS_PER_YEAR}
+
+
 def period_name(day: str) -> Column:
     """The period of a date as the name of a folder, such as ``2021-B4``; null without a date."""
     return F.concat(F.year(day), F.lit("-B"), bimester(day))
@@ -43,5 +49,4 @@ def period_label(year: Column | str = "anio", number: Column | str = "bimestre")
 
 def index_label(index: str) -> Column:
     """The `period_label` of the period whose `period_index` is in the column ``index``."""
-    year = f"({index} - 1) DIV {PERIODS_PER_YEAR}"
-    return period_label(F.expr(year), F.expr(f"{index} - ({year}) * {PERIODS_PER_YEAR}"))
+    return period_label(*period_at(index).values())

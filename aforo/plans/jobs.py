@@ -175,6 +175,11 @@ def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.spikes(inputs.site_facts(spark, data_dir))
 
 
+def consumption_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each borough's change from the period before into real change and changed coverage."""
+    return sites.change_breakdown(inputs.site_facts(spark, data_dir))
+
+
 def site_tier_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the history of each site's development tier, with the dates each version held for."""
     history = sites.tier_history(inputs.site_facts(spark, data_dir))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aforo.functions.calendar import period_at, period_index
 from aforo.functions.decimals import ratio
+from aforo.operators.checkpoints import checkpointed_with
 from aforo.operators.frames import complete, stack
 from aforo.operators.medians import with_group_median
 from aforo.schema import LOCATION, MEASURE, PERIOD, POSITION, SITE, TEXT
@@ -86,6 +88,51 @@ def tier_history(facts: DataFrame) -> DataFrame:
     )
 
 
+def change_breakdown(facts: DataFrame) -> DataFrame:
+    """Each borough's change from the period before, by the sites that stayed, came and went.
+
+    Every fact counts as ``now`` in its own period and as ``before`` in the next, so one aggregate
+    takes the place of a self-join. A borough's facts without coordinates form one null site.
+    """
+    site = F.expr("concat(latitud, ' ', longitud, ' ', colonia) AS site")
+    both_roles = "stack(2, own, consumo_total, NULL, own + 1, NULL, consumo_total)"
+    steps = (
+        facts.select("alcaldia", site, period_index().alias("own"), "consumo_total")
+        .selectExpr("alcaldia", "site", f"{both_roles} AS (period, now, before)")
+        .groupBy("alcaldia", "site", "period")
+        .agg(
+            F.expr("sum(now) AS now"),
+            F.expr("sum(before) AS before"),
+            F.expr("sum(coalesce(now, -before)) AS change"),
+        )
+    )
+    stayed, came, went = (
+        f"FILTER (WHERE site IS NOT NULL AND {which})"
+        for which in ("now IS NOT NULL AND before IS NOT NULL", "before IS NULL", "now IS NULL")
+    )
+    figures = {
+        "sites_continuing": f"count(*) {stayed}",
+        "sites_entered": f"count(now) {came}",
+        "sites_left": f"count(before) {went}",
+        "previous_total": "sum(before)",
+        "current_total": "sum(now)",
+        "continuing_change": f"sum(change) {stayed}",
+        "entered_total": f"sum(now) {came}",
+        "left_total": f"sum(before) {went}",
+        "unlocated_change": "sum(change) FILTER (WHERE site IS NULL)",
+    }
+    totals = steps.groupBy("alcaldia", "period").agg(
+        *[F.expr(f"coalesce({figure}, 0) AS {name}") for name, figure in figures.items()]
+    )
+    # The first period has none to be compared with, and the one after the last has not come yet.
+    totals, (first, beyond) = checkpointed_with(totals, F.min("period"), F.max("period"))
+    return (
+        totals.where(~F.col("period").isin(first, beyond))
+        .withColumns(period_at("period"))
+        .select("alcaldia", *PERIOD, *figures)
+    )
+
+
 def packed(facts: DataFrame) -> DataFrame:
     """The facts that have a site, in a form that is quick to shuffle and sort by site.
 
