@@ -51,6 +51,14 @@ def read_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Mapping[
     }
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether `read_warehouse` can find ``table`` in ``data_dir``."""
+    store = Store(spark, data_dir)
+    if release := store.latest():
+        return table in release
+    return store.files.exists(f"{data_dir}/{OLD_WAREHOUSE[table]}.parquet")
+
+
 def stored_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """What each table of `read_warehouse` is called in ``data_dir``, for use in findings."""
     if Store(spark, data_dir).latest():

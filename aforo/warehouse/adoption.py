@@ -8,7 +8,7 @@ from aforo.operators.frames import stack
 from aforo.runtime import concurrently
 from aforo.schema import FOREIGN_KEYS, Dimension
 from aforo.sources.store import Store
-from aforo.sources.tables import read_warehouse
+from aforo.sources.tables import has_table, read_warehouse
 from aforo.warehouse.gates import LoadRefused
 from aforo.warehouse.inserts import reserve_ids
 
@@ -17,7 +17,8 @@ def adopt(store: Store, source_dir: str, *tables: str) -> None:
     """Publish copies, from the warehouse in ``source_dir``, of those ``tables`` not yet stored.
 
     Stored tables stay as they are. A copy is refused if it would pair a fact with a dimension in
-    which one of its ids stands for something else than in the fact's own warehouse.
+    which one of its ids stands for something else than in the fact's own warehouse. The ids
+    that facts left behind refer to are never given out, so that those facts can follow later.
     """
     stored = store.latest()
     missing = [table for table in tables if table not in stored]
@@ -34,7 +35,8 @@ def adopt(store: Store, source_dir: str, *tables: str) -> None:
                 changed = _changed_ids(source(name), stored[name], dimension)
                 misfits = source(fact).select(dimension.id).distinct().join(changed, dimension.id)
             elif name in missing and fact in stored:
-                own, known = (rows.select(dimension.id).distinct() for rows in (stored[fact], source(fact)))
+                facts = stored[fact], source(fact)
+                own, known = (rows.select(dimension.id).distinct() for rows in facts)
                 misfits = own.exceptAll(known)
             else:
                 continue
@@ -44,8 +46,15 @@ def adopt(store: Store, source_dir: str, *tables: str) -> None:
                     f" the ids of {fact} would not fit {name}"
                 )
 
+    references = [
+        source(fact).select(ids)
+        for fact, dimensions in FOREIGN_KEYS.items()
+        if (ids := [dimension.id for dimension in dimensions if dimension.table in missing])
+        and fact not in missing
+        and has_table(store.spark, source_dir, fact)
+    ]
     with stored.amend() as draft:
-        reserve_ids(draft, list(map(source, missing)))
+        reserve_ids(draft, [*map(source, missing), *references])
         concurrently(store.spark, *[partial(draft.write, one, source(one)) for one in missing])
 
 
