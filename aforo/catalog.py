@@ -12,7 +12,7 @@ from aforo.plans import jobs as plans
 from aforo.quality import jobs as quality
 from aforo.sources import jobs as sources
 from aforo.streaming import jobs as streaming
-from aforo.warehouse import drills, table_jobs
+from aforo.warehouse import drills, table_jobs, workflows
 from aforo.warehouse import jobs as warehouse
 
 Job = Callable[..., DataFrame]
@@ -20,6 +20,7 @@ Job = Callable[..., DataFrame]
 _MODULES = [
     sources,
     warehouse,
+    workflows,
     table_jobs,
     drills,
     plans,

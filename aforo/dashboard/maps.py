@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.decimals import ratio
-from aforo.functions.names import match_key
+from aforo.functions.names import fold_accents, match_key
 from aforo.operators.joins import lookup_join, product
 from aforo.operators.ordering import top_k
 from aforo.sources.geojson import BOUNDS, FEATURE, polygons
@@ -53,6 +53,26 @@ def layer(features: DataFrame, boroughs: DataFrame) -> DataFrame:
     )
 
 
+def borough_status(expected: DataFrame, tallies: DataFrame, layer: DataFrame) -> DataFrame:
+    """Each ``expected`` borough with its facts, and with its first shape's row of one `layer`.
+
+    ``covered`` and ``has_data`` can disagree, as the map forgives more spellings than the audit.
+    """
+    counted = tallies.groupBy(fold_accents("alcaldia").alias("folded")).agg(
+        F.sum("registros").alias("registros")
+    )
+    keyed = layer.withColumn("key", match_key("nombre")).drop("nombre")
+    shapes = top_k(keyed, ["key"], ["file_name", "feature_no"], 1, "position").drop("position")
+    names = expected.withColumns({"folded": fold_accents("alcaldia"), "key": match_key("alcaldia")})
+    found = lookup_join(lookup_join(names, counted, ["folded"], "left"), shapes, ["key"], "left")
+    return found.select(
+        "alcaldia",
+        F.zeroifnull("registros").alias("registros"),
+        F.isnotnull("registros").alias("covered"),
+        *shapes.drop("key").columns,
+    ).fillna(False, ["has_data"])
+
+
 def highlight(selected_key: str, own_key: str) -> dict[str, Column]:
     """``selected`` and ``dimmed``, for ``withColumns``. Without a selection both are false."""
     return {

@@ -66,7 +66,8 @@ def product(
         tiles = F.sequence(F.col(_TILE), F.col(_TILE) + step * (count - 1), F.lit(step))
         return frame.withColumn(_TILE, first).withColumn(_TILE, F.explode(tiles))
 
-    left = tiled(rows.frame, dealt(lanes) * blocks, 1, blocks).repartitionById(lanes * blocks, _TILE)
+    left = tiled(rows.frame, dealt(lanes) * blocks, 1, blocks)
+    left = left.repartitionById(lanes * blocks, _TILE)
     if fits_everywhere(table):
         left = left.withColumn(_TILE, F.col(_TILE) % blocks)
         right = F.broadcast(table.frame.withColumn(_TILE, dealt(blocks)))
@@ -77,4 +78,5 @@ def product(
         return left.join(right, _TILE).drop(_TILE)
     # An equality would become a join key, by which Spark would shuffle the tiles anew.
     paired = left.join(right.withColumnRenamed(within, "_other"), _TILE)
-    return paired.where(F.col(within).between(F.col("_other"), F.col("_other"))).drop(_TILE, "_other")
+    agree = F.col(within).between(F.col("_other"), F.col("_other"))
+    return paired.where(agree).drop(_TILE, "_other")

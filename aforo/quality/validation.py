@@ -68,7 +68,10 @@ def report(tables: star.Star, names: Mapping[str, str], expected: DataFrame) ->
     census, (facts, orphaned) = checkpointed_with(
         fact_census(tables), F.sum("facts"), F.sum("orphans")
     )
-    of_facts = [("row_count", names[CONSUMPTION_FACT], facts or 0), ("orphans", None, orphaned or 0)]
+    of_facts = [
+        ("row_count", names[CONSUMPTION_FACT], facts or 0),
+        ("orphans", None, orphaned or 0),
+    ]
     dates = tables[DATES.table]
     counts = row_counts({names[one]: tables[one] for one in STAR if one != CONSUMPTION_FACT})
     repeated_dates = duplicates(dates, DATES.key)

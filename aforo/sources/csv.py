@@ -80,8 +80,8 @@ def read_lines(
     lie and have no ``line_no``; just the remaining files are copied under ``work_folder``.
     """
     text = _text(spark, folder).withColumn("null_token", F.lit(null_token))
-    first_lines = text.where("block_start = 0").withColumn("row_id", F.monotonically_increasing_id())
-    headers = first_lines.groupBy("file_name").agg(F.min_by("line_text", "row_id").alias("header"))
+    starts = text.where("block_start = 0").withColumn("row_id", F.monotonically_increasing_id())
+    headers = starts.groupBy("file_name").agg(F.min_by("line_text", "row_id").alias("header"))
     misfits = (
         malformed_lines(text.withColumn("line_no", F.lit(2)), schema)
         .groupBy("file_name")
@@ -93,7 +93,7 @@ def read_lines(
     usual = lookup_join(text, files._replace(frame=files.frame.where(is_usual)), ["file_name"])
     lines = [usual.where("line_text != header").withColumn("line_no", F.lit(None).cast("long"))]
     # These are some of the names that the client has listed already, in order to read the folder.
-    if others := [row.file_name for row in files.frame.where(~is_usual).select("file_name").collect()]:
+    if others := [name for (name,) in files.frame.where(~is_usual).select("file_name").collect()]:
         lines.append(_numbered(text.where(F.col("file_name").isin(others)), work_folder))
     if hidden := [(name, _UNREAD, "") for name in _hidden_deliveries(spark, folder)]:
         lines.append(labels(spark, hidden, ["file_name", "line_no", "line_text"]))

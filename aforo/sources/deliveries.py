@@ -5,13 +5,15 @@ subfolder is absent, the files are taken from the Parquet archive of the same na
 a row per line or document.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aforo.runtime import shared_folder
+from aforo.runtime import concurrently, shared_folder
 from aforo.schema import CONSUMPTION_FEED, WEATHER_FEED
 from aforo.sources import csv, geojson
 from aforo.sources.files import Files, OwnFolder
@@ -63,6 +65,28 @@ def stage_delivery(
         return csv.stage(lines, feed.schema, rows_path, rejected_path)
 
 
+@contextmanager
+def staged_deliveries(
+    spark: SparkSession, data_dir: str, folder: str, weather_null_token: str = csv.NULL_TOKEN
+) -> Iterator[list[DataFrame]]:
+    """The typed rows of each of `FEEDS`, kept under ``folder`` until the ``with`` block ends.
+
+    The names of the faulty files stay there, in a ``rejected`` folder.
+    """
+    rejected = OwnFolder(spark, folder, "rejected").path
+    with OwnFolder(spark, folder, "staging") as staging:
+
+        def staged(feed: Feed, null_token: str) -> DataFrame:
+            paths = f"{staging}/{feed.name}", f"{rejected}/{feed.name}"
+            return stage_delivery(spark, data_dir, feed, *paths, null_token).rows
+
+        yield concurrently(
+            spark,
+            lambda: staged(CONSUMPTION, csv.NULL_TOKEN),
+            lambda: staged(WEATHER, weather_null_token),
+        )
+
+
 def delivered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all map files."""
     folder = f"{data_dir}/mapa_geojson"

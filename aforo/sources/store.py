@@ -275,13 +275,14 @@ class Draft(Release):
     def _save(self, table: str, rows: DataFrame) -> tuple[list[str], list[int]]:
         """Write ``rows``; return their folders, and their number and bytes."""
         folder, size = f"{self._home.name}/{table}-{uuid.uuid4().hex[:8]}", Observation()
-        path, writer = self.store.data_path(folder), rows.observe(size, *size_aggregates(rows)).write
+        path = self.store.data_path(folder)
+        writer = rows.observe(size, *size_aggregates(rows)).write
         if PART not in rows.columns:
             writer.parquet(path)
             folders = [folder]
         else:
             writer.partitionBy(PART).parquet(path)
-            folders = [f"{folder}/{name}" for name in self.store.files.names(path) if _part_of(name)]
+            folders = [f"{folder}/{one}" for one in self.store.files.names(path) if _part_of(one)]
         return folders, [size.get["rows"], size.get["bytes"]]
 
     def _record(self) -> str:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from aforo.operators.frames import labels, stack
 from aforo.plans import consumption
-from aforo.runtime import output_folder
+from aforo.runtime import output_folder, own_session
 from aforo.schema import CONSUMPTION_FACT, DATES, LOCATIONS, TIERS, WEATHER_FACT
+from aforo.sources.sinks import write_table
 from aforo.sources.store import Store
 from aforo.sources.tables import read_consumption, read_weather
-from aforo.warehouse import loading, maintenance
+from aforo.warehouse import jobs, loading, maintenance, views
 
 _COUNTED_AS = {
     DATES.table: "dates",
@@ -59,5 +60,21 @@ def consumption_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     return maintenance.stored_periods(store.latest())
 
 
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the old warehouse, refresh it twice, and show a new session's summary after each.
+
+    The first refresh must leave the history alone, and the second must change no figure.
+    """
+    root, seen = output_folder(spark), output_folder(spark)
+    steps = [jobs.warehouse_import, jobs.warehouse_refresh, jobs.warehouse_refresh]
+    for stage, step in enumerate(steps):
+        step(spark, data_dir, root)
+        reader = own_session(spark)
+        views.attach(reader, root)
+        summary = reader.sql(f"SELECT {stage} AS stage, * FROM {views.PERIOD_VIEW}")
+        write_table(summary, f"{seen}/{stage}")
+    return spark.read.parquet(f"{seen}/*")
+
+
 def _new_year(year: int) -> Column:
     return F.expr(f"make_date({year}, 1, 1)")

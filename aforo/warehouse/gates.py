@@ -1,12 +1,13 @@
 """What a change must pass before it is published."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from aforo.quality.constraints import broken_rules
-from aforo.sources.store import Draft
+from aforo.sources.store import Draft, Release, Store
 
 # The mark of a warehouse that has passed every rule of the schema, and must go on passing them.
-CONSTRAINED = "constrained"
+_CONSTRAINED = "constrained"
 
 
 class LoadRefused(RuntimeError):
@@ -40,4 +41,16 @@ def constrain(draft: Draft) -> None:
     """Check every rule on all five tables, and have later inserts checked as well."""
     if broken := broken_rules(draft):
         raise BrokenRulesError(broken)
-    draft.marks[CONSTRAINED] = True
+    draft.marks[_CONSTRAINED] = True
+
+
+def is_constrained(release: Release) -> bool:
+    return _CONSTRAINED in release.marks
+
+
+@contextmanager
+def checked_change(store: Store) -> Iterator[Draft]:
+    """A draft for changes by hand, ids and all. It is published only if every rule then holds."""
+    with store.latest().amend() as draft:
+        yield draft
+        constrain(draft)

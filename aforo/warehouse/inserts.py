@@ -33,7 +33,7 @@ from aforo.schema import (
 )
 from aforo.sources.store import PART, Draft, by_part
 from aforo.warehouse import members
-from aforo.warehouse.gates import CONSTRAINED, BrokenRulesError, LoadRefused
+from aforo.warehouse.gates import BrokenRulesError, LoadRefused, is_constrained
 
 Ids = Mapping[Dimension, Measured]
 
@@ -71,9 +71,10 @@ def insert(draft: Draft, table: str, rows: DataFrame, replacing: bool = False) -
         rows, columns = by_part(rows, period_name("fecha")), [*columns, PART]
     numbered = with_fresh_ids(rows.select(columns), name, above=note_highest_ids(draft)[name])
 
-    seen, rules = Observation(), row_rules(table) if draft.marks.get(CONSTRAINED) else []
+    seen, rules = Observation(), row_rules(table) if is_constrained(draft) else []
     breaches = [F.expr(f"count_if({rule.broken_if})").alias(str(rule)) for rule in rules]
-    stored = draft.append(table, numbered.observe(seen, F.max(name).alias(name), *breaches), replacing)
+    observed = numbered.observe(seen, F.max(name).alias(name), *breaches)
+    stored = draft.append(table, observed, replacing)
     if stored.rows:
         figures = seen.get
         if broken := [str(rule) for rule in rules if figures[str(rule)]]:
@@ -130,7 +131,10 @@ def append_consumption(draft: Draft, feed: DataFrame, replacing: bool = False) -
 
 
 def append_weather(draft: Draft, days: DataFrame) -> int:
-    """Extend the time dimension by ``days``, append a fact for each and return their number."""
+    """Extend the time dimension by ``days``, append a fact for each and return their number.
+
+    None of them may have a fact yet; `aforo.warehouse.maintenance.replace_days` sees to that.
+    """
     ids = extend_all(draft, {DATES: members.dates(weather=days)})
     return insert_facts(draft, WEATHER_FACT, days, ids)
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aforo.operators.frames import labels
 from aforo.plans import star
-from aforo.runtime import concurrently, output_folder
-from aforo.schema import CONSUMPTION_FACT, DATES, LOCATIONS, MEASURES, STAR, TIERS
+from aforo.runtime import output_folder
+from aforo.schema import DATES, LOCATIONS, MEASURES, STAR, TIERS
 from aforo.sources.csv import NULL_TOKEN
-from aforo.sources.deliveries import CONSUMPTION, WEATHER, Feed, stage_delivery
-from aforo.sources.files import OwnFolder
+from aforo.sources.deliveries import FEEDS, staged_deliveries
 from aforo.sources.sinks import write_json
 from aforo.sources.store import Store
-from aforo.sources.tables import read_consumption, read_warehouse, read_weather
-from aforo.warehouse import loading, maintenance, views
+from aforo.sources.tables import read_consumption, read_warehouse, read_weather, stored_names
+from aforo.warehouse import loading, maintenance, migration, views
+from aforo.warehouse.comparison import differences
 from aforo.warehouse.gates import LoadRefused
 
 EXAMPLE_SQL = f"""
@@ -72,10 +72,44 @@ def warehouse_bootstrap(
 
 def warehouse_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish a copy of another warehouse's five tables as they are, and return control totals."""
-    source = read_warehouse(spark, data_dir)
-    tables = {name: source[name] for name in STAR}
-    tables[CONSUMPTION_FACT] = maintenance.by_period(source, source[CONSUMPTION_FACT])
-    return views.control_totals(Store(spark, output_folder(spark, out)).publish_copy(tables))
+    store = Store(spark, output_folder(spark, out))
+    loading.import_tables(store, read_warehouse(spark, data_dir))
+    return views.control_totals(store.latest())
+
+
+def warehouse_constrained_migration(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Move another warehouse into one that enforces the schema, and account for every row.
+
+    Members that are stored twice are merged. Rows that break a rule go to quarantine tables, which
+    are published with the warehouse. Later changes are refused if they break a rule.
+    """
+    store = Store(spark, output_folder(spark, out))
+    release = migration.migrate(read_warehouse(spark, data_dir), store)
+    views.register(release)
+    return migration.ledger(release, stored_names(spark, data_dir))
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replace just the periods and days that the staged feeds deliver; return control totals."""
+    store = Store(spark, output_folder(spark, out))
+    with store.latest().amend() as draft:
+        maintenance.refresh(draft, read_consumption(spark, data_dir), read_weather(spark, data_dir))
+    return views.control_totals(store.latest())
+
+
+def warehouse_diff(spark: SparkSession, data_dir: str, other: str | None = None) -> DataFrame:
+    """List the keys that the warehouse in ``other`` has added, removed or changed.
+
+    Without ``other``, list what the latest release of the data folder's warehouse has changed.
+    """
+    if other:
+        return differences(read_warehouse(spark, data_dir), read_warehouse(spark, other))
+    latest = Store(spark, data_dir).latest()
+    if latest.number < 2:
+        raise FileNotFoundError(f"{data_dir} holds no two releases to compare")
+    return differences(latest.store.release(latest.number - 1), latest)
 
 
 def adhoc_view_queries(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_SQL) -> DataFrame:
@@ -96,20 +130,8 @@ def star_wide_export(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def _load_deliveries(store: Store, data_dir: str, weather_null_token: str) -> None:
-    spark = store.spark
-    rejected = OwnFolder(spark, store.root, "rejected").path
-    with OwnFolder(spark, store.root, "staging") as staging:
-
-        def staged(feed: Feed, null_token: str) -> DataFrame:
-            paths = f"{staging}/{feed.name}", f"{rejected}/{feed.name}"
-            rows = stage_delivery(spark, data_dir, feed, *paths, null_token).rows
+    with staged_deliveries(store.spark, data_dir, store.root, weather_null_token) as staged:
+        for feed, rows in zip(FEEDS, staged):
             if rows.isEmpty():
                 raise LoadRefused(f"the {feed.name} feed has no data in a sound file")
-            return rows
-
-        feeds = concurrently(
-            spark,
-            lambda: staged(CONSUMPTION, NULL_TOKEN),
-            lambda: staged(WEATHER, weather_null_token),
-        )
-        loading.rebuild(store, *feeds, strict=True)
+        loading.rebuild(store, *staged, strict=True)

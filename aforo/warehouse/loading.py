@@ -6,13 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from aforo.plans import consumption, weather
+from aforo.plans import consumption, star, weather
 from aforo.runtime import concurrently
-from aforo.schema import CONSUMPTION_FACT, WEATHER_FACT
+from aforo.schema import CONSUMPTION_FACT, STAR, WEATHER_FACT
 from aforo.sources.store import Draft, Store
 from aforo.warehouse import members, views
-from aforo.warehouse.gates import EmptyFactError, constrain, require_rows
+from aforo.warehouse.gates import EmptyFactError, constrain, is_constrained, require_rows
 from aforo.warehouse.inserts import extend_all, insert_facts
+from aforo.warehouse.maintenance import by_period
 
 log = logging.getLogger(__name__)
 
@@ -37,18 +38,20 @@ def rebuild(
 ) -> bool:
     """Build and publish a warehouse that holds just the two feeds, unless a fact is empty.
 
-    A ``strict`` load is also refused if the written tables break any rule of the schema.
+    A ``strict`` load is also refused if the written tables break any rule of the schema. So is
+    every load into a warehouse that has once passed those rules.
 
     ``stop_requested`` is asked once the tables are written. If it says yes, the load ends there
     unpublished, as if its process had been killed, and returns false.
     """
-    draft = store.latest().supersede()
+    before = store.latest()
+    draft = before.supersede()
     try:
         counts = fill(draft, consumption_feed, weather_feed)
         if stop_requested and stop_requested():
             return False
         require_rows(counts)
-        if strict:
+        if strict or is_constrained(before):
             constrain(draft)
     except Exception:
         draft.abandon()
@@ -58,6 +61,16 @@ def rebuild(
     return True
 
 
+def import_tables(store: Store, source: star.Star) -> None:
+    """Publish a copy of five tables, ids and all. Only a constrained warehouse checks them."""
+    tables, before = {name: source[name] for name in STAR}, store.latest()
+    tables[CONSUMPTION_FACT] = by_period(source, source[CONSUMPTION_FACT])
+    with before.supersede() as draft:
+        concurrently(store.spark, *[partial(draft.write, *table) for table in tables.items()])
+        if is_constrained(before):
+            constrain(draft)
+
+
 def is_loaded(store: Store) -> bool:
     """Whether readers see a consumption fact that has rows."""
     release = store.latest()

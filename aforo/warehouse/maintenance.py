@@ -59,7 +59,8 @@ def replace_days(draft: Draft, days: DataFrame) -> None:
     if WEATHER_FACT in draft:
         note_highest_ids(draft)
         facts, delivered = draft[WEATHER_FACT], draft[DATES.table].join(days, "fecha", "left_semi")
-        draft.write(WEATHER_FACT, facts.join(delivered, DATES.id, "left_anti").select(facts.columns))
+        others = facts.join(delivered, DATES.id, "left_anti")
+        draft.write(WEATHER_FACT, others.select(facts.columns))
     append_weather(draft, days)
 
 

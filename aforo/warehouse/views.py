@@ -23,7 +23,8 @@ BOROUGH_VIEW = "vw_consumo_por_alcaldia"
 TIER_VIEW = "vw_consumo_por_indice_desarrollo"
 CORRELATION_VIEW = "vw_correlacion_clima_consumo"
 
-_CONTROL_COLUMNS = {CONSUMPTION_FACT: "consumo_total", WEATHER_FACT: "lluvia_total"}
+# The amount by which each fact is reconciled.
+CONTROL_COLUMNS = {CONSUMPTION_FACT: "consumo_total", WEATHER_FACT: "lluvia_total"}
 
 
 def analysis_views(tables: star.Star) -> dict[str, DataFrame]:
@@ -65,7 +66,7 @@ def control_totals(tables: star.Star) -> DataFrame:
         tables[name].selectExpr(
             f"'{name}' AS tabla",
             "true AS stored",
-            f"{_CONTROL_COLUMNS.get(name, 'NULL')} AS amount",
+            f"{CONTROL_COLUMNS.get(name, 'NULL')} AS amount",
         )
         for name in STAR
     ]

@@ -27,6 +27,9 @@ TIERS = ["ALTO", "MEDIO", "BAJO", "POPULAR", "Alto", ""]
 AMOUNTS = ["0", "0.005", "-0.005", "1", "1", "2.675", "10", "10", "-3.3", "900", "0.0000000001"]
 TEMPERATURES = ["10", "10.0000000001", "27.9999999999", "28", "30", "30", "-99.9", "17.125"]
 
+# The ids of otherwise sound members that the old warehouse holds twice.
+TWINS = [501, 502]
+
 
 def tables(seed: int = 0) -> dict[str, list]:
     """The rows of every input."""
@@ -130,19 +133,23 @@ def tables(seed: int = 0) -> dict[str, list]:
         "old_dim_tiempo": [
             (key, maybe(old_days, 0.2), *map(maybe, [[2018], [0, 1, 12, 13], [1, 32], [6, 7]]))
             for key in ids
-        ],
+        ]
+        + [(key, "2018-10-31", 2018, 10, 31, 5) for key in TWINS],
         "old_dim_ubicacion": [
             (key, maybe([sites[0][0], "y" * 256], 0.2), maybe([sites[0][1], "Vieja"], 0.2), 1, None)
             for key in ids
-        ],
+        ]
+        + [(key, "Sur", "Gemela", key, 1) for key in TWINS],
         "old_dim_indice_des": list(zip(ids, ["ALTO", "ALTO", None, None, "z" * 51, "😀" * 50])),
         "old_fact_consumo": [
             (2**33 + key, *[maybe([*ids[:8], 2**40, 2**40 + 1]) for _ in range(3)])
             + tuple(maybe(AMOUNTS) for _ in MEASURES)
             for key in range(80)
         ]
-        * 2,
+        * 2
+        + [(key, key, key, ids[1], *[1] * len(MEASURES)) for key in TWINS * 2],
         "old_fact_clima": [
             (key, maybe([*ids, 99]), *[maybe(TEMPERATURES) for _ in range(5)]) for key in range(20)
-        ],
+        ]
+        + [(key, key, 30, 10, 20, 50, 1) for key in TWINS],
     }

@@ -12,6 +12,7 @@ DEFINED = [name for name in JOBS if name in statements()]
 ON_NOTHING = [
     "borough_extremes",
     "constraint_violations",
+    "consumption_change_breakdown",
     "consumption_hierarchy_totals",
     "consumption_hotspot_regions",
     "consumption_period_backfill",
@@ -23,6 +24,8 @@ ON_NOTHING = [
     "missing_location_recovery",
     "stream_period_summary",
     "warehouse_bootstrap_restart",
+    "warehouse_incremental_refresh",
+    "warehouse_release_diff",
     "warehouse_validation_report",
 ]
 
@@ -30,13 +33,17 @@ ON_NOTHING = [
 SIZE_DEPENDENT = [
     "borough_lookup",
     "boroughs_collated",
+    "consumption_hotspot_regions",
     "consumption_inequality",
     "consumption_spikes",
     "coordinate_borough_audit",
     "fact_consumption_append",
     "main_analysis_report",
+    "map_selection_flags",
     "map_viewport_bounds",
     "missing_location_recovery",
+    "neighbourhood_name_clusters",
+    "warehouse_constrained_migration",
 ]
 
 

@@ -8,6 +8,7 @@ from aforo.schema import CONSUMPTION_FACT, STAR, WEATHER_FACT
 from aforo.sources.store import Store
 from aforo.sources.tables import read_warehouse
 from aforo.warehouse import jobs, loading, views
+from aforo.warehouse.gates import EmptyFactError, LoadRefused
 from tests.support import assert_as_defined, data_folder, frame, reading, record, table, values
 
 
@@ -65,7 +66,7 @@ def test_reports_read_a_warehouse_as_they_read_its_feeds(spark, published, awkwa
 )
 def test_a_refused_rebuild_changes_no_file(spark, published, records, readings, message):
     files = set(Path(published.root).rglob("*"))
-    with pytest.raises(loading.LoadRefused, match=message):
+    with pytest.raises(LoadRefused, match=message):
         loading.rebuild(published, *feeds(spark, records, readings), strict=True)
     assert set(Path(published.root).rglob("*")) == files
 
@@ -82,14 +83,29 @@ def test_a_rebuild_drops_old_rows_and_keeps_facts_dated_without_weather(spark, s
     ]
 
 
+def test_an_imported_warehouse_stays_until_a_rebuild_fills_both_facts(spark, store, awkward_data):
+    imported = values(jobs.warehouse_import(spark, awkward_data, store.root))
+    for records, fact in [([record(None)], CONSUMPTION_FACT), ([record()], WEATHER_FACT)]:
+        with pytest.raises(EmptyFactError, match=fact):
+            loading.rebuild(store, *feeds(spark, records, [reading(None)]))
+        assert values(views.control_totals(store.latest())) == imported
+
+
+def test_start_up_checks_the_rules_of_the_schema(spark, store, tmp_path):
+    faulty = {"staging_consumo": [record(indice_des="x" * 51)], "staging_clima": [reading()]}
+    with pytest.raises(LoadRefused, match="length on dim_indice_des"):
+        jobs.warehouse_bootstrap(spark, data_folder(tmp_path / "in", **faulty), store.root)
+    assert not store.latest()
+
+
 def test_start_up_recovers_from_a_stop_and_then_skips(spark, store):
     sound = feeds(spark, [record()], [reading()])
     assert loading.bootstrap(store, *sound, stop_requested=lambda: True) == "stopped"
     [leftover] = Path(store.root).glob("data/*")
-    assert list(leftover.glob(f"{CONSUMPTION_FACT}-*/*.parquet")) and not store.latest()
+    assert list(leftover.glob(f"{CONSUMPTION_FACT}-*/*/*.parquet")) and not store.latest()
 
     assert loading.bootstrap(store, *sound) == "loaded"
-    assert store.unused_folders() == [str(leftover)]
+    assert store.unused_folders() == [str(leftover)] and not list(leftover.rglob("*.parquet"))
     assert loading.bootstrap(store, *feeds(spark, [record()] * 5, [reading()])) == "skipped"
     assert (store.latest().number, store.latest()[CONSUMPTION_FACT].count()) == (1, 1)
     assert values(spark.table(views.BOROUGH_VIEW)) == [(2019, 1, "Norte", 10, 1, 1)]
@@ -115,7 +131,7 @@ def test_a_missing_or_empty_feed_is_refused(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError, match="consumo_csv"):
         jobs.warehouse_load(spark, str(tmp_path / "nowhere"), store.root)
     header_only = data_folder(tmp_path / "in", consumo_csv=[("a.csv", 1, "header")])
-    with pytest.raises(loading.LoadRefused, match="consumo feed"):
+    with pytest.raises(LoadRefused, match="consumo feed"):
         jobs.warehouse_load(spark, header_only, store.root)
     assert not store.latest()
 

@@ -1,13 +1,18 @@
+from collections import Counter
 from datetime import date
 
+import pytest
+
 from aforo.plans import star
+from aforo.plans.jobs import period_summary
 from aforo.quality.constraints import broken_rules
 from aforo.quality.validation import orphans
-from aforo.schema import CONSUMPTION_FACT, MEASURES, WEATHER_FACT
-from aforo.sources.tables import read_table
+from aforo.schema import CONSUMPTION_FACT, MEASURES, STAR, WEATHER_FACT
+from aforo.sources.tables import read_table, read_warehouse
 from aforo.warehouse import table_jobs as jobs
-from aforo.warehouse.jobs import warehouse_rebuild
-from tests.support import data_folder, reading, record, values
+from aforo.warehouse.gates import EmptyFactError, LoadRefused
+from aforo.warehouse.jobs import warehouse_rebuild, warehouse_refresh
+from tests.support import assert_as_defined, data_folder, reading, record, values
 
 
 def test_members_keep_their_id_and_first_position(spark, store, tmp_path):
@@ -85,3 +90,86 @@ def test_a_location_repair_changes_only_location_ids_and_only_once(spark, store,
     again = jobs.duplicate_location_repair(spark, awkward_data, store.root)
     assert set(values(again, "removed", "repointed")) == {(0, 0)}
     assert store.latest().number == repaired.number
+
+
+def test_tables_built_one_by_one_have_unique_ids_that_all_resolve(spark, store, awkward_data):
+    builders = [
+        jobs.dim_time,
+        jobs.dim_location,
+        jobs.dim_tier,
+        jobs.fact_consumption,
+        jobs.fact_weather_daily,
+    ]
+    results = [build(spark, awkward_data, store.root) for build in builders]
+    for result, (table, schema) in zip(results, STAR.items()):
+        ids = [name for name in schema.names if name.startswith("id_")]
+        assert values(result, *ids) == values(store.latest()[table].dropna(subset=ids), *ids)
+    assert broken_rules(store.latest()) == []
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["dim_location_merge", "fact_consumption_append", "dim_time_merge"],
+        ["dim_time_merge", "dim_location_merge", "fact_consumption_append"],
+        ["fact_weather_upsert", "fact_consumption_append", "dim_location_merge"],
+    ],
+)
+def test_jobs_keep_every_stored_row_in_whatever_order_they_run(spark, store, awkward_data, names):
+    results = {name: getattr(jobs, name)(spark, awkward_data, store.root) for name in names}
+    for table, rows in read_warehouse(spark, awkward_data).items():
+        if table != WEATHER_FACT:
+            assert Counter(values(rows)) <= Counter(values(store.latest()[table]))
+    alone = jobs.fact_consumption_append(spark, awkward_data)
+    shown = alone.drop("id_fact", "old_location_id").columns
+    assert values(results["fact_consumption_append"], *shown) == values(alone, *shown)
+
+
+@pytest.mark.parametrize(
+    "first, then",
+    [
+        ("dim_time_merge", "duplicate_location_repair"),
+        ("dim_location_merge", "fact_weather_upsert"),
+    ],
+)
+def test_a_partly_filled_store_is_completed(spark, store, awkward_data, first, then):
+    getattr(jobs, first)(spark, awkward_data, store.root)
+    assert_as_defined(getattr(jobs, then)(spark, awkward_data, store.root), then, awkward_data)
+
+
+def test_old_facts_are_not_copied_beside_a_dimension_with_other_ids(spark, store, awkward_data):
+    jobs.dim_location(spark, awkward_data, store.root)
+    with pytest.raises(LoadRefused, match="would not fit dim_ubicacion"):
+        jobs.fact_consumption_append(spark, awkward_data, store.root)
+    assert store.latest().number == 1
+
+
+@pytest.fixture
+def live(spark, store, tmp_path) -> str:
+    """A warehouse with one record and one day in each of two periods."""
+    records = [record("2019-02-28", 1), record("2019-04-30", 2)]
+    readings = [reading("2019-01-01T12:00", rain=3), reading("2019-03-01T12:00", rain=4)]
+    feeds = data_folder(tmp_path / "live", staging_consumo=records, staging_clima=readings)
+    warehouse_rebuild(spark, feeds, store.root)
+    return store.root
+
+
+def test_an_empty_delivery_leaves_a_live_fact_as_it_was(spark, store, live, tmp_path):
+    for job in (jobs.fact_consumption, jobs.fact_weather_daily):
+        with pytest.raises(EmptyFactError):
+            job(spark, data_folder(tmp_path / "empty"), live)
+    assert store.latest().number == 1
+
+
+def test_reports_see_a_reload_and_other_periods_keep_their_files(spark, store, live, tmp_path):
+    def water_and_rain() -> list[tuple]:
+        return values(period_summary(spark, live), "bimestre", "total_agua", "total_lluvia")
+
+    feeds = {"staging_consumo": [record("2019-01-15", 7)], "staging_clima": [reading(rain=8)]}
+    delivery = data_folder(tmp_path / "later", **feeds)
+    jobs.consumption_period_reload(spark, delivery, live)
+    assert water_and_rain() == [(1, 7, 3), (2, 2, 4)]
+    warehouse_refresh(spark, delivery, live)
+    assert water_and_rain() == [(1, 7, 8), (2, 2, 4)]
+    first, last = (set(store.release(number).folders(CONSUMPTION_FACT)) for number in (1, 3))
+    assert [folder.rpartition("=")[2] for folder in first & last] == ["2019-B2"]
