@@ -9,7 +9,7 @@ from aforo.operators import nearest
 from aforo.operators.centres import geometric_medians
 from aforo.operators.nearest import nearest_within
 from aforo.operators.polygons import with_containing_shape
-from tests.support import assert_same_rows, square, table, values
+from tests.support import CRAMPED, assert_same_rows, settings, square, table, values
 
 POSITION = "latitud decimal(28, 10), longitud decimal(28, 10)"
 
@@ -118,3 +118,13 @@ def test_geometric_medians_reach_the_minimum(spark, either_route):
         assert weight == members[:, 2].sum()
         assert distance == pytest.approx(mean_distance(members, y, x))
         assert distance <= least_mean_distance(members) * 1.001 + 1e-5, name
+
+
+def test_size_limits_and_partitions_do_not_move_the_median_of_two_equal_towns(spark):
+    chance = random.Random(7)
+    rows = [("a", chance.gauss(at, 1e-3), chance.gauss(at, 1e-3), 1) for at in [19, 20] * 100]
+    points = table(spark, rows, "name string, y double, x double, weight long")
+    [roomy] = values(geometric_medians(points.coalesce(1), ["name"]), "y", "x")
+    with settings(spark, CRAMPED):
+        [cramped] = values(geometric_medians(points.repartition(7), ["name"]), "y", "x")
+    assert cramped == pytest.approx(roomy, abs=1e-6)

@@ -1,14 +1,11 @@
-from itertools import product
-
 import pytest
 from pyspark.sql import functions as F
 
-from aforo.operators import joins
 from aforo.operators.checkpoints import measured
 from aforo.operators.frames import labels
-from aforo.operators.joins import lookup_join, repeat_for_each
+from aforo.operators.joins import lookup_join, product
 from aforo.operators.merge import absent_from, upsert, with_fresh_ids
-from aforo.runtime import BROADCAST_BYTES
+from aforo.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support import CRAMPED, plan_of, settings, table, values
 
 
@@ -37,10 +34,27 @@ def test_a_shuffled_lookup_spreads_identical_rows_over_tasks(spark):
     assert sum(sizes) == 1600 and max(sizes) <= 400
 
 
-def test_repeat_for_each_gives_every_combination_once(spark, either_route, monkeypatch):
-    monkeypatch.setattr(joins, "_BLOCK_ROWS", 4)
-    combined = repeat_for_each(spark.range(50).toDF("a"), spark.range(11).toDF("b"))
-    assert values(combined, "a", "b") == list(product(range(50), range(11)))
+def largest_task(rows) -> int:
+    return max(size for _, size in values(rows.groupBy(F.spark_partition_id()).count()))
+
+
+@pytest.mark.parametrize("left, right", [(50, 11), (3, 400), (400, 3)])
+def test_a_product_has_every_combination_once_in_bounded_tasks(spark, either_route, left, right):
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        combined = product(spark.range(0, left, 1, 1).toDF("a"), spark.range(right).toDF("b"))
+        assert values(combined, "a", "b") == [(a, b) for a in range(left) for b in range(right)]
+        assert largest_task(combined) <= 200
+
+
+def test_a_product_within_a_dominant_key_is_spread_as_well(spark, either_route):
+    left, right = (
+        spark.range(0, size, 1, 1).selectExpr(f"id AS {name}", "int(id = 0) AS key")
+        for name, size in [("a", 60), ("b", 20)]
+    )
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        combined = product(left, right, within="key")
+        assert values(combined, "a", "b") == values(left.join(right, "key"), "a", "b")
+        assert largest_task(combined) <= 200
 
 
 def test_absent_from_ignores_repeated_and_null_stored_keys(spark):

@@ -115,10 +115,33 @@ def test_real_files_with_any_line_end_compression_or_broken_encoding(spark, tmp_
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     texts = [str(line_no) * (line_no % 4) for line_no in range(1, 600)]
+    (tmp_path / "in").mkdir()
     for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_text("\n".join(texts))
+        (tmp_path / "in" / name).write_text("\n".join(texts))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = csv.read_lines(spark, f"{tmp_path}/*.csv", str(tmp_path / "work"))
+        lines = csv.read_lines(spark, str(tmp_path / "in"), WEATHER_FEED, str(tmp_path / "work"))
     assert values(lines, "file_name", "line_no", "line_text") == [
         (name, *line) for name in ("a.csv", "b.csv") for line in enumerate(texts, start=1)
     ]
+
+
+def test_sound_files_are_read_without_a_copy_of_their_text(spark, tmp_path):
+    texts = [f"{NOON},{number},2,3" for number in range(100, 400)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(["header", *texts]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = csv.read_lines(spark, str(tmp_path / "in"), WEATHER_FEED, str(tmp_path / "work"))
+        assert values(lines, "line_text") == list(zip(texts))
+    assert not (tmp_path / "work").exists()
+
+
+def test_odd_headers_and_a_file_that_spark_would_pass_over(spark, tmp_path):
+    line = f"{NOON},1,2,3\n"
+    files = {"_c.csv": f"h\n{line}", "twice.csv": f"h\n{line}h\n", "data first.csv": line * 2}
+    (tmp_path / "clima_csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "clima_csv" / name).write_text(text)
+    staged = jobs.csv_load_weather(spark, str(tmp_path), str(tmp_path / "out"))
+    assert values(staged, "file_name") == [("data first.csv",)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_clima.parquet")
+    assert values(rejected) == [("_c.csv", 1, 0), ("twice.csv", 1, 3)]

@@ -20,6 +20,7 @@ def test_map_files_keep_odd_features_and_skip_broken_documents(spark, tmp_path):
     whole = json.dumps({"features": features}, indent=1)
     # The broken documents are made up for the test.
     documents = {"whole": whole, "cut": whole[:-2], "long": whole + "}", "bare": "{}", "list": "[]"}
+    documents |= {"member": whole + ',"x":1', "twice": f"{whole},{whole}", "closed": whole + "]"}
     (tmp_path / "mapa_geojson").mkdir()
     for name, body in documents.items():
         (tmp_path / "mapa_geojson" / name).write_text(body)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from aforo.sources.store import StaleDraftError
+from aforo.sources.store import StaleDraftError, by_part
 from tests.support import values
 
 
@@ -29,7 +29,7 @@ def test_a_failed_or_idle_draft_leaves_no_trace(spark, store):
         draft.write("a", spark.range(9))
         raise ZeroDivisionError
     with store.latest().amend() as draft:
-        assert draft.append("a", spark.range(0)) == 0
+        assert draft.append("a", spark.range(0)).rows == 0
     assert set(Path(store.root).rglob("*")) == files
 
 
@@ -62,11 +62,26 @@ def test_a_discarded_draft_cannot_be_published_and_is_listed_as_unused(spark, st
     assert store.discard_unpublished() == []
 
 
+def test_the_draft_of_another_process_is_discarded_but_not_deleted(spark, store):
+    foreign = store.data_path(f"00000001-{'0' * 32}")
+    spark.range(3).write.parquet(f"{foreign}/a")
+    assert store.discard_unpublished() == store.unused_folders() == [foreign]
+    assert ids(spark.read.parquet(f"{foreign}/a")) == [0, 1, 2]
+
+
+def test_a_release_knows_the_size_of_a_table_without_a_copy(spark, store):
+    for _ in range(2):
+        with store.latest().amend() as draft:
+            draft.append("a", spark.range(5))
+    stored = store.latest().measured("a")
+    assert (stored.rows, stored.bytes) == (10, 160) and stored.frame.inputFiles()
+
+
 def test_replacing_parts_leaves_the_files_of_other_parts_alone(spark, store):
     files = []
     for rows in (spark.range(0, 30, 5), spark.range(21, 40, 10)):
         with store.latest().amend() as draft:
-            draft.replace_parts("a", rows, F.floor(F.col("id") / 10))
+            draft.append("a", by_part(rows, F.floor(F.col("id") / 10)), replacing=True)
         files.append({file for file in store.latest()["a"].inputFiles() if "part=1" in file})
     assert ids(store.latest()["a"]) == [0, 5, 10, 15, 21, 31]
     assert files[0] == files[1]

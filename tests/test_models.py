@@ -82,6 +82,29 @@ def test_heat_sensitivity_of_constant_use_and_of_constant_weather(spark, tmp_pat
     ]
 
 
+def test_daily_means_that_do_not_round_well_are_no_variation_in_the_weather(spark, tmp_path):
+    # Both kinds of period have a mean of daily means of exactly 20.5.
+    kinds = [[[20, 20, 21], [20, 21, 21]], [[20, 20, 21], [20, 20, 21], [20, *[21] * 5]]]
+    months = [f"{year}-{month:02}" for year in (2019, 2020) for month in range(1, 12, 2)]
+    readings = [
+        reading(f"{month}-0{day}T12:00", degrees, rain=no % 5, humidity=no**2 % 17)
+        for no, month in enumerate(months)
+        for day, temperatures in enumerate(kinds[no % 2], start=1)
+        for degrees in temperatures
+    ]
+    records = [record(f"{month}-15", prom=no % 2) for no, month in enumerate(months)]
+    data_dir = data_folder(tmp_path, staging_consumo=records, staging_clima=readings)
+    [sensitivity] = values(jobs.neighbourhood_heat_sensitivity(spark, data_dir))
+    [regression] = values(jobs.consumption_weather_regression(spark, data_dir))
+    assert sensitivity[2:] == (12, *[None] * 3) and regression[1:] == (12, *[None] * 5)
+
+
+def test_effects_refuse_more_periods_than_the_client_can_solve(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("aforo.models.effects.MAX_PERIODS", 2)
+    with pytest.raises(ValueError, match="mistyped years"):
+        jobs.location_period_effects(spark, awkward_data)
+
+
 def assert_least_squares_effects(fitted: pd.DataFrame) -> None:
     groups = [fitted.groupby(key).ngroup() for key in (LOCATION, PERIOD)]
     design = np.hstack([pd.get_dummies(group, dtype=float) for group in groups])

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aforo.catalog import JOBS
+from aforo.runtime import SHUFFLE_PARTITIONS
 from aforo.schema import CONSUMPTION_FACT, LOCATIONS
 from aforo.sources.store import Draft
 from aforo.streaming import flows, jobs
-from aforo.streaming.arrivals import BATCHES, follow
+from aforo.streaming.arrivals import BATCHES, ChangedSourceError, follow
 from aforo.streaming.sink import ProgressMismatchError
 from tests.support import arrow_table, assert_as_defined, frame, reading, record, values
 
@@ -43,6 +44,43 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
     assert_as_defined(JOBS[name](spark, awkward_data, store.root), name, awkward_data)
 
 
+@pytest.mark.parametrize("file", ["staging_clima.parquet", "staging_clima.parquet/only.parquet"])
+def test_each_file_is_taken_in_once_and_refused_if_it_changes(spark, tmp_path, store, file):
+    def write(folder: str, *days: int) -> None:
+        (tmp_path / folder / file).parent.mkdir(parents=True, exist_ok=True)
+        readings = [reading(f"2019-01-0{day}T12:00") for day in days]
+        pq.write_table(arrow_table("staging_clima", readings), tmp_path / folder / file)
+
+    def readings_by_day(folder: str) -> list[int]:
+        days = jobs.stream_weather_daily(spark, str(tmp_path / folder), store.root)
+        return [count for _, count in values(days, "fecha", "lecturas")]
+
+    write("first", 1, 1, 1)
+    assert readings_by_day("first") == readings_by_day("first") == [3]
+    assert store.latest().number == BATCHES
+    write("second", 2)
+    assert readings_by_day("second") == [3, 1]
+    write("second", 2, 3)
+    with pytest.raises(ChangedSourceError, match="has changed"):
+        readings_by_day("second")
+
+
+def test_a_streamed_warehouse_answers_reports(spark, tmp_path, store):
+    deliver(tmp_path, "staging_consumo", record("2019-02-28"))
+    deliver(tmp_path, "staging_clima", reading(temperature=30))
+    jobs.stream_consumption_ingest(spark, str(tmp_path), store.root)
+    jobs.stream_weather_daily(spark, str(tmp_path), store.root)
+    assert values(JOBS["period_summary"](spark, store.root)) == [(2019, 1, 10, 1, 30, 1, 0, 0)]
+
+
+def test_a_stream_never_sets_its_callers_partitions(spark, tmp_path, store, monkeypatch):
+    changed = []
+    monkeypatch.setattr(spark.conf, "set", lambda key, value: changed.append(key))
+    deliver(tmp_path, "staging_clima", reading(rain=1))
+    assert jobs.stream_rain_events(spark, str(tmp_path), store.root).count() == 1
+    assert SHUFFLE_PARTITIONS not in changed
+
+
 def test_ingested_ids_are_unique_and_never_change(spark, tmp_path, store):
     for names in (["M"], ["A", "M", "Z"]):
         deliver(tmp_path, "staging_consumo", *[record(colonia=name) for name in names * 2])
