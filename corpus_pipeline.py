@@ -19,7 +19,7 @@ from aforo.session import open_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on the folder's labels does not reject; all, without labels."""
+    """Keep what a classifier trained on the folder's labels accepts; all, without labels."""
     network = fit_quality(docs, jobs.read_table(spark, sf_dir, "labels"))
     scored = with_quality(_wrapped(docs), network)
     return scored.where(F.col("quality_score") >= jobs.LEAST_QUALITY).select("document.*")
