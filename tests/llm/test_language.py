@@ -87,11 +87,11 @@ def test_the_whole_of_a_very_long_text_decides(languages):
 def test_only_texts_without_letters_are_undetermined(spark, languages):
     found = with_language(with_clashes(numbered(spark, ODD_TEXTS), "lang_pred"), languages)
     added = ["lang_pred", "lang_bits", "lang_score", "lang_rejected"]
-    for text, *verdict in values(found, "text", *added):
+    for text, *answer in values(found, "text", *added):
         if any(map(str.isalpha, text or "")):
-            assert verdict[0] in languages.names and 0 <= verdict[2] <= 1
+            assert answer[0] in languages.names and 0 <= answer[2] <= 1
         else:
-            assert verdict == ["und", None, 0, True]
+            assert answer == ["und", None, 0, True]
 
 
 @pytest.mark.parametrize(
