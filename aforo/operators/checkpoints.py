@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from aforo.runtime import concurrently, shared_folder
 
@@ -74,6 +74,9 @@ def size_aggregates(table: DataFrame) -> list[Column]:
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        add = f"(total, element) -> total + {_bytes('element', kind.elementType)}"
+        return f"{_FIELD_BYTES} + coalesce(aggregate({value}, 0L, {add}), 0)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"{_FIELD_BYTES} + coalesce(octet_length({value}), 0)"
     if isinstance(kind, AtomicType):

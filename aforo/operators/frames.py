@@ -20,6 +20,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column, like ``name``, that no column of ``frames`` has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

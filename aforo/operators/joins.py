@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.checkpoints import Measured, measured
+from aforo.operators.frames import unused_name
 from aforo.operators.skew import PARTS, heavy_keys, with_parts
 from aforo.runtime import broadcast_bytes, rows_per_task
 
@@ -35,14 +36,14 @@ def lookup_join(
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     heavy = heavy_keys(rows, keys)
+    parts, salt = unused_name(PARTS, rows, table), unused_name(_SALT, rows, table)
+    rows, table = with_parts(rows, keys, heavy, parts), with_parts(table, keys, heavy, parts)
     # Salting by input partition also parts identical rows, and a retried task salts alike.
-    salted = with_parts(rows, keys, heavy).withColumn(_SALT, F.spark_partition_id() % F.col(PARTS))
-    copies = with_parts(table, keys, heavy).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
-    )
+    salted = rows.withColumn(salt, F.spark_partition_id() % F.col(parts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(parts) - 1)))
     # The hint keeps Spark from broadcasting on an estimate that the measurement has refuted.
-    shuffled = copies.drop(PARTS).hint("merge")
-    return salted.drop(PARTS).join(shuffled, [*keys, _SALT], how).drop(_SALT)
+    shuffled = copies.drop(parts).hint("merge")
+    return salted.drop(parts).join(shuffled, [*keys, salt], how).drop(salt)
 
 
 def product(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.checkpoints import Measured, measured
+from aforo.operators.frames import unused_name
 from aforo.runtime import rows_per_task, shuffle_partitions
 
 PARTS = "_parts"
@@ -41,13 +42,12 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> Measured:
     )
 
 
-def with_parts(rows: DataFrame, keys: list[str], heavy: Measured) -> DataFrame:
-    """Add ``PARTS``: the number of tasks that share the row's key, 1 unless it is ``heavy``."""
-    return (
-        rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
-        .join(F.broadcast(heavy.frame), _KEY_HASH, "left")
-        .select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
-    )
+def with_parts(rows: DataFrame, keys: list[str], heavy: Measured, name: str = PARTS) -> DataFrame:
+    """Add ``name``: the number of tasks that share the row's key, 1 unless it is ``heavy``."""
+    key_hash = unused_name(_KEY_HASH, rows)
+    listed = F.broadcast(heavy.frame.toDF(key_hash, name))
+    joined = rows.join(listed, F.xxhash64(*keys) == F.col(key_hash), "left")
+    return joined.drop(key_hash).withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def split_heavy(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:

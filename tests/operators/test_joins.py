@@ -17,6 +17,19 @@ def test_lookup_join_equals_a_plain_join(spark, either_route, how):
     assert values(joined) == values(rows.join(members, "key", how))
 
 
+def test_lookup_join_keeps_columns_of_any_name(spark, either_route):
+    names = ["_salt", "_PARTS", "_key_hash", "a.b"]
+    rows = spark.range(50).selectExpr("7L AS id", *[f"'mine' AS `{name}`" for name in names])
+    joined = lookup_join(rows, spark.range(10).selectExpr("id", "-id AS __salt"), ["id"])
+    assert joined.columns == ["id", *names, "__salt"]
+    assert values(joined) == [(7, *["mine"] * 4, -7)] * 50
+
+
+def test_arrays_are_measured_by_their_elements(spark):
+    lists = table(spark, [([["é", None], []],), (None,)], "words array<array<string>>")
+    assert measured(lists).bytes == (16 + (16 + 18 + 16) + 16) + 16
+
+
 def test_a_table_is_broadcast_only_within_its_measured_size(spark):
     members = measured(spark.range(10).selectExpr("id", "struct(repeat('é', 500)) AS wide"))
     assert (members.rows, members.bytes) == (10, 10 * (16 + 16 + 1000))
