@@ -16,6 +16,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.aforo.broadcastBytes"
 ROWS_PER_TASK = "spark.aforo.rowsPerTask"
 STATE_PARTITIONS = "spark.aforo.statePartitions"
+KEPT_RELEASES = "spark.aforo.keptReleases"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -38,6 +39,11 @@ def state_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(STATE_PARTITIONS, "4"))
 
 
+def kept_releases(spark: SparkSession) -> int:
+    """The number of releases before the latest that a running stream leaves readable."""
+    return int(spark.conf.get(KEPT_RELEASES, "100"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Mapping
 from copy import deepcopy
 from functools import partial
@@ -113,7 +114,7 @@ class Store:
     def unused_folders(self) -> list[str]:
         """The store's folders that neither the latest release nor a running writer needs."""
         latest = self.latest()
-        used = {folder.split("/")[0] for table in latest for folder in latest.folders(table)}
+        used = latest.homes()
         return [
             self.data_path(name)
             for name, number in self._drafts().items()
@@ -153,6 +154,10 @@ class Release(Mapping[str, DataFrame]):
     def folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
+    def homes(self) -> set[str]:
+        """The folders of the drafts that wrote any of this release's files."""
+        return {folder.split("/")[0] for table in self for folder in self.folders(table)}
+
     def measured(self, table: str) -> Measured:
         """``table`` with the size noted when it was written; if none was, it is counted now."""
         rows, size = self[table], self._tables[table].get("size")
@@ -189,9 +194,9 @@ class Draft(Release):
 
     def __init__(self, store: Store, number: int, tables: dict, marks: dict):
         super().__init__(store, number, tables, marks)
-        self._home = OwnFolder(store.spark, store.data_path(), f"{number:08d}")
+        self.home = OwnFolder(store.spark, store.data_path(), f"{number:08d}")
         self._unchanged = self._record()
-        _unfinished[self._home.name] = self._home
+        _unfinished[self.home.name] = self.home
 
     def __enter__(self) -> "Draft":
         return self
@@ -242,9 +247,9 @@ class Draft(Release):
         if self._record() == self._unchanged:
             self.abandon()
             return
-        if self.store.is_discarded(self._home.name):
-            raise StaleDraftError(f"{self._home.path} was discarded by a restart")
-        _unfinished.pop(self._home.name, None)
+        if self.store.is_discarded(self.home.name):
+            raise StaleDraftError(f"{self.home.path} was discarded by a restart")
+        _unfinished.pop(self.home.name, None)
         try:
             self.store.files.write_text(self.store.release_path(self.number), self._record())
         except FileExistsError as error:
@@ -252,8 +257,8 @@ class Draft(Release):
 
     def abandon(self) -> None:
         """Remove what this draft wrote."""
-        _unfinished.pop(self._home.name, None)
-        self._home.remove()
+        _unfinished.pop(self.home.name, None)
+        self.home.remove()
 
     def _compact(self, table: str) -> None:
         whole, parts = [], []
@@ -274,7 +279,7 @@ class Draft(Release):
 
     def _save(self, table: str, rows: DataFrame) -> tuple[list[str], list[int]]:
         """Write ``rows``; return their folders, and their number and bytes."""
-        folder, size = f"{self._home.name}/{table}-{uuid.uuid4().hex[:8]}", Observation()
+        folder, size = f"{self.home.name}/{table}-{uuid.uuid4().hex[:8]}", Observation()
         path = self.store.data_path(folder)
         writer = rows.observe(size, *size_aggregates(rows)).write
         if PART not in rows.columns:
@@ -289,5 +294,26 @@ class Draft(Release):
         return json.dumps({"tables": self._tables, "marks": self.marks}, sort_keys=True)
 
 
+class Retention:
+    """Bounds what a long-running writer leaves behind, by removing its own superseded folders.
+
+    The latest release and the ``keep`` before it stay readable. Folders that were not `published`
+    through this object, such as those of an earlier run, are never touched.
+    """
+
+    def __init__(self, keep: int):
+        self._keep = keep
+        self._in_use: dict[str, OwnFolder] = {}
+        self._superseded: deque[tuple[int, OwnFolder]] = deque()
+
+    def published(self, draft: Draft) -> None:
+        self._in_use[draft.home.name] = draft.home
+        for name in self._in_use.keys() - draft.homes():
+            self._superseded.append((draft.number, self._in_use.pop(name)))
+        while self._superseded and self._superseded[0][0] + self._keep <= draft.number:
+            _, home = self._superseded.popleft()
+            home.remove()
+
+
 def _part_of(folder: str) -> str | None:
     return folder.partition(f"{PART}=")[2] or None

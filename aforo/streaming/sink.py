@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aforo.runtime import SHUFFLE_PARTITIONS, own_session, state_partitions
-from aforo.sources.store import Draft, Store
+from aforo.runtime import SHUFFLE_PARTITIONS, kept_releases, own_session, state_partitions
+from aforo.sources.store import Draft, Retention, Store
 
 
 class ProgressMismatchError(RuntimeError):
@@ -43,7 +43,9 @@ class Flow(NamedTuple):
             with release.amend() as draft:
                 self.apply(draft, store.spark.createDataFrame([], self.stream.schema).limit(0))
 
-    def commit(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+    def commit(
+        self, store: Store, batch: DataFrame, batch_id: int, retention: Retention | None = None
+    ) -> None:
         """Apply and publish one batch, unless it is a replay."""
         release = store.latest()
         last = release.marks.get(self.mark, -1)
@@ -58,19 +60,23 @@ class Flow(NamedTuple):
         with release.amend() as draft:
             self.apply(draft, batch)
             draft.marks[self.mark] = batch_id
+        if retention:
+            retention.published(draft)
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, as in ``"1 minute"``, or else until the input is used up.
 
-        Progress is saved inside the store, and a later start resumes from there.
+        Progress is saved inside the store, and a later start resumes from there. The stream removes
+        the tables that it has itself written and replaced, but for those of `kept_releases`.
         """
         progress = f"{store.root}/progress/{self.name}"
         if self.mark in store.latest().marks and not store.files.exists(progress):
             raise ProgressMismatchError(f"{store.root} holds batches, but {progress} is gone")
         stream = self.stream if self.mode == "append" else _with_few_partitions(self.stream)
+        retention = Retention(kept_releases(store.spark))
         return (
             stream.writeStream.outputMode(self.mode)
-            .foreachBatch(lambda batch, batch_id: self.commit(store, batch, batch_id))
+            .foreachBatch(lambda batch, batch_id: self.commit(store, batch, batch_id, retention))
             .option("checkpointLocation", progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

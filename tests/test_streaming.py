@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aforo.catalog import JOBS
-from aforo.runtime import SHUFFLE_PARTITIONS
+from aforo.runtime import KEPT_RELEASES, SHUFFLE_PARTITIONS
 from aforo.schema import CONSUMPTION_FACT, LOCATIONS
 from aforo.sources.store import Draft
 from aforo.streaming import flows, jobs
 from aforo.streaming.arrivals import BATCHES, ChangedSourceError, follow
 from aforo.streaming.sink import ProgressMismatchError
-from tests.support import arrow_table, assert_as_defined, frame, reading, record, values
+from tests.support import arrow_table, assert_as_defined, frame, reading, record, settings, values
 
 
 def deliver(data_dir: Path, feed: str, *rows: dict) -> None:
@@ -128,6 +128,28 @@ def test_a_running_stream_alerts_at_once_and_never_changes_an_alert(spark, tmp_p
     assert values(store.latest()["threshold_alerts"]) == [first, cold]
 
 
+@pytest.mark.parametrize("flow, left", [(flows.rain_events, 2), (flows.threshold_alerts, 4)])
+def test_a_running_stream_removes_only_its_own_superseded_tables(
+    spark, tmp_path, store, flow, left
+):
+    store.publish_copy({"earlier": spark.range(1)})
+    store.publish_copy({"earlier": spark.range(2)})
+    (tmp_path / "staging_clima.parquet").mkdir()
+    followed = flow(follow(spark, str(tmp_path / "staging_clima.parquet"), "staging_clima"))
+    with settings(spark, {KEPT_RELEASES: "1"}):
+        running = followed.start(store, every="0 seconds")
+    try:
+        for day in range(1, 5):
+            wet_and_hot = reading(f"2019-01-0{day}T12:00", temperature=35, rain=1)
+            deliver(tmp_path, "staging_clima", wet_and_hot)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert len(store.files.names(store.data_path())) == 2 + left
+    assert store.release(1)["earlier"].count() == 1
+    assert [store.release(number)[followed.name].count() for number in (5, 6)] == [3, 4]
+
+
 def test_a_stream_refuses_tables_that_do_not_match_its_progress(spark, store):
     batch = frame(spark, "staging_clima", [reading()])
     flow = flows.threshold_alerts(batch)
