@@ -4,6 +4,9 @@ The automaton holds every window of every normalised question and answer. It rea
 word instead of one per character, which makes it several times smaller and the scan as many
 times shorter. Words share symbols, so each match is confirmed on the words themselves. The
 documents are scanned once, where they lie, and nothing is shuffled.
+
+A benchmark whose automaton would not fit in a worker is dealt into parts, with a scan for each.
+Only the findings are shuffled to be merged, and the result is the same.
 """
 
 from collections.abc import Iterator
@@ -13,17 +16,20 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.llm.arrays import places_in, text_bytes
 from aforo.llm.tasks import text, with_fields
 from aforo.llm.words import NOT_ALPHANUMERIC, split_words
-from aforo.operators.checkpoints import measured
+from aforo.operators.checkpoints import checkpointed, measured
+from aforo.operators.frames import stack, unused_name
+from aforo.operators.joins import lookup_join
+from aforo.operators.ordering import running_total
 
-_FIELDS = (
-    "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
-)
+_SPANS = "array<struct<start: long, end: long>>"
+_FIELDS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
+_FIELDS_OF_PART = f"item_ids array<string>, spans {_SPANS}, words array<array<long>>"
 
 # A node of the automaton searches its children one by one, so the alphabet is kept small.
 _SYMBOLS = 63
@@ -42,17 +48,77 @@ def with_contamination(
     - ``spans``: those words' passages, as character offsets ``[start, end)`` into the original
 
     A question and its answers may be several rows with one ``item_id``. An item without words
-    matches nothing; one without an id hits words but is not listed. The benchmark goes to every
-    executor, so it is measured first and refused if it exceeds ``max_bytes``.
+    matches nothing; one without an id hits words but is not listed.
+
+    The benchmark is measured, and goes to the executors in parts that pass ``max_bytes`` by at
+    most one item. An automaton takes about a hundred times the bytes of its items.
     """
+    if window < 1 or max_bytes < 1:
+        raise ValueError("window and max_bytes must be positive")
     items = measured(benchmark.select(F.col("item_id").cast("string"), text()))
-    if items.bytes > max_bytes:
-        raise ValueError(
-            f"the benchmark takes {items.bytes} bytes; raise max_bytes from {max_bytes} if the"
-            " executors have about a hundred times that to spare, or scan for it in parts"
-        )
-    scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(items.frame.toArrow(), window))
-    return with_fields(documents, text(), lambda texts: scanner.value.scan(texts), _FIELDS)
+    if items.bytes <= max_bytes:
+        return _scanned(documents, items.frame, window, _FIELDS)
+
+    digest, found = unused_name("_digest", documents), unused_name("_found", documents)
+    parts = _parts(items.frame, max_bytes)
+    findings = _merged(stack(_findings(documents, part, window) for part in parts))
+    clean = _scanned(documents, items.frame.limit(0), window, _FIELDS).withColumn(digest, _digest())
+    joined = lookup_join(clean, findings.toDF(digest, found), [digest], "left")
+    hits = {name: F.coalesce(F.col(found)[name], name) for name in ("n_hit", "item_ids", "spans")}
+    return joined.withColumns(hits).drop(digest, found)
+
+
+def _scanned(documents: DataFrame, items: DataFrame, window: int, fields: str) -> DataFrame:
+    scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(items.toArrow(), window))
+    return with_fields(documents, text(), lambda texts: scanner.value.scan(texts), fields)
+
+
+def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
+    size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 1
+    summed = running_total(items.distinct(), [], items.columns, size, "end")
+    dealt = checkpointed(summed.withColumn("part", F.floor((F.col("end") - size) / max_bytes)))
+    numbers = dealt.select("part").distinct().collect()
+    return [dealt.where(F.col("part") == number).select(items.columns) for (number,) in numbers]
+
+
+def _digest() -> Column:
+    """Findings depend on the text alone, so they are kept under this and not under an id."""
+    return F.unhex(F.sha2(text(), 256)).alias("digest")
+
+
+def _findings(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """A row for each distinct text with a hit. It is stored, so the automaton can be let go."""
+    hit = _scanned(documents, items, window, _FIELDS_OF_PART).where(F.size("spans") > 0)
+    passages = F.arrays_zip("words", "spans").alias("passages")
+    return checkpointed(hit.select(_digest(), "item_ids", passages).dropDuplicates(["digest"]))
+
+
+def _merged(findings: DataFrame) -> DataFrame:
+    """Each ``digest`` with what all parts found. A text has at most one row from each."""
+    gathered = [
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages"),
+    ]
+
+    def unite(passages: pa.Array) -> pa.StructArray:
+        return pa.array(map(_united, passages.to_pylist()))
+
+    by_text = findings.groupBy("digest").agg(*gathered)
+    united = with_fields(by_text, F.col("passages"), unite, f"n_hit long, spans {_SPANS}")
+    return united.select("digest", F.struct("n_hit", "item_ids", "spans"))
+
+
+def _united(passages: list[dict]) -> dict:
+    """Join the ascending passages of one text wherever their words overlap or touch."""
+    n_hit, reached, spans = 0, -1, []
+    for passage in passages:
+        (start, stop), span = passage["words"], passage["spans"]
+        if start > reached:
+            spans.append(span)
+        if stop > reached:
+            n_hit += stop - max(start, reached)
+            reached, spans[-1]["end"] = stop, span["end"]
+    return {"n_hit": n_hit, "spans": spans}
 
 
 class _Scanner:
@@ -93,6 +159,7 @@ class _Scanner:
                     "n_hit": sum(stop - start for start, stop in passages),
                     "item_ids": sorted(item_ids - {None}),
                     "spans": list(_in_characters(data, begin, in_bytes)),
+                    "words": passages,
                 }
             )
         return pa.array(rows)

@@ -23,16 +23,10 @@ from aforo.llm.arrays import lists, owners_of, structs
 from aforo.llm.components import with_component_id
 from aforo.llm.fragment_join import FragmentJoin
 from aforo.llm.shingles import shingle_sets
-from aforo.llm.tasks import (
-    Batches,
-    ids_and_texts,
-    map_batches,
-    text_batches,
-    unused_name,
-    with_fields,
-)
+from aforo.llm.tasks import Batches, ids_and_texts, map_batches, text_batches, with_fields
 from aforo.operators.checkpoints import checkpointed, measured
 from aforo.operators.components import as_nodes
+from aforo.operators.frames import unused_name
 from aforo.operators.joins import lookup_join
 
 # The screen looks at this many times the share of shingles that a link can spare.
@@ -89,7 +83,7 @@ def without_near_duplicates(
 
     Rows that share an id, be it null, stay or go together, and stay once for each text.
     """
-    key, repeated = unused_name(documents, "_key"), unused_name(documents, "_repeated")
+    key, repeated = unused_name("_key", documents), unused_name("_repeated", documents)
     # Inside a struct, a null id joins like any other.
     identity = F.struct(F.col("doc_id").cast("long").alias("id"))
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))

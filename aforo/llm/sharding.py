@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aforo.llm.histogram_sort import find_splitters, sort_key
-from aforo.llm.tasks import unused_name
+from aforo.operators.frames import unused_name
 
 
 def document_size() -> Column:
@@ -31,7 +31,7 @@ def with_shards(
     A shard is spread over partitions of about ``part_bytes``, so no task handles a whole large
     one. Slots continue from the row counts that the histograms have already given.
     """
-    key, part = unused_name(documents, "_key"), unused_name(documents, "_part")
+    key, part = unused_name("_key", documents), unused_name("_part", documents)
     keyed = documents.withColumn(key, sort_key(F.xxhash64(F.lit(seed), "text"), F.col("doc_id")))
     splitters = find_splitters(keyed, key, document_size(), shards, part_bytes, tolerance)
     rows_before = splitters.rows_before.reshape(shards, -1)

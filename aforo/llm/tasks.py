@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from aforo.llm.arrays import offsets_of, opens_run
 from aforo.llm.storage import written
-from aforo.operators.frames import with_computed
+from aforo.operators.frames import unused_name, with_computed
 from aforo.runtime import shared_folder
 from aforo.sources.files import Files
 
@@ -43,14 +43,6 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text())
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes pass ``limit`` by no more than their last row."""
     firsts = np.flatnonzero(opens_run(offsets_of(sizes)[:-1] // limit))
@@ -82,7 +74,7 @@ def with_fields(
         runs = (values[run] for values in batches for run in spans(_lengths(values), BATCH_BYTES))
         return _releasing(compute(run).cast(kind) for run in runs)
 
-    result = unused_name(rows, "_result")
+    result = unused_name("_result", rows)
     added = with_computed(rows, result, computed(source))
     return added.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 

@@ -10,13 +10,14 @@ from aforo.llm.decontamination import with_contamination
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_as_stated,
+    documents,
     numbered,
     plain_words,
     prose,
     with_clashes,
     word_matches,
 )
-from tests.support import plan_of, table, values
+from tests.support import assert_same_rows, plan_of, table, values
 
 ITEMS = "item_id long, text string"
 
@@ -35,8 +36,9 @@ def by_brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), spans
 
 
+@pytest.mark.parametrize("max_bytes", [2**20, 600])
 @pytest.mark.parametrize("vocabulary, window", [(5, 4), (400, 2)])
-def test_hits_items_and_spans_equal_brute_force(spark, vocabulary, window):
+def test_hits_items_and_spans_equal_brute_force(spark, vocabulary, window, max_bytes):
     chance = random.Random(0)
 
     def sentence(length: int) -> str:
@@ -46,7 +48,8 @@ def test_hits_items_and_spans_equal_brute_force(spark, vocabulary, window):
     items = [(number % 12, sentence(chance.randint(2, 14))) for number in range(30)]
     items += [(40, None), (41, "?!"), (42, "X"), (None, "Straße"), (43, items[0][1]), items[1]]
     texts = [*ODD_TEXTS, sentence(8000), items[3][1], *[sentence(length) for length in range(40)]]
-    found = with_contamination(numbered(spark, texts), table(spark, items, ITEMS), window)
+    corpus, benchmark = numbered(spark, texts), table(spark, items, ITEMS)
+    found = with_contamination(corpus, benchmark, window, max_bytes)
     assert values(found.drop("text")) == [
         (doc_id, *by_brute_force(text, items, window)) for doc_id, text in enumerate(texts)
     ]
@@ -62,11 +65,32 @@ def test_a_span_cuts_the_passage_out_of_the_original(spark):
     assert (text[start:end], own, none) == (passage, "mine", [])
 
 
-def test_an_empty_benchmark_hits_nothing_and_an_oversized_one_is_refused(spark):
+def test_an_empty_benchmark_hits_nothing(spark):
     corpus = numbered(spark, ["a b"])
     assert values(with_contamination(corpus, table(spark, [], ITEMS))) == [(0, "a b", 2, 0, [], [])]
-    with pytest.raises(ValueError, match="max_bytes"):
-        with_contamination(corpus, table(spark, [(1, "a" * 100)], ITEMS), max_bytes=100)
+
+
+def test_passages_that_different_parts_of_a_benchmark_find_are_joined(spark, either_route):
+    benchmark = table(spark, [(1, "a b c"), (2, "b"), (10, "d")], ITEMS)
+    rows = [(1, "A b c, d x d"), (1, "A b c, d x d"), (1, "x"), (None, "b"), (None, None)]
+    corpus = with_clashes(documents(spark, rows), "_digest", "_found", "words")
+    found = with_contamination(corpus, benchmark, max_bytes=1)
+    assert found.columns == with_contamination(corpus, benchmark).columns
+    assert_same_rows(
+        values(found, "doc_id", "_digest", "n_words", "n_hit", "item_ids", "spans"),
+        [
+            *[(1, "mine", 6, 5, ["1", "10", "2"], [(0, 8), (11, 12)])] * 2,
+            (1, "mine", 1, 0, [], []),
+            (None, "mine", 1, 1, ["2"], [(0, 1)]),
+            (None, "mine", 0, 0, [], []),
+        ],
+    )
+
+
+@pytest.mark.parametrize("texts", [[], ["clean"]])
+def test_a_benchmark_in_parts_may_find_nothing(spark, texts):
+    found = with_contamination(numbered(spark, texts), table(spark, [(1, "a")], ITEMS), max_bytes=1)
+    assert values(found, "text", "n_hit", "spans") == [(text, 0, []) for text in texts]
 
 
 def test_the_job_agrees_with_its_sql_and_shuffles_nothing(spark, sample_data):
