@@ -37,7 +37,9 @@ from aforo.llm.tasks import (
     text_batches,
 )
 from aforo.llm.words import scrambled
-from aforo.operators.checkpoints import checkpointed
+from aforo.operators.checkpoints import checkpointed, measured
+from aforo.operators.components import as_nodes
+from aforo.operators.joins import lookup_join
 from aforo.runtime import shuffle_partitions
 
 # Larger batches than usual, since more of their counts merge before the shuffle.
@@ -106,12 +108,27 @@ def fit_suffix_tree(
 
 
 def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
-    """A row for each ``doc_id``, with the log10 probability of its whole text in ``score``.
+    """A row for each row: its ``doc_id``, and the log10 probability of its text in ``score``.
 
     ``base_score`` is the same under the root alone, ``n_tokens`` counts the end too, and
     ``n_known`` counts the tokens seen in training. A null text is just an end. Rows that share an
-    id, be it null, are the parts of one document, and their figures add up.
+    id, be it null, are each scored on their own.
     """
+    # Inside a struct, a null id joins like any other.
+    texts, key = ids_and_texts(documents), F.struct("doc_id").alias("key")
+    repeated = measured(texts.groupBy("doc_id").count().where("count > 1").select(key))
+    if not repeated.rows:
+        return _scores_by_id(texts, model)
+    keyed = texts.select("*", key)
+    single = _scores_by_id(lookup_join(keyed, repeated, ["key"], "left_anti"), model)
+    nodes = as_nodes(lookup_join(keyed, repeated, ["key"], "left_semi"))
+    by_node = _scores_by_id(nodes.selectExpr("node AS doc_id", "text"), model)
+    others = nodes.join(by_node.withColumnRenamed("doc_id", "node"), "node")
+    return single.union(others.select(single.columns))
+
+
+def _scores_by_id(documents: DataFrame, model: SuffixTree) -> DataFrame:
+    """`score_documents` for unique ids, under which the shards' partial sums can be added up."""
     router, homes = _Router(model), shuffle_partitions(documents.sparkSession)
     shared, smoothing = documents.sparkSession.sparkContext.broadcast(router), model.smoothing
 

@@ -78,14 +78,12 @@ def test_scores_equal_those_of_a_plain_implementation(spark, common_counts):
     assert_same_rows(values(scores), [(no, *plain.figures(text)) for no, text in enumerate(texts)])
 
 
-def test_rows_with_one_id_add_up(spark):
-    model = fit_suffix_tree(numbered(spark, ["a b"]))
-    corpus = documents(spark, [(1, "a"), (1, "a"), (None, "c"), (None, None)])
-    scores = score_documents(corpus, model)
-    assert_same_rows(
-        values(scores, "doc_id", "n_tokens", "n_known", "base_score"),
-        [(1, 4, 4, math.log10(16 / 7**4)), (None, 3, 2, math.log10(4 / 7**3))],
-    )
+def test_rows_that_share_an_id_are_scored_apart(spark, either_route):
+    model, plain = fit_suffix_tree(numbered(spark, ["a b"])), PlainTree(["a b"])
+    rows = [(0, "b a"), (1, "a"), (1, "a"), (1, "b b b"), (None, "c"), (None, None)]
+    scores = score_documents(with_clashes(documents(spark, rows), "key", "node"), model)
+    assert_same_rows(values(scores), [(doc_id, *plain.figures(text)) for doc_id, text in rows])
+    assert plain.figures("a")[:3] == pytest.approx((2, 2, math.log10(4 / 7**2)))
 
 
 def test_a_model_of_nothing_is_sure_of_everything(spark):
