@@ -96,7 +96,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 20 * len(texts)
 
 
-def test_one_row_of_each_group_stays_whatever_its_id(spark):
+def test_one_row_of_each_group_stays_whatever_its_id(spark, either_route):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "c"), (None, "d"), (7, None), (8, None)]
     rows += [(9, "e"), (9, "f"), (10, "f")]
     kept = without_near_duplicates(with_clashes(documents(spark, rows), "_key", "component_id"))
