@@ -1,14 +1,15 @@
-"""The contexts of a probabilistic suffix tree, and the state that they give each token."""
+"""The tokens of a batch of texts, and the contexts of a suffix tree that precede them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from aforo.llm.arrays import factorized, places_in
+from aforo.llm.arrays import owners_of
 from aforo.llm.words import WHITE_SPACE, extended, split_words
 
+# The hash of the empty context.
 ROOT = 0
 
 # The hash of the token that ends a text. It also stands before the first word.
@@ -31,74 +32,49 @@ class Tokens(NamedTuple):
         return cls(vocabulary, ended, words.offsets + np.arange(len(words.offsets)))
 
 
+class Grams(NamedTuple):
+    """A batch's distinct grams of one length, in the order of their ``hashes``.
+
+    A gram is a context and the token after it, and has the hash that its tokens have as a context.
+    Its suffix lacks its earliest token. ``places`` and ``rows`` give each use's gram and text.
+    """
+
+    hashes: np.ndarray
+    contexts: np.ndarray
+    suffixes: np.ndarray
+    places: np.ndarray
+    rows: np.ndarray
+
+
 class _Walk:
     """Follows the context of every token backwards, a word at a time, to the start of its text."""
 
     def __init__(self, tokens: Tokens):
-        self._hashes, self._depth = tokens.vocabulary[tokens.places], 0
-        self.tokens = np.arange(len(self._hashes))
-        self.contexts = self.parents = np.zeros(len(self._hashes), np.uint64)
+        self._hashes, self._rows = tokens.vocabulary[tokens.places], owners_of(tokens.offsets)
+        self._tokens, self._grams = np.arange(len(self._hashes)), self._hashes
+        self._contexts = self._suffixes = np.full(len(self._hashes), ROOT, np.uint64)
+        self.depth = 0
 
     def lengthen(self) -> None:
-        if self._depth:
-            self.keep(self._hashes[self.tokens - self._depth] != _END)
-        self._depth += 1
-        self.parents = self.contexts
-        self.contexts = extended(self.parents, self._hashes[self.tokens - self._depth])
-
-    def keep(self, which: np.ndarray) -> None:
-        self.tokens, self.contexts = self.tokens[which], self.contexts[which]
-
-
-def common_contexts(tokens: Tokens, depth: int, share: float) -> Iterator[pa.RecordBatch]:
-    """The contexts that precede at least ``share`` of these tokens, the empty one among them."""
-    everything = len(tokens.places)
-    yield pa.record_batch({"context": [0], "parent": [0], "length": [0], "uses": [everything]})
+        inside = (self._hashes[self._tokens - self.depth] != _END) | (self.depth == 0)
+        self.depth += 1
+        self._tokens, self._suffixes = self._tokens[inside], self._grams[inside]
+        earlier = self._hashes[self._tokens - self.depth]
+        self._contexts = extended(self._contexts[inside], earlier)
+        self._grams = extended(self._suffixes, earlier)
+
+    def grams(self) -> Grams:
+        hashes, places = np.unique(self._grams.view(np.int64), return_inverse=True)
+        contexts, suffixes = np.empty_like(hashes), np.empty_like(hashes)
+        contexts[places] = self._contexts.view(np.int64)
+        suffixes[places] = self._suffixes.view(np.int64)
+        return Grams(hashes, contexts, suffixes, places, self._rows[self._tokens])
+
+
+def grams_of(tokens: Tokens, lengths: Iterable[int]) -> Iterator[Grams]:
+    """The grams with a context of each of the ascending ``lengths``."""
     walk = _Walk(tokens)
-    for length in range(1, depth + 1):
-        walk.lengthen()
-        contexts, places = factorized(walk.contexts)
-        parents, uses = np.empty_like(contexts), np.bincount(places)
-        parents[places] = walk.parents
-        common = uses >= share * everything
-        yield pa.record_batch(
-            {
-                "context": contexts[common].view(np.int64),
-                "parent": parents[common].view(np.int64),
-                "length": np.full(common.sum(), length),
-                "uses": uses[common],
-            }
-        )
-        walk.keep(common[places])
-
-
-class ContextTree(NamedTuple):
-    """A state for each context, shortest first. A parent lacks its child's earliest word."""
-
-    contexts: np.ndarray
-    parents: np.ndarray
-    lengths: np.ndarray
-
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """The longest context in the tree that precedes each token."""
-        states, walk = np.full(len(tokens.places), ROOT, np.int32), _Walk(tokens)
-        for _ in range(self.lengths.max()):
+    for length in lengths:
+        while walk.depth < length:
             walk.lengthen()
-            found = places_in(walk.contexts, self.contexts)
-            walk.keep(found > ROOT)
-            states[walk.tokens] = found[found > ROOT]
-        return states
-
-    def with_ancestors(self, chosen: np.ndarray) -> np.ndarray:
-        """The mask ``chosen``, widened to the root and to every suffix of a chosen context."""
-        closed = chosen | (self.lengths == 0)
-        for _ in range(self.lengths.max()):
-            closed[self.parents[closed]] = True
-        return closed
-
-    def nearest(self, retained: np.ndarray) -> np.ndarray:
-        """For each state, its longest suffix among the ``retained`` ones."""
-        nearest = np.arange(len(self.parents), dtype=np.int32)
-        for _ in range(self.lengths.max()):
-            nearest = np.where(retained[nearest], nearest, self.parents[nearest])
-        return nearest
+        yield walk.grams()

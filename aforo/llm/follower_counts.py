@@ -1,90 +1,59 @@
-"""How often each word followed each context of a suffix tree, and the probabilities from that."""
-
-from collections.abc import Iterable
-from typing import NamedTuple
+"""How often each word followed each context of a suffix tree, and what that says of the context."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from aforo.llm.arrays import looked_up, opens_run
-from aforo.llm.context_tree import ROOT
-from aforo.llm.packs import summed
+from aforo.llm.context_tree import Tokens, grams_of
+from aforo.llm.tasks import BATCH_BYTES, Batches, map_batches, text_batches
 
-COUNTS = pa.schema({"word": "uint64", "state": "int32", "uses": "int64"})
-TOKENS = pa.schema({"doc_id": "int64", "word": "uint64", "state": "int32"})
-SUMS = pa.schema(
-    dict.fromkeys(["doc_id", "n_tokens", "n_known"], "int64")
-    | dict.fromkeys(["base_score", "score"], "double")
-)
+# Larger batches than usual, since more of their counts merge before the shuffle.
+GRAM_BATCH_BYTES = 2 * BATCH_BYTES
 
 # The divergence test lumps rarer followers together, or chance alone would pass it.
-_WELL_ATTESTED = 5
-
-
-class Smoothing(NamedTuple):
-    """By state: its parent, the training tokens that followed it, and how many different ones."""
-
-    parents: np.ndarray
-    uses: np.ndarray
-    followers: np.ndarray
-    discount: float
-
-
-class FollowerCounts:
-    """All `COUNTS` of some words, sorted by word and then by state, which puts the root first."""
-
-    def __init__(self, tables: Iterable[pa.Table] = ()):
-        self.table = pa.concat_tables([COUNTS.empty_table(), *tables]).combine_chunks()
-        words, self._states, self._uses = (column.to_numpy() for column in self.table.columns)
-        opens = opens_run(words)
-        self.words, self.word_uses = words[opens], self._uses[opens]
-        self._keys = (np.cumsum(opens) - 1) << 32 | self._states
-
-    @classmethod
-    def merged(cls, tables: Iterable[pa.Table], parents: np.ndarray) -> "FollowerCounts":
-        """From counts of tokens in their longest contexts; they follow each suffix of those too."""
-        levels = [summed(tables, ["word", "state"])]
-        while len(inner := levels[-1].filter(levels[-1]["state"].to_numpy() != ROOT)):
-            levels.append(inner.set_column(1, "state", [parents[inner["state"].to_numpy()]]))
-        counts = summed(levels, ["word", "state"])
-        _, ranks = np.unique(counts["word"].to_numpy(), return_inverse=True)
-        return cls([counts.take(np.argsort(ranks << 32 | counts["state"].to_numpy()))])
-
-    def frequencies(self) -> np.ndarray:
-        """For each count, the uses of its word in all contexts."""
-        return self.word_uses[self._keys >> 32]
-
-    def totals(self, parents: np.ndarray) -> pa.Table:
-        """These words' part of the sums by state that smoothing and the divergence test need."""
-        uses, in_parent = self._uses, self._uses_of(self._keys >> 32, parents[self._states])
-        attested = uses >= _WELL_ATTESTED
-        terms = {
-            "state": self._states,
-            "uses": uses,
-            "followers": np.ones_like(uses),
-            "attested": attested * uses,
-            "expected": attested * in_parent,
-            "log_ratio": attested * uses * np.log(uses / in_parent),
-        }
-        return summed([pa.table(terms)], ["state"])
-
-    def scores(self, tokens: pa.Table, smoothing: Smoothing) -> pa.Table:
-        """The `SUMS` of these `TOKENS` by document. A word that is not here counts as unknown."""
-        parents, uses, followers, discount = smoothing
-        words, states = tokens["word"].to_numpy(), tokens["state"].to_numpy()
-        ranks = np.searchsorted(self.words, words)
-        ranks[np.searchsorted(self.words, words, side="right") == ranks] = -1
-        base = (self._uses_of(ranks, ROOT) + 1) / (uses[ROOT] + followers[ROOT] + 1)
-
-        own, left = np.zeros(len(base)), np.ones(len(base))
-        while len(at := np.flatnonzero(states != ROOT)):
-            here = states[at]
-            kept = np.maximum(0, self._uses_of(ranks[at], here) - discount)
-            own[at] += left[at] * kept / uses[here]
-            left[at] *= discount * followers[here] / uses[here]
-            states = parents[states]
-        figures = np.ones_like(ranks), 1 * (ranks >= 0), np.log10(base), np.log10(own + left * base)
-        return summed([pa.table([tokens["doc_id"], *figures], SUMS)], ["doc_id"])
-
-    def _uses_of(self, ranks: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        return looked_up(self._keys, self._uses, ranks << 32 | states, 0)
+WELL_ATTESTED = 5
+
+
+def partial_counts(texts: DataFrame, length: int) -> DataFrame:
+    """The ``uses`` within each batch of every gram with a context of ``length`` tokens."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in text_batches(batches, GRAM_BATCH_BYTES):
+            for grams in grams_of(Tokens.of(batch["text"]), [length]):
+                columns = [grams.hashes, grams.contexts, grams.suffixes, np.bincount(grams.places)]
+                yield pa.record_batch(columns, ["gram", "context", "suffix", "uses"])
+
+    return map_batches(texts, count, "gram long, context long, suffix long, uses long")
+
+
+def merged_counts(partial: DataFrame) -> DataFrame:
+    return partial.groupBy("gram", "context", "suffix").agg(F.sum("uses").alias("uses"))
+
+
+def context_totals(counts: DataFrame) -> DataFrame:
+    """The sums by context that smoothing and `divergence` need.
+
+    Beside a gram's own ``uses``, ``counts`` has those of its suffix as ``in_parent``.
+    """
+    uses, in_parent = F.col("uses"), F.col("in_parent")
+
+    def over_attested(term: Column) -> Column:
+        return F.sum(F.when(uses >= WELL_ATTESTED, term).otherwise(0))
+
+    return counts.groupBy("context").agg(
+        F.sum(uses).alias("total"),
+        F.max(uses).alias("most"),
+        F.count("*").alias("followers"),
+        over_attested(uses).alias("attested"),
+        over_attested(in_parent).alias("expected"),
+        over_attested(uses * F.log(uses / in_parent)).alias("log_ratio"),
+    )
+
+
+def divergence() -> Column:
+    """A context's divergence from its parent, over its well attested followers and the rest."""
+    own, parents = F.col("total"), F.col("parent_total")
+    rest = own - F.col("attested")
+    of_rest = F.when(rest > 0, rest * F.log(rest / (parents - F.col("expected")))).otherwise(0)
+    return F.greatest(F.lit(0), (F.col("log_ratio") + of_rest) / own + F.log(parents / own))

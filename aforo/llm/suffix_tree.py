@@ -1,21 +1,19 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 Tokens are the runs between ASCII white space, with A-Z in lower case, and one end for each text.
-A context becomes a candidate if it precedes a set share of all tokens, which bounds the tree
-whatever the size of the corpus. It is retained if what follows it diverges from what follows its
-parent. A token is scored in the longest retained context before it.
-
-The counts of what follows each context grow with the corpus and stay distributed, in shards by
-the hash of the following word. All counts that one token needs, down to the root, are thus in one
-shard. Only the tree and a bounded number of counts, those of the most common words, go to every
-task. Tokens of those words are scored where they lie, and the others are sent to their shards.
-A shard answers with one partial sum for each document that asked, so never with more sums than it
-got tokens. Counts, tokens and sums all travel as the compressed blocks of `aforo.llm.packs`.
+A context is retained if what follows it diverges from what follows its parent, however small its
+share of the corpus. A token is scored in the longest retained context before it.
+
+A token's probability is that under the root times two factors for each retained context before it:
+the share that the context hands to its parent, and a gain if the token has followed it in training.
+Each factor belongs to one run of tokens, a gram, so a text's log probability is a sum of weights
+over its grams. Contexts and weights grow with the corpus and stay in Spark tables. A bounded number
+of weights, those of the most common grams, go to every task, and the others are joined by hash.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,88 +21,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import offsets_of, owners_of, places_in, ranges
-from aforo.llm.context_tree import ROOT, ContextTree, Tokens, common_contexts
-from aforo.llm.follower_counts import COUNTS, SUMS, TOKENS, FollowerCounts, Smoothing
-from aforo.llm.packs import BLOCKS, by_key, packed, summed, unpacked
-from aforo.llm.tasks import (
-    BATCH_BYTES,
-    NO_ID,
-    Batches,
-    ids_and_texts,
-    map_batches,
-    text,
-    text_batches,
+from aforo.llm.arrays import looked_up
+from aforo.llm.context_tree import ROOT, Tokens, grams_of
+from aforo.llm.follower_counts import (
+    GRAM_BATCH_BYTES,
+    WELL_ATTESTED,
+    context_totals,
+    divergence,
+    merged_counts,
+    partial_counts,
 )
-from aforo.llm.words import scrambled
-from aforo.operators.checkpoints import checkpointed, measured
+from aforo.llm.tasks import Batches, ids_and_texts, map_batches, text, text_batches
+from aforo.operators.checkpoints import Measured, checkpointed, checkpointed_with, measured
 from aforo.operators.components import as_nodes
-from aforo.operators.joins import lookup_join
-from aforo.runtime import shuffle_partitions
+from aforo.operators.joins import fits_everywhere, lookup_join
 
-# Larger batches than usual, since more of their counts merge before the shuffle.
-_BATCH_BYTES = 2 * BATCH_BYTES
-
-# Words are common or not by bands of frequency, of which there are this many to a doubling.
+# Grams are common or not by bands of frequency, of which there are this many to a doubling.
 _BANDS_PER_DOUBLING = 4
 
-# What a lane receives, in this order: its counts, tokens to score, and sums to pass on.
-_CARGO = [COUNTS, TOKENS, SUMS]
+# What each use of a gram adds to the figures of its text.
+_WEIGHTS = ["n_known", "base_score", "score"]
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class SuffixTree(NamedTuple):
-    """A fitted model. ``counts`` has a block for each shard; ``common`` repeats some of them."""
+    """A fitted model of ``tokens`` tokens, of which ``words`` are different.
 
-    tree: ContextTree
-    retained: np.ndarray
-    smoothing: Smoothing
-    counts: DataFrame
-    shard_tokens: np.ndarray
-    common: FollowerCounts
+    ``contexts`` has each context that was tested, with its ``length`` and if it is ``retained``.
+    The weights of a gram are either in ``common``, sorted by ``gram``, or in ``rare``.
+    """
+
+    depth: int
+    tokens: int
+    words: int
+    contexts: DataFrame
+    common: pa.Table
+    rare: DataFrame
 
-    @property
-    def tokens(self) -> int:
-        return int(self.smoothing.uses[ROOT])
+
+class _Level(NamedTuple):
+    """The contexts of one length that can pass the divergence test, and the counts of followers."""
+
+    contexts: Measured
+    counts: DataFrame
 
 
 def fit_suffix_tree(
     documents: DataFrame,
     depth: int = 3,
-    least_share: float = 1e-4,
     least_divergence: float = 0.05,
     discount: float = 0.9,
-    tokens_per_shard: int = 4_000_000,
     common_counts: int = 1_000_000,
 ) -> SuffixTree:
     """Learn from every token of ``documents``; a repeated row counts each time.
 
-    A context of up to ``depth`` tokens is retained if it precedes ``least_share`` of all tokens
-    and the Kullback-Leibler divergence of its followers from its parent's is at least
-    ``least_divergence`` nats, or if a longer context that ends in it is retained. Distributions
+    A context of up to ``depth`` tokens is retained if the Kullback-Leibler divergence of its
+    followers from its parent's is at least ``least_divergence`` nats, or if a longer context that
+    ends in it is retained. Followers seen under five times count as one in that test. Distributions
     are smoothed by taking ``discount`` off each count and handing that mass to the parent; the
     root adds one to the count of every known token and of one unknown token. Without documents
     the unknown token is all there is, and every text has probability 1.
 
-    ``tokens_per_shard`` and ``common_counts`` bound what a task and the client hold. They change
-    no score.
+    ``common_counts`` bounds the weights that every task and the client hold. It changes no score.
     """
-    if not (0 < least_share <= 1 and 0 < discount <= 1):
-        raise ValueError("least_share and discount must lie above 0 and not above 1")
+    if not 0 < discount <= 1:
+        raise ValueError("discount must lie above 0 and not above 1")
     texts = documents.select(text())
-    tree, tokens = _candidate_tree(texts, depth, least_share)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(tokens / tokens_per_shard))
-    counts = checkpointed(_follower_counts(texts, tree, shards))
+    root, (tokens, words) = checkpointed_with(
+        merged_counts(partial_counts(texts, 0)), F.expr("coalesce(sum(uses), 0)"), F.count("*")
+    )
+    smoothed = F.col("uses") + 1
+    root = root.withColumns({"in_parent": F.lit(tokens), "chance": smoothed / (tokens + words + 1)})
+    levels = list(_levels(texts, root, depth, least_divergence, discount))
 
-    totals = _totals_by_state(counts, tree)
-    frequent = totals["uses"] >= least_share * tokens
-    retained = tree.with_ancestors(frequent & (_divergences(tree, **totals) >= least_divergence))
-    smoothing = Smoothing(tree.parents, totals["uses"], totals["followers"], discount)
-    shard_tokens = _sums_by(counts.select("key", "tokens"), "key", shards)["tokens"]
-    common = _most_common(counts, common_counts)
-    return SuffixTree(tree, retained, smoothing, counts, shard_tokens, common)
+    contexts = [
+        texts.sparkSession.range(1).selectExpr(
+            f"{ROOT}L AS context", "0 AS length", "true AS retained"
+        )
+    ]
+    of_words = dict(zip(_WEIGHTS, [F.lit(1), F.log10(smoothed), F.log10(smoothed)]))
+    weights = [root.select("gram", "uses").withColumns(of_words)]
+    for level in _with_ancestors(levels):
+        contexts.append(level.contexts.frame.select("context", "length", "retained"))
+        weights.append(_weights(level, discount))
+    common, rare = _common_and_rare(reduce(DataFrame.union, weights), common_counts)
+    return SuffixTree(depth, tokens, words, reduce(DataFrame.union, contexts), common, rare)
 
 
 def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
@@ -128,207 +130,112 @@ def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
 
 
 def _scores_by_id(documents: DataFrame, model: SuffixTree) -> DataFrame:
-    """`score_documents` for unique ids, under which the shards' partial sums can be added up."""
-    router, homes = _Router(model), shuffle_partitions(documents.sparkSession)
-    shared, smoothing = documents.sparkSession.sparkContext.broadcast(router), model.smoothing
-
-    def copy_counts(batches: Batches) -> Batches:
-        return map(shared.value.copies, batches)
-
-    def send_tokens(batches: Batches) -> Batches:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            yield from shared.value.dispatch(batch)
-
-    def score_lanes(batches: Batches) -> Batches:
-        # A lane without counts keeps those of the one before, which has none of its words.
-        counts = FollowerCounts()
-        for key, blocks in by_key(batches):
-            cargo = _CARGO[key % len(_CARGO)]
-            if cargo is COUNTS:
-                counts = FollowerCounts(unpacked(blocks, COUNTS))
-                continue
-            for table in unpacked(blocks, cargo):
-                sums = counts.scores(table, smoothing) if cargo is TOKENS else table
-                yield _packed_by_document(sums, homes)
-
-    def add_up(batches: Batches) -> Batches:
-        for _, blocks in by_key(batches):
-            yield from summed(unpacked(blocks, SUMS), ["doc_id"]).to_batches()
-
-    salted = ids_and_texts(documents).withColumn("salt", F.xxhash64("doc_id"))
-    sent = map_batches(salted, send_tokens, BLOCKS)
-    blocks = map_batches(model.counts, copy_counts, BLOCKS).union(sent)
-    answers = map_batches(_exchanged(blocks, router.lanes[-1], len(_CARGO)), score_lanes, BLOCKS)
-    scores = map_batches(_exchanged(answers, homes), add_up, _SCORES)
-    return scores.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
-
-
-class _Router:
-    """Deals counts and tokens to lanes. A busy shard has several, which share the documents."""
-
-    def __init__(self, model: SuffixTree):
-        self._tree, self._nearest = model.tree, model.tree.nearest(model.retained)
-        self._common, self._smoothing = model.common, model.smoothing
-        self._shards = len(model.shard_tokens)
-        shards_of_common = _shards_of(model.common.words, self._shards)
-        staying = np.bincount(shards_of_common, model.common.word_uses, self._shards)
-        sent = model.shard_tokens - staying
-        self._widths = np.maximum(1, np.round(sent / max(1.0, sent.mean())).astype(np.int64))
-        self.lanes = offsets_of(self._widths)
-
-    def copies(self, counts: pa.RecordBatch) -> pa.RecordBatch:
-        """The block of each shard once for each of its lanes."""
-        shards = counts["key"].to_numpy()
-        widths = self._widths[shards]
-        keys = _key(ranges(self.lanes[shards], widths), COUNTS)
-        blocks = counts["block"].take(owners_of(offsets_of(widths)))
-        return pa.record_batch({"key": keys, "block": blocks})
-
-    def dispatch(self, batch: pa.RecordBatch) -> Batches:
-        """The sums of a batch's common tokens, and its other tokens by lane."""
-        tokens, salts = Tokens.of(batch["text"]), batch["salt"].to_numpy()
-        rows = owners_of(tokens.offsets)
-        shards = _shards_of(tokens.vocabulary, self._shards)[tokens.places]
-        lanes = self.lanes[shards] + salts[rows] % self._widths[shards]
-        is_common = np.isin(tokens.vocabulary, self._common.words, True)[tokens.places]
-        lanes[is_common] = -1
-        # Sorted words compress well, and are looked up in the order in which they are stored.
-        order, staying = np.argsort(lanes << 32 | tokens.places), int(is_common.sum())
-        fields = (
-            batch["doc_id"].fill_null(NO_ID).take(rows[order]),
-            tokens.vocabulary[tokens.places[order]],
-            self._nearest[self._tree.states(tokens)][order],
-        )
-        table = pa.table(fields, TOKENS)
-        sums = self._common.scores(table[:staying], self._smoothing)
-        yield packed(_key(salts[0] % self.lanes[-1], SUMS), sums)
-        yield packed(_key(lanes[order[staying:]], TOKENS), table[staying:])
-
-
-def _key(lanes: np.ndarray | int, cargo: pa.Schema) -> np.ndarray | int:
-    return lanes * len(_CARGO) + _CARGO.index(cargo)
-
-
-def _packed_by_document(sums: pa.Table, homes: int) -> pa.RecordBatch:
-    """Blocks under ``homes`` keys, such that all sums of a document get the same one."""
-    ids = sums["doc_id"].to_numpy()
-    keys = _shards_of(scrambled(ids.view(np.uint64)), homes)
-    order = np.lexsort([ids, keys])
-    return packed(keys[order], sums.take(order))
-
-
-def _exchanged(blocks: DataFrame, groups: int, keys_per_group: int = 1) -> DataFrame:
-    """Bring the blocks of each group of neighbouring keys together, in the order of their keys."""
-    tasks = min(int(groups), shuffle_partitions(blocks.sparkSession))
-    group = F.expr(f"int(key div {keys_per_group})")
-    return blocks.repartitionById(tasks, group).sortWithinPartitions("key")
-
-
-def _candidate_tree(texts: DataFrame, depth: int, share: float) -> tuple[ContextTree, int]:
-    """A tree with every context that precedes ``share`` of the tokens, and the number of those.
-
-    Batches leave out contexts below half that share, so a context that reaches it is reported
-    with at least the other half. No more than ``2 / share`` of each length can be.
-    """
-
-    def report(batches: Batches) -> Batches:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            yield from common_contexts(Tokens.of(batch["text"]), depth, share / 2)
-
-    reports = map_batches(texts, report, "context long, parent long, length long, uses long")
-    reported = checkpointed(
-        reports.groupBy("context", "parent", "length").agg(F.sum("uses").alias("uses"))
+    """`score_documents` for unique ids, under which the weights can be added up."""
+    texts = ids_and_texts(documents)
+    columns = {name: model.common[name].to_numpy() for name in model.common.column_names}
+    shared, lengths = texts.sparkSession.sparkContext.broadcast(columns), range(model.depth + 1)
+    unknown = math.log10(1 / (model.tokens + model.words + 1))
+
+    def add_common(batches: Batches) -> Batches:
+        common = shared.value
+        for batch in text_batches(batches, GRAM_BATCH_BYTES):
+            tokens, sums = Tokens.of(batch["text"]), np.zeros((len(_WEIGHTS), len(batch)))
+            for grams in grams_of(tokens, lengths):
+                for total, name in zip(sums, _WEIGHTS):
+                    weights = looked_up(common["gram"], common[name], grams.hashes, 0)
+                    total += np.bincount(grams.rows, weights[grams.places], len(batch))
+            sizes = np.diff(tokens.offsets)
+            figures = sizes, sums[0].astype(np.int64), *(sums[1:] + sizes * unknown)
+            yield pa.record_batch([batch["doc_id"], *figures], ["doc_id", "n_tokens", *_WEIGHTS])
+
+    def count_rare(batches: Batches) -> Batches:
+        common = shared.value
+        for batch in text_batches(batches, GRAM_BATCH_BYTES):
+            for grams in grams_of(Tokens.of(batch["text"]), lengths):
+                is_rare = looked_up(common["gram"], common["uses"], grams.hashes, 0) == 0
+                uses = (grams.places << 32 | grams.rows)[is_rare[grams.places]]
+                pairs, times = np.unique(uses, return_counts=True)
+                ids, places = batch["doc_id"].take(pairs.astype(np.int32)), pairs >> 32
+                fields = [ids, grams.hashes[places], grams.contexts[places], times]
+                yield pa.record_batch(fields, ["doc_id", "gram", "context", "times"])
+
+    asked = map_batches(texts, count_rare, "doc_id long, gram long, context long, times long")
+    # Grams in other contexts would find no weight, so leaving them out only saves their shuffle.
+    if fits_everywhere(tested := measured(model.contexts.select("context"))):
+        asked = lookup_join(asked, tested, ["context"], "left_semi")
+    found = asked.join(model.rare.hint("merge"), "gram").select(
+        "doc_id", F.lit(0), *[F.col("times") * F.col(name) for name in _WEIGHTS]
     )
-    root = reported.where("length = 0").first()
-    if root is None:
-        return ContextTree(np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1, np.int64)), 0
-    found = reported.where(F.col("uses") >= share / 2 * root.uses).toArrow()
-    found = found.sort_by([("length", "ascending"), ("context", "ascending")])
-    contexts, parents = (found[name].to_numpy().view(np.uint64) for name in ("context", "parent"))
-    tree = ContextTree(contexts, places_in(parents, contexts), found["length"].to_numpy())
-    return tree, root.uses
-
-
-def _shards_of(words: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of hashes, so sorted words are sorted by shard as well."""
-    return ((words >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-
-
-def _follower_counts(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
-    def count_batches(batches: Batches) -> Batches:
-        for batch in text_batches(batches, _BATCH_BYTES):
-            tokens = Tokens.of(batch["text"])
-            pairs, uses = np.unique(tokens.places << 32 | tree.states(tokens), return_counts=True)
-            words = tokens.vocabulary[pairs >> 32]
-            table = pa.table([words, pairs.astype(np.int32), uses], COUNTS)
-            yield packed(_shards_of(words, shards), table)
-
-    def merge_shards(batches: Batches) -> Batches:
-        for shard, blocks in by_key(batches):
-            counts = FollowerCounts.merged(unpacked(blocks, COUNTS), tree.parents)
-            yield packed(shard, counts.table).append_column("tokens", [counts.word_uses.sum()])
-
-    partial_counts = _exchanged(map_batches(texts, count_batches, BLOCKS), shards)
-    return map_batches(partial_counts, merge_shards, f"{BLOCKS}, tokens long")
-
-
-def _each_shard(batches: Batches) -> Iterator[tuple[int, FollowerCounts]]:
-    return ((shard, FollowerCounts(unpacked(block, COUNTS))) for shard, block in by_key(batches))
-
-
-def _totals_by_state(counts: DataFrame, tree: ContextTree) -> dict[str, np.ndarray]:
-    def add_up(batches: Batches) -> Batches:
-        for _, shard in _each_shard(batches):
-            yield from shard.totals(tree.parents).to_batches()
-
-    schema = "state int, uses long, followers long, attested long, expected long, log_ratio double"
-    return _sums_by(map_batches(counts, add_up, schema), "state", len(tree.parents))
-
-
-def _most_common(counts: DataFrame, limit: int) -> FollowerCounts:
-    """The counts of as many of the most frequent words as have at most ``limit`` together."""
-
-    def bands_of(shard: FollowerCounts) -> np.ndarray:
-        return (np.log2(shard.frequencies()) * _BANDS_PER_DOUBLING).astype(np.int64)
-
-    def count_bands(batches: Batches) -> Batches:
-        for _, shard in _each_shard(batches):
-            sizes = np.bincount(bands_of(shard))
-            yield pa.record_batch({"band": np.arange(len(sizes)), "size": sizes})
-
-    by_band = map_batches(counts, count_bands, "band long, size long")
-    sizes = _sums_by(by_band, "band", 64 * _BANDS_PER_DOUBLING)["size"]
-    fits = np.cumsum(sizes[::-1])[::-1] <= limit
-
-    def choose(batches: Batches) -> Batches:
-        for number, shard in _each_shard(batches):
-            yield packed(number, shard.table.filter(fits[bands_of(shard)]))
-
-    chosen = map_batches(counts, choose, BLOCKS).toArrow().sort_by("key")
-    return FollowerCounts(unpacked(chosen.to_batches(), COUNTS))
-
-
-def _sums_by(rows: DataFrame, index: str, size: int) -> dict[str, np.ndarray]:
-    """The sums of the other columns, as arrays by an ``index`` that is below ``size``."""
-    names = rows.drop(index).columns
-    table = rows.groupBy(index).agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    arrays = {name: np.zeros(size, table[name].type.to_pandas_dtype()) for name in names}
-    for name, array in arrays.items():
-        array[table[index].to_numpy()] = table[name].to_numpy()
-    return arrays
-
-
-def _divergences(
-    tree: ContextTree,
-    uses: np.ndarray,
-    attested: np.ndarray,
-    expected: np.ndarray,
-    log_ratio: np.ndarray,
-    **_: np.ndarray,
-) -> np.ndarray:
-    """Each state's divergence from its parent, over its well attested followers and the rest."""
-    at_least_one = partial(np.maximum, 1)
-    own, parents = at_least_one(uses), at_least_one(uses[tree.parents])
-    rest = uses - attested
-    of_rest = rest * np.log(at_least_one(rest) / at_least_one(parents - expected))
-    return (log_ratio + of_rest) / own + np.log(parents / own)
+    parts = map_batches(texts, add_common, _SCORES).union(found)
+    return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+
+
+def _levels(
+    texts: DataFrame, root: DataFrame, depth: int, least_divergence: float, discount: float
+) -> Iterator[_Level]:
+    """The levels below the root, shortest first, with ``retained`` for a context's own test."""
+    # Without a well attested follower, a context and all that end in it have a divergence of 0.
+    least = WELL_ATTESTED if least_divergence > 0 else 1
+    shorter = root
+    for length in range(1, depth + 1):
+        # The grams of one level are the contexts of the next.
+        candidates = shorter.where(F.col("uses") >= least).selectExpr(
+            "gram AS context", "suffix AS parent", "in_parent AS parent_total"
+        )
+        partial = lookup_join(
+            partial_counts(texts, length), candidates.select("context"), ["context"], "left_semi"
+        )
+        suffixes = shorter.selectExpr("gram AS suffix", "uses AS in_parent", "chance AS inherited")
+        counts = checkpointed(merged_counts(partial).join(suffixes.hint("merge"), "suffix"))
+        totals = context_totals(counts).where(F.col("most") >= least)
+        contexts = measured(
+            totals.join(candidates.hint("merge"), "context").select(
+                "context",
+                "parent",
+                "total",
+                F.lit(length).alias("length"),
+                (discount * F.col("followers")).alias("handed"),
+                (divergence() >= least_divergence).alias("retained"),
+            )
+        )
+        yield _Level(contexts, counts)
+        if length < depth:
+            mass = F.col("uses") - discount + F.col("handed") * F.col("inherited")
+            shorter = lookup_join(counts, contexts, ["context"])
+            shorter = shorter.withColumn("chance", mass / F.col("total"))
+
+
+def _with_ancestors(levels: list[_Level]) -> Iterator[_Level]:
+    """The levels, longest first, with ``retained`` widened to the suffixes of retained contexts."""
+    needed = None
+    for contexts, counts in reversed(levels):
+        if needed is not None:
+            marked = contexts.frame.join(needed.hint("merge"), "context", "left")
+            retained = F.col("retained") | F.col("needed").isNotNull()
+            contexts = measured(marked.withColumn("retained", retained).drop("needed"))
+        yield _Level(contexts, counts)
+        children = contexts.frame.where("retained")
+        needed = children.selectExpr("parent AS context", "true AS needed").distinct()
+
+
+def _weights(level: _Level, discount: float) -> DataFrame:
+    """The logarithms of the retained contexts' shares for their parents, and of the gains."""
+    retained = measured(level.contexts.frame.where("retained").select("context", "total", "handed"))
+    shares = retained.frame.selectExpr("context", "total", "handed / total")
+    gain = 1 + (F.col("uses") - discount) / (F.col("handed") * F.col("inherited"))
+    gains = lookup_join(level.counts, retained, ["context"]).select("gram", "uses", gain)
+    factors = gains.union(shares).toDF("gram", "uses", "factor")
+    return factors.select("gram", "uses", F.lit(0), F.lit(0.0), F.log10("factor"))
+
+
+def _common_and_rare(weights: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+    """The weights of at most ``limit`` of the most frequent grams, and those of all the others."""
+    band = F.floor(F.log2("uses") * _BANDS_PER_DOUBLING).alias("band")
+    sizes = np.zeros(64 * _BANDS_PER_DOUBLING, np.int64)
+    for number, size in weights.groupBy(band).count().collect():
+        sizes[number] = size
+    # A gram is used as often as it is a context, so its two weights fall on the same side.
+    is_common = band >= int((np.cumsum(sizes[::-1]) > limit).sum())
+    sums = [F.sum(name).alias(name) for name in _WEIGHTS]
+    common = weights.where(is_common).groupBy("gram", "uses").agg(*sums)
+    return common.toArrow().sort_by("gram"), weights.where(~is_common)

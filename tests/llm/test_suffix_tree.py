@@ -17,15 +17,14 @@ END = " "
 class PlainTree:
     """The same model with dictionaries and loops."""
 
-    def __init__(self, texts, depth=3, least_share=1e-4):
+    def __init__(self, texts, depth=3):
         self.depth, self.followers = depth, defaultdict(Counter)
         for text in texts:
             for context, token in self.steps(text):
                 for length in range(len(context) + 1):
                     self.followers[context[:length]][token] += 1
         self.uses = {context: seen.total() for context, seen in self.followers.items()}
-        common = [one for one, uses in self.uses.items() if uses >= least_share * self.uses[()]]
-        passing = [context for context in common if context and self.divergence(context) >= 0.05]
+        passing = [context for context in self.uses if context and self.divergence(context) >= 0.05]
         self.retained = {context[: end + 1] for context in passing for end in range(len(context))}
 
     def steps(self, text):
@@ -62,22 +61,31 @@ def sayings(chance: random.Random, count: int) -> str:
 
 
 @pytest.mark.parametrize("common_counts", [0, 200])
-def test_scores_equal_those_of_a_plain_implementation(spark, common_counts):
+def test_scores_equal_those_of_a_plain_implementation(spark, either_route, common_counts):
     chance = random.Random(0)
     training = [*ODD_TEXTS, sayings(chance, 5000), *[sayings(chance, 12) for _ in range(200)] * 2]
     texts = [*ODD_TEXTS, "never seen", *training[-5:], *[sayings(chance, 30) for _ in range(20)]]
-    plain = PlainTree(training, least_share=0.002)
-
-    limits = {"tokens_per_shard": 2500, "common_counts": common_counts}
-    model = fit_suffix_tree(numbered(spark, training), least_share=0.002, **limits)
-    assert common_counts / 4 <= len(model.common.table) <= common_counts
-    assert model.retained.sum() == len(plain.retained) + 1 < len(model.retained)
-    assert model.tree.lengths[model.retained].max() == 3
-    assert model.shard_tokens.max() > 2 * model.shard_tokens.mean()
+    plain = PlainTree(training)
+
+    model = fit_suffix_tree(numbered(spark, training), common_counts=common_counts)
+    assert common_counts / 4 <= len(model.common) <= common_counts < model.rare.count()
+    lengths = Counter(row.length for row in model.contexts.where("retained").collect())
+    assert lengths == Counter(map(len, [(), *plain.retained]))
+    assert lengths.total() < model.contexts.count() and max(lengths) == 3
     scores = score_documents(with_clashes(numbered(spark, texts), "salt", "score"), model)
     assert_same_rows(values(scores), [(no, *plain.figures(text)) for no, text in enumerate(texts)])
 
 
+def test_a_telling_context_counts_however_small_its_share_of_the_corpus(spark):
+    texts = ["red and the fox", "blue and the bird", "seen too seldom"]
+    training = [*["tick tock " * 500] * 100, *texts[:2] * 5, *texts[2:] * 4]
+    plain = PlainTree(training)
+    assert {("red",), ("the", "and", "red")} <= plain.retained and ("seen",) not in plain.retained
+    assert plain.uses[("red",)] < plain.uses[()] / 20_000
+    scores = score_documents(numbered(spark, texts), fit_suffix_tree(numbered(spark, training)))
+    assert_same_rows(values(scores), [(no, *plain.figures(text)) for no, text in enumerate(texts)])
+
+
 def test_rows_that_share_an_id_are_scored_apart(spark, either_route):
     model, plain = fit_suffix_tree(numbered(spark, ["a b"])), PlainTree(["a b"])
     rows = [(0, "b a"), (1, "a"), (1, "a"), (1, "b b b"), (None, "c"), (None, None)]
