@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -94,6 +95,14 @@ def test_rows_that_share_an_id_are_scored_apart(spark, either_route):
     assert plain.figures("a")[:3] == pytest.approx((2, 2, math.log10(4 / 7**2)))
 
 
+def test_spark_looks_up_the_weights_and_adds_them_up(spark, capsys):
+    texts = numbered(spark, ["a b"])
+    score_documents(texts, fit_suffix_tree(texts, depth=1, common_counts=0)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Join \[gram#\w+\], \[gram#\w+\], Inner", plan)
+    assert re.search(r"keys=\[doc_id#\w+\], functions=\[partial_sum", plan)
+
+
 def test_a_model_of_nothing_is_sure_of_everything(spark):
     scores = score_documents(numbered(spark, ["a b"]), fit_suffix_tree(numbered(spark, [])))
     assert values(scores) == [(0, 3, 0, 0, 0)]

@@ -5,7 +5,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aforo.llm import packs
 from aforo.llm.shingles import shingle_sets
 from aforo.llm.tasks import spans
 from aforo.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, split_words
@@ -45,25 +44,3 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
 def test_spans_cover_all_rows_and_pass_the_limit_by_one_row_at_most(sizes):
     runs = [sizes[run] for run in spans(np.array(sizes, np.int64), 10)]
     assert sum(runs, []) == sizes and all(run and sum(run[:-1]) < 10 for run in runs)
-
-
-def test_sums_are_the_same_when_merged_on_the_way(monkeypatch):
-    monkeypatch.setattr(packs, "_ROWS_BEFORE_MERGING", 3)
-    parts = [pa.table({"key": [1, None, step], "x": [1, 10, 100]}) for step in range(1, 4)]
-    sums = packs.summed(parts, ["key"]).to_pydict()
-    assert dict(zip(sums["key"], sums["x"])) == {1: 103, None: 30, 2: 100, 3: 100}
-
-
-@quick
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**64 - 1), st.integers(-9, 9))))
-def test_records_come_back_from_their_blocks_under_their_keys(rows):
-    schema = pa.schema({"key": "int64", "wide": "uint64", "narrow": "int32"})
-    records = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    blocks = packs.packed(records["key"].to_numpy(), records)
-    found = [
-        (key, record["wide"], record["narrow"])
-        for key, own in packs.by_key([blocks[:2], blocks[2:]])
-        for table in packs.unpacked(own, schema)
-        for record in table.to_pylist()
-    ]
-    assert found == rows
