@@ -1,80 +1,72 @@
 """The tokens of a batch of texts, and the contexts of a suffix tree that precede them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from aforo.llm.arrays import owners_of
-from aforo.llm.words import WHITE_SPACE, extended, split_words
+from aforo.llm.words import WHITE_SPACE, word_hashes
 
 # The hash of the empty context.
 ROOT = 0
 
+# Smaller batches than usual, so that their arrays stay in the processor's cache.
+GRAM_BATCH_BYTES = 2**18
+
 # The hash of the token that ends a text. It also stands before the first word.
-_END = np.uint64(1)
+_END = 0x243F6A8885A308D3
 
 
 class Tokens(NamedTuple):
-    """A batch's tokens as places in its sorted ``vocabulary`` of hashes, parted by ``offsets``."""
+    """The ``hashes`` of a batch's tokens, parted by ``offsets``."""
 
-    vocabulary: np.ndarray
-    places: np.ndarray
+    hashes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        words = split_words(texts, WHITE_SPACE)
-        hashes, places = words.hashed()
-        vocabulary, ranks = np.unique(np.append(hashes, _END), return_inverse=True)
-        ended = np.insert(ranks[places], words.offsets[1:], ranks[-1])
-        return cls(vocabulary, ended, words.offsets + np.arange(len(words.offsets)))
+        hashes, offsets = word_hashes(texts, WHITE_SPACE)
+        ended = np.insert(hashes.view(np.int64), offsets[1:], _END)
+        return cls(ended, offsets + np.arange(len(offsets)))
 
 
 class Grams(NamedTuple):
-    """A batch's distinct grams of one length, in the order of their ``hashes``.
+    """The gram of one length that ends at each token of a batch, if it lies ``inside`` a text.
 
     A gram is a context and the token after it, and has the hash that its tokens have as a context.
-    Its suffix lacks its earliest token. ``places`` and ``rows`` give each use's gram and text.
+    A context's parent, like a gram's suffix, lacks its earliest token.
     """
 
     hashes: np.ndarray
     contexts: np.ndarray
-    suffixes: np.ndarray
-    places: np.ndarray
-    rows: np.ndarray
-
-
-class _Walk:
-    """Follows the context of every token backwards, a word at a time, to the start of its text."""
-
-    def __init__(self, tokens: Tokens):
-        self._hashes, self._rows = tokens.vocabulary[tokens.places], owners_of(tokens.offsets)
-        self._tokens, self._grams = np.arange(len(self._hashes)), self._hashes
-        self._contexts = self._suffixes = np.full(len(self._hashes), ROOT, np.uint64)
-        self.depth = 0
-
-    def lengthen(self) -> None:
-        inside = (self._hashes[self._tokens - self.depth] != _END) | (self.depth == 0)
-        self.depth += 1
-        self._tokens, self._suffixes = self._tokens[inside], self._grams[inside]
-        earlier = self._hashes[self._tokens - self.depth]
-        self._contexts = extended(self._contexts[inside], earlier)
-        self._grams = extended(self._suffixes, earlier)
-
-    def grams(self) -> Grams:
-        hashes, places = np.unique(self._grams.view(np.int64), return_inverse=True)
-        contexts, suffixes = np.empty_like(hashes), np.empty_like(hashes)
-        contexts[places] = self._contexts.view(np.int64)
-        suffixes[places] = self._suffixes.view(np.int64)
-        return Grams(hashes, contexts, suffixes, places, self._rows[self._tokens])
-
-
-def grams_of(tokens: Tokens, lengths: Iterable[int]) -> Iterator[Grams]:
-    """The grams with a context of each of the ascending ``lengths``."""
-    walk = _Walk(tokens)
-    for length in lengths:
-        while walk.depth < length:
-            walk.lengthen()
-        yield walk.grams()
+    parents: np.ndarray
+    inside: np.ndarray
+
+
+def grams_of(tokens: Tokens, depth: int) -> Iterator[Grams]:
+    """The grams with a context of no token, of one and so on up to ``depth``."""
+    roots = np.full(len(tokens.hashes), ROOT)
+    grams = Grams(tokens.hashes, roots, roots, np.ones(len(roots), bool))
+    yield grams
+    for length in range(1, depth + 1):
+        contexts, inside = np.roll(grams.hashes, 1), np.roll(grams.inside, 1)
+        inside[tokens.offsets[:-1]] = length == 1
+        grams = Grams(gram_hashes(contexts, tokens.hashes), contexts, grams.contexts, inside)
+        yield grams
+
+
+def gram_hashes(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A rolling hash. Its step is a xorshift of full period, which cannot overflow in SQL."""
+    mixed = (contexts ^ (contexts << 7)).view(np.uint64)
+    return (mixed ^ (mixed >> 9)).view(np.int64) ^ tokens
+
+
+def gram_hash(context: str, token: str) -> Column:
+    """`gram_hashes` for two columns."""
+    mixed = F.col(context).bitwiseXOR(F.shiftleft(context, 7))
+    rolled = mixed.bitwiseXOR(F.shiftrightunsigned(mixed, 9))
+    # A key that cannot be null adds no filter below its join, so other joins share the shuffle.
+    return F.coalesce(rolled.bitwiseXOR(F.col(token)), F.lit(ROOT))

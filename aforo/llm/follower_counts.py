@@ -1,38 +1,91 @@
-"""How often each word followed each context of a suffix tree, and what that says of the context."""
+"""How often each word followed each context of a suffix tree, and what that says of the context.
+
+A node of the tree is a row with a ``context``, its ``parent``, the ``tokens`` that followed it and
+their ``counts``. A context too frequent for one task has a row for each ``lane``, numbered from 1,
+and each token belongs to one of those. All other contexts have the one lane 0.
+"""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.context_tree import Tokens, grams_of
-from aforo.llm.tasks import BATCH_BYTES, Batches, map_batches, text_batches
-
-# Larger batches than usual, since more of their counts merge before the shuffle.
-GRAM_BATCH_BYTES = 2 * BATCH_BYTES
+from aforo.llm.arrays import factorized, lists, looked_up, opens_run
+from aforo.llm.bloom import BloomFilter
+from aforo.llm.context_tree import GRAM_BATCH_BYTES, Tokens, gram_hash, gram_hashes, grams_of
+from aforo.llm.tasks import Batches, map_batches, text_batches
+from aforo.operators.skew import MAX_HEAVY_KEYS
+from aforo.runtime import rows_per_task
 
 # The divergence test lumps rarer followers together, or chance alone would pass it.
 WELL_ATTESTED = 5
 
+# The more tokens a task counts at once, the more of their counts merge before the shuffle.
+_TOKENS_AT_ONCE = 1_200_000
+
+# The bits of a token's hash that decide its lane.
+_LANE_BITS = 24
+_LANE_MASK = 2**_LANE_BITS - 1
+
+_NODE_COLUMNS = ["context", "parent", "lane", "tokens", "counts"]
+_NODES = "context long, parent long, lane long, tokens array<long>, counts array<long>"
 
-def partial_counts(texts: DataFrame, length: int) -> DataFrame:
-    """The ``uses`` within each batch of every gram with a context of ``length`` tokens."""
+
+def token_counts(texts: DataFrame) -> DataFrame:
+    """The ``uses`` of each token, as a ``gram`` without a context."""
 
     def count(batches: Batches) -> Batches:
-        for batch in text_batches(batches, GRAM_BATCH_BYTES):
-            for grams in grams_of(Tokens.of(batch["text"]), [length]):
-                columns = [grams.hashes, grams.contexts, grams.suffixes, np.bincount(grams.places)]
-                yield pa.record_batch(columns, ["gram", "context", "suffix", "uses"])
+        for (hashes,) in _gathered((tokens.hashes,) for tokens in _tokens(batches)):
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["gram", "uses"])
+
+    partial = map_batches(texts, count, "gram long, uses long")
+    return partial.groupBy("gram").agg(F.sum("uses").alias("uses"))
 
-    return map_batches(texts, count, "gram long, context long, suffix long, uses long")
 
+def counted_nodes(texts: DataFrame, length: int, candidates: DataFrame, least: int) -> DataFrame:
+    """The nodes of all contexts of ``length`` tokens that some token followed ``least`` times.
 
-def merged_counts(partial: DataFrame) -> DataFrame:
-    return partial.groupBy("gram", "context", "suffix").agg(F.sum("uses").alias("uses"))
+    Each such ``context`` must be among the ``candidates``, with its ``total`` of uses. Contexts
+    with several lanes are returned whatever their counts.
+    """
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    likely, lanes = broadcast(BloomFilter.of(candidates, "context")), broadcast(_lanes(candidates))
+
+    def uses_in(tokens: Tokens) -> tuple[np.ndarray, ...]:
+        *_, grams = grams_of(tokens, length)
+        wanted = np.flatnonzero(grams.inside & likely.value.admits(grams.contexts))
+        return grams.contexts[wanted], grams.parents[wanted], tokens.hashes[wanted]
+
+    def count(batches: Batches) -> Batches:
+        for uses in _gathered(map(uses_in, _tokens(batches))):
+            yield _partial_nodes(*uses, *lanes.value)
+
+    def finish(batches: Batches) -> Batches:
+        for nodes in _whole_nodes(batches):
+            wanted, counts = nodes["lane"].to_numpy() > 0, nodes["counts"]
+            rows = counts.value_parent_indices().to_numpy()
+            wanted[rows[counts.flatten().to_numpy() >= least]] = True
+            yield nodes.filter(wanted)
+
+    partial = map_batches(texts, count, _NODES).repartition("context", "lane")
+    return map_batches(partial.sortWithinPartitions("context", "lane"), finish, _NODES)
+
+
+def followers(nodes: DataFrame) -> DataFrame:
+    """A row for each ``token`` of each node, with its ``gram``, ``suffix`` and ``uses``."""
+    rows = nodes.select("*", F.posexplode("tokens").alias("place", "token"))
+    added = {
+        "gram": gram_hash("context", "token"),
+        "suffix": gram_hash("parent", "token"),
+        "uses": F.get("counts", "place"),
+    }
+    return rows.withColumns(added).drop("parent", "lane", "tokens", "counts", "place")
 
 
 def context_totals(counts: DataFrame) -> DataFrame:
-    """The sums by context that smoothing and `divergence` need.
+    """The sums by context that `divergence` needs.
 
     Beside a gram's own ``uses``, ``counts`` has those of its suffix as ``in_parent``.
     """
@@ -42,9 +95,6 @@ def context_totals(counts: DataFrame) -> DataFrame:
         return F.sum(F.when(uses >= WELL_ATTESTED, term).otherwise(0))
 
     return counts.groupBy("context").agg(
-        F.sum(uses).alias("total"),
-        F.max(uses).alias("most"),
-        F.count("*").alias("followers"),
         over_attested(uses).alias("attested"),
         over_attested(in_parent).alias("expected"),
         over_attested(uses * F.log(uses / in_parent)).alias("log_ratio"),
@@ -57,3 +107,71 @@ def divergence() -> Column:
     rest = own - F.col("attested")
     of_rest = F.when(rest > 0, rest * F.log(rest / (parents - F.col("expected")))).otherwise(0)
     return F.greatest(F.lit(0), (F.col("log_ratio") + of_rest) / own + F.log(parents / own))
+
+
+def _tokens(batches: Batches) -> Iterator[Tokens]:
+    return (Tokens.of(batch["text"]) for batch in text_batches(batches, GRAM_BATCH_BYTES))
+
+
+def _gathered(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The columns of ``pieces`` end to end, about `_TOKENS_AT_ONCE` values at a time."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[0])
+        if size >= _TOKENS_AT_ONCE:
+            columns, held, size = [np.concatenate(column) for column in zip(*held)], [], 0
+            yield columns
+    if size:
+        yield [np.concatenate(column) for column in zip(*held)]
+
+
+def _lanes(candidates: DataFrame) -> list[np.ndarray]:
+    """The sorted contexts that need several lanes, and the number of lanes of each."""
+    lanes = F.ceil(F.col("total") / rows_per_task(candidates.sparkSession))
+    heavy = candidates.where(lanes > 1).orderBy(F.desc("total")).limit(MAX_HEAVY_KEYS)
+    table = heavy.select("context", lanes).toArrow().sort_by("context")
+    return [column.to_numpy() for column in table.columns]
+
+
+def _partial_nodes(
+    contexts: np.ndarray,
+    parents: np.ndarray,
+    tokens: np.ndarray,
+    heavy: np.ndarray,
+    lane_counts: np.ndarray,
+) -> pa.RecordBatch:
+    """The nodes of some uses of ``contexts``. Keys that agree by chance only make more rows."""
+    order = np.argsort(contexts & ~_LANE_MASK | tokens & _LANE_MASK)
+    contexts, tokens = contexts[order], tokens[order]
+    grams = np.flatnonzero(opens_run(contexts) | opens_run(tokens))
+    contexts, tokens, counts = contexts[grams], tokens[grams], np.diff(grams, append=len(order))
+    widths = looked_up(heavy, lane_counts, contexts, 0)
+    lanes = ((tokens & _LANE_MASK) * widths >> _LANE_BITS) + (widths > 0)
+    firsts = np.flatnonzero(opens_run(contexts) | opens_run(lanes))
+    offsets = np.append(firsts, len(grams))
+    keys = contexts[firsts], parents[order[grams[firsts]]], lanes[firsts]
+    return pa.record_batch([*keys, lists(tokens, offsets), lists(counts, offsets)], _NODE_COLUMNS)
+
+
+def _whole_nodes(batches: Batches) -> Batches:
+    """One row for each context and lane, from partial nodes in that order."""
+    unfinished = []
+    for batch in batches:
+        nodes = _merged(pa.concat_batches([*unfinished, batch]))
+        yield nodes[:-1]
+        unfinished = [nodes[-1:]]
+    yield from unfinished
+
+
+def _merged(partial: pa.RecordBatch) -> pa.RecordBatch:
+    contexts, parents, lanes = (partial[name].to_numpy() for name in _NODE_COLUMNS[:3])
+    tokens, counts = (partial[name].flatten().to_numpy() for name in _NODE_COLUMNS[3:])
+    rows = partial["tokens"].value_parent_indices().to_numpy()
+    _, places = factorized(gram_hashes(contexts[rows], tokens))
+    grams = np.flatnonzero(opens_run(np.maximum.accumulate(places)))
+    firsts = np.flatnonzero(opens_run(contexts) | opens_run(lanes))
+    offsets = np.append(np.searchsorted(rows[grams], firsts), len(grams))
+    keys, sums = (contexts[firsts], parents[firsts], lanes[firsts]), np.bincount(places, counts)
+    columns = [*keys, lists(tokens[grams], offsets), lists(sums.astype(np.int64), offsets)]
+    return pa.record_batch(columns, _NODE_COLUMNS).cast(partial.schema)

@@ -9,36 +9,48 @@ the share that the context hands to its parent, and a gain if the token has foll
 Each factor belongs to one run of tokens, a gram, so a text's log probability is a sum of weights
 over its grams. Contexts and weights grow with the corpus and stay in Spark tables. A bounded number
 of weights, those of the most common grams, go to every task, and the others are joined by hash.
+
+Joins with a row for each gram are several times the size of the corpus. They run in parts, one
+after the other, so that the disk holds the shuffles of one part at a time.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import looked_up
-from aforo.llm.context_tree import ROOT, Tokens, grams_of
+from aforo.llm.arrays import owners_of, row_sums
+from aforo.llm.bloom import BloomFilter
+from aforo.llm.context_tree import GRAM_BATCH_BYTES, ROOT, Tokens, grams_of
 from aforo.llm.follower_counts import (
-    GRAM_BATCH_BYTES,
     WELL_ATTESTED,
     context_totals,
+    counted_nodes,
     divergence,
-    merged_counts,
-    partial_counts,
+    followers,
+    token_counts,
 )
+from aforo.llm.steps import stored
 from aforo.llm.tasks import Batches, ids_and_texts, map_batches, text, text_batches
-from aforo.operators.checkpoints import Measured, checkpointed, checkpointed_with, measured
+from aforo.operators.checkpoints import Measured, measured, sized
 from aforo.operators.components import as_nodes
 from aforo.operators.joins import fits_everywhere, lookup_join
+from aforo.runtime import rows_per_task, shared_folder, shuffle_partitions
+from aforo.sources.files import OwnFolder
 
 # Grams are common or not by bands of frequency, of which there are this many to a doubling.
 _BANDS_PER_DOUBLING = 4
 
+# A join hashes a table with up to this many rows for each task, and sorts a larger one.
+_HASHED_ROWS = 1_000_000
+
 # What each use of a gram adds to the figures of its text.
 _WEIGHTS = ["n_known", "base_score", "score"]
 
@@ -49,7 +61,9 @@ class SuffixTree(NamedTuple):
     """A fitted model of ``tokens`` tokens, of which ``words`` are different.
 
     ``contexts`` has each context that was tested, with its ``length`` and if it is ``retained``.
-    The weights of a gram are either in ``common``, sorted by ``gram``, or in ``rare``.
+    The weights of a gram are either in ``common``, sorted by ``gram``, or in ``rare``, where its
+    last token decides to which of the ``parts`` it belongs. The tables lie in ``folder``; call its
+    ``remove`` once neither the model nor its scores will be read again.
     """
 
     depth: int
@@ -58,13 +72,15 @@ class SuffixTree(NamedTuple):
     contexts: DataFrame
     common: pa.Table
     rare: DataFrame
+    parts: int
+    folder: OwnFolder
 
 
 class _Level(NamedTuple):
-    """The contexts of one length that can pass the divergence test, and the counts of followers."""
+    """The contexts of one length that can pass the divergence test, and their nodes."""
 
-    contexts: Measured
-    counts: DataFrame
+    contexts: DataFrame
+    nodes: DataFrame
 
 
 def fit_suffix_tree(
@@ -87,26 +103,30 @@ def fit_suffix_tree(
     """
     if not 0 < discount <= 1:
         raise ValueError("discount must lie above 0 and not above 1")
-    texts = documents.select(text())
-    root, (tokens, words) = checkpointed_with(
-        merged_counts(partial_counts(texts, 0)), F.expr("coalesce(sum(uses), 0)"), F.count("*")
-    )
-    smoothed = F.col("uses") + 1
-    root = root.withColumns({"in_parent": F.lit(tokens), "chance": smoothed / (tokens + words + 1)})
-    levels = list(_levels(texts, root, depth, least_divergence, discount))
-
-    contexts = [
-        texts.sparkSession.range(1).selectExpr(
-            f"{ROOT}L AS context", "0 AS length", "true AS retained"
-        )
-    ]
-    of_words = dict(zip(_WEIGHTS, [F.lit(1), F.log10(smoothed), F.log10(smoothed)]))
-    weights = [root.select("gram", "uses").withColumns(of_words)]
-    for level in _with_ancestors(levels):
-        contexts.append(level.contexts.frame.select("context", "length", "retained"))
-        weights.append(_weights(level, discount))
-    common, rare = _common_and_rare(reduce(DataFrame.union, weights), common_counts)
-    return SuffixTree(depth, tokens, words, reduce(DataFrame.union, contexts), common, rare)
+    texts, spark = documents.select(text()), documents.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "suffix-tree")
+    with OwnFolder(spark, folder.path, "retained") as scratch:
+        root = stored(token_counts(texts), scratch)
+        tokens, words = root.agg(F.expr("coalesce(sum(uses), 0)"), F.count("*")).first()
+        with OwnFolder(spark, folder.path, "tested") as counts:
+            levels = list(_levels(texts, root, tokens, depth, least_divergence, discount, counts))
+            levels = [
+                _Level(stored(level.contexts, folder.path), stored(_retained_nodes(level), scratch))
+                for level in _with_ancestors(levels, counts)
+            ][::-1]
+        root = root.withColumn("chance", (F.col("uses") + 1) / (tokens + words + 1))
+        # Fewer sums merge in a join of more tasks, so the parts grow slowly with the corpus.
+        parts = int(math.log(max(4, tokens / rows_per_task(spark)), 4))
+        weights = []
+        for part in range(parts):
+            table = stored(_weights(root, levels, discount, part, parts), folder.path)
+            weights.append(table.withColumn("part", F.lit(part)))
+        common, rare = _common_and_rare(reduce(DataFrame.union, weights), common_counts, scratch)
+
+    contexts = [spark.range(1).selectExpr(f"{ROOT}L AS context", "0 AS length", "true AS retained")]
+    contexts += [level.contexts.select("context", "length", "retained") for level in levels]
+    tested = reduce(DataFrame.union, contexts)
+    return SuffixTree(depth, tokens, words, tested, common, rare, parts, folder)
 
 
 def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
@@ -131,111 +151,177 @@ def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
 
 def _scores_by_id(documents: DataFrame, model: SuffixTree) -> DataFrame:
     """`score_documents` for unique ids, under which the weights can be added up."""
-    texts = ids_and_texts(documents)
-    columns = {name: model.common[name].to_numpy() for name in model.common.column_names}
-    shared, lengths = texts.sparkSession.sparkContext.broadcast(columns), range(model.depth + 1)
+    texts, depth, parts = ids_and_texts(documents), model.depth, model.parts
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    common = broadcast(pd.Index(model.common["gram"].to_numpy()))
+    # A gram that is not common has the place -1, where it finds no weight.
+    weights = broadcast([np.append(model.common[name].to_numpy(), 0) for name in _WEIGHTS])
+    # Grams in other contexts would find no weight, so leaving them out only saves their shuffle.
+    telling = model.contexts.where(F.col("retained") | (F.col("length") < depth))
+    contexts = broadcast(BloomFilter.of(telling, "context"))
     unknown = math.log10(1 / (model.tokens + model.words + 1))
 
     def add_common(batches: Batches) -> Batches:
-        common = shared.value
         for batch in text_batches(batches, GRAM_BATCH_BYTES):
-            tokens, sums = Tokens.of(batch["text"]), np.zeros((len(_WEIGHTS), len(batch)))
-            for grams in grams_of(tokens, lengths):
-                for total, name in zip(sums, _WEIGHTS):
-                    weights = looked_up(common["gram"], common[name], grams.hashes, 0)
-                    total += np.bincount(grams.rows, weights[grams.places], len(batch))
+            tokens = Tokens.of(batch["text"])
+            found = common.value.get_indexer(tokens.hashes)
+            known, base, score = (column[found] for column in weights.value)
+            asked = np.flatnonzero(found >= 0)
+            for grams in islice(grams_of(tokens, depth), 1, None):
+                # Only a gram with a common suffix can be common.
+                asked = asked[grams.inside[asked]]
+                found = common.value.get_indexer(grams.hashes[asked])
+                score[asked] += weights.value[-1][found]
+                asked = asked[found >= 0]
+            known, base, score = (row_sums(each, tokens.offsets) for each in (known, base, score))
             sizes = np.diff(tokens.offsets)
-            figures = sizes, sums[0].astype(np.int64), *(sums[1:] + sizes * unknown)
+            figures = sizes, known.astype(np.int64), base + sizes * unknown, score + sizes * unknown
             yield pa.record_batch([batch["doc_id"], *figures], ["doc_id", "n_tokens", *_WEIGHTS])
 
-    def count_rare(batches: Batches) -> Batches:
-        common = shared.value
-        for batch in text_batches(batches, GRAM_BATCH_BYTES):
-            for grams in grams_of(Tokens.of(batch["text"]), lengths):
-                is_rare = looked_up(common["gram"], common["uses"], grams.hashes, 0) == 0
-                uses = (grams.places << 32 | grams.rows)[is_rare[grams.places]]
-                pairs, times = np.unique(uses, return_counts=True)
-                ids, places = batch["doc_id"].take(pairs.astype(np.int32)), pairs >> 32
-                fields = [ids, grams.hashes[places], grams.contexts[places], times]
-                yield pa.record_batch(fields, ["doc_id", "gram", "context", "times"])
-
-    asked = map_batches(texts, count_rare, "doc_id long, gram long, context long, times long")
-    # Grams in other contexts would find no weight, so leaving them out only saves their shuffle.
-    if fits_everywhere(tested := measured(model.contexts.select("context"))):
-        asked = lookup_join(asked, tested, ["context"], "left_semi")
-    found = asked.join(model.rare.hint("merge"), "gram").select(
-        "doc_id", F.lit(0), *[F.col("times") * F.col(name) for name in _WEIGHTS]
-    )
-    parts = map_batches(texts, add_common, _SCORES).union(found)
-    return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+    def add_rare(part: int) -> DataFrame:
+        def list_rare(batches: Batches) -> Batches:
+            for batch in text_batches(batches, GRAM_BATCH_BYTES):
+                tokens, places, hashes = Tokens.of(batch["text"]), [], []
+                ends = np.flatnonzero(_in_part(tokens.hashes, part, parts))
+                for grams in grams_of(tokens, depth):
+                    asked = ends[grams.inside[ends] & contexts.value.admits(grams.contexts[ends])]
+                    places.append(asked[common.value.get_indexer(grams.hashes[asked]) < 0])
+                    hashes.append(grams.hashes[places[-1]])
+                ids = batch["doc_id"].take(owners_of(tokens.offsets)[np.concatenate(places)])
+                yield pa.record_batch([ids, np.concatenate(hashes)], ["doc_id", "gram"])
+
+        rare = model.rare.where(F.col("part") == part)
+        uses = map_batches(texts, list_rare, "doc_id long, gram long")
+        found = uses.join(_to_join(rare, rare.count()), "gram")
+        return _with_base(found).select("doc_id", F.lit(0).alias("n_tokens"), *_WEIGHTS)
+
+    def by_document(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
+
+    earlier = [stored(by_document(add_rare(part)), model.folder.path) for part in range(parts - 1)]
+    sums = [map_batches(texts, add_common, _SCORES), *earlier, add_rare(parts - 1)]
+    return by_document(reduce(DataFrame.union, sums))
+
+
+def _in_part[T: (Column, np.ndarray)](hashes: T, part: int, parts: int) -> T:
+    """Whether each hash lies in the given one of ``parts`` equal ranges."""
+    first, end = (2**64 * number // parts - 2**63 for number in (part, part + 1))
+    return (hashes >= first) & (hashes <= end - 1)
+
+
+def _to_join(table: DataFrame, rows: int) -> DataFrame:
+    """A ``table`` of so many rows, marked for a shuffled join that fits a task's memory."""
+    small = rows <= _HASHED_ROWS * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash" if small else "merge")
 
 
 def _levels(
-    texts: DataFrame, root: DataFrame, depth: int, least_divergence: float, discount: float
+    texts: DataFrame,
+    root: DataFrame,
+    tokens: int,
+    depth: int,
+    least_divergence: float,
+    discount: float,
+    folder: str,
 ) -> Iterator[_Level]:
     """The levels below the root, shortest first, with ``retained`` for a context's own test."""
     # Without a well attested follower, a context and all that end in it have a divergence of 0.
     least = WELL_ATTESTED if least_divergence > 0 else 1
-    shorter = root
+    is_frequent = F.col("uses") >= least
+    frequent = root.where(is_frequent).selectExpr("*", "gram AS token", f"{tokens}L AS in_parent")
     for length in range(1, depth + 1):
-        # The grams of one level are the contexts of the next.
-        candidates = shorter.where(F.col("uses") >= least).selectExpr(
-            "gram AS context", "suffix AS parent", "in_parent AS parent_total"
+        # The frequent grams of one level are the contexts of the next.
+        candidates = frequent.selectExpr(
+            "gram AS context", "token", "uses AS total", "in_parent AS parent_total"
         )
-        partial = lookup_join(
-            partial_counts(texts, length), candidates.select("context"), ["context"], "left_semi"
+        nodes = stored(counted_nodes(texts, length, candidates, least), folder)
+        suffixes = frequent.selectExpr("gram AS suffix", "uses AS in_parent")
+        counts = followers(nodes).where(is_frequent).join(suffixes.hint("merge"), "suffix")
+        frequent = stored(counts.select("gram", "context", "token", "uses", "in_parent"), folder)
+        totals = nodes.groupBy("context").agg(
+            F.max("parent").alias("parent"), F.sum(F.size("counts")).alias("followers")
         )
-        suffixes = shorter.selectExpr("gram AS suffix", "uses AS in_parent", "chance AS inherited")
-        counts = checkpointed(merged_counts(partial).join(suffixes.hint("merge"), "suffix"))
-        totals = context_totals(counts).where(F.col("most") >= least)
-        contexts = measured(
-            totals.join(candidates.hint("merge"), "context").select(
-                "context",
-                "parent",
-                "total",
-                F.lit(length).alias("length"),
-                (discount * F.col("followers")).alias("handed"),
-                (divergence() >= least_divergence).alias("retained"),
-            )
+        for table in (context_totals(frequent), candidates):
+            totals = totals.join(table.hint("merge"), "context")
+        contexts = totals.select(
+            "context",
+            "parent",
+            "token",
+            "total",
+            "followers",
+            (discount * F.col("followers")).alias("handed"),
+            F.lit(length).alias("length"),
+            (divergence() >= least_divergence).alias("retained"),
         )
-        yield _Level(contexts, counts)
-        if length < depth:
-            mass = F.col("uses") - discount + F.col("handed") * F.col("inherited")
-            shorter = lookup_join(counts, contexts, ["context"])
-            shorter = shorter.withColumn("chance", mass / F.col("total"))
+        yield _Level(stored(contexts, folder), nodes)
 
 
-def _with_ancestors(levels: list[_Level]) -> Iterator[_Level]:
+def _with_ancestors(levels: list[_Level], folder: str) -> Iterator[_Level]:
     """The levels, longest first, with ``retained`` widened to the suffixes of retained contexts."""
     needed = None
-    for contexts, counts in reversed(levels):
+    for contexts, nodes in reversed(levels):
         if needed is not None:
-            marked = contexts.frame.join(needed.hint("merge"), "context", "left")
+            marked = contexts.join(needed.hint("merge"), "context", "left")
             retained = F.col("retained") | F.col("needed").isNotNull()
-            contexts = measured(marked.withColumn("retained", retained).drop("needed"))
-        yield _Level(contexts, counts)
-        children = contexts.frame.where("retained")
+            contexts = stored(marked.withColumn("retained", retained).drop("needed"), folder)
+        yield _Level(contexts, nodes)
+        children = contexts.where("retained")
         needed = children.selectExpr("parent AS context", "true AS needed").distinct()
 
 
-def _weights(level: _Level, discount: float) -> DataFrame:
-    """The logarithms of the retained contexts' shares for their parents, and of the gains."""
-    retained = measured(level.contexts.frame.where("retained").select("context", "total", "handed"))
-    shares = retained.frame.selectExpr("context", "total", "handed / total")
-    gain = 1 + (F.col("uses") - discount) / (F.col("handed") * F.col("inherited"))
-    gains = lookup_join(level.counts, retained, ["context"]).select("gram", "uses", gain)
-    factors = gains.union(shares).toDF("gram", "uses", "factor")
-    return factors.select("gram", "uses", F.lit(0), F.lit(0.0), F.log10("factor"))
+def _retained_nodes(level: _Level) -> DataFrame:
+    """The nodes of the retained contexts, with their ``total`` and what is ``handed`` of it."""
+    retained = level.contexts.where("retained").select("context", "total", "handed")
+    return level.nodes.join(_lookup_table(sized(retained)), "context")
+
 
+def _lookup_table(table: Measured) -> DataFrame:
+    """``table``, marked for a broadcast if it is within the limit."""
+    return F.broadcast(table.frame) if fits_everywhere(table) else _to_join(table.frame, table.rows)
+
+
+def _weights(
+    root: DataFrame, levels: list[_Level], discount: float, part: int, parts: int
+) -> DataFrame:
+    """One part of the logarithms of the words' counts, the contexts' shares and the gains.
+
+    A gram ends in the same token as its suffix, so no part needs anything of another.
+    """
 
-def _common_and_rare(weights: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
+    def logged(rows: DataFrame, factor: Column, n_known: int = 0) -> DataFrame:
+        weights = F.lit(n_known).alias("n_known"), F.log10(factor).alias("score")
+        return rows.select("gram", "uses", *weights)
+
+    in_part, share = _in_part(F.col("token"), part, parts), F.col("handed") / F.col("total")
+    backed_off = share * F.col("inherited")
+    chance = (F.col("uses") - discount) / F.col("total") + backed_off
+    words = root.withColumn("token", F.col("gram")).where(in_part)
+    tables = [logged(words, F.col("uses") + 1, n_known=1)]
+    suffixes = _lookup_table(sized(words.selectExpr("gram AS suffix", "chance AS inherited")))
+    for contexts, nodes in levels:
+        retained = contexts.where(F.col("retained") & in_part)
+        grams = followers(nodes).where(in_part).join(suffixes, "suffix")
+        tables.append(logged(retained.selectExpr("*", "context AS gram", "total AS uses"), share))
+        tables.append(logged(grams, chance / backed_off))
+        (size,) = contexts.where("retained").agg(F.expr("coalesce(sum(followers), 0)")).first()
+        chances = grams.select(F.col("gram").alias("suffix"), chance.alias("inherited"))
+        suffixes = _to_join(chances, size // parts)
+    return reduce(DataFrame.union, tables)
+
+
+def _with_base(weights: DataFrame) -> DataFrame:
+    """Add ``base_score``, to which only the weights of words contribute."""
+    return weights.withColumn("base_score", F.col("n_known") * F.col("score"))
+
+
+def _common_and_rare(weights: DataFrame, limit: int, folder: str) -> tuple[pa.Table, DataFrame]:
     """The weights of at most ``limit`` of the most frequent grams, and those of all the others."""
-    band = F.floor(F.log2("uses") * _BANDS_PER_DOUBLING).alias("band")
-    sizes = np.zeros(64 * _BANDS_PER_DOUBLING, np.int64)
-    for number, size in weights.groupBy(band).count().collect():
-        sizes[number] = size
+    band = F.floor(F.log2("uses") * _BANDS_PER_DOUBLING)
+    bands = sorted(weights.groupBy(band).agg(F.max("uses"), F.count("*")).collect(), reverse=True)
+    totals = np.cumsum([size for *_, size in bands])
+    most_rare = next((most for (_, most, _), total in zip(bands, totals) if total > limit), 0)
     # A gram is used as often as it is a context, so its two weights fall on the same side.
-    is_common = band >= int((np.cumsum(sizes[::-1]) > limit).sum())
+    is_common = F.col("uses") > most_rare
     sums = [F.sum(name).alias(name) for name in _WEIGHTS]
-    common = weights.where(is_common).groupBy("gram", "uses").agg(*sums)
-    return common.toArrow().sort_by("gram"), weights.where(~is_common)
+    common = _with_base(weights.where(is_common)).groupBy("gram", "uses").agg(*sums)
+    return stored(common, folder).toArrow().sort_by("gram"), weights.where(~is_common)

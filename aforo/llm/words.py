@@ -17,6 +17,12 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # 2**64 divided by the golden ratio, the usual odd multiplier for hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# What keeps the first 0 to 8 bytes of a little-endian number.
+_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+# Words of more bytes are hashed one by one.
+_LONG_WORD = 32
+
 
 class Words(NamedTuple):
     """The words of a batch, with A-Z in lower case. ``offsets`` parts them by text."""
@@ -44,16 +50,34 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The runs of bytes between ``separators``. Starts and ends count bytes of the whole batch."""
     data, bounds = text_bytes(pc.ascii_lower(texts))
     inside = ~is_among(data, separators)
-
-    continued = np.zeros(len(data) + 1, bool)
-    np.logical_and(inside[1:], inside[:-1], out=continued[1:-1])
-    continued[bounds] = False
-    starts = np.flatnonzero(inside & ~continued[:-1])
-    ends = np.flatnonzero(inside & ~continued[1:]) + 1
+    starts, ends = _runs(inside, bounds)
     spellings = byte_strings(data[inside], offsets_of(ends - starts))
     return Words(spellings, np.searchsorted(starts, bounds), starts, ends)
 
 
+def word_hashes(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of `split_words`, and the offsets that part them by text.
+
+    The words are read in place, eight bytes at a time, which is faster than spelling them out.
+    """
+    data, bounds = text_bytes(pc.ascii_lower(texts))
+    starts, ends = _runs(~is_among(data, separators), bounds)
+    lengths = ends - starts
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def absorbed(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scrambled(scrambled(hashes + (eights[places] & _MASKS.take(left, mode="clip"))))
+
+    hashes = absorbed(lengths.astype(np.uint64) * _GOLDEN, starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        hashes[longer] = absorbed(hashes[longer], starts[longer] + done, lengths[longer] - done)
+        longer = longer[lengths[longer] > done + 8]
+    rest = (data[start:end] for start, end in zip(starts[longer], ends[longer]))
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, rest), np.uint64, len(longer))
+    return hashes, np.searchsorted(starts, bounds)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers, spread evenly over their range. Different ones stay different."""
     product = values * _GOLDEN
@@ -63,3 +87,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences after one more word. The empty sequence has the hash 0."""
     return scrambled(sequences) + words
+
+
+def _runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of bytes that are ``inside``, cut at the ``bounds``."""
+    continued = np.zeros(len(inside) + 1, bool)
+    np.logical_and(inside[1:], inside[:-1], out=continued[1:-1])
+    continued[bounds] = False
+    return np.flatnonzero(inside & ~continued[:-1]), np.flatnonzero(inside & ~continued[1:]) + 1

@@ -3,14 +3,17 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from aforo.llm import jobs
 from aforo.llm.suffix_tree import fit_suffix_tree, score_documents
+from aforo.runtime import ROWS_PER_TASK, shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, spaced_words, with_clashes
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, settings, values
 
 END = " "
 
@@ -103,6 +106,35 @@ def test_spark_looks_up_the_weights_and_adds_them_up(spark, capsys):
     assert re.search(r"keys=\[doc_id#\w+\], functions=\[partial_sum", plan)
 
 
+def scratch_files(spark) -> dict[Path, int]:
+    """The size of each shuffle file, and of each file in the shared folder."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for top in [*local.localDirsString(), shared_folder(spark).removeprefix("file:")]:
+        for folder, _, names in Path(top).walk():
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[folder / name] = (folder / name).stat().st_size
+    return sizes
+
+
+def test_shuffles_and_counts_do_not_pile_up_on_disk(spark):
+    chance = random.Random(0)
+    texts = [" ".join(f"w{5000 ** chance.random():05.0f}" for _ in range(200)) for _ in range(1000)]
+    rows, before = numbered(spark, texts), scratch_files(spark)
+    with settings(spark, {ROWS_PER_TASK: "3000"}):
+        model = fit_suffix_tree(rows)
+        scores = score_documents(rows, model)
+        found = sorted(values(scores))
+    left = sum(size for path, size in scratch_files(spark).items() if path not in before)
+    assert left < 3 * sum(map(len, texts))
+
+    plain = PlainTree(texts)
+    assert_same_rows(found[:20], [(no, *plain.figures(text)) for no, text in enumerate(texts[:20])])
+    model.folder.remove()
+    assert not any(model.folder.name in path.parts for path in scratch_files(spark))
+
+
 def test_a_model_of_nothing_is_sure_of_everything(spark):
     scores = score_documents(numbered(spark, ["a b"]), fit_suffix_tree(numbered(spark, [])))
     assert values(scores) == [(0, 3, 0, 0, 0)]
