@@ -1,6 +1,6 @@
 """The tokens of a batch of texts, and the contexts of a suffix tree that precede them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +58,12 @@ def grams_of(tokens: Tokens, depth: int) -> Iterator[Grams]:
         yield grams
 
 
+def in_parts[T: (Column, np.ndarray)](hashes: T, wanted: Sequence[int], parts: int) -> T:
+    """Whether each hash lies in the ``wanted``, consecutive ones of ``parts`` equal ranges."""
+    first, end = (2**64 * number // parts - 2**63 for number in (wanted[0], wanted[-1] + 1))
+    return (hashes >= first) & (hashes <= end - 1)
+
+
 def gram_hashes(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """A rolling hash. Its step is a xorshift of full period, which cannot overflow in SQL."""
     mixed = (contexts ^ (contexts << 7)).view(np.uint64)

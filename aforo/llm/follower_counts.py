@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import factorized, lists, looked_up, opens_run
+from aforo.llm.arrays import factorized, lists, opens_run
 from aforo.llm.bloom import BloomFilter
 from aforo.llm.context_tree import GRAM_BATCH_BYTES, Tokens, gram_hash, gram_hashes, grams_of
-from aforo.llm.tasks import Batches, map_batches, text_batches
-from aforo.operators.skew import MAX_HEAVY_KEYS
-from aforo.runtime import rows_per_task
+from aforo.llm.tasks import Batches, map_batches, map_groups, text_batches
+from aforo.llm.tree_nodes import Nodes, Sections
 
 # The divergence test lumps rarer followers together, or chance alone would pass it.
 WELL_ATTESTED = 5
@@ -25,9 +24,8 @@ WELL_ATTESTED = 5
 # The more tokens a task counts at once, the more of their counts merge before the shuffle.
 _TOKENS_AT_ONCE = 1_200_000
 
-# The bits of a token's hash that decide its lane.
-_LANE_BITS = 24
-_LANE_MASK = 2**_LANE_BITS - 1
+# The leading bits of a context's hash by which a task sorts its uses.
+_CONTEXT_BITS = 24
 
 _NODE_COLUMNS = ["context", "parent", "lane", "tokens", "counts"]
 _NODES = "context long, parent long, lane long, tokens array<long>, counts array<long>"
@@ -40,7 +38,8 @@ def token_counts(texts: DataFrame) -> DataFrame:
         for (hashes,) in _gathered((tokens.hashes,) for tokens in _tokens(batches)):
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["gram", "uses"])
 
-    partial = map_batches(texts, count, "gram long, uses long")
+    # A task's counts are merged already, so they go straight into the shuffle.
+    partial = map_batches(texts, count, "gram long, uses long").repartition("gram")
     return partial.groupBy("gram").agg(F.sum("uses").alias("uses"))
 
 
@@ -51,7 +50,8 @@ def counted_nodes(texts: DataFrame, length: int, candidates: DataFrame, least: i
     with several lanes are returned whatever their counts.
     """
     broadcast = texts.sparkSession.sparkContext.broadcast
-    likely, lanes = broadcast(BloomFilter.of(candidates, "context")), broadcast(_lanes(candidates))
+    likely = broadcast(BloomFilter.of(candidates, "context"))
+    sections = broadcast(Sections.of(candidates))
 
     def uses_in(tokens: Tokens) -> tuple[np.ndarray, ...]:
         *_, grams = grams_of(tokens, length)
@@ -60,17 +60,19 @@ def counted_nodes(texts: DataFrame, length: int, candidates: DataFrame, least: i
 
     def count(batches: Batches) -> Batches:
         for uses in _gathered(map(uses_in, _tokens(batches))):
-            yield _partial_nodes(*uses, *lanes.value)
+            nodes = _partial_nodes(*uses)
+            yield sections.value.deal(nodes, nodes.heads["context"])
 
-    def finish(batches: Batches) -> Batches:
-        for nodes in _whole_nodes(batches):
-            wanted, counts = nodes["lane"].to_numpy() > 0, nodes["counts"]
-            rows = counts.value_parent_indices().to_numpy()
-            wanted[rows[counts.flatten().to_numpy() >= least]] = True
-            yield nodes.filter(wanted)
+    def finish(section: pa.Table) -> pa.Table:
+        heads, owners, tokens, counts = _merged(Nodes.of(section))
+        firsts = np.flatnonzero(opens_run(owners))
+        lanes = sections.value.lanes(section["section"][0].as_py(), heads["context"])
+        listed = [lists(values, np.append(firsts, len(tokens))) for values in (tokens, counts)]
+        nodes = pa.table([heads["context"], heads["parent"], lanes, *listed], _NODE_COLUMNS)
+        return nodes.filter((lanes > 0) | (np.maximum.reduceat(counts, firsts) >= least))
 
-    partial = map_batches(texts, count, _NODES).repartition("context", "lane")
-    return map_batches(partial.sortWithinPartitions("context", "lane"), finish, _NODES)
+    partial = map_batches(texts, count, Nodes.schema(context="long", parent="long"))
+    return map_groups(partial, "section", finish, _NODES)
 
 
 def followers(nodes: DataFrame) -> DataFrame:
@@ -126,52 +128,32 @@ def _gathered(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndar
         yield [np.concatenate(column) for column in zip(*held)]
 
 
-def _lanes(candidates: DataFrame) -> list[np.ndarray]:
-    """The sorted contexts that need several lanes, and the number of lanes of each."""
-    lanes = F.ceil(F.col("total") / rows_per_task(candidates.sparkSession))
-    heavy = candidates.where(lanes > 1).orderBy(F.desc("total")).limit(MAX_HEAVY_KEYS)
-    table = heavy.select("context", lanes).toArrow().sort_by("context")
-    return [column.to_numpy() for column in table.columns]
-
-
-def _partial_nodes(
-    contexts: np.ndarray,
-    parents: np.ndarray,
-    tokens: np.ndarray,
-    heavy: np.ndarray,
-    lane_counts: np.ndarray,
-) -> pa.RecordBatch:
-    """The nodes of some uses of ``contexts``. Keys that agree by chance only make more rows."""
-    order = np.argsort(contexts & ~_LANE_MASK | tokens & _LANE_MASK)
+def _partial_nodes(contexts: np.ndarray, parents: np.ndarray, tokens: np.ndarray) -> Nodes:
+    """The nodes of some uses of ``contexts``. Keys that agree by chance only make more nodes."""
+    rest = 2 ** (64 - _CONTEXT_BITS) - 1
+    order = _order_by_leading_bits(contexts & ~rest | tokens & rest)
     contexts, tokens = contexts[order], tokens[order]
-    grams = np.flatnonzero(opens_run(contexts) | opens_run(tokens))
-    contexts, tokens, counts = contexts[grams], tokens[grams], np.diff(grams, append=len(order))
-    widths = looked_up(heavy, lane_counts, contexts, 0)
-    lanes = ((tokens & _LANE_MASK) * widths >> _LANE_BITS) + (widths > 0)
-    firsts = np.flatnonzero(opens_run(contexts) | opens_run(lanes))
-    offsets = np.append(firsts, len(grams))
-    keys = contexts[firsts], parents[order[grams[firsts]]], lanes[firsts]
-    return pa.record_batch([*keys, lists(tokens, offsets), lists(counts, offsets)], _NODE_COLUMNS)
-
-
-def _whole_nodes(batches: Batches) -> Batches:
-    """One row for each context and lane, from partial nodes in that order."""
-    unfinished = []
-    for batch in batches:
-        nodes = _merged(pa.concat_batches([*unfinished, batch]))
-        yield nodes[:-1]
-        unfinished = [nodes[-1:]]
-    yield from unfinished
-
-
-def _merged(partial: pa.RecordBatch) -> pa.RecordBatch:
-    contexts, parents, lanes = (partial[name].to_numpy() for name in _NODE_COLUMNS[:3])
-    tokens, counts = (partial[name].flatten().to_numpy() for name in _NODE_COLUMNS[3:])
-    rows = partial["tokens"].value_parent_indices().to_numpy()
-    _, places = factorized(gram_hashes(contexts[rows], tokens))
+    opens_node = opens_run(contexts)
+    grams, firsts = np.flatnonzero(opens_node | opens_run(tokens)), np.flatnonzero(opens_node)
+    heads = {"context": contexts[firsts], "parent": parents[order[firsts]]}
+    owners = np.cumsum(opens_node[grams]) - 1
+    return Nodes(heads, owners, tokens[grams], np.diff(grams, append=len(order)))
+
+
+def _merged(partial: Nodes) -> Nodes:
+    """One node for each context, in which each token stands once."""
+    contexts, nodes = factorized(partial.heads["context"])
+    parents, owners = np.empty_like(contexts), nodes.astype(np.int64)[partial.owners]
+    parents[nodes] = partial.heads["parent"]
+    _, places = factorized(gram_hashes(contexts[owners], partial.tokens))
     grams = np.flatnonzero(opens_run(np.maximum.accumulate(places)))
-    firsts = np.flatnonzero(opens_run(contexts) | opens_run(lanes))
-    offsets = np.append(np.searchsorted(rows[grams], firsts), len(grams))
-    keys, sums = (contexts[firsts], parents[firsts], lanes[firsts]), np.bincount(places, counts)
-    columns = [*keys, lists(tokens[grams], offsets), lists(sums.astype(np.int64), offsets)]
-    return pa.record_batch(columns, _NODE_COLUMNS).cast(partial.schema)
+    order = _order_by_leading_bits(owners[grams] << 32)
+    grams, sums = grams[order], np.bincount(places, partial.counts).astype(np.int64)[order]
+    heads = {"context": contexts, "parent": parents}
+    return Nodes(heads, owners[grams], partial.tokens[grams], sums)
+
+
+def _order_by_leading_bits(keys: np.ndarray) -> np.ndarray:
+    """A faster ``argsort`` that ignores as many of the last bits as the keys' places take."""
+    last = 2 ** len(keys).bit_length() - 1
+    return np.sort(keys & ~last | np.arange(len(keys))) & last

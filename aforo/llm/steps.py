@@ -15,13 +15,16 @@ _PARQUET = {
 }
 
 
-def stored(frame: DataFrame, folder: str) -> DataFrame:
-    """``frame``, written now to new Parquet files in ``folder``. Spark then drops its shuffles."""
+def stored(frame: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+    """``frame``, written now to new Parquet files in ``folder``. Spark then drops its shuffles.
+
+    Each value of the column ``by`` gets files of its own.
+    """
     spark, path = frame.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.options(**_PARQUET).parquet(path)
+        frame.write.options(**_PARQUET).parquet(path, partitionBy=by)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)

@@ -15,20 +15,19 @@ after the other, so that the disk holds the shuffles of one part at a time.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import owners_of, row_sums
+from aforo.llm.arrays import lists, row_sums
 from aforo.llm.bloom import BloomFilter
-from aforo.llm.context_tree import GRAM_BATCH_BYTES, ROOT, Tokens, grams_of
+from aforo.llm.context_tree import GRAM_BATCH_BYTES, ROOT, Grams, Tokens, grams_of, in_parts
 from aforo.llm.follower_counts import (
     WELL_ATTESTED,
     context_totals,
@@ -37,6 +36,8 @@ from aforo.llm.follower_counts import (
     followers,
     token_counts,
 )
+from aforo.llm.gram_gains import by_branch, gain, gain_terms
+from aforo.llm.hash_index import HashIndex
 from aforo.llm.steps import stored
 from aforo.llm.tasks import Batches, ids_and_texts, map_batches, text, text_batches
 from aforo.operators.checkpoints import Measured, measured, sized
@@ -51,6 +52,9 @@ _BANDS_PER_DOUBLING = 4
 # A join hashes a table with up to this many rows for each task, and sorts a larger one.
 _HASHED_ROWS = 1_000_000
 
+# Listing the grams of more parts at once saves scans of the texts, and takes more disk.
+_PARTS_PER_SCAN = 2
+
 # What each use of a gram adds to the figures of its text.
 _WEIGHTS = ["n_known", "base_score", "score"]
 
@@ -108,18 +112,21 @@ def fit_suffix_tree(
     with OwnFolder(spark, folder.path, "retained") as scratch:
         root = stored(token_counts(texts), scratch)
         tokens, words = root.agg(F.expr("coalesce(sum(uses), 0)"), F.count("*")).first()
+        # Fewer sums merge in a join of more tasks, so the parts grow slowly with the corpus.
+        parts = int(math.log(max(4, tokens / rows_per_task(spark)), 4))
+        branches, weights = None, []
         with OwnFolder(spark, folder.path, "tested") as counts:
             levels = list(_levels(texts, root, tokens, depth, least_divergence, discount, counts))
             levels = [
-                _Level(stored(level.contexts, folder.path), stored(_retained_nodes(level), scratch))
+                level._replace(contexts=stored(level.contexts, folder.path))
                 for level in _with_ancestors(levels, counts)
             ][::-1]
+            if levels:
+                nodes = reduce(DataFrame.union, map(_retained_nodes, levels))
+                branches = stored(by_branch(nodes, root, parts), scratch, by="part")
         root = root.withColumn("chance", (F.col("uses") + 1) / (tokens + words + 1))
-        # Fewer sums merge in a join of more tasks, so the parts grow slowly with the corpus.
-        parts = int(math.log(max(4, tokens / rows_per_task(spark)), 4))
-        weights = []
         for part in range(parts):
-            table = stored(_weights(root, levels, discount, part, parts), folder.path)
+            table = stored(_weights(root, levels, branches, discount, part, parts), folder.path)
             weights.append(table.withColumn("part", F.lit(part)))
         common, rare = _common_and_rare(reduce(DataFrame.union, weights), common_counts, scratch)
 
@@ -151,62 +158,106 @@ def score_documents(documents: DataFrame, model: SuffixTree) -> DataFrame:
 
 def _scores_by_id(documents: DataFrame, model: SuffixTree) -> DataFrame:
     """`score_documents` for unique ids, under which the weights can be added up."""
-    texts, depth, parts = ids_and_texts(documents), model.depth, model.parts
+    spark, scan = documents.sparkSession, _scanner(ids_and_texts(documents), model)
+    *earlier, last = batched(range(model.parts), _PARTS_PER_SCAN)
+    sums = []
+    for parts in earlier:
+        with OwnFolder(spark, model.folder.path, "scanned") as scratch:
+            steps = _sums_in_steps(stored(scan(parts), scratch), model, parts)
+            sums += [stored(step, model.folder.path) for step in steps]
+    *steps, final = _sums_in_steps(stored(scan(last), model.folder.path), model, last)
+    return _by_document(*sums, *[stored(step, model.folder.path) for step in steps], final)
+
+
+def _scanner(texts: DataFrame, model: SuffixTree) -> Callable[[Sequence[int]], DataFrame]:
+    """A scan of ``texts`` for the tokens of some consecutive parts.
+
+    It gives each text the sums of its common weights, and a list of its other grams for each part.
+    """
+    depth, all_parts = model.depth, model.parts
     broadcast = texts.sparkSession.sparkContext.broadcast
-    common = broadcast(pd.Index(model.common["gram"].to_numpy()))
+    common = broadcast(HashIndex.of(model.common["gram"].to_numpy()))
     # A gram that is not common has the place -1, where it finds no weight.
     weights = broadcast([np.append(model.common[name].to_numpy(), 0) for name in _WEIGHTS])
-    # Grams in other contexts would find no weight, so leaving them out only saves their shuffle.
-    telling = model.contexts.where(F.col("retained") | (F.col("length") < depth))
-    contexts = broadcast(BloomFilter.of(telling, "context"))
+    retained = broadcast(BloomFilter.of(model.contexts.where("retained"), "context"))
     unknown = math.log10(1 / (model.tokens + model.words + 1))
 
-    def add_common(batches: Batches) -> Batches:
-        for batch in text_batches(batches, GRAM_BATCH_BYTES):
-            tokens = Tokens.of(batch["text"])
-            found = common.value.get_indexer(tokens.hashes)
-            known, base, score = (column[found] for column in weights.value)
-            asked = np.flatnonzero(found >= 0)
-            for grams in islice(grams_of(tokens, depth), 1, None):
-                # Only a gram with a common suffix can be common.
-                asked = asked[grams.inside[asked]]
-                found = common.value.get_indexer(grams.hashes[asked])
-                score[asked] += weights.value[-1][found]
-                asked = asked[found >= 0]
-            known, base, score = (row_sums(each, tokens.offsets) for each in (known, base, score))
-            sizes = np.diff(tokens.offsets)
-            figures = sizes, known.astype(np.int64), base + sizes * unknown, score + sizes * unknown
-            yield pa.record_batch([batch["doc_id"], *figures], ["doc_id", "n_tokens", *_WEIGHTS])
-
-    def add_rare(part: int) -> DataFrame:
-        def list_rare(batches: Batches) -> Batches:
-            for batch in text_batches(batches, GRAM_BATCH_BYTES):
-                tokens, places, hashes = Tokens.of(batch["text"]), [], []
-                ends = np.flatnonzero(_in_part(tokens.hashes, part, parts))
-                for grams in grams_of(tokens, depth):
-                    asked = ends[grams.inside[ends] & contexts.value.admits(grams.contexts[ends])]
-                    places.append(asked[common.value.get_indexer(grams.hashes[asked]) < 0])
-                    hashes.append(grams.hashes[places[-1]])
-                ids = batch["doc_id"].take(owners_of(tokens.offsets)[np.concatenate(places)])
-                yield pa.record_batch([ids, np.concatenate(hashes)], ["doc_id", "gram"])
-
+    def look_up(batch: pa.RecordBatch, parts: Sequence[int]) -> pa.RecordBatch:
+        tokens = Tokens.of(batch["text"])
+        ends = np.flatnonzero(in_parts(tokens.hashes, parts, all_parts))
+        offsets, words = np.searchsorted(ends, tokens.offsets), tokens.hashes[ends]
+        found = common.value.places(words)
+        known, base, score = (column[found] for column in weights.value)
+        hashes, is_rare = (np.zeros((depth + 1, len(ends)), kind) for kind in (np.int64, bool))
+        hashes[0], is_rare[0], asked = words, found < 0, np.arange(len(ends))
+        for length, grams in islice(enumerate(grams_of(tokens, depth)), 1, None):
+            # The suffix of a gram with a weight has one too, and that of a common gram is common.
+            asked = asked.compress(_may_weigh(grams, ends[asked], retained.value))
+            hashes[length][asked], is_rare[length][asked] = grams.hashes[ends[asked]], True
+            likely = asked.compress(~is_rare[length - 1][asked])
+            found = common.value.places(hashes[length][likely])
+            score[likely] += weights.value[-1][found]
+            is_rare[length][likely] = found < 0
+        sizes = np.diff(offsets)
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_tokens": sizes,
+            "n_known": row_sums(known, offsets).astype(np.int64),
+            "base_score": row_sums(base, offsets) + sizes * unknown,
+            "score": row_sums(score, offsets) + sizes * unknown,
+        }
+        by_token = hashes.T.ravel()
+        for part in parts:
+            cells = np.flatnonzero((is_rare & in_parts(words, [part], all_parts)).T)
+            bounds = np.searchsorted(cells, offsets * (depth + 1))
+            columns[f"rare_{part}"] = lists(by_token[cells], bounds)
+        return pa.record_batch(columns)
+
+    def scan(parts: Sequence[int]) -> DataFrame:
+        def work(batches: Batches) -> Batches:
+            return (look_up(batch, parts) for batch in text_batches(batches, GRAM_BATCH_BYTES))
+
+        listed = [f"rare_{part} array<long>" for part in parts]
+        return map_batches(texts, work, ", ".join([_SCORES, *listed]))
+
+    return scan
+
+
+def _may_weigh(grams: Grams, ends: np.ndarray, retained: BloomFilter) -> np.ndarray:
+    """Whether the grams at ``ends`` may follow a retained context, or be one themselves."""
+    admitted = retained.admits(grams.contexts[ends])
+    others = np.flatnonzero(~admitted)
+    admitted[others] = retained.admits(grams.hashes[ends[others]])
+    return admitted & grams.inside[ends]
+
+
+def _sums_in_steps(scanned: DataFrame, model: SuffixTree, parts: Sequence[int]) -> list[DataFrame]:
+    """Tables by ``doc_id`` that add up to the figures of the scanned parts, one join in each."""
+    # The lists of a scan share the disk with a join, so the more they hold, the less a join takes.
+    slices, joins = len(parts), []
+    for part in parts:
         rare = model.rare.where(F.col("part") == part)
-        uses = map_batches(texts, list_rare, "doc_id long, gram long")
-        found = uses.join(_to_join(rare, rare.count()), "gram")
-        return _with_base(found).select("doc_id", F.lit(0).alias("n_tokens"), *_WEIGHTS)
+        uses = scanned.select("doc_id", F.explode(f"rare_{part}").alias("gram"))
+        rows = rare.count() // slices
+        for number in range(slices):
+            in_slice = F.pmod("gram", F.lit(slices)) == number
+            joins.append(_weighed(uses.where(in_slice), rare.where(in_slice), rows))
+    joins[0] = joins[0].union(scanned.select(joins[0].columns))
+    return [_by_document(rows) for rows in joins]
 
-    def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
 
-    earlier = [stored(by_document(add_rare(part)), model.folder.path) for part in range(parts - 1)]
-    sums = [map_batches(texts, add_common, _SCORES), *earlier, add_rare(parts - 1)]
-    return by_document(reduce(DataFrame.union, sums))
+def _weighed(uses: DataFrame, weights: DataFrame, rows: int) -> DataFrame:
+    """What each use of a gram adds to its document, from so many rows of ``weights``."""
+    found = _with_base(uses.join(_to_join(weights, rows), "gram"))
+    # Each task has a sum for nearly every document, so take only as many as memory and cores need.
+    cores = uses.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, round(rows / (cores * _HASHED_ROWS)))
+    return found.select("doc_id", F.lit(0).alias("n_tokens"), *_WEIGHTS).coalesce(tasks)
 
 
-def _in_part[T: (Column, np.ndarray)](hashes: T, part: int, parts: int) -> T:
-    """Whether each hash lies in the given one of ``parts`` equal ranges."""
-    first, end = (2**64 * number // parts - 2**63 for number in (part, part + 1))
-    return (hashes >= first) & (hashes <= end - 1)
+def _by_document(*tables: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.union, tables)
+    return rows.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
 
 
 def _to_join(table: DataFrame, rows: int) -> DataFrame:
@@ -270,8 +321,9 @@ def _with_ancestors(levels: list[_Level], folder: str) -> Iterator[_Level]:
 
 
 def _retained_nodes(level: _Level) -> DataFrame:
-    """The nodes of the retained contexts, with their ``total`` and what is ``handed`` of it."""
-    retained = level.contexts.where("retained").select("context", "total", "handed")
+    """The nodes of the retained contexts, with what `by_branch` needs to know of those."""
+    columns = "context", "token AS branch", "length", "total", "handed"
+    retained = level.contexts.where("retained").selectExpr(*columns)
     return level.nodes.join(_lookup_table(sized(retained)), "context")
 
 
@@ -281,7 +333,12 @@ def _lookup_table(table: Measured) -> DataFrame:
 
 
 def _weights(
-    root: DataFrame, levels: list[_Level], discount: float, part: int, parts: int
+    root: DataFrame,
+    levels: list[_Level],
+    branches: DataFrame | None,
+    discount: float,
+    part: int,
+    parts: int,
 ) -> DataFrame:
     """One part of the logarithms of the words' counts, the contexts' shares and the gains.
 
@@ -292,20 +349,16 @@ def _weights(
         weights = F.lit(n_known).alias("n_known"), F.log10(factor).alias("score")
         return rows.select("gram", "uses", *weights)
 
-    in_part, share = _in_part(F.col("token"), part, parts), F.col("handed") / F.col("total")
-    backed_off = share * F.col("inherited")
-    chance = (F.col("uses") - discount) / F.col("total") + backed_off
+    in_part, share = in_parts(F.col("token"), [part], parts), F.col("handed") / F.col("total")
     words = root.withColumn("token", F.col("gram")).where(in_part)
     tables = [logged(words, F.col("uses") + 1, n_known=1)]
-    suffixes = _lookup_table(sized(words.selectExpr("gram AS suffix", "chance AS inherited")))
-    for contexts, nodes in levels:
+    if levels:
+        contexts = reduce(DataFrame.union, [level.contexts for level in levels])
         retained = contexts.where(F.col("retained") & in_part)
-        grams = followers(nodes).where(in_part).join(suffixes, "suffix")
         tables.append(logged(retained.selectExpr("*", "context AS gram", "total AS uses"), share))
-        tables.append(logged(grams, chance / backed_off))
-        (size,) = contexts.where("retained").agg(F.expr("coalesce(sum(followers), 0)")).first()
-        chances = grams.select(F.col("gram").alias("suffix"), chance.alias("inherited"))
-        suffixes = _to_join(chances, size // parts)
+        chances = _lookup_table(sized(words.select("token", "chance")))
+        grams = gain_terms(branches, part, discount).join(chances, "token")
+        tables.append(logged(grams, gain(F.col("chance"), discount)))
     return reduce(DataFrame.union, tables)
 
 
@@ -317,7 +370,8 @@ def _with_base(weights: DataFrame) -> DataFrame:
 def _common_and_rare(weights: DataFrame, limit: int, folder: str) -> tuple[pa.Table, DataFrame]:
     """The weights of at most ``limit`` of the most frequent grams, and those of all the others."""
     band = F.floor(F.log2("uses") * _BANDS_PER_DOUBLING)
-    bands = sorted(weights.groupBy(band).agg(F.max("uses"), F.count("*")).collect(), reverse=True)
+    by_band = weights.groupBy("uses").count().groupBy(band)
+    bands = sorted(by_band.agg(F.max("uses"), F.sum("count")).collect(), reverse=True)
     totals = np.cumsum([size for *_, size in bands])
     most_rare = next((most for (_, most, _), total in zip(bands, totals) if total > limit), 0)
     # A gram is used as often as it is a context, so its two weights fall on the same side.

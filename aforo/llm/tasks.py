@@ -61,6 +61,14 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(lambda batches: _releasing(work(batches)), schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for a function that needs this package. A group must fit into memory."""
+    ship_package(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(lambda group: work(group), schema)
+
+
 def with_fields(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], pa.StructArray], fields: str
 ) -> DataFrame:

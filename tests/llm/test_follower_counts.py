@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aforo.llm.bloom import BloomFilter
 from aforo.llm.context_tree import Tokens
 from aforo.llm.follower_counts import counted_nodes, followers, token_counts
+from aforo.llm.hash_index import HashIndex
 from aforo.llm.words import WHITE_SPACE, word_hashes
 from aforo.runtime import BROADCAST_BYTES, ROWS_PER_TASK
 from tests.llm.corpus import ODD_TEXTS, numbered, spaced_words
@@ -34,6 +35,14 @@ def test_a_bloom_filter_admits_all_its_hashes_however_little_room_it_has(spark):
     assert cramped.admits(hashes[:2000]).all() and cramped.cells.nbytes <= 64
 
 
+def test_an_index_finds_just_its_hashes_even_if_they_crowd():
+    wanted = np.array([-(2**63), *range(-40, 40), 2**62, 2**63 - 1])
+    for known in (wanted[:0], wanted[1::3], wanted):
+        places = {value: place for place, value in enumerate(known)}
+        found = HashIndex.of(known).places(wanted)
+        assert found.tolist() == [places.get(value, -1) for value in wanted]
+
+
 def test_counts_are_whole_across_tasks_batches_and_lanes(spark):
     chance = random.Random(0)
     texts = [" ".join(f"{60 ** chance.random():.0f}" for _ in range(30)) for _ in range(60)]

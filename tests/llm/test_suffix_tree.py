@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aforo.llm import jobs
 from aforo.llm.suffix_tree import fit_suffix_tree, score_documents
@@ -106,6 +107,19 @@ def test_spark_looks_up_the_weights_and_adds_them_up(spark, capsys):
     assert re.search(r"keys=\[doc_id#\w+\], functions=\[partial_sum", plan)
 
 
+def test_one_scan_of_the_texts_serves_several_parts_of_a_deep_model(spark):
+    chance, reads = random.Random(0), spark.sparkContext.accumulator(0)
+    texts = [f"{sayings(chance, 12)} {no % 2} a b c d {no % 2}" for no in range(100)]
+    rows, plain = numbered(spark, texts), PlainTree(texts, depth=5)
+    counted = F.udf(lambda text: reads.add(1) or text, "string")
+    with settings(spark, {ROWS_PER_TASK: "30"}):
+        model = fit_suffix_tree(rows, depth=5, common_counts=50)
+        found = values(score_documents(rows.withColumn("text", counted("text")), model))
+    assert model.parts == 3 and max(map(len, plain.retained)) == 5
+    assert_same_rows(found, [(no, *plain.figures(text)) for no, text in enumerate(texts)])
+    assert reads.value == 2 * len(texts)
+
+
 def scratch_files(spark) -> dict[Path, int]:
     """The size of each shuffle file, and of each file in the shared folder."""
     local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
